@@ -1,0 +1,12 @@
+"""Fetching a table into local memory, but only once it has proved to be small."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# Iterating over this many rows takes milliseconds locally, against a whole Spark job per iteration.
+LOCAL_ROW_LIMIT = 500_000
+
+
+def fetch_if_small(stored: DataFrame, max_rows: int = LOCAL_ROW_LIMIT) -> pa.Table | None:
+    """All rows of a stored table if it has at most ``max_rows``; otherwise None, and nothing is fetched."""
+    return stored.toArrow() if stored.count() <= max_rows else None

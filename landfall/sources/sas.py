@@ -1,0 +1,124 @@
+"""Statistics files (sas7bdat), decoded inside Spark tasks.
+
+Files are cut into ranges of bytes, as Spark cuts its own formats, so one large month is spread over the
+cluster. pandas decodes the rows; this module only finds each range's pages.
+"""
+
+import math
+import struct
+import sys
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
+
+from landfall.functions.parsing import whole_number
+from landfall.storage import files
+
+SPLIT_BYTES = 128 * 1024 * 1024
+_ROWS_PER_BATCH = 50_000
+
+# The decoding functions travel with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def read_sas_files(
+    spark: SparkSession,
+    paths: Mapping[int, str],
+    schema: StructType,
+    label_column: str,
+    names_in_file: Mapping[str, str] | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """Read files, or folders of files, as one table. Each path's key in ``paths`` goes into ``label_column``.
+
+    Columns are matched by name in any case: extra ones are ignored and missing ones are null. The format pads
+    text with blanks and has no empty text, so trailing blanks are lost and blank text is null.
+    """
+    listed = [(label, uri, size) for label, path in paths.items() for uri, size in files.list_files(spark, path)]
+    first_splits = [0, *accumulate(max(1, math.ceil(size / split_bytes)) for _, _, size in listed)]
+    stored_as = {field.name: "string" if field.dataType == StringType() else "double" for field in schema}
+    wanted = {(names_in_file or {}).get(name, name).lower(): kind for name, kind in stored_as.items()}
+
+    def decode(split_numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (number for batch in split_numbers for number in batch["id"].to_pylist()):
+            index = bisect_right(first_splits, split) - 1
+            label, uri, _ = listed[index]
+            start = (split - first_splits[index]) * split_bytes
+            for columns in _read_range(uri, start, start + split_bytes, wanted):
+                labels = pa.repeat(pa.scalar(label, pa.int32()), len(columns[0]))
+                yield pa.record_batch([*columns, labels], names=[*stored_as, label_column])
+
+    decoded_schema = ", ".join(f"{name} {kind}" for name, kind in (stored_as | {label_column: "int"}).items())
+    splits = spark.range(0, first_splits[-1], numPartitions=max(1, first_splits[-1]))
+    declared = {field.name: field.dataType.simpleString() for field in schema}
+    typed = [
+        name if kind == stored_as[name] else f"{whole_number(name, kind)} AS {name}" for name, kind in declared.items()
+    ]
+    return splits.mapInArrow(decode, decoded_schema).selectExpr(*typed, label_column)
+
+
+def _read_range(uri: str, start: int, end: int, wanted: Mapping[str, str]) -> Iterator[list[pa.Array]]:
+    """Batches of the wanted columns, from the pages that begin within a range of bytes."""
+    from pandas.io.sas.sas7bdat import SAS7BDATReader
+
+    system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    with system.open_input_file(path) as file:
+        reader = SAS7BDATReader(file, convert_dates=False, encoding="latin-1")
+        if not reader.inferred_encoding.startswith("unknown"):
+            reader.encoding = reader.inferred_encoding
+        rows_left = _move_to_range(reader, file, start, end)
+        while rows_left:
+            rows = reader.read(min(rows_left, _ROWS_PER_BATCH)).rename(columns=str.lower)
+            if rows.empty:
+                raise ValueError(f"{uri} ends {rows_left} rows early")
+            rows_left -= len(rows)
+            yield [
+                pa.array(rows[name], kind, from_pandas=True) if name in rows else pa.nulls(len(rows), kind)
+                for name, kind in wanted.items()
+            ]
+
+
+def _move_to_range(reader, file: pa.NativeFile, start: int, end: int) -> int:
+    """Put a freshly opened reader before the first row of a range, and return the range's number of rows.
+
+    The reader has just loaded the first page with rows. A file can be split if equally full pages follow it,
+    which the row count in its header must confirm. Any other file, such as a compressed one, belongs wholly to
+    its first range.
+    """
+
+    def read_at(offset: int, layout: str) -> tuple:
+        layout = reader.byte_order + layout
+        return struct.unpack(layout, file.read_at(struct.calcsize(layout), offset))
+
+    # The page size is at byte 200 of the header, or 204 if byte 35 marks the header as padded.
+    (page_bytes,) = read_at(204 if read_at(35, "c") == (b"3",) else 200, "I")
+    body = file.tell()
+    pages = (file.size() - body) // page_bytes
+
+    def rows_on(page: int) -> int:
+        blocks, subheaders = read_at(body + page * page_bytes + (34 if reader.U64 else 18), "HH")
+        return blocks - subheaders
+
+    while pages and not reader.compression and not rows_on(pages - 1):
+        pages -= 1
+    leading, per_page, trailing = (rows_on(page) if pages else 0 for page in (-1, 0, pages - 1))
+    file.seek(body)
+    if reader.compression or not pages or leading + (pages - 1) * per_page + trailing != reader.row_count:
+        return 0 if start else reader.row_count
+
+    def rows_before(page: int) -> int:
+        return min(reader.row_count, leading + page * per_page)
+
+    first_page, end_page = (min(pages, max(0, math.ceil((at - body) / page_bytes))) for at in (start, end))
+    if not start:
+        return rows_before(end_page)
+    if first_page < end_page:
+        file.seek(body + first_page * page_bytes)
+        reader.read(leading)
+    return rows_before(end_page) - rows_before(first_page)
