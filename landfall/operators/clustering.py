@@ -3,33 +3,40 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landfall.operators.grouping import summarise, with_columns
+from landfall.operators.grouping import summarise
 from landfall.operators.joins import broadcast_if_small
 from landfall.session import run_together
 from landfall.storage.scratch import materialize_and_measure
 
 
-def k_means(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, starts: int = 4) -> DataFrame:
+def k_means(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, starts: int = 3) -> DataFrame:
     """Add each row's ``cluster``, from 0 to ``k - 1``, and its ``distance`` to the mean of that cluster.
 
-    K-means can settle in a poor local optimum, so several ``starts`` run side by side and the tightest wins. All
-    ``k`` clusters occur if that many rows differ. ``rows`` is read many times and should be a stored table.
+    K-means can settle in a poor local optimum, so several ``starts`` run side by side and the tightest wins.
+    ``rows`` is read many times and should be a stored table.
     """
-    points = rows.selectExpr("*", f"array({', '.join(features)}) AS _point")
-    if rows.isEmpty():
+    (rows_differ,) = rows.selectExpr(" OR ".join(f"min({name}) < max({name})" for name in features)).first()
+    if not rows_differ:
         return rows.selectExpr("*", "0 AS cluster", "0D AS distance")
-
-    def fit(start: int):
-        return KMeans(k=k, seed=seed + start, featuresCol="_point", predictionCol="cluster", maxIter=100, tol=1e-3).fit(points)
-
-    models = run_together(rows.sparkSession, *(partial(fit, start) for start in range(starts)))
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    distance = "sqrt(" + " + ".join(f"pow({name} - _mean[{place}], 2)" for place, name in enumerate(features)) + ")"
-    while True:
-        means = summarise(assigned, ["cluster"], _mean=f"array({', '.join(f'avg({name})' for name in features)})")
-        means, found = materialize_and_measure(means, clusters="collect_set(cluster)")
-        placed = with_columns(assigned.join(broadcast_if_small(means), "cluster"), distance=distance)
-        return placed.selectExpr(*rows.columns, "cluster", "distance")
+    points = rows.withColumn("features", array_to_vector(F.array(*features)))
+
+    def fit(start: int, seeding_steps: int) -> KMeansModel:
+        learner = KMeans(k=k, seed=seed + start, initSteps=seeding_steps, maxIter=100, tol=1e-3, predictionCol="cluster")
+        return learner.fit(points)
+
+    # When nearly all rows are alike, brief seeding can miss the few that differ and leave clusters unused.
+    for seeding_steps in (2, 2 * k):
+        models = run_together(rows.sparkSession, *(partial(fit, start, seeding_steps) for start in range(starts)))
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        means = summarise(assigned, ["cluster"], **{f"mean_{name}": f"avg({name})" for name in features})
+        means, found = materialize_and_measure(means, clusters="count(*)")
+        if found["clusters"] == k:
+            break
+    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in features)
+    placed = assigned.join(broadcast_if_small(means), "cluster")
+    return placed.selectExpr(*rows.columns, "cluster", f"sqrt({squares}) AS distance")

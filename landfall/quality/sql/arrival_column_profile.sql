@@ -11,6 +11,8 @@ WITH cells AS (
         count(*) AS n
     FROM cells
     GROUP BY ALL
+    UNION ALL
+    SELECT column_name, column_type = 'VARCHAR', NULL, 0 FROM (DESCRIBE i94_arrivals)
 )
 SELECT
     column_name,

@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from landfall.plain_sql import with_dependencies
 from landfall.sources.parquet_tables import TABLES
 
 
@@ -44,3 +45,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     for got, wanted in zip(tuples(actual), tuples(expected)):
         assert all(map(_equal, got, wanted)), f"{got} instead of {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def sql_rows(folder: str, statement: str, uses: str) -> list[tuple]:
+    """The rows of a statement that reads the named plain SQL statements as tables."""
+    return tuples(run_sql(folder, with_dependencies(f"-- uses: {uses}\n{statement}")))
