@@ -1,6 +1,7 @@
 """Small fixed code lists of the source data, and decoding by them."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 # Labels of the travel mode and visa category codes on an arrival record.
 TRAVEL_MODES = {1: "Air", 2: "Sea", 3: "Land", 9: "Not reported"}
@@ -23,10 +24,11 @@ def literal(value: int | str) -> str:
     """A whole number or text as a SQL literal."""
     if isinstance(value, int):
         return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # An unescaped brace could be taken for the start of a ${variable}.
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
-def is_one_of(column: str, values) -> str:
+def is_one_of(column: str, values: Iterable[int | str]) -> str:
     """True if the column holds one of the values; false for an empty list."""
     listed = ", ".join(literal(value) for value in values)
     return f"({column} IN ({listed}))" if listed else "false"

@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.operators.allocation import allocate_partial_counts
 from landfall.operators.grouping import summarise
 from landfall.sources import Source
-from landfall.star.arrivals import with_origin_country
 from landfall.star.dataset import Dataset
 
 
 def allocate_incomplete_arrivals(spark: SparkSession, data: str | Source) -> DataFrame:
     """Share out the records that have only a listed origin, or only a listed state, among the pairs that occur."""
     dataset = Dataset(spark, data)
-    records = with_origin_country(dataset.lookups.mark_listed_states(dataset.all_arrivals()), dataset.lookups)
+    records = dataset.lookups.with_country(dataset.lookups.mark_listed(dataset.all_arrivals(), "state_code"))
     known = [
         "if(origin_country IS NULL, NULL, origin_code) AS origin_code",
-        "if(state_listed, state_code, NULL) AS state_code",
+        "if(state_code_listed, state_code, NULL) AS state_code",
     ]
     return allocate_partial_counts(summarise(records, known, observed="count(*)"), "origin_code", "state_code")

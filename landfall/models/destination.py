@@ -30,8 +30,8 @@ def evaluate_destination_model(dataset: Dataset, last_training_file: int = 10) -
     The model is a table of counts per context and state, each context smoothed towards the next wider one. It is
     trained by one aggregation, and its size follows the combinations of codes, not the number of records.
     """
-    records = dataset.lookups.mark_listed_states(dataset.all_arrivals()).selectExpr(
-        "file_month", "id", *CONTEXTS[-1], "if(state_listed, state_code, NULL) AS actual_state_code"
+    records = dataset.lookups.mark_listed(dataset.all_arrivals(), "state_code").selectExpr(
+        "file_month", "id", *CONTEXTS[-1], "if(state_code_listed, state_code, NULL) AS actual_state_code"
     )
     for_training = f"actual_state_code IS NOT NULL AND file_month <= {last_training_file:d}"
     model, overall = _fit(records.where(for_training).distinct(), dataset.lookups.state_codes)

@@ -1,6 +1,7 @@
 """Join helpers."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,18 +11,19 @@ from landfall.storage import files
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the files behind the rows are small; otherwise Spark shuffles the join.
+def is_stored_within(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether the rows come from files of at most this size in all. Runs no job.
 
     Meant for rows read, filtered or aggregated from stored tables, which their files therefore bound.
     """
     paths = rows.inputFiles()
-    size = 0
-    for path in paths:
-        size += files.size_in_bytes(rows.sparkSession, files.from_uri(path))
-        if size > BROADCAST_LIMIT_BYTES:
-            return rows
-    return rows.hint("broadcast") if paths else rows
+    sizes = (files.size_in_bytes(rows.sparkSession, files.from_uri(path)) for path in paths)
+    return bool(paths) and all(so_far <= limit_bytes for so_far in accumulate(sizes))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Ask for a broadcast if the files behind the rows are small; otherwise Spark shuffles the join."""
+    return rows.hint("broadcast") if is_stored_within(rows, BROADCAST_LIMIT_BYTES) else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,6 +6,7 @@ from landfall.plans.warehouse import Warehouse
 from landfall.sources import Source
 from landfall.star.arrivals import arrival_details
 from landfall.star.dataset import Dataset
+from landfall.storage.scratch import output_path
 from landfall.storage.tables import store
 
 
@@ -52,7 +53,7 @@ def build_arrival_details(spark: SparkSession, data: str | Source, output_dir: s
     """Write every raw arrival in readable form, with real dates, travel mode, visa category, age and gender."""
     dataset = Dataset(spark, data)
     details = arrival_details(dataset.source.arrivals(), dataset.lookups)
-    return store(details, f"{Warehouse(spark, output_dir).folder}/arrival_details")
+    return store(details, output_path(spark, output_dir, "arrival_details"))
 
 
 def _build(

@@ -14,7 +14,7 @@ from landfall.sources import Source
 from landfall.star.airports import AIRPORT_TYPES
 from landfall.star.dataset import Dataset
 from landfall.star.fact import FACT_ORDER
-from landfall.storage.scratch import materialize_and_measure
+from landfall.storage.scratch import output_path
 from landfall.storage.tables import store
 
 
@@ -35,8 +35,8 @@ def build_fact_before_month(
 def preview_fact_table(spark: SparkSession, data: str | Source, rows: int = 20) -> DataFrame:
     """Show the first rows of the ordered fact table, each with the ``total_rows`` of the table."""
     shown = [*FACT_ORDER, "airport_name", "number_immigrants"]
-    fact, size = materialize_and_measure(Dataset(spark, data).fact_table().selectExpr(*shown), total="count(*)")
-    return top_rows(fact, ", ".join(shown), rows).selectExpr("*", f"{size['total']}L AS total_rows")
+    fact = Dataset(spark, data).fact_table().selectExpr(*shown)
+    return top_rows(fact, ", ".join(shown), rows).withColumn("total_rows", fact.selectExpr("count(*)").scalar())
 
 
 def check_fact_nulls(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
@@ -70,14 +70,14 @@ def arrivals_by_entry_airport(spark: SparkSession, data: str | Source, output_di
     keys = ["year", "month", "origin_country", "port_code AS city_code", "state_code"]
     counts = summarise(dataset.arrivals_with_origin(), keys, number_immigrants="count(*)")
 
-    ports = dataset.lookups.ports.selectExpr("port_code AS city_code")
-    at_ports = dataset.airports_dimension().join(ports, "city_code", "left_semi")
+    coded = dataset.airports_dimension().selectExpr("*", "city_code AS port_code")
+    at_ports = dataset.lookups.keep_listed(coded, "port_code")
     size = decode("type", {kind: place for place, kind in enumerate(AIRPORT_TYPES)})
     airports = top_rows_per_group(at_ports, ["city_code"], f"{size} DESC, ident", 1).selectExpr(
         "city_code", "ident AS airport_ident", "name AS airport_name", "state_code AS airport_state_code"
     )
     fact = counts.join(airports, "city_code", "left").selectExpr(*counts.columns, *airports.columns[1:])
-    return store(fact, f"{Warehouse(spark, output_dir).folder}/arrivals_by_entry_airport")
+    return store(fact, output_path(spark, output_dir, "arrivals_by_entry_airport"))
 
 
 def _star_schema(

@@ -14,16 +14,14 @@ from landfall.functions.codes import VISA_CATEGORIES, is_one_of
 from landfall.functions.parsing import date_literal
 from landfall.operators.grouping import summarise
 from landfall.period import FILE_YEAR
+from landfall.plans.current_entries import CurrentEntries
 from landfall.session import run_together
 from landfall.sources import Source
-from landfall.sources.schemas import RAW_ARRIVALS, declare
-from landfall.star.arrivals import count_arrivals
+from landfall.sources.schemas import declare
 from landfall.star.dataset import Dataset
-from landfall.star.entries import ENTRY_KEY, IS_ENTRY, latest_records
-from landfall.star.fact import COUNT_KEYS, FACT, fact_rows, state_context
+from landfall.star.fact import FACT, fact_rows, state_context
 from landfall.storage.merged_table import MergedTable
-from landfall.storage.scratch import materialize, materialize_and_measure, scratch_folder
-from landfall.storage.tables import ParquetTable
+from landfall.storage.scratch import materialize, materialize_and_measure, output_path
 
 _VISA_COUNTS = {category.lower(): f"count_if(visa_code = {code})" for code, category in VISA_CATEGORIES.items()}
 
@@ -36,28 +34,9 @@ DASHBOARD = declare(
     last_run="int",
 )
 
-CURRENT_ENTRIES = declare(
-    admnum="bigint",
-    arrival_date="date",
-    file_month="int",
-    id="bigint",
-    port_code="string",
-    state_code="string",
-    departure_date="date",
-    versions="bigint",
-)
-
 # The runs that close a year: a catch-up, one for each of the next two days, and one for all that follows.
 YEAR_END_RUNS = (date(FILE_YEAR, 12, 28), date(FILE_YEAR, 12, 29), date(FILE_YEAR, 12, 30), date.max)
 
-_ENTRY_VALUES = ("port_code", "state_code", "departure_date")
-_ARRIVAL_MONTH = "year(arrival_date) * 100 + month(arrival_date)"
-
-
-def _in_new_files(rows: DataFrame, table: MergedTable) -> DataFrame:
-    """The rows of files not yet merged into a table whose batches are named by ``file_month``."""
-    return rows.where(f"NOT {is_one_of('file_month', map(int, table.merged_batches()))}")
-
 
 def refresh_fact_monthly(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
     """Add each new monthly file's counts to the stored fact table, late rows of earlier months included.
@@ -66,8 +45,9 @@ def refresh_fact_monthly(spark: SparkSession, data: str | Source, output_dir: st
     after they change, start a new output folder.
     """
     dataset = Dataset(spark, data)
-    table = MergedTable(spark, f"{output_dir or scratch_folder(spark, 'output')}/refreshed_fact", FACT)
-    new_counts = count_arrivals(_in_new_files(dataset.arrivals_dimension(), table), "file_month", *COUNT_KEYS)
+    table = MergedTable(spark, output_path(spark, output_dir, "refreshed_fact"), FACT)
+    is_merged = is_one_of("file_month", map(int, table.merged_batches()))
+    new_counts = dataset.fact_counts("file_month").where(f"NOT {is_merged}")
     (counts, new), context = run_together(
         spark,
         lambda: materialize_and_measure(new_counts, "file_month", months="collect_set(file_month)"),
@@ -93,7 +73,7 @@ def refresh_daily_dashboard(
     the table remembers, up to its own; the first run ever also takes those without a valid filing date.
     """
     arrivals = Dataset(spark, data).usable_arrivals().where("arrival_date IS NOT NULL")
-    table = MergedTable(spark, f"{output_dir or scratch_folder(spark, 'output')}/dashboard", DASHBOARD)
+    table = MergedTable(spark, output_path(spark, output_dir, "dashboard"), DASHBOARD)
     done = [date.fromisoformat(batch) for batch in table.merged_batches()]
     due = sorted(day for day in set(filed_through) if not done or day > done[-1])
     if not due:
@@ -129,27 +109,8 @@ def _add_to_dashboard(changes: DataFrame, stored: DataFrame) -> DataFrame:
 def upsert_refiled_arrivals(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
     """Merge each new monthly file into a stored table of entries, where the latest record of an entry wins.
 
-    The table is partitioned by month of arrival, and a file rewrites only the months that it touches. Rows
-    without an admission number or an arrival date go to ``set_aside`` in the output folder.
+    Rows without an admission number or an arrival date are set aside. See ``CurrentEntries`` for the layout.
     """
-    folder = output_dir or scratch_folder(spark, "output")
-    table = MergedTable(spark, f"{folder}/current_entries", CURRENT_ENTRIES, partition_by=_ARRIVAL_MONTH)
-    set_aside = ParquetTable(spark, f"{folder}/set_aside", RAW_ARRIVALS, "file_month")
-
-    arrivals = _in_new_files(Dataset(spark, data).all_arrivals(), table)
-    new_records = arrivals.where(IS_ENTRY).selectExpr(*ENTRY_KEY, "file_month", "id", *_ENTRY_VALUES).distinct()
-    touched = f"collect_set(struct(file_month, {_ARRIVAL_MONTH} AS part))"
-    (records, new), _ = run_together(
-        spark,
-        lambda: materialize_and_measure(new_records, "file_month", touched=touched),
-        lambda: set_aside.overwrite_partitions(arrivals.where(f"NOT {IS_ENTRY}")),
-    )
-    for month in sorted({pair.file_month for pair in new["touched"]}):
-        changes = records.where(f"file_month = {month}").selectExpr("*", "1L AS versions")
-        partitions = [pair.part for pair in new["touched"] if pair.file_month == month]
-        table.merge(partial(_keep_latest, changes), batch=str(month), partitions=partitions)
+    table = CurrentEntries(spark, output_path(spark, output_dir, "current_entries"))
+    table.merge(Dataset(spark, data).all_arrivals())
     return table.read()
-
-
-def _keep_latest(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    return latest_records(stored.unionByName(changes), _ENTRY_VALUES, versions="sum(versions)")

@@ -10,10 +10,10 @@ from landfall.operators.grouping import summarise
 from landfall.quality import checks
 from landfall.session import run_together
 from landfall.star.airports import AIRPORTS_DIMENSION
-from landfall.star.arrivals import ARRIVALS_DIMENSION
+from landfall.star.arrivals import ARRIVALS_DIMENSION, count_arrivals
 from landfall.star.dataset import Dataset
 from landfall.star.demographics import DEMOGRAPHICS_DIMENSION
-from landfall.star.fact import FACT, FACT_ORDER, fact_table
+from landfall.star.fact import COUNT_KEYS, FACT, FACT_ORDER, fact_table
 from landfall.storage.scratch import measured, scratch_folder
 from landfall.storage.tables import CsvTable, ParquetTable
 
@@ -66,7 +66,7 @@ class Warehouse:
         arrivals, demographics, airports = self.create_views("arrivals", "demographics", "airports")
         if before_month is not None:
             arrivals = arrivals.where(f"month < {before_month:d}")
-        return self.store_fact(fact_table(arrivals, demographics, airports))
+        return self.store_fact(fact_table(count_arrivals(arrivals, *COUNT_KEYS), demographics, airports))
 
     def store_fact(self, fact: DataFrame) -> int:
         """Write fact rows in their order, and report and return their number."""

@@ -11,10 +11,10 @@ from landfall.operators.grouping import summarise, with_columns
 from landfall.operators.joins import broadcast_if_small
 from landfall.sources import Source
 from landfall.sources.schemas import RAW_ARRIVALS
-from landfall.star.arrivals import OLDEST_AGE, with_origin_country
+from landfall.star.arrivals import OLDEST_AGE
 from landfall.star.dataset import Dataset
 from landfall.star.entries import ENTRY_KEY, IS_ENTRY
-from landfall.storage.scratch import scratch_folder
+from landfall.storage.scratch import output_path
 from landfall.storage.tables import store
 
 # Each rule is true where it is broken, and null where a field that it needs is missing.
@@ -58,35 +58,36 @@ def quarantine_dropped_arrivals(spark: SparkSession, data: str | Source, output_
     """
     dataset = Dataset(spark, data)
     lookups = dataset.lookups
-    marked = lookups.mark_listed_ports(lookups.mark_listed_states(dataset.all_arrivals()))
+    marked = lookups.mark_listed(dataset.all_arrivals(), "state_code", "port_code")
     judged = marked.selectExpr(
         "*",
         """CASE WHEN state_code IS NULL THEN 'null_state'
                 WHEN origin_code IS NULL THEN 'null_origin'
-                WHEN NOT state_listed THEN 'unknown_state'
-                WHEN NOT port_listed THEN 'unknown_port' END AS reason""",
+                WHEN NOT state_code_listed THEN 'unknown_state'
+                WHEN NOT port_code_listed THEN 'unknown_port' END AS reason""",
     )
     dropped = judged.where("reason IS NOT NULL").selectExpr(*RAW_ARRIVALS.names, "reason")
-    store(dropped, f"{output_dir or scratch_folder(spark, 'output')}/quarantine")
+    store(dropped, output_path(spark, output_dir, "quarantine"))
 
     outcome = "coalesce(reason, if(origin_country IS NULL, 'kept_unknown_origin', 'kept')) AS outcome"
-    counts = summarise(with_origin_country(judged, lookups), ["file_month", outcome], row_count="count(*)")
+    counts = summarise(lookups.with_country(judged), ["file_month", outcome], row_count="count(*)")
     return with_columns(counts, percentage=percent("row_count", "sum(row_count) OVER (PARTITION BY file_month)"))
 
 
 def unknown_codes_report(spark: SparkSession, data: str | Source) -> DataFrame:
     """List the codes that records use but the lookups lack, with a correction if only case or padding is off."""
     dataset = Dataset(spark, data)
-    listed = broadcast_if_small(dataset.lookups.entries().selectExpr("lookup", "code"))
+    listed = broadcast_if_small(dataset.lookups.entries().selectExpr("lookup", "code", "true AS is_listed"))
     fields = ", ".join(f"'{field}', '{lookup}', {code}" for field, (lookup, code) in _CODED_FIELDS.items())
     used = dataset.all_arrivals().selectExpr(
         "file_month", f"stack({len(_CODED_FIELDS)}, {fields}) AS (field, lookup, code)"
     )
+    per_file = summarise(used.where("code IS NOT NULL"), used.columns, row_count="count(*)")
     unknown = summarise(
-        used.where("code IS NOT NULL").join(listed, ["lookup", "code"], "left_anti"),
+        per_file.join(listed, ["lookup", "code"], "left").where("is_listed IS NULL"),
         ["field", "lookup", "code"],
-        row_count="count(*)",
-        files="count(DISTINCT file_month)",
+        row_count="sum(row_count)",
+        files="count(*)",
         first_file="min(file_month)",
     )
     suggestions = listed.selectExpr("lookup", "code AS tidied", "code AS suggestion")
@@ -99,14 +100,16 @@ def validate_arrival_rules(spark: SparkSession, data: str | Source, output_dir:
 
     The offending rows go to ``violations`` in the output folder, each once, with its ``broken_rules``.
     """
-    verdicts = {f"breaks_{rule}": test for rule, test in RULES.items()}
-    judged = with_columns(Dataset(spark, data).all_arrivals(), **verdicts)
+    arrivals = Dataset(spark, data).all_arrivals()
+    judged = with_columns(arrivals, **{f"breaks_{rule}": test for rule, test in RULES.items()})
 
     names = ", ".join(f"if(breaks_{rule}, '{rule}', NULL)" for rule in RULES)
-    offending = judged.where(" OR ".join(verdicts)).selectExpr(
-        *RAW_ARRIVALS.names, f"array_compact(array({names})) AS broken_rules"
+    listed = judged.selectExpr(*RAW_ARRIVALS.names, f"concat_ws(' ', {names}) AS broken")
+    # A filter would be pushed below the typed columns, and would parse them anew for every rule that uses them.
+    offending = listed.selectExpr(
+        *RAW_ARRIVALS.names, "explode(if(broken = '', NULL, array(split(broken, ' ')))) AS broken_rules"
     )
-    store(offending, f"{output_dir or scratch_folder(spark, 'output')}/violations")
+    store(offending, output_path(spark, output_dir, "violations"))
 
     tallies = ", ".join(
         f"named_struct('rule', '{rule}', 'checked', count(breaks_{rule}), 'violations', count_if(breaks_{rule}))"

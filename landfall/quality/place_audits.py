@@ -17,7 +17,7 @@ _AIRPORT_PROBLEMS = {
         f"well_formed_position AND NOT {is_usable_position('longitude', 'latitude')}",
         "coordinates",
     ),
-    "unknown_state": ("NOT state_listed", "iso_region"),
+    "unknown_state": ("NOT state_code_listed", "iso_region"),
 }
 
 
@@ -46,7 +46,7 @@ def audit_airport_records(spark: SparkSession, data: str | Source) -> DataFrame:
     airports = home_airports(dataset.source.airports())
 
     tests = ", ".join(f"'{problem}', {test}, {text}" for problem, (test, text) in _AIRPORT_PROBLEMS.items())
-    tested = dataset.lookups.mark_listed_states(airports).selectExpr(
+    tested = dataset.lookups.mark_listed(airports, "state_code").selectExpr(
         "ident", f"stack({len(_AIRPORT_PROBLEMS)}, {tests}) AS (problem, applies, raw_value)"
     )
     holders = with_group_totals(airports.selectExpr("ident", "city_code"), "city_code", "ident", holders=("sum", "1"))
@@ -63,7 +63,7 @@ def audit_state_coverage(spark: SparkSession, data: str | Source) -> DataFrame:
     )
     sizes = {f"{kind}s": f"count_if(type = '{kind}')" for kind in AIRPORT_TYPES}
     lined_up = (
-        dataset.lookups.state_names.join(demographics, "state_code", "full")
+        dataset.lookups.states.join(demographics, "state_code", "full")
         .join(summarise(dataset.airports_dimension(), ["state_code"], **sizes), "state_code", "full")
         .where("state_code IS NOT NULL")
         .join(summarise(dataset.all_arrivals(), ["state_code"], raw_arrivals="count(*)"), "state_code", "left")

@@ -68,7 +68,7 @@ def rank_ports_by_reentry(spark: SparkSession, data: str | Source) -> DataFrame:
     changes = reentries(dataset.all_arrivals()).where("port_code != previous_port_code")
     moves = summarise(changes, ["previous_port_code AS source", "port_code AS target"], weight="count(*)")
     for end in ("source", "target"):
-        moves = moves.join(dataset.lookups.ports.selectExpr(f"port_code AS {end}"), end)
+        moves = moves.join(dataset.lookups.port_codes.toDF(end), end)
     moves = materialize(moves)
 
     ends = moves.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, reaching)")

@@ -11,7 +11,7 @@ from landfall.sources import Source
 from landfall.star.arrivals import count_arrivals
 from landfall.star.dataset import Dataset
 from landfall.star.entries import HAS_ADMISSION
-from landfall.storage.scratch import scratch_folder
+from landfall.storage.scratch import output_path
 from landfall.storage.tables import store
 
 # A sketch of 2 ** 14 registers takes about 8 KB and has a standard error of 0.8 percent.
@@ -31,7 +31,7 @@ def approx_distinct_admissions(spark: SparkSession, data: str | Source, output_d
         sketch=f"hll_sketch_agg(admnum, {_SKETCH_BITS})",
     )
     to_date = "hll_union_agg(sketch) OVER (PARTITION BY state_code ORDER BY file_month)"
-    return store(sketches, f"{output_dir or scratch_folder(spark, 'output')}/admission_sketches").selectExpr(
+    return store(sketches, output_path(spark, output_dir, "admission_sketches")).selectExpr(
         "* EXCEPT (sketch)",
         "hll_sketch_estimate(sketch) AS admissions",
         f"hll_sketch_estimate({to_date}) AS admissions_to_date",

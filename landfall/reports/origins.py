@@ -6,7 +6,7 @@ from landfall.functions.ratios import percent, ratio
 from landfall.operators.grouping import summarise, with_columns
 from landfall.operators.similarity import most_similar
 from landfall.sources import Source
-from landfall.star.arrivals import count_arrivals, with_origin_country
+from landfall.star.arrivals import count_arrivals
 from landfall.star.dataset import Dataset
 from landfall.star.demographics import RACE_COLUMNS, mean_state_profiles
 
@@ -58,8 +58,8 @@ def citizenship_vs_residence(spark: SparkSession, data: str | Source) -> DataFra
         other_citizens=f"sum(if({elsewhere}, arrivals, 0))",
         top_other_code=f"min_by(citizenship_code, struct(-arrivals, citizenship_code)) FILTER (WHERE {elsewhere})",
     )
-    other_countries = dataset.lookups.countries("top_other_code", "top_other_country")
-    labelled = with_origin_country(origins, dataset.lookups).join(other_countries, "top_other_code", "left")
+    labelled = dataset.lookups.with_country(origins)
+    labelled = dataset.lookups.with_country(labelled, "top_other_code", "top_other_country")
     return labelled.selectExpr(
         "origin_code",
         "origin_country",

@@ -21,7 +21,7 @@ from landfall.star.demographics import cities
 def top_entry_cities(spark: SparkSession, data: str | Source, count: int = 10) -> DataFrame:
     """Find the most popular cities of entry. Port codes whose labels differ only in padding are one city."""
     dataset = Dataset(spark, data)
-    ports = count_arrivals(dataset.usable_arrivals(), "port_code").join(dataset.lookups.ports, "port_code")
+    ports = dataset.lookups.with_city(count_arrivals(dataset.usable_arrivals(), "port_code"))
     by_city = summarise(ports, ["trim(city) AS city"], arrivals="sum(arrivals)", ports="count(*)")
     shares = with_grand_totals(by_city, total="sum(arrivals)").selectExpr(
         *by_city.columns, f"{percent('arrivals', 'total')} AS percentage"
@@ -75,7 +75,7 @@ def entry_city_demographics(spark: SparkSession, data: str | Source) -> DataFram
     """Set each port's traffic beside the largest city that bears the port's name, whatever its case or padding."""
     dataset = Dataset(spark, data)
     name = "upper(trim(city)) AS name"
-    ports = dataset.lookups.port_names.selectExpr("port_code", name)
+    ports = dataset.lookups.ports.selectExpr("port_code", name)
     namesakes = dataset.source.demographics().selectExpr("*", name).join(broadcast_if_small(ports), "name", "left_semi")
     matches = summarise(
         cities(namesakes),

@@ -25,7 +25,7 @@ def state_month_pivot(spark: SparkSession, data: str | Source) -> DataFrame:
         total="sum(arrivals)",
     )
     counts = ", ".join(months)
-    return table.join(dataset.lookups.states, "state_code").selectExpr(
+    return dataset.lookups.with_state_name(table).selectExpr(
         "year",
         "state_code",
         "state",

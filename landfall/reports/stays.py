@@ -35,20 +35,26 @@ def stay_length_stats(spark: SparkSession, data: str | Source) -> DataFrame:
 def overstay_rates(spark: SparkSession, data: str | Source, reporting_day: date = REPORTING_DAY) -> DataFrame:
     """Among visitors due to leave before the reporting day, count those who left late or are not known to have."""
     today = date_literal(reporting_day)
-    due = with_columns(
-        Dataset(spark, data).arrivals_with_origin().where(f"allowed_until < {today}"),
-        days_late=f"CASE WHEN departure_date <= {today} THEN datediff(departure_date, allowed_until) END",
+    outcomes = with_columns(
+        Dataset(spark, data).arrivals_with_origin(),
+        is_due=f"allowed_until < {today}",
+        days_late=f"if(allowed_until < {today} AND departure_date <= {today}, datediff(departure_date, allowed_until), NULL)",
     )
-    return summarise(
-        due,
+    # Rows that are not due are counted as nothing rather than filtered, which would parse their date twice more.
+    classes = summarise(
+        outcomes,
         ["origin_country", "visatype"],
-        due="count(*)",
+        due="count_if(is_due)",
         left_in_time="count_if(days_late <= 0)",
         left_late="count_if(days_late > 0)",
-        no_departure="count_if(days_late IS NULL)",
-        overstay_pct=percent("count(*) - count_if(days_late <= 0)", "count(*)"),
         mean_days_late="avg(days_late) FILTER (WHERE days_late > 0)",
     )
+    return classes.where("due > 0").selectExpr(
+        "* EXCEPT (mean_days_late)",
+        "due - left_in_time - left_late AS no_departure",
+        f"{percent('due - left_in_time', 'due')} AS overstay_pct",
+        "mean_days_late",
+    )
 
 
 def daily_visitors_present(spark: SparkSession, data: str | Source, year: int = FILE_YEAR) -> DataFrame:

@@ -4,7 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators.joins import broadcast_if_small
+from landfall.functions.codes import is_one_of
+from landfall.operators.joins import broadcast_if_small, is_stored_within
 from landfall.sources import schemas
 
 # The members of the lookup document, each an object of strings, and the two columns that it becomes.
@@ -14,16 +15,19 @@ DOCUMENT_MEMBERS = {
     "immigration_codes": schemas.COUNTRY_CODES,
 }
 
+INLINE_LIMIT_BYTES = 128 * 1024
+
 
 class Lookups:
-    """Three code lists, ready to be joined. Codes match exactly and labels are kept verbatim.
+    """Three code lists. Codes match exactly and labels are kept verbatim.
 
-    Each list is broadcast if its files are small, so that decoding never shuffles the arrivals.
+    How a list is applied depends on the size of its files. A very small one is written into the query as an
+    ``IN`` list, which reaches the scan and costs a fraction of a join per row; a small one is broadcast; anything
+    larger is joined by a shuffle.
     """
 
     def __init__(self, state_codes: DataFrame, port_codes: DataFrame, country_codes: DataFrame):
-        self._state_codes = state_codes
-        self.port_names = port_codes
+        self._lists = {"state_code": state_codes, "port_code": port_codes}
         self._country_codes = country_codes
 
     @classmethod
@@ -38,65 +42,81 @@ class Lookups:
 
         return cls(*(entries(member, table.names) for member, table in DOCUMENT_MEMBERS.items()))
 
-    @cached_property
-    def state_names(self) -> DataFrame:
-        """``state_code, state``. The list is keyed by name, so inverting it fails if two names share a code."""
-        shared = self._state_codes.groupBy("state_code").count().where("count > 1").first()
-        if shared:
-            raise ValueError(f"{shared['count']} state names share the code {shared.state_code!r}")
-        return self._state_codes.selectExpr("state_code", "state_name AS state")
-
     @cached_property
     def states(self) -> DataFrame:
-        """``state_names``, for decoding."""
-        return broadcast_if_small(self.state_names)
+        """``state_code, state``. The list is keyed by name, so inverting it fails if two names share a code."""
+        listed, fetched = self._lists["state_code"], self._inline_codes.get("state_code")
+        if fetched is None or len(set(fetched)) < len(fetched):
+            for code, names in listed.groupBy("state_code").count().where("count > 1").take(1):
+                raise ValueError(f"{names} state names share the code {code!r}")
+        return listed.selectExpr("state_code", "state_name AS state")
 
-    @cached_property
+    @property
     def state_codes(self) -> DataFrame:
         """Each ``state_code`` once."""
-        return self._state_codes.selectExpr("state_code").distinct()
+        return self._lists["state_code"].selectExpr("state_code").distinct()
 
-    @cached_property
+    @property
     def ports(self) -> DataFrame:
-        """``port_names``, that is ``port_code, city``, for decoding."""
-        return broadcast_if_small(self.port_names)
+        """``port_code, city``."""
+        return self._lists["port_code"]
 
-    @cached_property
+    @property
     def port_codes(self) -> DataFrame:
         """Each ``port_code`` once."""
-        return self.port_names.selectExpr("port_code")
-
-    @cached_property
-    def _numbered_countries(self) -> DataFrame:
-        # Records carry country codes as numbers, so only codes written as plain whole numbers can match.
-        numbered = self._country_codes.selectExpr("try_cast(country_code AS int) AS number", "*")
-        return broadcast_if_small(numbered.where("string(number) = country_code"))
-
-    def countries(self, code: str = "origin_code", label: str = "origin_country") -> DataFrame:
-        """The country list with its code as a number, under the column names that a join needs."""
-        return self._numbered_countries.selectExpr(f"number AS {code}", f"country AS {label}")
+        return self.ports.selectExpr("port_code")
 
     def entries(self) -> DataFrame:
         """All three lists as ``lookup, code, label``."""
-        states = self.state_names.selectExpr("'state' AS lookup", "state_code AS code", "state AS label")
-        ports = self.port_names.selectExpr("'port'", "port_code", "city")
+        states = self.states.selectExpr("'state' AS lookup", "state_code AS code", "state AS label")
+        ports = self.ports.selectExpr("'port'", "port_code", "city")
         countries = self._country_codes.selectExpr("'country'", "country_code", "country")
         return states.union(ports).union(countries)
 
-    def keep_listed(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``state_code`` and ``port_code`` are both listed."""
-        in_state = rows.join(broadcast_if_small(self._state_codes), "state_code", "left_semi")
-        return in_state.join(self.ports, "port_code", "left_semi")
-
-    def mark_listed_states(self, rows: DataFrame) -> DataFrame:
-        """Add ``state_listed``, which is never null."""
-        return _mark(rows, self.state_codes, "state_listed")
-
-    def mark_listed_ports(self, rows: DataFrame) -> DataFrame:
-        """Add ``port_listed``, which is never null."""
-        return _mark(rows, self.port_codes, "port_listed")
+    def keep_listed(self, rows: DataFrame, *fields: str) -> DataFrame:
+        """The rows whose ``state_code`` or ``port_code``, or both if both are named, is listed."""
+        for field in fields:
+            if field in self._inline_codes:
+                rows = rows.where(is_one_of(field, self._inline_codes[field]))
+            else:
+                rows = rows.join(broadcast_if_small(self._lists[field]), field, "left_semi")
+        return rows
+
+    def mark_listed(self, rows: DataFrame, *fields: str) -> DataFrame:
+        """Add ``state_code_listed`` or ``port_code_listed`` for the named fields. The flags are never null."""
+        for field in fields:
+            if field in self._inline_codes:
+                found = is_one_of(field, self._inline_codes[field])
+            else:
+                marks = self._lists[field].selectExpr(field, "true AS _found").distinct()
+                rows, found = rows.join(broadcast_if_small(marks), field, "left"), "_found"
+            rows = rows.selectExpr("*", f"{found} IS TRUE AS {field}_listed").drop("_found")
+        return rows
+
+    def with_state_name(self, rows: DataFrame) -> DataFrame:
+        """The rows with a listed ``state_code``, and its name as ``state``."""
+        return rows.join(broadcast_if_small(self.states), "state_code")
+
+    def with_city(self, rows: DataFrame) -> DataFrame:
+        """The rows with a listed ``port_code``, and its label as ``city``."""
+        return rows.join(broadcast_if_small(self.ports), "port_code")
+
+    def with_country(self, rows: DataFrame, code: str = "origin_code", label: str = "origin_country") -> DataFrame:
+        """All rows, with the label of a numeric country code; null for unlisted codes."""
+        return rows.join(self._numbered_countries.toDF(code, label), code, "left")
 
+    @cached_property
+    def _numbered_countries(self) -> DataFrame:
+        # Records carry country codes as numbers, so only codes written as plain whole numbers can match.
+        numbered = self._country_codes.selectExpr("try_cast(country_code AS int) AS number", "*")
+        return broadcast_if_small(numbered.where("string(number) = country_code").selectExpr("number", "country"))
 
-def _mark(rows: DataFrame, codes: DataFrame, flag: str) -> DataFrame:
-    marks = broadcast_if_small(codes.selectExpr("*", "true AS _found"))
-    return rows.join(marks, codes.columns, "left").selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {flag}")
+    @cached_property
+    def _inline_codes(self) -> dict[str, list[str]]:
+        """The codes of each field, fetched by one job if the lists are very small; otherwise nothing."""
+        states, ports = (listed.selectExpr(f"'{field}'", field) for field, listed in self._lists.items())
+        codes = states.union(ports)
+        if not is_stored_within(codes, INLINE_LIMIT_BYTES):
+            return {}
+        fetched = codes.collect()
+        return {field: [code for of, code in fetched if of == field] for field in self._lists}

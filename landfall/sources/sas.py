@@ -21,7 +21,7 @@ from landfall.functions.parsing import whole_number
 from landfall.storage import files
 
 SPLIT_BYTES = 128 * 1024 * 1024
-_ROWS_PER_BATCH = 50_000
+_ROWS_PER_BATCH = 10_000
 
 # The decoding functions travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,21 +69,28 @@ def _read_range(uri: str, start: int, end: int, wanted: Mapping[str, str]) -> It
 
     system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     with system.open_input_file(path) as file:
-        reader = SAS7BDATReader(file, convert_dates=False, encoding="latin-1")
-        if not reader.inferred_encoding.startswith("unknown"):
-            reader.encoding = reader.inferred_encoding
+        reader = SAS7BDATReader(file, convert_dates=False, convert_text=False)
+        encoding = "latin-1" if reader.inferred_encoding.startswith("unknown") else reader.inferred_encoding
         rows_left = _move_to_range(reader, file, start, end)
         while rows_left:
-            rows = reader.read(min(rows_left, _ROWS_PER_BATCH)).rename(columns=str.lower)
+            rows = reader.read(min(rows_left, _ROWS_PER_BATCH))
             if rows.empty:
                 raise ValueError(f"{uri} ends {rows_left} rows early")
             rows_left -= len(rows)
+            columns = {name.lower(): values for name, values in rows.items()}
             yield [
-                pa.array(rows[name], kind, from_pandas=True) if name in rows else pa.nulls(len(rows), kind)
+                _to_arrow(columns[name], kind, encoding) if name in columns else pa.nulls(len(rows), kind)
                 for name, kind in wanted.items()
             ]
 
 
+def _to_arrow(values, kind: str, encoding: str) -> pa.Array:
+    if kind != "string":
+        return pa.array(values, kind, from_pandas=True)
+    coded = pa.array(values, pa.binary(), from_pandas=True).dictionary_encode()
+    return pa.array([text.decode(encoding) for text in coded.dictionary.to_pylist()], kind).take(coded.indices)
+
+
 def _move_to_range(reader, file: pa.NativeFile, start: int, end: int) -> int:
     """Put a freshly opened reader before the first row of a range, and return the range's number of rows.
 

@@ -57,7 +57,7 @@ def typed_arrivals(raw: DataFrame) -> DataFrame:
 
 def usable_arrivals(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """The typed rows that have an origin, a listed destination state and a listed port. Repeats stay."""
-    return lookups.keep_listed(_with_origin(raw))
+    return lookups.keep_listed(_with_origin(raw), "state_code", "port_code")
 
 
 def _with_origin(raw: DataFrame) -> DataFrame:
@@ -65,11 +65,6 @@ def _with_origin(raw: DataFrame) -> DataFrame:
     return typed_arrivals(raw).where("i94res IS NOT NULL AND origin_code IS NOT NULL")
 
 
-def with_origin_country(arrivals: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add ``origin_country``, the label of ``origin_code``; null for unlisted codes."""
-    return arrivals.join(lookups.countries(), "origin_code", "left")
-
-
 def count_arrivals(arrivals: DataFrame, *keys: str) -> DataFrame:
     """The number of rows, as ``arrivals``, per combination of the keys."""
     return summarise(arrivals, keys, arrivals="count(*)")
@@ -77,11 +72,11 @@ def count_arrivals(arrivals: DataFrame, *keys: str) -> DataFrame:
 
 def arrivals_dimension(raw: DataFrame, lookups: Lookups, strict: bool = False) -> DataFrame:
     """One decoded row per usable arrival. With ``strict``, an unlisted origin code stops the job."""
-    decoded = _with_origin(raw).join(lookups.states, "state_code").join(lookups.ports, "port_code")
+    decoded = lookups.with_country(lookups.with_city(lookups.with_state_name(_with_origin(raw))))
     origin = "origin_country"
     if strict:
         origin = "coalesce(origin_country, raise_error(concat('Unlisted origin code ', origin_code)))"
-    return with_origin_country(decoded, lookups).selectExpr(
+    return decoded.selectExpr(
         "id",
         "year",
         "month",
@@ -96,9 +91,8 @@ def arrivals_dimension(raw: DataFrame, lookups: Lookups, strict: bool = False) -
 
 def arrival_details(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """Every raw row in readable form, with the dates and traveller traits that the dimension leaves out."""
-    decoded = with_origin_country(lookups.mark_listed_states(typed_arrivals(raw)), lookups)
-    decoded = decoded.join(lookups.countries("citizenship_code", "citizenship"), "citizenship_code", "left")
-    return decoded.selectExpr(
+    decoded = lookups.with_country(lookups.mark_listed(typed_arrivals(raw), "state_code"))
+    return lookups.with_country(decoded, "citizenship_code", "citizenship").selectExpr(
         "id",
         "file_month",
         "arrival_date",
@@ -112,5 +106,5 @@ def arrival_details(raw: DataFrame, lookups: Lookups) -> DataFrame:
         "origin_country",
         "age",
         "gender",
-        f"if(state_listed OR state_code IS NULL, state_code, '{OTHER_STATE}') AS state_code",
+        f"if(state_code_listed OR state_code IS NULL, state_code, '{OTHER_STATE}') AS state_code",
     )

@@ -8,7 +8,7 @@ from landfall.star import airports, arrivals, demographics, fact
 
 
 class Dataset:
-    """Lazy views over a data folder or an open source. Nothing is read until a query runs."""
+    """Views over a data folder or an open source."""
 
     def __init__(self, spark: SparkSession, data: str | Source):
         self.source = open_source(spark, data)
@@ -27,7 +27,7 @@ class Dataset:
 
     def arrivals_with_origin(self) -> DataFrame:
         """The usable records with their ``origin_country``; all unlisted codes share the null origin."""
-        return arrivals.with_origin_country(self.usable_arrivals(), self.lookups)
+        return self.lookups.with_country(self.usable_arrivals())
 
     def arrivals_dimension(self, strict: bool = False) -> DataFrame:
         return arrivals.arrivals_dimension(self.source.arrivals(), self.lookups, strict)
@@ -38,8 +38,13 @@ class Dataset:
     def airports_dimension(self, strict: bool = False) -> DataFrame:
         return airports.airports_dimension(self.source.airports(), strict)
 
+    def fact_counts(self, *further_keys: str) -> DataFrame:
+        """The counts behind the fact table. Unlike the dimension, they need no labels on single arrivals."""
+        keys = [key for key in fact.COUNT_KEYS if key != "state"]
+        return self.lookups.with_state_name(arrivals.count_arrivals(self.arrivals_with_origin(), *further_keys, *keys))
+
     def fact_table(self) -> DataFrame:
-        return fact.fact_table(self.arrivals_dimension(), self.demographics_dimension(), self.airports_dimension())
+        return fact.fact_table(self.fact_counts(), self.demographics_dimension(), self.airports_dimension())
 
     def cities(self) -> DataFrame:
         return demographics.cities(self.source.demographics())

@@ -44,10 +44,10 @@ def state_race_totals(raw: DataFrame, lookups: Lookups) -> DataFrame:
         **{name: f"coalesce(sum(CAST({name} AS decimal(19))), 0)" for name in (*_POPULATIONS, "race_count")},
     )
     lifted = [
-        f"if(state_listed, max({name}) OVER (PARTITION BY state_code), {name}) AS {name}"
+        f"if(state_code_listed, max({name}) OVER (PARTITION BY state_code), {name}) AS {name}"
         for name in ("median_age", *_POPULATIONS)
     ]
-    return lookups.mark_listed_states(totals).selectExpr("state", "state_code", "race", *lifted, "race_count")
+    return lookups.mark_listed(totals, "state_code").selectExpr("state", "state_code", "race", *lifted, "race_count")
 
 
 def demographics_dimension(raw: DataFrame, lookups: Lookups) -> DataFrame:

@@ -4,13 +4,17 @@ A count is repeated for every large airport of its state, so ``number_immigrants
 airports. States without a profile or without a large airport do not appear.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from landfall.operators.grouping import summarise
+from landfall.operators.joins import broadcast_if_small
+from landfall.session import run_together, task_slots
 from landfall.sources.schemas import declare
 from landfall.star.airports import IS_LARGE
-from landfall.star.arrivals import count_arrivals
 from landfall.star.demographics import RACE_COLUMNS, SHARES
+from landfall.storage.scratch import materialize
 
 # Each profile column of the fact table and its name in the demographics dimension.
 _PROFILE_COLUMNS = {name: name for name in ("median_age", *SHARES)} | {
@@ -49,15 +53,19 @@ def state_context(demographics: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def fact_rows(counts: DataFrame, context: DataFrame) -> DataFrame:
-    """Fact rows from numbers of ``arrivals`` per ``COUNT_KEYS`` and the ``state_context``."""
-    joined = counts.join(context, "state_code").selectExpr("*", "arrivals * pairings AS number_immigrants")
-    return joined.selectExpr(*FACT.names)
+    """Fact rows from numbers of ``arrivals`` per ``COUNT_KEYS`` and the stored ``state_context``."""
+    joined = counts.join(broadcast_if_small(context), "state_code")
+    return joined.selectExpr("*", "arrivals * pairings AS number_immigrants").selectExpr(*FACT.names)
 
 
-def fact_table(arrivals: DataFrame, demographics: DataFrame, airports: DataFrame) -> DataFrame:
-    """The fact table from the three dimensions.
+def fact_table(counts: DataFrame, demographics: DataFrame, airports: DataFrame) -> DataFrame:
+    """The fact table from numbers of ``arrivals`` per ``COUNT_KEYS`` and the two small dimensions.
 
     Arrivals are counted before they meet the airports, so the one shuffle that depends on their number carries
-    partial counts, and the join repeats groups instead of single arrivals.
+    partial counts. The counts are split into ranges of ``FACT_ORDER`` before they are repeated per airport, so
+    that ordering the many wide rows takes no further shuffle.
     """
-    return fact_rows(count_arrivals(arrivals, *COUNT_KEYS), state_context(demographics, airports))
+    spark = counts.sparkSession
+    halves = (counts, state_context(demographics, airports))
+    counts, context = run_together(spark, *(partial(materialize, half) for half in halves))
+    return fact_rows(counts.repartitionByRange(task_slots(spark), *FACT_ORDER), context)

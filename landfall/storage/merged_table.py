@@ -1,94 +1,57 @@
 """Merging batches of changes into plain Parquet, safely across stops and repeats."""
 
 import json
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landfall.functions.codes import decode
 from landfall.storage import files
-from landfall.storage.tables import empty_frame
-
-_WHOLE_TABLE = 0
-
-
-@dataclass
-class _Commit:
-    number: int = 0
-    batches: list[str] = field(default_factory=list)
-    live_copies: dict[int, int] = field(default_factory=dict)
+from landfall.storage.tables import ParquetTable, empty_frame
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table that one writer at a time updates by merges.
-
-    Spark cannot overwrite the files it is reading, so each partition has two copies. A merge reads the live
-    copy and writes the spare one; a small commit file then makes that one live and notes the batch. A merge
-    that stops before its commit has changed nothing. Rows read from the table stay valid through the next
-    merge, but not through the one after it.
+    """A table that one writer at a time updates by merges, each of which rewrites it.
 
-    ``partition_by`` is an expression that gives each row a whole number, so that a merge need only rewrite
-    the partitions it touches. Without it, every merge rewrites the table.
+    Spark cannot overwrite the files it is reading, so the table has two copies. A merge reads the live copy and
+    writes the spare one; a small commit file then makes that one live and notes the batch. A merge that stops
+    before its commit has changed nothing. Rows read from the table stay valid through the next merge, but not
+    through the one after it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: str | None = None
 
     def read(self) -> DataFrame:
-        return self._scan(self._last_commit().live_copies)
+        return self._rows_after(self._last_commit())
 
     def merged_batches(self) -> list[str]:
         """The names of the batches merged so far, oldest first."""
-        return self._last_commit().batches
+        return self._batches_after(self._last_commit())
 
-    def merge(
-        self,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: str | None = None,
-        partitions: Iterable[int] = (_WHOLE_TABLE,),
-    ) -> None:
-        """Replace the stored rows of ``partitions`` by ``combine(those rows)``, which must not empty any.
-
-        A named ``batch`` is merged only once, however often it is handed in.
-        """
+    def merge(self, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
+        """Replace the stored rows by ``combine(stored rows)``. A named ``batch`` is merged only once."""
         last = self._last_commit()
-        if batch in last.batches:
+        batches = self._batches_after(last)
+        if batch in batches:
             return
-        spare = {part: 1 - last.live_copies.get(part, 1) for part in partitions}
-        stored = self._scan({part: copy for part, copy in last.live_copies.items() if part in spare})
-        self._write(combine(stored).selectExpr(*self.schema.names), spare)
-        commit = {
-            "batches": last.batches + ([batch] if batch else []),
-            "live_copies": sorted((last.live_copies | spare).items()),
-        }
-        files.create_text(self.spark, f"{self.path}/_commits/{last.number + 1:010d}", json.dumps(commit))
+        self._copy_of(last + 1).overwrite(combine(self._rows_after(last)))
+        files.create_text(self.spark, self._commit_file(last + 1), json.dumps([*batches, batch] if batch else batches))
 
-    def _last_commit(self) -> _Commit:
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        if not names:
-            return _Commit()
-        commit = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{names[-1]}"))
-        return _Commit(int(names[-1]), commit["batches"], dict(commit["live_copies"]))
+    def _last_commit(self) -> int:
+        return max(map(int, files.list_names(self.spark, f"{self.path}/_commits")), default=0)
 
-    def _folder(self, part: int, copy: int) -> str:
-        return f"{self.path}/part={part}/copy={copy}"
+    def _commit_file(self, commit: int) -> str:
+        return f"{self.path}/_commits/{commit:010d}"
 
-    def _scan(self, copies: dict[int, int]) -> DataFrame:
-        if not copies:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(self._folder(*pair) for pair in copies.items()))
+    def _copy_of(self, commit: int) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.path}/copy-{commit % 2}", self.schema)
 
-    def _write(self, rows: DataFrame, copies: dict[int, int]) -> None:
-        if self.partition_by is None:
-            rows.write.parquet(self._folder(_WHOLE_TABLE, copies[_WHOLE_TABLE]), mode="overwrite")
-            return
-        unlisted = "raise_error('A merged row falls outside the partitions named for the merge')"
-        placed = rows.selectExpr("*", f"{self.partition_by} AS part")
-        placed = placed.selectExpr("*", f"{decode('part', copies, otherwise=unlisted)} AS copy")
-        writer = placed.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=["part", "copy"])
+    def _rows_after(self, commit: int) -> DataFrame:
+        return self._copy_of(commit).read() if commit else empty_frame(self.spark, self.schema)
+
+    def _batches_after(self, commit: int) -> list[str]:
+        return json.loads(files.read_text(self.spark, self._commit_file(commit))) if commit else []

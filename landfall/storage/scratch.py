@@ -36,6 +36,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job puts a table: in the output folder, or in scratch space if the caller wants only the result."""
+    return f"{output_dir or scratch_folder(spark, 'output')}/{name}"
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, and return them as a scan of a scratch table."""
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"

@@ -10,7 +10,7 @@ from landfall.operators.grouping import summarise, upsert, with_columns
 from landfall.operators.joins import broadcast_if_small
 from landfall.sources.schemas import RAW_ARRIVALS, declare
 from landfall.star.airports import large_airports_per_state
-from landfall.star.arrivals import typed_arrivals, usable_arrivals, with_origin_country
+from landfall.star.arrivals import typed_arrivals, usable_arrivals
 from landfall.storage.merged_table import MergedTable
 from landfall.storage.scratch import materialize
 from landfall.storage.tables import ParquetTable
@@ -67,7 +67,7 @@ class FactCounts(StreamJob):
     def writers(self, raw_arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         lookups = self.dataset.lookups
         keys = ["year", "month", "origin_country", "state_code"]
-        arrivals = with_origin_country(usable_arrivals(raw_arrivals, lookups), lookups)
+        arrivals = lookups.with_country(usable_arrivals(raw_arrivals, lookups))
         counts = summarise(arrivals, keys, number_immigrants="count(*)").join(self._states, "state_code")
         return {"counts": _upsert_into(self.table, counts, keys)}
 
@@ -87,14 +87,13 @@ class QualityMonitor(StreamJob):
         return MergedTable(self.spark, f"{self.folder}/quality", PORT_QUALITY)
 
     def writers(self, raw_arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        lookups = self.dataset.lookups
-        marked = lookups.mark_listed_ports(lookups.mark_listed_states(typed_arrivals(raw_arrivals)))
+        marked = self.dataset.lookups.mark_listed(typed_arrivals(raw_arrivals), "state_code", "port_code")
         counts = summarise(
             marked,
             ["trunc(filed_date, 'week') AS week_start", "port_code"],
             row_count="count(*)",
             missing_state="count_if(state_code IS NULL)",
-            dropped="count_if(origin_code IS NULL OR NOT state_listed OR NOT port_listed)",
+            dropped="count_if(origin_code IS NULL OR NOT state_code_listed OR NOT port_code_listed)",
         )
         alert = f"row_count >= {self.alert_from_rows} AND 100 * dropped > {self.alert_above_percent} * row_count"
         return {"quality": _upsert_into(self.table, with_columns(counts, alert=alert), ["week_start", "port_code"])}

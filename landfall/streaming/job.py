@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from landfall.sources import Source
 from landfall.sources.schemas import RAW_ARRIVALS
 from landfall.star.dataset import Dataset
-from landfall.storage.scratch import scratch_folder
+from landfall.storage.scratch import output_path
 
 
 def read_landing_folder(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, data: str | Source, output_dir: str | None = None):
         self.spark = spark
         self.dataset = Dataset(spark, data)
-        self.folder = f"{output_dir or scratch_folder(spark, 'output')}/{self.name}"
+        self.folder = output_path(spark, output_dir, self.name)
 
     @abstractmethod
     def writers(self, raw_arrivals: DataFrame) -> dict[str, DataStreamWriter]:

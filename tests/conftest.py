@@ -13,7 +13,7 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark():
     settings = {
         "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
@@ -23,6 +23,21 @@ def spark():
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes Spark settings for the length of a test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """A year of 35,000 arrivals."""

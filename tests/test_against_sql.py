@@ -43,3 +43,11 @@ def test_job_agrees_with_its_sql(spark, request, job, tables):
 def test_every_statement_is_in_use():
     compared = "".join(plain_sql(name) for name in STATEMENTS.values())
     assert [name for name, path in statement_files().items() if path.read_text() not in compared] == []
+
+
+@pytest.mark.parametrize("job", ["build_fact_table", "quarantine_dropped_arrivals", "top_entry_cities"])
+def test_lookups_too_large_to_broadcast_give_the_same_result(spark, awkward_tables, settings, monkeypatch, job):
+    monkeypatch.setattr("landfall.sources.lookups.INLINE_LIMIT_BYTES", 0)
+    monkeypatch.setattr("landfall.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same(batch_jobs()[job](spark, awkward_tables), run_sql(awkward_tables, plain_sql(STATEMENTS[job])))

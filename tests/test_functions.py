@@ -10,16 +10,15 @@ from landfall.functions.ratios import percent
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
-def evaluate(spark, request):
+def evaluate(spark, settings, request):
     """Applies an expression of ``x`` to each of some values, with ANSI mode on and off."""
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    settings({"spark.sql.ansi.enabled": request.param})
 
     def apply(expression: str, sql_type: str, values) -> list:
         rows = spark.createDataFrame([(list(values),)], f"xs array<{sql_type}>").selectExpr("explode(xs) AS x")
         return [row[0] for row in rows.selectExpr(expression).collect()]
 
-    yield apply
-    spark.conf.unset("spark.sql.ansi.enabled")
+    return apply
 
 
 def test_whole_numbers_are_cut_toward_zero(evaluate):
@@ -60,8 +59,8 @@ def test_percent_of_nothing_is_null(evaluate):
 
 
 def test_decoding(evaluate):
-    labels = {"it's": "back\\slash"}
-    assert evaluate(decode("x", labels, otherwise="x"), "string", ["it's", "kept"]) == ["back\\slash", "kept"]
+    labels = {"it's": "back\\slash ${env:HOME}"}
+    assert evaluate(decode("x", labels, otherwise="x"), "string", ["it's", "kept"]) == [labels["it's"], "kept"]
     assert evaluate(is_one_of("x", []), "int", [1]) == [False]
     assert evaluate(f"x = {literal(-3)}", "int", [-3]) == [True]
     assert evaluate(age_band("x"), "int", [0, 19, 89, 90, 120, None]) == [0, 10, 80, 90, 90, None]

@@ -75,23 +75,14 @@ def test_a_merge_that_stops_before_its_commit_has_changed_nothing(spark, tmp_pat
     def stop(*_):
         raise InterruptedError
 
-    table = MergedTable(spark, str(tmp_path / "table"), COUNTS, partition_by="key DIV 10")
-    table.merge(adding(counts(1, 11)), "first", partitions=[0, 1])
+    table = MergedTable(spark, str(tmp_path / "table"), COUNTS)
+    table.merge(adding(counts(1, 2)), "first")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("landfall.storage.files.create_text", stop)
-        table.merge(adding(counts(11, 21)), "second", partitions=[1, 2])
-    assert content(table) == {1: 1, 11: 1}
-
-    untouched = sorted(Path(table.path, "part=0").rglob("*"))
-    table.merge(adding(counts(11, 21)), "second", partitions=[1, 2])
-    assert content(table) == {1: 1, 11: 2, 21: 1}
-    assert sorted(Path(table.path, "part=0").rglob("*")) == untouched
-
-
-def test_rows_outside_the_named_partitions_are_not_lost_silently(spark, tmp_path, counts):
-    table = MergedTable(spark, str(tmp_path / "table"), COUNTS, partition_by="key DIV 10")
-    with pytest.raises(Exception, match="outside the partitions"):
-        table.merge(adding(counts(1, 11)), partitions=[0])
+        table.merge(adding(counts(2, 3)), "second")
+    assert content(table) == {1: 1, 2: 1}
+    table.merge(adding(counts(2, 3)), "second")
+    assert content(table) == {1: 1, 2: 2, 3: 1}
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from landfall.plans.current_entries import CurrentEntries
 from landfall.plans.loading import ArrivalsLoader, reload_arrivals_month, resume_arrivals_load, scan_monthly_files
 from landfall.plans.refresh import refresh_daily_dashboard, refresh_fact_monthly, upsert_refiled_arrivals
 from landfall.plans.warehouse import Warehouse
@@ -94,7 +95,26 @@ def test_the_latest_record_wins_whatever_the_order_of_the_files(spark, tables_of
     for rows in (second, first, first + second):
         entries = upsert_refiled_arrivals(spark, tables_of(arrivals=rows), output)
     assert tuples(entries) == [(5, date(2016, 1, 10), 2, 2, "P01", "AA", None, 3)]
-    assert tuples(spark.read.parquet(f"{output}/set_aside").select("file_month")) == [(1,), (2,)]
+    set_aside = CurrentEntries(spark, f"{output}/current_entries").set_aside.read()
+    assert tuples(set_aside.select("file_month")) == [(1,), (2,)]
+
+
+def test_a_refiling_does_not_rewrite_earlier_entries_and_counts_only_once_committed(spark, tables_of, output, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    table = CurrentEntries(spark, f"{output}/current_entries")
+    upsert_refiled_arrivals(spark, tables_of(arrivals=[arrival(admnum=5), arrival(admnum=6)]), output)
+    january = set(table.timely.read().inputFiles())
+    rows = [arrival(admnum=5, file_month=2), arrival(admnum=7, file_month=2, arrdate=day("2016-02-01"))]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("landfall.storage.files.create_text", stop)
+        upsert_refiled_arrivals(spark, tables_of(arrivals=rows), output)
+    assert tuples(table.read().select("admnum", "versions")) == [(5, 1), (6, 1)]
+
+    upsert_refiled_arrivals(spark, tables_of(arrivals=rows), output)
+    assert tuples(table.read().select("admnum", "versions")) == [(5, 2), (6, 1), (7, 1)]
+    assert january < set(table.timely.read().inputFiles())
 
 
 def test_dropped_rows_are_kept_whole_with_their_first_reason(spark, tables_of, output):
