@@ -17,7 +17,6 @@ from landfall.plans.warehouse import Warehouse
 from landfall.session import create_session
 from landfall.sources import RawFiles, RawLayout, Source
 from landfall.sources.monthly_files import ALL_MONTHS
-from landfall.storage.tables import store
 from landfall.streaming.job import StreamJob, read_landing_folder
 
 
@@ -100,7 +99,7 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_result_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--save", metavar="PATH", help="write the whole result there as Parquet, replacing it")
+    command.add_argument("--save", metavar="PATH", help="write the whole result to this new folder as Parquet")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print; default: 20")
 
 
@@ -114,7 +113,8 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> str | Source:
 
 def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
-        result = store(result, options.save)
+        result.write.parquet(options.save)
+        result = result.sparkSession.read.schema(result.schema).parquet(options.save)
     if options.show:
         result.show(options.show, truncate=40)
 

@@ -20,10 +20,12 @@ SHORT_RACE_NAMES = {
 RACES = ("Afroamerican", "Asian", "Latino", "Native", "White")
 
 
-def literal(value: int | str) -> str:
-    """A whole number or text as a SQL literal."""
+def literal(value: int | float | str) -> str:
+    """A number or text as a SQL literal."""
     if isinstance(value, int):
         return str(value)
+    if isinstance(value, float):
+        return f"double('{value}')"
     # An unescaped brace could be taken for the start of a ${variable}.
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
@@ -37,7 +39,12 @@ def is_one_of(column: str, values: Iterable[int | str]) -> str:
 def decode(column: str, labels: Mapping[int | str, int | str], otherwise: str = "NULL") -> str:
     """The label of a code, or the expression ``otherwise`` for codes that have none."""
     cases = " ".join(f"WHEN {literal(code)} THEN {literal(label)}" for code, label in labels.items())
-    return f"CASE {column} {cases} ELSE {otherwise} END"
+    return f"CASE {column} {cases} ELSE {otherwise} END" if cases else otherwise
+
+
+def pick(place: str, values: Iterable[int | str]) -> str:
+    """The value at a place, counted from 0: a small number can then stand in for a name during an aggregation."""
+    return decode(place, dict(enumerate(values)))
 
 
 def age_band(age: str) -> str:

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.functions.codes import literal
 from landfall.operators.grouping import summarise
 from landfall.operators.joins import broadcast_if_small
 from landfall.operators.scaling import standardize
@@ -33,7 +34,8 @@ def fit_origin_demand_models(spark: SparkSession, data: str | Source, penalty: f
     inverse = np.linalg.inv(np.reshape(products, (len(FEATURES), -1)) + penalty * np.eye(len(FEATURES)))
 
     def slope(weights: list[float]) -> str:
-        return " + ".join(f"{weight!r}D * sum({name} * log1p(arrivals))" for name, weight in zip(FEATURES, weights))
+        leverage = " + ".join(f"{literal(weight)} * {name}" for name, weight in zip(FEATURES, weights))
+        return f"sum(({leverage}) * log1p(arrivals))"
 
     counts = count_arrivals(dataset.usable_arrivals(), "origin_code", "state_code")
     return summarise(

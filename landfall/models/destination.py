@@ -1,6 +1,6 @@
 """Predicting the destination state of an arrival."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,15 +8,20 @@ from landfall.functions.codes import literal
 from landfall.models.evaluation import Evaluation, evaluate
 from landfall.operators.grouping import summarise, with_columns
 from landfall.operators.joins import broadcast_if_small
+from landfall.operators.ranking import top_rows
+from landfall.session import run_together
 from landfall.sources import Source
 from landfall.star.dataset import Dataset
-from landfall.storage.scratch import materialize_and_measure
+from landfall.storage.scratch import materialize, materialize_and_measure
 
-# Ever narrower descriptions of an arrival.
-CONTEXTS = (("port_code",), ("port_code", "origin_code"), ("port_code", "origin_code", "visa_code"))
-
-# A context's own evidence outweighs that of the wider one from this many training rows on.
-_PRIOR_ROWS = 20
+# Ever narrower descriptions of an arrival, each with the number of training rows from which its own evidence
+# outweighs that of the one before. The port says much more about the destination than origin or visa do.
+CONTEXTS = {
+    ("port_code",): 2,
+    ("port_code", "origin_code"): 20,
+    ("port_code", "origin_code", "visa_code"): 20,
+}
+_FEATURES = max(CONTEXTS, key=len)
 
 
 def predict_missing_destination(spark: SparkSession, data: str | Source, last_training_file: int = 10) -> DataFrame:
@@ -31,27 +36,27 @@ def evaluate_destination_model(dataset: Dataset, last_training_file: int = 10) -
     trained by one aggregation, and its size follows the combinations of codes, not the number of records.
     """
     records = dataset.lookups.mark_listed(dataset.all_arrivals(), "state_code").selectExpr(
-        "file_month", "id", *CONTEXTS[-1], "if(state_code_listed, state_code, NULL) AS actual_state_code"
+        "file_month", "id", *_FEATURES, "if(state_code_listed, state_code, NULL) AS actual_state_code"
     )
     for_training = f"actual_state_code IS NOT NULL AND file_month <= {last_training_file:d}"
-    model, overall = _fit(records.where(for_training).distinct(), dataset.lookups.state_codes)
+    overall, *tables = _fit(records.where(for_training).distinct(), dataset.lookups.state_codes)
 
     guesses = with_columns(
         records.where(f"NOT ({for_training})").distinct(),
         predicted_state_code=literal(overall.state_code),
-        confidence=f"{overall.chance!r}D",
+        confidence=literal(overall.chance),
     )
-    for depth, context in enumerate(CONTEXTS, start=1):
-        guesses = _narrow(guesses, model, context, depth)
-
-    favourites = summarise(model, ["port_code"], favourite="min_by(state_code, struct(-hits_1, state_code))")
-    predictions = guesses.join(broadcast_if_small(favourites), "port_code", "left").selectExpr(
-        "file_month",
-        "id",
-        "actual_state_code",
-        "predicted_state_code",
-        "confidence",
-        f"coalesce(favourite, {literal(overall.state_code)}) AS baseline_state_code",
+    for context, table in zip(CONTEXTS, tables):
+        # The best state seen in a row's context competes with the guess carried over from the wider one.
+        guesses = with_columns(
+            guesses.join(broadcast_if_small(table), list(context), "left"),
+            predicted_state_code="if(chance >= confidence * carried, best_state, predicted_state_code)",
+            confidence="coalesce(greatest(chance, confidence * carried), confidence)",
+        ).selectExpr(*guesses.columns)
+
+    predictions = guesses.join(broadcast_if_small(tables[0]), "port_code", "left").selectExpr(
+        *(name for name in guesses.columns if name not in _FEATURES),
+        f"coalesce(commonest_state, {literal(overall.state_code)}) AS baseline_state_code",
     )
     return evaluate(
         predictions,
@@ -61,42 +66,32 @@ def evaluate_destination_model(dataset: Dataset, last_training_file: int = 10) -
     )
 
 
-def _fit(training: DataFrame, state_codes: DataFrame):
-    """The model table, with ``hits``, ``rows`` and ``chance`` per depth, and the best guess without any context."""
-    counts = summarise(training, [*CONTEXTS[-1], "actual_state_code AS state_code"], n="count(*)")
+def _fit(training: DataFrame, state_codes: DataFrame) -> list:
+    """The best guess without any context, as a row, followed by a stored table of best guesses per context."""
+    counts = summarise(training, [*_FEATURES, "actual_state_code AS state_code"], n="count(*)")
     # Listing every state with a count of zero leaves a guess even when there is nothing to learn from.
     counts = counts.unionByName(state_codes.selectExpr("state_code", "0L AS n"), allowMissingColumns=True)
     counts, size = materialize_and_measure(counts, total="sum(n)", states="count_if(n = 0)")
     if not size["states"]:
         raise ValueError("The state lookup is empty, so there is no destination to predict")
 
-    model = with_columns(
-        counts, chance_0=f"(sum(n) OVER (PARTITION BY state_code) + 1) / {size['total'] + size['states']}D"
-    )
-    for depth, context in enumerate(CONTEXTS, start=1):
-        within = f"PARTITION BY {', '.join(context)}"
-        model = model.selectExpr(
-            "*", f"sum(n) OVER ({within}) AS rows_{depth}", f"sum(n) OVER ({within}, state_code) AS hits_{depth}"
-        ).selectExpr(
-            "*", f"(hits_{depth} + {_PRIOR_ROWS} * chance_{depth - 1}) / (rows_{depth} + {_PRIOR_ROWS}) AS chance_{depth}"
+    chances = summarise(counts, ["state_code"], chance=f"(sum(n) + 1) / {size['total'] + size['states']}")
+    steps = [top_rows(chances, ["-chance", "state_code"], 1).first]
+    for context, prior_rows in CONTEXTS.items():
+        wider_keys = [*context[:-1], "state_code"]
+        hits = summarise(counts, [*context, "state_code"], hits="sum(n)")
+        hits = hits.join(chances.selectExpr(*wider_keys, "chance"), wider_keys)
+        weight = f"(sum(hits) OVER (PARTITION BY {', '.join(context)}) + {prior_rows})"
+        chances = with_columns(
+            hits, chance=f"(hits + {prior_rows} * chance) / {weight}", carried=f"{prior_rows} / {weight}"
         )
-    model, found = materialize_and_measure(
-        model, overall="min_by(struct(state_code, chance_0 AS chance), struct(-chance_0, state_code))"
-    )
-    return model, found["overall"]
-
-
-def _narrow(guesses: DataFrame, model: DataFrame, context: Sequence[str], depth: int) -> DataFrame:
-    """Let the best state seen in each row's context compete with the guess carried over from the wider one."""
-    best = summarise(
-        model,
-        context,
-        _state=f"min_by(state_code, struct(-chance_{depth}, state_code))",
-        _chance=f"max(chance_{depth})",
-        _carried=f"{_PRIOR_ROWS} / (max(rows_{depth}) + {_PRIOR_ROWS})",
-    )
-    return with_columns(
-        guesses.join(broadcast_if_small(best), list(context), "left"),
-        predicted_state_code="if(_chance >= confidence * _carried, _state, predicted_state_code)",
-        confidence="coalesce(greatest(_chance, confidence * _carried), confidence)",
-    ).drop("_state", "_chance", "_carried")
+        best = summarise(
+            chances,
+            context,
+            best_state="min_by(state_code, struct(-chance, state_code))",
+            commonest_state="min_by(state_code, struct(-hits, state_code))",
+            chance="max(chance)",
+            carried="max(carried)",
+        )
+        steps.append(partial(materialize, best))
+    return run_together(training.sparkSession, *steps)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.codes import age_band
+from landfall.functions.codes import age_band, literal
 from landfall.models.evaluation import Evaluation, evaluate
 from landfall.operators.grouping import summarise, with_columns
 from landfall.operators.joins import broadcast_if_small
@@ -44,25 +44,28 @@ def evaluate_stay_model(dataset: Dataset, last_training_file: int = 10) -> Evalu
 
     tested = stays.where(f"file_month > {last_training_file:d}").distinct()
     for feature in FEATURES:
-        effects = model.selectExpr(feature, f"{feature}_effect").distinct()
-        tested = tested.join(broadcast_if_small(effects), feature, "left")
-    effects = " + ".join(f"coalesce({feature}_effect, 0)" for feature in FEATURES)
+        tested = tested.join(broadcast_if_small(model.selectExpr(feature, f"{feature}_effect")), feature, "left")
+    log_days = " + ".join([literal(mean), *(f"coalesce({feature}_effect, 0)" for feature in FEATURES)])
     predictions = tested.selectExpr(
-        "file_month", "id", "stay_days AS actual_days", f"expm1(greatest(0D, {mean!r}D + {effects})) AS predicted_days"
+        "file_month", "id", "stay_days AS actual_days", f"expm1(greatest(0D, {log_days})) AS predicted_days"
     )
     return evaluate(
         predictions,
         "Mean absolute error of the predicted ln(1 + days)",
         model="avg(abs(log1p(predicted_days) - log1p(actual_days)))",
-        baseline=f"avg(abs(log1p({median!r}D) - log1p(actual_days)))",
+        baseline=f"avg(abs(log1p({literal(median)}) - log1p(actual_days)))",
     )
 
 
 def _fit_effects(counts: DataFrame, mean: float) -> DataFrame:
-    cells = summarise(counts, FEATURES, n="sum(n)", unexplained=f"sum(n * (log1p(stay_days) - {mean!r}D))")
+    """One row per feature and value with that value's effect; the columns of the other features are null."""
+    cells = summarise(counts, FEATURES, n="sum(n)", unexplained=f"sum(n * (log1p(stay_days) - {literal(mean)}))")
     for feature in FEATURES:
         alike = f"OVER (PARTITION BY {feature})"
         effect = f"if({feature} IS NULL, 0D, sum(unexplained) {alike} / (sum(n) {alike} + {_PRIOR_STAYS}))"
         cells = cells.selectExpr("*", f"{effect} AS {feature}_effect")
         cells = with_columns(cells, unexplained=f"unexplained - n * {feature}_effect")
-    return cells
+    pairs = ", ".join(f"({feature}, {feature}_effect)" for feature in FEATURES)
+    return cells.sparkSession.sql(
+        f"SELECT * FROM {{cells}} GROUP BY GROUPING SETS ({pairs})", cells=cells.drop("n", "unexplained")
+    )

@@ -26,8 +26,8 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, sta
     points = rows.withColumn("features", array_to_vector(F.array(*features)))
 
     def fit(start: int, seeding_steps: int) -> KMeansModel:
-        learner = KMeans(k=k, seed=seed + start, initSteps=seeding_steps, maxIter=100, tol=1e-3, predictionCol="cluster")
-        return learner.fit(points)
+        learner = KMeans(k=k, maxIter=100, tol=1e-3, predictionCol="cluster")
+        return learner.setSeed(seed + start).setInitSteps(seeding_steps).fit(points)
 
     # When nearly all rows are alike, brief seeding can miss the few that differ and leave clusters unused.
     for seeding_steps in (2, 2 * k):

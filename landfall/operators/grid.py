@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from landfall.functions.codes import literal
 from landfall.functions.geo import cartesian_km
 from landfall.operators.grouping import summarise, with_columns
 
@@ -29,7 +30,7 @@ def per_axis(template: str) -> str:
 
 def cell_of(side_km: float) -> str:
     """The cell of a point in the grid with the given side."""
-    return per_axis(f"floor({{axis}} / {side_km!r}D)")
+    return per_axis(f"floor({{axis}} / {literal(side_km)})")
 
 
 def boxes(points: DataFrame, side_km: float, keys: Sequence[str] = (), **measures: str) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from landfall.functions.codes import literal
 from landfall.functions.geo import great_circle_km
 from landfall.operators import grid
 from landfall.operators.grouping import summarise
@@ -84,7 +85,7 @@ def _candidate_cells(
         f"{grid.greatest_distance('point_box', 'target_box')} AS at_most",
     )
     bounded = pairs.selectExpr("*", "min(at_most) OVER (PARTITION BY point_cell) AS nearest_within")
-    return bounded.where(f"at_least <= nearest_within + {_TIE_KM!r}D").selectExpr(
+    return bounded.where(f"at_least <= nearest_within + {literal(_TIE_KM)}").selectExpr(
         "point_cell", "target_cell", "sum(targets) OVER (PARTITION BY point_cell) AS candidates"
     )
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from landfall.functions.codes import literal
 from landfall.operators.bounded import LOCAL_ROW_LIMIT, fetch_if_small
 from landfall.operators.grouping import summarise
 from landfall.storage.scratch import materialize, materialize_and_measure
@@ -52,13 +53,13 @@ def _walk_on_spark(nodes: DataFrame, edges: DataFrame, damping: float, iteration
     size = nodes.count()
     outgoing = materialize(summarise(edges, ["source"], outgoing="sum(weight)"))
     steps = edges.join(outgoing, "source").selectExpr(
-        "source AS node", "target", f"{damping!r}D * weight / outgoing AS chance"
+        "source AS node", "target", f"{literal(damping)} * weight / outgoing AS chance"
     )
     steps = materialize(steps)
-    scores = nodes.selectExpr("node", f"{1 / size!r}D AS score")
+    scores = nodes.selectExpr("node", f"{literal(1 / size)} AS score")
     for _ in range(iterations):
         flows = steps.join(scores, "node").selectExpr("target AS node", "chance * score AS flow")
         received = summarise(flows.union(nodes.selectExpr("node", "0D")), ["node"], flow="sum(flow)")
         received, total = materialize_and_measure(received, followed="sum(flow)")
-        scores = received.selectExpr("node", f"flow + {(1 - total['followed']) / size!r}D AS score")
+        scores = received.selectExpr("node", f"flow + {literal((1 - total['followed']) / size)} AS score")
     return scores

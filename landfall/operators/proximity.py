@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from landfall.functions.codes import literal
 from landfall.functions.geo import EARTH_RADIUS_KM, chord_km
 from landfall.operators import grid
 from landfall.operators.components import connected_components
@@ -50,7 +51,7 @@ def cluster_points(points: DataFrame, radius_km: float, direct_comparisons: int
 
 def _cell_number(side_km: float) -> str:
     return " + ".join(
-        f"shiftleft(floor({axis} / {side_km!r}D) + {2 ** (_BITS_PER_AXIS - 1)}, {place * _BITS_PER_AXIS})"
+        f"shiftleft(floor({axis} / {literal(side_km)}) + {2 ** (_BITS_PER_AXIS - 1)}, {place * _BITS_PER_AXIS})"
         for place, axis in enumerate(grid.AXES)
     )
 
@@ -75,12 +76,12 @@ def _nearby_cells(cells: DataFrame) -> DataFrame:
 def _links(located: DataFrame, cells: DataFrame, side_km: float, reach_km: float, direct_limit: int) -> DataFrame:
     """The pairs of cells ``a, b`` that have a link. Crowded boxes that leave it open are cut into finer ones."""
     verdict = f"""
-        CASE WHEN {grid.greatest_distance("box_a", "box_b")} <= {reach_km!r}D THEN 'linked'
+        CASE WHEN {grid.greatest_distance("box_a", "box_b")} <= {literal(reach_km)} THEN 'linked'
              WHEN double(box_a.size) * box_b.size <= {direct_limit:d} THEN 'sparse'
              ELSE 'crowded' END AS verdict"""
     pairs, links = _nearby_cells(cells), None
     while True:
-        possible = pairs.where(f"{grid.least_distance('box_a', 'box_b')} <= {reach_km!r}D")
+        possible = pairs.where(f"{grid.least_distance('box_a', 'box_b')} <= {literal(reach_km)}")
         pairs, found = materialize_and_measure(
             possible.selectExpr("*", verdict), crowded="count_if(verdict = 'crowded')"
         )
@@ -98,7 +99,7 @@ def _compare_points(pairs: DataFrame, located: DataFrame, side_km: float, reach_
     for end in ("a", "b"):
         inside = located.selectExpr(f"{grid.cell_of(side_km)} AS cell_{end}", f"struct(x, y, z) AS point_{end}")
         pairs = pairs.join(inside, f"cell_{end}")
-    return pairs.where(f"{grid.point_distance('point_a', 'point_b')} <= {reach_km!r}D").selectExpr("a", "b")
+    return pairs.where(f"{grid.point_distance('point_a', 'point_b')} <= {literal(reach_km)}").selectExpr("a", "b")
 
 
 def _refine(pairs: DataFrame, located: DataFrame, side_km: float) -> DataFrame:

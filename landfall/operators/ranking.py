@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landfall.operators.grouping import summarise
 
@@ -10,10 +11,12 @@ from landfall.operators.grouping import summarise
 _BINS_PER_E_FOLD = 1000
 
 
-def top_rows(rows: DataFrame, order_by: str, count: int) -> DataFrame:
-    """The first rows by an ORDER BY clause, with their ``position``. No task passes on more than ``count``."""
-    top = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order_by} LIMIT {count:d}", rows=rows)
-    return top.selectExpr(f"row_number() OVER (ORDER BY {order_by}) AS position", "*")
+def top_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
+    """The first rows by rising expressions, with their ``position``. No task passes on more than ``count``."""
+    top = rows.orderBy(*map(F.expr, order_by)).limit(count)
+    in_order = f"sort_array(collect_list(struct({', '.join(order_by)}, struct({', '.join(rows.columns)}) AS _row)))"
+    numbered = top.selectExpr(f"{in_order} AS top").selectExpr("posexplode(top._row) AS (place, row)")
+    return numbered.selectExpr("place + 1 AS position", "row.*")
 
 
 def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order_by: str, count: int) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from landfall.functions.codes import literal
 from landfall.operators.grouping import with_columns
 from landfall.storage.scratch import materialize_and_measure
 
@@ -18,7 +19,7 @@ def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return with_columns(
         rows,
         **{
-            name: f"({name} - {m.mean!r}D) / {m.deviation!r}D" if m.varies and m.deviation else "0D"
+            name: f"({name} - {literal(m.mean)}) / {literal(m.deviation)}" if m.varies and m.deviation else "0D"
             for name, m in found.items()
         },
     )

@@ -1,20 +1,26 @@
 """The most similar sparse vectors of every vector, by cosine."""
 
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData
 
 from landfall.operators.ranking import top_rows_per_group
 from landfall.storage.scratch import materialize_and_measure
 
 VECTORS_PER_BLOCK = 128
+_SLICE_WIDTH = 2048
 
 # Similarities that are equal to this many decimals tie.
 _TIE_DECIMALS = 9
 
+# The matrix functions travel with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def most_similar(
     entries: DataFrame, dimension: Sequence[str], count: int, vectors_per_block: int = VECTORS_PER_BLOCK
@@ -31,7 +37,7 @@ def most_similar(
     entries, seen = materialize_and_measure(entries, vectors="approx_count_distinct(id)")
     blocks = max(1, math.ceil(seen["vectors"] / vectors_per_block))
 
-    def copies(own: str, other: str):
+    def copies(own: str, other: str) -> GroupedData:
         placed = entries.selectExpr(
             f"int(pmod(xxhash64(id), {blocks})) AS {own}",
             f"explode(sequence(0, {blocks - 1})) AS {other}",
@@ -39,41 +45,57 @@ def most_similar(
         )
         return placed.groupBy("row_block", "column_block")
 
-    def best_of_tile(rows: pa.Table, columns: pa.Table) -> pa.Table:
-        places = np.zeros(len(rows) + len(columns), np.int64)
-        for name in dimension:
-            values = pa.concat_arrays([rows[name].combine_chunks(), columns[name].combine_chunks()])
-            coded = values.dictionary_encode(null_encoding="encode")
-            places = np.unique(places * len(coded.dictionary) + coded.indices.to_numpy(), return_inverse=True)[1]
-
-        def as_matrix(block: pa.Table, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            ids, line = np.unique(block["id"].to_numpy(), return_inverse=True)
-            matrix = np.zeros((len(ids), places.max() + 1))
-            matrix[line, at] = block["weight"].to_numpy()
-            return ids, matrix
-
-        ids, left = as_matrix(rows, places[: len(rows)])
-        other_ids, right = as_matrix(columns, places[len(rows) :])
-        lengths = np.sqrt(np.outer(np.square(left).sum(axis=1), np.square(right).sum(axis=1)))
-        similarity = np.minimum(left @ right.T / lengths, 1.0)
-        shared = (np.sign(left) @ np.sign(right).T).astype(np.int64)
-        eligible = (shared > 0) & (ids[:, None] != other_ids)
-        closeness = np.where(eligible, np.floor(similarity * 10**_TIE_DECIMALS + 0.5), -1)
-        rank = np.argsort(np.argsort(-closeness, axis=1, kind="stable"), axis=1)
-        best = np.nonzero(eligible & (rank < count))
-        return pa.table(
-            {
-                "id": ids[best[0]],
-                "other_id": other_ids[best[1]],
-                "similarity": similarity[best],
-                "shared": shared[best],
-                "closeness": closeness[best],
-            }
-        )
-
     tiles = copies("row_block", "column_block").cogroup(copies("column_block", "row_block"))
     found = tiles.applyInArrow(
-        best_of_tile, "id bigint, other_id bigint, similarity double, shared bigint, closeness double"
+        lambda rows, columns: _best_of_tile(rows, columns, dimension, count),
+        "id bigint, other_id bigint, similarity double, shared bigint, closeness double",
     )
     ranked = top_rows_per_group(found, ["id"], "closeness DESC, other_id", count)
     return ranked.selectExpr("id", "position", "other_id", "similarity", "shared")
+
+
+def _best_of_tile(rows: pa.Table, columns: pa.Table, dimension: Sequence[str], count: int) -> pa.Table:
+    places = _number_dimensions(pa.concat_tables([rows.select(dimension), columns.select(dimension)]))
+    ids, squares, slices = _as_vectors(rows, places[: len(rows)], places.max())
+    other_ids, other_squares, other_slices = _as_vectors(columns, places[len(rows) :], places.max())
+    products, shared = np.zeros((2, len(ids), len(other_ids)))
+    for left, right in zip(slices, other_slices):
+        products += left @ right.T
+        shared += np.sign(left) @ np.sign(right).T
+    similarity = np.minimum(products / np.sqrt(np.outer(squares, other_squares)), 1.0)
+    eligible = (shared > 0) & (ids[:, None] != other_ids)
+    closeness = np.where(eligible, np.floor(similarity * 10**_TIE_DECIMALS + 0.5), -1)
+    rank = np.argsort(np.argsort(-closeness, axis=1, kind="stable"), axis=1)
+    best = np.nonzero(eligible & (rank < count))
+    return pa.table(
+        {
+            "id": ids[best[0]],
+            "other_id": other_ids[best[1]],
+            "similarity": similarity[best],
+            "shared": shared[best].astype(np.int64),
+            "closeness": closeness[best],
+        }
+    )
+
+
+def _number_dimensions(dimensions: pa.Table) -> np.ndarray:
+    """A number from 0 up for each row, equal rows getting the same."""
+    places = np.zeros(len(dimensions), np.int64)
+    for values in dimensions.columns:
+        coded = values.combine_chunks().dictionary_encode(null_encoding="encode")
+        places = np.unique(places * len(coded.dictionary) + coded.indices.to_numpy(), return_inverse=True)[1]
+    return places
+
+
+def _as_vectors(block: pa.Table, places: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray, Iterator[np.ndarray]]:
+    """A block's sorted ids, the squared length of each vector, and its dense matrix one slice at a time."""
+    ids, line = np.unique(block["id"].to_numpy(), return_inverse=True)
+    weight = block["weight"].to_numpy().astype(float)
+
+    def dense_slice(start: int) -> np.ndarray:
+        inside = (start <= places) & (places < start + _SLICE_WIDTH)
+        matrix = np.zeros((len(ids), _SLICE_WIDTH))
+        matrix[line[inside], places[inside] - start] = weight[inside]
+        return matrix
+
+    return ids, np.bincount(line, weight**2), map(dense_slice, range(0, last + 1, _SLICE_WIDTH))

@@ -16,18 +16,29 @@ def load_code_lookups(spark: SparkSession, data: str | Source) -> DataFrame:
 
 
 def build_arrivals_dimension(
-    spark: SparkSession, data: str | Source, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data: str | Source,
+    output_dir: str | None = None,
+    strict: bool = False,
+    trim_labels: bool = False,
+    append: bool = False,
 ) -> DataFrame:
     """Write the arrivals that have an origin, a listed state and a listed port, decoded, as Parquet.
 
-    With ``strict``, an unlisted origin code stops the job instead of giving a null country.
+    With ``strict``, an unlisted origin code stops the job instead of giving a null country. ``trim_labels``
+    removes the padding that most port labels have. With ``append``, the rows are added to the stored ones, so
+    that a second run on the same files doubles them.
     """
-    return _build("arrivals", spark, data, output_dir, strict).drop("file_month")
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.store_arrivals(Dataset(spark, data).arrivals_dimension(strict, trim_labels), append)
+    return warehouse.arrivals.read().drop("file_month")
 
 
 def build_demographics_dimension(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
     """Write each state's median age and population shares as CSV."""
-    return _build("demographics", spark, data, output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.store_demographics(Dataset(spark, data).demographics_dimension())
+    return warehouse.demographics.read()
 
 
 def build_airports_dimension(
@@ -37,7 +48,9 @@ def build_airports_dimension(
 
     With ``strict``, a malformed number stops the job instead of becoming null.
     """
-    return _build("airports", spark, data, output_dir, strict)
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.airports.overwrite(Dataset(spark, data).airports_dimension(strict))
+    return warehouse.airports.read()
 
 
 def build_all_dimensions(
@@ -54,11 +67,3 @@ def build_arrival_details(spark: SparkSession, data: str | Source, output_dir: s
     dataset = Dataset(spark, data)
     details = arrival_details(dataset.source.arrivals(), dataset.lookups)
     return store(details, output_path(spark, output_dir, "arrival_details"))
-
-
-def _build(
-    dimension: str, spark: SparkSession, data: str | Source, output_dir: str | None, strict: bool = False
-) -> DataFrame:
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.dimension_builds(Dataset(spark, data), strict)[dimension]()
-    return warehouse.dimensions[dimension].read()

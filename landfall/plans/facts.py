@@ -36,7 +36,7 @@ def preview_fact_table(spark: SparkSession, data: str | Source, rows: int = 20)
     """Show the first rows of the ordered fact table, each with the ``total_rows`` of the table."""
     shown = [*FACT_ORDER, "airport_name", "number_immigrants"]
     fact = Dataset(spark, data).fact_table().selectExpr(*shown)
-    return top_rows(fact, ", ".join(shown), rows).withColumn("total_rows", fact.selectExpr("count(*)").scalar())
+    return top_rows(fact, shown, rows).withColumn("total_rows", fact.selectExpr("count(*)").scalar())
 
 
 def check_fact_nulls(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:

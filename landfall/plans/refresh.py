@@ -65,7 +65,10 @@ def _add_fact_rows(additions: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def refresh_daily_dashboard(
-    spark: SparkSession, data: str | Source, output_dir: str | None = None, filed_through: Iterable[date] = YEAR_END_RUNS
+    spark: SparkSession,
+    data: str | Source,
+    output_dir: str | None = None,
+    filed_through: Iterable[date] = YEAR_END_RUNS,
 ) -> DataFrame:
     """Merge newly filed records into a stored table of arrivals per day and state.
 

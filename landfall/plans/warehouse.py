@@ -37,17 +37,23 @@ class Warehouse:
         self.dimensions = {"airports": self.airports, "demographics": self.demographics, "arrivals": self.arrivals}
         self.tables = self.dimensions | {"fact": self.fact}
 
+    def store_arrivals(self, arrivals: DataFrame, append: bool = False) -> None:
+        # The partitioned write sorts by file anyway; adding the month lets readers skip other months' rows.
+        in_order = arrivals.sortWithinPartitions("file_month", "month")
+        if append:
+            self.arrivals.append(in_order)
+        else:
+            self.arrivals.overwrite(in_order)
+
+    def store_demographics(self, demographics: DataFrame) -> None:
+        self.demographics.overwrite(demographics.sortWithinPartitions("state", "state_code"))
+
     def dimension_builds(self, dataset: Dataset, strict: bool = False) -> dict[str, Callable[[], None]]:
         """The job that writes each dimension. They are independent of each other."""
         return {
             "airports": lambda: self.airports.overwrite(dataset.airports_dimension(strict)),
-            "demographics": lambda: self.demographics.overwrite(
-                dataset.demographics_dimension().sortWithinPartitions("state", "state_code")
-            ),
-            # The partitioned write sorts by file anyway; adding the month lets readers skip other months' rows.
-            "arrivals": lambda: self.arrivals.overwrite(
-                dataset.arrivals_dimension(strict).sortWithinPartitions("file_month", "month")
-            ),
+            "demographics": lambda: self.store_demographics(dataset.demographics_dimension()),
+            "arrivals": lambda: self.store_arrivals(dataset.arrivals_dimension(strict)),
         }
 
     def build_dimensions(self, dataset: Dataset, strict: bool = False) -> None:

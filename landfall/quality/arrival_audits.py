@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.codes import TRAVEL_MODES, VISA_CATEGORIES, is_one_of
+from landfall.functions.codes import TRAVEL_MODES, VISA_CATEGORIES, is_one_of, pick
 from landfall.functions.parsing import finite
 from landfall.functions.ratios import percent
 from landfall.operators.grouping import summarise, with_columns
@@ -33,13 +33,13 @@ RULES = {
     "match_flag": "(matflag IS NULL) != (departure_date IS NULL)",
 }
 
-# The coded fields of a record: the lookup that lists their codes, and the code as text.
-_CODED_FIELDS = {
-    "i94addr": ("state", "state_code"),
-    "i94port": ("port", "port_code"),
-    "i94res": ("country", "string(origin_code)"),
-    "i94cit": ("country", "string(citizenship_code)"),
-}
+# The coded fields of a record, each with the lookup that lists its codes and with its code as text.
+_CODED_FIELDS = (
+    ("i94addr", "state", "state_code"),
+    ("i94port", "port", "port_code"),
+    ("i94res", "country", "string(origin_code)"),
+    ("i94cit", "country", "string(citizenship_code)"),
+)
 
 # The fields whose mix is followed from file to file, as text.
 _MIX_FIELDS = {
@@ -50,6 +50,9 @@ _MIX_FIELDS = {
     "i94visa": "string(visa_code)",
 }
 
+# The type under which each numeric type is profiled; all other types are profiled as text.
+_NUMERIC_KINDS = dict.fromkeys(("float", "double"), "double") | dict.fromkeys(("smallint", "int", "bigint"), "bigint")
+
 
 def quarantine_dropped_arrivals(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
     """Account for every raw row by file and outcome of the cleaning, and keep the dropped rows.
@@ -59,52 +62,76 @@ def quarantine_dropped_arrivals(spark: SparkSession, data: str | Source, output_
     dataset = Dataset(spark, data)
     lookups = dataset.lookups
     marked = lookups.mark_listed(dataset.all_arrivals(), "state_code", "port_code")
-    judged = marked.selectExpr(
+    assessed = marked.selectExpr(
         "*",
         """CASE WHEN state_code IS NULL THEN 'null_state'
                 WHEN origin_code IS NULL THEN 'null_origin'
                 WHEN NOT state_code_listed THEN 'unknown_state'
                 WHEN NOT port_code_listed THEN 'unknown_port' END AS reason""",
     )
-    dropped = judged.where("reason IS NOT NULL").selectExpr(*RAW_ARRIVALS.names, "reason")
+    dropped = assessed.where("reason IS NOT NULL").selectExpr(*RAW_ARRIVALS.names, "reason")
     store(dropped, output_path(spark, output_dir, "quarantine"))
 
     outcome = "coalesce(reason, if(origin_country IS NULL, 'kept_unknown_origin', 'kept')) AS outcome"
-    counts = summarise(lookups.with_country(judged), ["file_month", outcome], row_count="count(*)")
+    counts = summarise(lookups.with_country(assessed), ["file_month", outcome], row_count="count(*)")
     return with_columns(counts, percentage=percent("row_count", "sum(row_count) OVER (PARTITION BY file_month)"))
 
 
+def _code_usage(arrivals: DataFrame) -> DataFrame:
+    """``field, lookup, code, file_month, row_count`` for the non-null codes of the coded fields."""
+    fields = ", ".join(f"{place}, {code}" for place, (_, _, code) in enumerate(_CODED_FIELDS))
+    used = arrivals.selectExpr("file_month", f"stack({len(_CODED_FIELDS)}, {fields}) AS (place, code)")
+    return summarise(used.where("code IS NOT NULL"), used.columns, row_count="count(*)").selectExpr(
+        f"{pick('place', [field for field, _, _ in _CODED_FIELDS])} AS field",
+        f"{pick('place', [lookup for _, lookup, _ in _CODED_FIELDS])} AS lookup",
+        "* EXCEPT (place)",
+    )
+
+
 def unknown_codes_report(spark: SparkSession, data: str | Source) -> DataFrame:
     """List the codes that records use but the lookups lack, with a correction if only case or padding is off."""
     dataset = Dataset(spark, data)
-    listed = broadcast_if_small(dataset.lookups.entries().selectExpr("lookup", "code", "true AS is_listed"))
-    fields = ", ".join(f"'{field}', '{lookup}', {code}" for field, (lookup, code) in _CODED_FIELDS.items())
-    used = dataset.all_arrivals().selectExpr(
-        "file_month", f"stack({len(_CODED_FIELDS)}, {fields}) AS (field, lookup, code)"
-    )
-    per_file = summarise(used.where("code IS NOT NULL"), used.columns, row_count="count(*)")
-    unknown = summarise(
-        per_file.join(listed, ["lookup", "code"], "left").where("is_listed IS NULL"),
+    listed = broadcast_if_small(dataset.lookups.entries())
+    codes = summarise(
+        _code_usage(dataset.all_arrivals()),
         ["field", "lookup", "code"],
         row_count="sum(row_count)",
         files="count(*)",
         first_file="min(file_month)",
     )
+    unknown = with_columns(codes.join(listed, ["lookup", "code"], "left_anti"), tidied="upper(trim(code))")
     suggestions = listed.selectExpr("lookup", "code AS tidied", "code AS suggestion")
-    suggested = with_columns(unknown, tidied="upper(trim(code))").join(suggestions, ["lookup", "tidied"], "left")
+    suggested = unknown.join(suggestions, ["lookup", "tidied"], "left")
     return suggested.selectExpr("field", "code", "row_count", "files", "first_file", "suggestion")
 
 
+def audit_code_lookups(spark: SparkSession, data: str | Source) -> DataFrame:
+    """Show how often records use each listed code, and whether its label is padded or names other codes too.
+
+    Padding makes one place look like two in a report, and a shared label merges codes; ``uses`` tells how much
+    either matters, and which codes could be retired.
+    """
+    dataset = Dataset(spark, data)
+    usage = summarise(_code_usage(dataset.all_arrivals()), ["lookup", "code"], uses="sum(row_count)")
+    entries = dataset.lookups.entries().join(usage, ["lookup", "code"], "left")
+    return with_columns(
+        entries,
+        uses="coalesce(uses, 0)",
+        padded="label != trim(label)",
+        codes_with_label="count(*) OVER (PARTITION BY lookup, trim(label))",
+    )
+
+
 def validate_arrival_rules(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
     """Count, per file and each of ``RULES``, the rows that could be checked and those that break it.
 
     The offending rows go to ``violations`` in the output folder, each once, with its ``broken_rules``.
     """
     arrivals = Dataset(spark, data).all_arrivals()
-    judged = with_columns(arrivals, **{f"breaks_{rule}": test for rule, test in RULES.items()})
+    assessed = with_columns(arrivals, **{f"breaks_{rule}": test for rule, test in RULES.items()})
 
     names = ", ".join(f"if(breaks_{rule}, '{rule}', NULL)" for rule in RULES)
-    listed = judged.selectExpr(*RAW_ARRIVALS.names, f"concat_ws(' ', {names}) AS broken")
+    listed = assessed.selectExpr(*RAW_ARRIVALS.names, f"concat_ws(' ', {names}) AS broken")
     # A filter would be pushed below the typed columns, and would parse them anew for every rule that uses them.
     offending = listed.selectExpr(
         *RAW_ARRIVALS.names, "explode(if(broken = '', NULL, array(split(broken, ' ')))) AS broken_rules"
@@ -115,7 +142,7 @@ def validate_arrival_rules(spark: SparkSession, data: str | Source, output_dir:
         f"named_struct('rule', '{rule}', 'checked', count(breaks_{rule}), 'violations', count_if(breaks_{rule}))"
         for rule in RULES
     )
-    return summarise(judged, ["file_month"], tallies=f"array({tallies})").selectExpr("file_month", "inline(tallies)")
+    return summarise(assessed, ["file_month"], tallies=f"array({tallies})").selectExpr("file_month", "inline(tallies)")
 
 
 def profile_arrival_columns(spark: SparkSession, data: str | Source) -> DataFrame:
@@ -124,14 +151,14 @@ def profile_arrival_columns(spark: SparkSession, data: str | Source) -> DataFram
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row of exact statistics per numeric or text column. NaN and infinities count as null.
+    """One row of exact statistics per column. NaN and infinities count as null.
 
     Columns of a kind are unpivoted and their values counted, so each column is read once, and a dominant value
     has shrunk to one row per task before the shuffle.
     """
     kinds = {"double": [], "bigint": [], "string": []}
     for name, sql_type in rows.dtypes:
-        kinds["bigint" if sql_type.endswith("int") else sql_type].append(name)
+        kinds[_NUMERIC_KINDS.get(sql_type, "string")].append(name)
     return reduce(DataFrame.union, (_profile(rows, names, kind) for kind, names in kinds.items() if names))
 
 
@@ -146,7 +173,6 @@ def _profile(rows: DataFrame, names: list[str], kind: str) -> DataFrame:
     counts = counts.union(seeds.selectExpr("int(id)", f"CAST(NULL AS {kind})", "0L"))
 
     text = kind == "string"
-    quoted_names = ", ".join(f"'{name}'" for name in names)
     return summarise(
         counts,
         ["place"],
@@ -158,7 +184,7 @@ def _profile(rows: DataFrame, names: list[str], kind: str) -> DataFrame:
         max_value="double(NULL)" if text else "double(max(value))",
         blank_count="sum(if(trim(value) = '', n, 0))" if text else "bigint(NULL)",
         max_length="max(length(value))" if text else "int(NULL)",
-    ).selectExpr(f"array({quoted_names})[place] AS column_name", "* EXCEPT (place)")
+    ).selectExpr(f"{pick('place', names)} AS column_name", "* EXCEPT (place)")
 
 
 def repeated_arrivals_report(spark: SparkSession, data: str | Source) -> DataFrame:

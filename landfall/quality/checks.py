@@ -32,7 +32,7 @@ class CheckResult:
         return self.faults == 0
 
 
-def _judge(name: str, rows: DataFrame, fails: str, unit: str, weight: str = "1") -> CheckResult:
+def _conclude(name: str, rows: DataFrame, fails: str, unit: str, weight: str = "1") -> CheckResult:
     rows, found = materialize_and_measure(rows, faults=f"coalesce(sum(if({fails}, {weight}, 0)), 0)")
     result = CheckResult(name, rows, rows.where(fails), found["faults"])
     if result.passed:
@@ -47,7 +47,7 @@ def null_patterns(fact: DataFrame) -> CheckResult:
     """Which combinations of nulls occur in the identifying columns. Any null fails the check."""
     flags = {f"{name}_is_null": f"{name} IS NULL" for name in IDENTIFYING_COLUMNS}
     patterns = summarise(fact, [f"{test} AS {flag}" for flag, test in flags.items()], fact_rows="count(*)")
-    return _judge("check_fact_nulls", patterns, " OR ".join(flags), "fact rows with nulls", weight="fact_rows")
+    return _conclude("check_fact_nulls", patterns, " OR ".join(flags), "fact rows with nulls", weight="fact_rows")
 
 
 def integrity(arrivals: DataFrame, fact: DataFrame) -> CheckResult:
@@ -59,14 +59,14 @@ def integrity(arrivals: DataFrame, fact: DataFrame) -> CheckResult:
     expected = summarise(arrivals, [*_MONTH_AND_STATE, "state"], number_immigrants="count(*)")
     stored = summarise(fact, _MONTH_AND_STATE, sum_immigrants="sum(number_immigrants)")
     compared = expected.join(stored, _MONTH_AND_STATE).selectExpr("*", "number_immigrants > sum_immigrants AS lost")
-    return _judge("check_fact_integrity", compared, "lost", "groups with lost arrivals")
+    return _conclude("check_fact_integrity", compared, "lost", "groups with lost arrivals")
 
 
 def zero_totals(fact: DataFrame) -> CheckResult:
     """States whose arrivals in the fact add up to zero."""
     totals = summarise(fact, ["state_code", "state"], sum_immigrants="sum(number_immigrants)")
     totals = totals.selectExpr("*", "sum_immigrants = 0 AS is_zero")
-    return _judge("check_fact_zero_totals", totals, "is_zero", "states without arrivals")
+    return _conclude("check_fact_zero_totals", totals, "is_zero", "states without arrivals")
 
 
 def reconciliation(arrivals: DataFrame, demographics: DataFrame, airports: DataFrame, fact: DataFrame) -> CheckResult:
@@ -89,7 +89,7 @@ def reconciliation(arrivals: DataFrame, demographics: DataFrame, airports: DataF
              WHEN large_airports = 0 THEN 'no_airport'
              WHEN fact_sum > arrivals THEN 'inflated'
              ELSE 'exact' END AS status"""
-    return _judge(
+    return _conclude(
         "reconcile_fact_with_arrivals",
         compared.selectExpr("*", status),
         "fact_sum < arrivals",

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.geo import is_usable_position
-from landfall.operators.grouping import summarise, with_group_totals
+from landfall.functions.ratios import percent
+from landfall.operators.grouping import summarise, with_columns, with_group_totals
 from landfall.sources import Source
 from landfall.star.airports import AIRPORT_TYPES, home_airports
 from landfall.star.dataset import Dataset
-from landfall.star.demographics import typed_demographics
+from landfall.star.demographics import state_race_totals, typed_demographics
 
 # The problems that an airport's own row reveals: the test for each, and the source text to show for it.
 _AIRPORT_PROBLEMS = {
@@ -40,6 +41,20 @@ def audit_city_demographics(spark: SparkSession, data: str | Source) -> DataFram
     )
 
 
+def audit_state_profiles(spark: SparkSession, data: str | Source) -> DataFrame:
+    """Compare the population behind each state's profile with the sum over its cities, each counted once.
+
+    The profile takes the total of the race with the greatest one. That is too low if no race is reported by all
+    cities, and too high if rows are repeated; the race shares are then off the other way.
+    """
+    dataset = Dataset(spark, data)
+    totals = state_race_totals(dataset.source.demographics(), dataset.lookups)
+    profiled = summarise(totals, ["state_code"], profile_population="bigint(max(total_population))")
+    counted = summarise(dataset.cities(), ["state_code"], cities="count(*)", city_population="sum(population)")
+    compared = dataset.lookups.keep_listed(counted.join(profiled, "state_code"), "state_code")
+    return with_columns(compared, error_pct=percent("profile_population - city_population", "city_population"))
+
+
 def audit_airport_records(spark: SparkSession, data: str | Source) -> DataFrame:
     """List the home airports whose numbers, position, state or local code would mislead, one row per problem."""
     dataset = Dataset(spark, data)

@@ -7,7 +7,8 @@ WITH cells AS (
     SELECT
         column_name,
         kind = 'VARCHAR' AS is_text,
-        CASE WHEN kind <> 'DOUBLE' THEN text WHEN isfinite(text::DOUBLE) THEN (text::DOUBLE + 0.0)::VARCHAR END AS value,
+        CASE WHEN kind <> 'DOUBLE' THEN text
+             WHEN isfinite(text::DOUBLE) THEN (text::DOUBLE + 0.0)::VARCHAR END AS value,
         count(*) AS n
     FROM cells
     GROUP BY ALL

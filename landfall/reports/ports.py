@@ -4,12 +4,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.codes import BY_AIR
+from landfall.functions.codes import BY_AIR, literal
 from landfall.functions.parsing import date_literal
 from landfall.functions.ratios import if_positive, percent
 from landfall.operators.calendar import fill_days
 from landfall.operators.grouping import summarise, with_columns, with_grand_totals
 from landfall.operators.joins import broadcast_if_small
+from landfall.operators.partitioning import spread
+from landfall.operators.quantiles import describe_histogram
 from landfall.operators.ranking import top_rows, top_rows_per_group
 from landfall.period import FILE_YEAR
 from landfall.sources import Source
@@ -26,7 +28,7 @@ def top_entry_cities(spark: SparkSession, data: str | Source, count: int = 10) -
     shares = with_grand_totals(by_city, total="sum(arrivals)").selectExpr(
         *by_city.columns, f"{percent('arrivals', 'total')} AS percentage"
     )
-    return top_rows(shares, "arrivals DESC, city", count)
+    return top_rows(shares, ["-arrivals", "city"], count)
 
 
 def busiest_flights(spark: SparkSession, data: str | Source, count: int = 3) -> DataFrame:
@@ -99,6 +101,18 @@ def entry_city_demographics(spark: SparkSession, data: str | Source) -> DataFram
     )
 
 
+def port_filing_delays(spark: SparkSession, data: str | Source) -> DataFrame:
+    """Give each port's delay from arrival to filing: how long its figures on the daily dashboard keep rising."""
+    dated = with_columns(Dataset(spark, data).usable_arrivals(), delay="datediff(filed_date, arrival_date)")
+    delays = count_arrivals(dated, "port_code", "if(delay >= 0, delay, NULL) AS delay")
+    return describe_histogram(delays, ["port_code"], "delay", "arrivals", percentiles=(50, 90, 99)).selectExpr(
+        "port_code",
+        "row_count AS arrivals",
+        "value_count AS with_delay",
+        *(f"{statistic} AS {statistic}_days" for statistic in ("mean", "p50", "p90", "p99")),
+    )
+
+
 def port_daily_anomalies(
     spark: SparkSession, data: str | Source, year: int = FILE_YEAR, baseline_days: int = 28, threshold: float = 3.0
 ) -> DataFrame:
@@ -111,8 +125,12 @@ def port_daily_anomalies(
     counts = count_arrivals(dataset.usable_arrivals(), "port_code", "arrival_date AS day")
     days = fill_days(counts, dataset.lookups.port_codes, first_day, date(year, 12, 31))
     before = f"OVER (PARTITION BY port_code ORDER BY day ROWS BETWEEN {baseline_days:d} PRECEDING AND 1 PRECEDING)"
-    compared = with_columns(days, baseline=f"avg(arrivals) {before}", spread=f"greatest(1D, stddev_pop(arrivals) {before})")
-    scored = with_columns(compared, score="(arrivals - baseline) / spread")
-    return scored.where(
-        f"day >= {date_literal(first_day + timedelta(baseline_days))} AND abs(round(score, 9)) > {threshold!r}D"
+    compared = with_columns(
+        spread(days, "port_code"),
+        baseline=f"avg(arrivals) {before}",
+        spread=f"greatest(1D, stddev_pop(arrivals) {before})",
     )
+    with_baseline = compared.where(f"day >= {date_literal(first_day + timedelta(baseline_days))}")
+    scored = with_columns(with_baseline, score="(arrivals - baseline) / spread")
+    # The margin keeps a score that is exactly at the threshold, but for floating-point error, from passing it.
+    return scored.where(f"abs(score) >= {literal(threshold + 5e-10)}")

@@ -4,12 +4,9 @@ SELECT
     origin_country,
     count(*) AS arrivals,
     count(p.state_code) AS profiled,
-    avg(COLUMNS([
-        'median_age', 'percentage_foreign_born', 'percentage_veterans', 'afroamerican', 'asian', 'latino', 'native', 'white'
-    ]))
+    avg(median_age) AS median_age,
+    avg(percentage_foreign_born) AS percentage_foreign_born,
+    avg(COLUMNS(['percentage_veterans', 'afroamerican', 'asian', 'latino', 'native', 'white']))
 FROM usable_arrivals a
-LEFT JOIN (
-    SELECT state_code, median_age, percentage_foreign_born, percentage_veterans, afroamerican, asian, latino, native, white
-    FROM mean_state_profiles
-) p ON p.state_code = a.state_code
+LEFT JOIN mean_state_profiles p ON p.state_code = a.state_code
 GROUP BY origin_country

@@ -10,7 +10,8 @@ SELECT
     p.origin_country,
     p.state_code,
     coalesce(n, 0) AS arrivals,
-    origin_total * (SELECT sum(n) FROM counts WHERE state_code = p.state_code) / (SELECT sum(n) FROM counts) AS expected,
+    origin_total * (SELECT sum(n) FROM counts WHERE state_code = p.state_code)
+        / (SELECT sum(n) FROM counts) AS expected,
     coalesce(n, 0) * (SELECT sum(n) FROM counts)
         / (origin_total * (SELECT sum(n) FROM counts WHERE state_code = p.state_code)) AS lift,
     100 * coalesce(n, 0) / origin_total AS origin_share_pct

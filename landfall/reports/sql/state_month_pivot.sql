@@ -9,6 +9,6 @@ SELECT
     count(*) FILTER (month IS NULL OR month NOT BETWEEN 1 AND 12) AS other_month,
     count(*) AS total,
     first(month ORDER BY in_month DESC, month) FILTER (month BETWEEN 1 AND 12) AS peak_month
-FROM (SELECT year, state_code, month, count(*) OVER (PARTITION BY year, state_code, month) AS in_month FROM usable_arrivals)
+FROM (SELECT *, count(*) OVER (PARTITION BY year, state_code, month) AS in_month FROM usable_arrivals)
 JOIN state_codes USING (state_code)
 GROUP BY ALL

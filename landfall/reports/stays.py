@@ -35,10 +35,9 @@ def stay_length_stats(spark: SparkSession, data: str | Source) -> DataFrame:
 def overstay_rates(spark: SparkSession, data: str | Source, reporting_day: date = REPORTING_DAY) -> DataFrame:
     """Among visitors due to leave before the reporting day, count those who left late or are not known to have."""
     today = date_literal(reporting_day)
+    arrivals = with_columns(Dataset(spark, data).arrivals_with_origin(), is_due=f"allowed_until < {today}")
     outcomes = with_columns(
-        Dataset(spark, data).arrivals_with_origin(),
-        is_due=f"allowed_until < {today}",
-        days_late=f"if(allowed_until < {today} AND departure_date <= {today}, datediff(departure_date, allowed_until), NULL)",
+        arrivals, days_late=f"if(is_due AND departure_date <= {today}, datediff(departure_date, allowed_until), NULL)"
     )
     # Rows that are not due are counted as nothing rather than filtered, which would parse their date twice more.
     classes = summarise(
@@ -106,5 +105,5 @@ def departure_curves(spark: SparkSession, data: str | Source, reporting_day: dat
     steps = durations.selectExpr(
         "visa_code", "days", "sum(stays) OVER (PARTITION BY visa_code ORDER BY days DESC) AS at_risk", "departed"
     ).where("departed > 0")
-    staying_on = F.expr("(at_risk - departed) / at_risk")
-    return steps.withColumn("still_present", F.product(staying_on).over(Window.partitionBy("visa_code").orderBy("days")))
+    so_far = Window.partitionBy("visa_code").orderBy("days")
+    return steps.withColumn("still_present", F.product(F.expr("(at_risk - departed) / at_risk")).over(so_far))

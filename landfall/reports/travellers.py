@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.codes import VISA_CATEGORIES, age_band, decode
 from landfall.functions.ratios import percent, ratio
-from landfall.operators.grouping import summarise, with_columns, with_grand_totals
+from landfall.operators.grouping import summarise, with_grand_totals
+from landfall.operators.partitioning import spread
 from landfall.operators.patterns import frequent_patterns
 from landfall.sources import Source
 from landfall.star.arrivals import count_arrivals
@@ -83,7 +84,7 @@ def arrivals_cube(spark: SparkSession, data: str | Source) -> DataFrame:
         FROM {counts}
         GROUP BY origin_code, CUBE(month, state_code, visa_code, mode_code)
         """,
-        counts=counts,
+        counts=spread(counts, "origin_code"),
     )
     return summarise(per_origin, ["level", *dimensions], arrivals="sum(arrivals)", origins="count(*)")
 

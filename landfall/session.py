@@ -21,14 +21,6 @@ def create_session(app_name: str = "landfall", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks can run at once: the width for a small table whose next step multiplies its rows.
-
-    Adaptive execution sizes a stage by its input, and would leave such a step to a single task.
-    """
-    return spark.sparkContext.defaultParallelism
-
-
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that small ones use the cores a large one leaves idle.
 

@@ -1,17 +1,20 @@
 """Declared schemas of the raw inputs. Nothing is inferred, so no input is scanned just to learn its types."""
 
-from pyspark.sql.types import BinaryType, BooleanType, DateType, DoubleType, IntegerType, LongType, StringType
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import types
 
 _TYPES = {
-    sql_type().simpleString(): sql_type()
-    for sql_type in (BinaryType, BooleanType, DateType, DoubleType, IntegerType, LongType, StringType)
+    "boolean": types.BooleanType(),
+    "int": types.IntegerType(),
+    "bigint": types.LongType(),
+    "double": types.DoubleType(),
+    "string": types.StringType(),
+    "date": types.DateType(),
 }
 
 
-def declare(**columns: str) -> StructType:
+def declare(**columns: str) -> types.StructType:
     """A schema of nullable columns from SQL type names. Unlike a DDL string, it needs no running session."""
-    return StructType([StructField(name, _TYPES[sql_type]) for name, sql_type in columns.items()])
+    return types.StructType([types.StructField(name, _TYPES[sql_type]) for name, sql_type in columns.items()])
 
 
 MONTHLY_FILE = declare(
@@ -45,7 +48,7 @@ MONTHLY_FILE = declare(
     visatype="string",
 )
 
-RAW_ARRIVALS = StructType([*MONTHLY_FILE, *declare(file_month="int")])
+RAW_ARRIVALS = types.StructType([*MONTHLY_FILE, *declare(file_month="int")])
 
 RAW_DEMOGRAPHICS = declare(
     city="string",

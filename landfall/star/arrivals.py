@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from landfall.functions.codes import OTHER_STATE, TRAVEL_MODES, VISA_CATEGORIES, decode
 from landfall.functions.parsing import compact_date, numeric_date, whole_number
-from landfall.operators.grouping import summarise
+from landfall.operators.grouping import summarise, with_columns
 from landfall.sources.lookups import Lookups
 from landfall.sources.schemas import declare
 
@@ -70,23 +70,18 @@ def count_arrivals(arrivals: DataFrame, *keys: str) -> DataFrame:
     return summarise(arrivals, keys, arrivals="count(*)")
 
 
-def arrivals_dimension(raw: DataFrame, lookups: Lookups, strict: bool = False) -> DataFrame:
-    """One decoded row per usable arrival. With ``strict``, an unlisted origin code stops the job."""
+def arrivals_dimension(raw: DataFrame, lookups: Lookups, strict: bool = False, trim_labels: bool = False) -> DataFrame:
+    """One decoded row per usable arrival.
+
+    With ``strict``, an unlisted origin code stops the job. With ``trim_labels``, labels lose their padding.
+    """
     decoded = lookups.with_country(lookups.with_city(lookups.with_state_name(_with_origin(raw))))
-    origin = "origin_country"
     if strict:
-        origin = "coalesce(origin_country, raise_error(concat('Unlisted origin code ', origin_code)))"
-    return decoded.selectExpr(
-        "id",
-        "year",
-        "month",
-        f"{origin} AS origin_country",
-        "port_code AS city_code",
-        "city",
-        "state_code",
-        "state",
-        "file_month",
-    )
+        stop = "raise_error(concat('Unlisted origin code ', origin_code))"
+        decoded = with_columns(decoded, origin_country=f"coalesce(origin_country, {stop})")
+    if trim_labels:
+        decoded = with_columns(decoded, **{label: f"trim({label})" for label in ("origin_country", "city", "state")})
+    return decoded.withColumnRenamed("port_code", "city_code").selectExpr(*ARRIVALS_DIMENSION.names)
 
 
 def arrival_details(raw: DataFrame, lookups: Lookups) -> DataFrame:

@@ -29,8 +29,8 @@ class Dataset:
         """The usable records with their ``origin_country``; all unlisted codes share the null origin."""
         return self.lookups.with_country(self.usable_arrivals())
 
-    def arrivals_dimension(self, strict: bool = False) -> DataFrame:
-        return arrivals.arrivals_dimension(self.source.arrivals(), self.lookups, strict)
+    def arrivals_dimension(self, strict: bool = False, trim_labels: bool = False) -> DataFrame:
+        return arrivals.arrivals_dimension(self.source.arrivals(), self.lookups, strict, trim_labels)
 
     def demographics_dimension(self) -> DataFrame:
         return demographics.demographics_dimension(self.source.demographics(), self.lookups)

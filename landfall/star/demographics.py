@@ -1,5 +1,7 @@
 """The demographics dimension, a profile of each state, and the figures of single cities."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from landfall.functions.codes import RACES, SHORT_RACE_NAMES, decode, literal
@@ -29,8 +31,8 @@ def typed_demographics(raw: DataFrame) -> DataFrame:
     return with_columns(raw, median_age=finite("median_age"))
 
 
-def state_race_totals(raw: DataFrame, lookups: Lookups) -> DataFrame:
-    """Population counts and mean city age per state and race.
+def state_race_totals(raw: DataFrame, lookups: Lookups, race_names: Mapping[str, str] = SHORT_RACE_NAMES) -> DataFrame:
+    """Population counts and mean city age per state and race, races being renamed by ``race_names``.
 
     A city repeats its figures on the row of each race it reports, so the race that most cities report comes
     closest to the state's true totals. For listed states every figure but ``race_count`` is therefore raised
@@ -39,7 +41,7 @@ def state_race_totals(raw: DataFrame, lookups: Lookups) -> DataFrame:
     named = typed_demographics(raw).where("state != '' AND state_code != '' AND race != ''")
     totals = summarise(
         named,
-        ["state", "state_code", f"{decode('race', SHORT_RACE_NAMES, otherwise='race')} AS race"],
+        ["state", "state_code", f"{decode('race', race_names, otherwise='race')} AS race"],
         median_age="avg(median_age)",
         **{name: f"coalesce(sum(CAST({name} AS decimal(19))), 0)" for name in (*_POPULATIONS, "race_count")},
     )
@@ -50,13 +52,15 @@ def state_race_totals(raw: DataFrame, lookups: Lookups) -> DataFrame:
     return lookups.mark_listed(totals, "state_code").selectExpr("state", "state_code", "race", *lifted, "race_count")
 
 
-def demographics_dimension(raw: DataFrame, lookups: Lookups) -> DataFrame:
+def demographics_dimension(
+    raw: DataFrame, lookups: Lookups, race_names: Mapping[str, str] = SHORT_RACE_NAMES
+) -> DataFrame:
     """Median age and population shares per state, with one column per race.
 
     Races overlap, so their shares may add up to more than 100. A code has several rows if its name is spelt
     in several ways, or if it is unlisted and its races disagree about its totals.
     """
-    totals = state_race_totals(raw, lookups).where("median_age IS NOT NULL AND total_population != 0")
+    totals = state_race_totals(raw, lookups, race_names).where("median_age IS NOT NULL AND total_population != 0")
     shares = [f"{percent(count, 'total_population')} AS {name}" for name, count in SHARES.items()]
     race_share = percent("race_count", "total_population")
     profiles = summarise(

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from landfall.operators.grouping import summarise
 from landfall.operators.joins import broadcast_if_small
-from landfall.session import run_together, task_slots
+from landfall.operators.partitioning import spread_in_order
+from landfall.session import run_together
 from landfall.sources.schemas import declare
 from landfall.star.airports import IS_LARGE
 from landfall.star.demographics import RACE_COLUMNS, SHARES
-from landfall.storage.scratch import materialize
+from landfall.storage.scratch import materialize_and_measure
 
 # Each profile column of the fact table and its name in the demographics dimension.
 _PROFILE_COLUMNS = {name: name for name in ("median_age", *SHARES)} | {
@@ -65,7 +66,12 @@ def fact_table(counts: DataFrame, demographics: DataFrame, airports: DataFrame)
     partial counts. The counts are split into ranges of ``FACT_ORDER`` before they are repeated per airport, so
     that ordering the many wide rows takes no further shuffle.
     """
-    spark = counts.sparkSession
-    halves = (counts, state_context(demographics, airports))
-    counts, context = run_together(spark, *(partial(materialize, half) for half in halves))
-    return fact_rows(counts.repartitionByRange(task_slots(spark), *FACT_ORDER), context)
+    context = state_context(demographics, airports)
+    rows_per_state = "count(*) DIV greatest(1, approx_count_distinct(state_code))"
+    (counts, counted), (context, paired) = run_together(
+        counts.sparkSession,
+        partial(materialize_and_measure, counts, groups="count(*)"),
+        partial(materialize_and_measure, context, per_state=rows_per_state),
+    )
+    in_ranges = spread_in_order(counts, *FACT_ORDER, output_rows=counted["groups"] * paired["per_state"])
+    return fact_rows(in_ranges, context)

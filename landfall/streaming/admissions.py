@@ -41,7 +41,8 @@ class _EntryJob(StreamJob):
         return {"entries": records.writeStream.foreachBatch(self.add_batch)}
 
     def _log(self, name: str, schema: StructType) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.folder}/{name}", StructType([*schema, *declare(batch="bigint")]), "batch")
+        with_batch = StructType([*schema, *declare(batch="bigint")])
+        return ParquetTable(self.spark, f"{self.folder}/{name}", with_batch, "batch")
 
     def _history_of(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Log a batch's distinct records, and return all logged so far for the admission numbers in it."""
@@ -75,7 +76,8 @@ class AdmissionSessions(_EntryJob):
     """Group each admission number's entries into bursts of travel, to reveal commuters.
 
     A late record may join two sessions, so a batch works out all sessions of the admission numbers in it anew,
-    and these supersede those of earlier batches.
+    and these supersede those of earlier batches. However many records an admission number has, a batch logs only
+    one per day and port.
     """
 
     name = "stream_admission_sessions"

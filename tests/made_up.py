@@ -268,7 +268,8 @@ def _awkward_airport(chance: random.Random, number: int) -> dict:
     odd_values = {
         "type": ["", "Small_Airport"],
         "name": ["", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "#1; Peñón", "x" * 2000],
-        "elevation_ft": ["", " ", "NaN", "Infinity", "12f", "1,250", "1e999", " 88 ", "+.5", "5.", "1E-2", "0x1p3", "7\n"],
+        "elevation_ft": ["", " ", "NaN", "Infinity", "12f", "1,250", "1e999", "0x1p3", "7\n"]
+        + [" 88 ", "+.5", "5.", "1E-2"],
         "iso_country": ["", "us", "CA"],
         "iso_region": ["", "US-", "AA", "US-U-A"],
         "local_code": ["", "p01"],

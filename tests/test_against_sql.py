@@ -25,6 +25,8 @@ STATEMENTS = {name: name for name in batch_jobs() if name in statement_files()}
     "validate_arrival_rules": "rule_violations",
     "profile_arrival_columns": "arrival_column_profile",
     "repeated_arrivals_report": "repeated_arrivals",
+    "audit_code_lookups": "lookup_usage",
+    "audit_state_profiles": "profile_population_errors",
     "audit_city_demographics": "city_contradictions",
     "audit_airport_records": "airport_problems",
     "audit_state_coverage": "state_coverage",

@@ -1,5 +1,6 @@
 from datetime import date
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
@@ -38,3 +39,8 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path, capsys):
     raw, _ = write_delivery(tmp_path / "raw", [arrival()])
     assert main(["stream_arrivals_dimension", raw, f"{raw}/arrivals", str(tmp_path / "output")]) == 0
     assert "NORLAND" in capsys.readouterr().out
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in [*batch_jobs(), *stream_jobs()] if f"`{name}`" not in readme] == []

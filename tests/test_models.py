@@ -42,7 +42,8 @@ def test_allocation_reaches_the_fixed_point(spark, folder):
 def test_demand_models_solve_the_ridge_problem(spark, folder):
     features = """
         SELECT state_code, ln(sum(population)), coalesce(sum(foreign_born), 0) / sum(population),
-               (SELECT ln(1 + count(*)) FROM airports_dimension WHERE state_code = c.state_code AND type = 'large_airport')
+               (SELECT ln(1 + count(*)) FROM airports_dimension
+                WHERE state_code = c.state_code AND type = 'large_airport')
         FROM cities c SEMI JOIN state_codes USING (state_code)
         GROUP BY state_code HAVING sum(population) > 0"""
     states = {row[0]: row[1:] for row in sql_rows(folder, features, "cities, airports_dimension")}
@@ -85,7 +86,8 @@ def test_identical_cities_form_one_segment(spark, tables_of):
 @pytest.mark.parametrize(("tables", "allowed"), [("sample_tables", 1.05), ("large_sample_tables", 0.85)])
 def test_forecast_beats_the_flat_baseline(spark, request, tables, allowed):
     folder = request.getfixturevalue(tables)
-    daily = "SELECT state_code, arrival_date, count(*) FROM usable_arrivals WHERE year(arrival_date) = 2016 GROUP BY ALL"
+    daily = """
+        SELECT state_code, arrival_date, count(*) FROM usable_arrivals WHERE year(arrival_date) = 2016 GROUP BY ALL"""
     counts, before_december = {}, Counter()
     for state, when, arrivals in sql_rows(folder, daily, "usable_arrivals"):
         counts[state, when] = arrivals
@@ -108,7 +110,8 @@ def test_december_does_not_change_its_own_forecast(spark, tables_of, awkward_tab
 
 
 def test_destination_accuracy_keeps_up_with_the_baseline(spark, sample_tables):
-    labelled = "SELECT DISTINCT file_month, id, port_code, state_code FROM typed_arrivals JOIN state_codes USING (state_code)"
+    labelled = """
+        SELECT DISTINCT file_month, id, port_code, state_code FROM typed_arrivals JOIN state_codes USING (state_code)"""
     records = sql_rows(sample_tables, labelled, "typed_arrivals")
     seen = Counter(key for month, _, port, state in records if month <= 10 for key in {(port, state), (None, state)})
     favourites = dict(sorted(seen, key=lambda key: (-seen[key], key[1]), reverse=True))

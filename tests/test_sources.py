@@ -57,11 +57,15 @@ def test_a_lookup_document_must_have_all_three_lists(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_monthly_files_are_matched_by_column_name(spark, tmp_path, file_format):
-    contents = {"jan": "1D AS cicid, 'F' AS gender, 'AA' AS i94addr", "jun": "'x' AS extra, 'BB' AS i94addr, 2D AS cicid"}
+    contents = {
+        "jan": "1D AS cicid, 'F' AS gender, 'AA' AS i94addr",
+        "jun": "'x' AS extra, 'BB' AS i94addr, 2D AS cicid",
+    }
     for name, columns in contents.items():
         spark.sql(f"SELECT {columns}").write.save(f"{tmp_path}/arrivals_{name}", file_format, header=True)
     rows = read_monthly_files(spark, f"{tmp_path}/arrivals_{{name}}", [1, 6], file_format)
-    assert tuples(rows.select("file_month", "cicid", "gender", "i94addr")) == [(1, 1.0, "F", "AA"), (6, 2.0, None, "BB")]
+    found = tuples(rows.select("file_month", "cicid", "gender", "i94addr"))
+    assert found == [(1, 1.0, "F", "AA"), (6, 2.0, None, "BB")]
 
 
 def test_a_missing_month_is_named(spark, tmp_path):

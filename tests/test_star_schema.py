@@ -45,6 +45,13 @@ def test_arrivals_need_an_origin_a_listed_state_and_a_listed_port(spark, tables_
     ]
 
 
+def test_arrivals_can_be_appended_and_their_labels_trimmed(spark, tables_of, tmp_path):
+    folder, output = tables_of(arrivals=[arrival()]), str(tmp_path / "out")
+    dimensions.build_arrivals_dimension(spark, folder, output)
+    stored = dimensions.build_arrivals_dimension(spark, folder, output, trim_labels=True, append=True)
+    assert sorted(row.city for row in stored.collect()) == ["ASHFORD", "ASHFORD   "]
+
+
 def test_strict_mode_stops_on_an_unlisted_origin_of_a_kept_row(spark, tables_of):
     rows = [arrival(), arrival(i94res=12345.0, i94addr=None)]
     assert dimensions.build_arrivals_dimension(spark, tables_of(arrivals=rows), strict=True).count() == 1
@@ -131,7 +138,8 @@ def test_a_stopped_run_resumes_and_leaves_the_right_tables(spark, tmp_path, awkw
     verdicts = {item: passed for item, _, passed in report if passed is not None}
     assert verdicts == {"check_fact_nulls": False, "check_fact_integrity": True, "check_fact_zero_totals": True}
 
-    written = [row for path in sorted(Path(stored.fact.path).glob("*.parquet")) for row in pq.read_table(path).to_pylist()]
+    fact_files = sorted(Path(stored.fact.path).glob("*.parquet"))
+    written = [row for path in fact_files for row in pq.read_table(path).to_pylist()]
     order = [[(row[name] is not None, row[name]) for name in FACT_ORDER] for row in written]
     assert order == sorted(order)
 

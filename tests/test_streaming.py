@@ -100,4 +100,7 @@ def test_a_late_entry_joins_two_sessions(feed):
 
 def test_a_return_is_reported_once_whichever_half_comes_first(feed):
     job = feed(QuickReentries, [entry(10, 12)], [entry(1, 3), entry(10, 12), entry(12, 12), entry(20)])
-    assert sorted(tuples(job.result())) == [(5, march(1), march(3), march(10), 7), (5, march(10), march(12), march(12), 0)]
+    assert sorted(tuples(job.result())) == [
+        (5, march(1), march(3), march(10), 7),
+        (5, march(10), march(12), march(12), 0),
+    ]

@@ -30,7 +30,8 @@ def three_files(spark, tmp_path) -> RawFiles:
 
 def test_scan_lists_each_file(spark, three_files):
     when = date(2016, 1, 10)
-    assert tuples(scan_monthly_files(spark, three_files))[1:] == [(2, 2, 1, 2, 2, when, when), (3, 3, 2, 3, 3, when, when)]
+    counts = [(1, 2, 1, 2, 2), (2, 2, 1, 2, 2), (3, 3, 2, 3, 3)]
+    assert tuples(scan_monthly_files(spark, three_files)) == [(*row, when, when) for row in counts]
 
 
 @pytest.mark.parametrize("stop_at", [1, 2, 3])
@@ -99,7 +100,7 @@ def test_the_latest_record_wins_whatever_the_order_of_the_files(spark, tables_of
     assert tuples(set_aside.select("file_month")) == [(1,), (2,)]
 
 
-def test_a_refiling_does_not_rewrite_earlier_entries_and_counts_only_once_committed(spark, tables_of, output, monkeypatch):
+def test_a_refiling_rewrites_no_history_and_needs_its_commit(spark, tables_of, output, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
