@@ -20,13 +20,13 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, sta
     K-means can settle in a poor local optimum, so several ``starts`` run side by side and the tightest wins.
     ``rows`` is read many times and should be a stored table.
     """
-    (rows_differ,) = rows.selectExpr(" OR ".join(f"min({name}) < max({name})" for name in features)).first()
-    if not rows_differ:
+    if rows.isEmpty():
         return rows.selectExpr("*", "0 AS cluster", "0D AS distance")
     points = rows.withColumn("features", array_to_vector(F.array(*features)))
 
     def fit(start: int, seeding_steps: int) -> KMeansModel:
-        learner = KMeans(k=k, maxIter=100, tol=1e-3, predictionCol="cluster")
+        # The default solver fails when fewer than k rows differ.
+        learner = KMeans(k=k, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster")
         return learner.setSeed(seed + start).setInitSteps(seeding_steps).fit(points)
 
     # When nearly all rows are alike, brief seeding can miss the few that differ and leave clusters unused.

@@ -78,9 +78,12 @@ def test_segments_are_tight_and_stable(spark, folder):
     assert len(points) < 100 or np.square(distances).sum() <= 0.45 * np.square(points).sum()
 
 
-def test_identical_cities_form_one_segment(spark, tables_of):
-    found = tuples(segment_cities(spark, tables_of(cities=[city(city=name) for name in "ABC"])))
-    assert [row[2:] for row in found] == [(0, 0.0)] * 3
+@pytest.mark.parametrize("kinds", [1, 2, 4])
+def test_there_are_no_more_segments_than_kinds_of_city(spark, tables_of, kinds):
+    cities = [city(city=f"Town {number}", median_age=30.0 + number % kinds) for number in range(8)]
+    found = segment_cities(spark, tables_of(cities=cities)).collect()
+    assert len({row.segment for row in found}) == kinds
+    assert [row.distance for row in found] == pytest.approx([0] * 8)
 
 
 @pytest.mark.parametrize(("tables", "allowed"), [("sample_tables", 1.05), ("large_sample_tables", 0.85)])
