@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from landfall.functions.codes import literal
 from landfall.models.evaluation import Evaluation, evaluate
@@ -14,6 +14,8 @@ from landfall.sources import Source
 from landfall.star.dataset import Dataset
 from landfall.storage.scratch import materialize, materialize_and_measure
 
+FEATURES = ("port_code", "origin_code", "visa_code")
+
 # Ever narrower descriptions of an arrival, each with the number of training rows from which its own evidence
 # outweighs that of the one before. The port says much more about the destination than origin or visa do.
 CONTEXTS = {
@@ -21,7 +23,6 @@ CONTEXTS = {
     ("port_code", "origin_code"): 20,
     ("port_code", "origin_code", "visa_code"): 20,
 }
-_FEATURES = max(CONTEXTS, key=len)
 
 
 def predict_missing_destination(spark: SparkSession, data: str | Source, last_training_file: int = 10) -> DataFrame:
@@ -36,10 +37,10 @@ def evaluate_destination_model(dataset: Dataset, last_training_file: int = 10) -
     trained by one aggregation, and its size follows the combinations of codes, not the number of records.
     """
     records = dataset.lookups.mark_listed(dataset.all_arrivals(), "state_code").selectExpr(
-        "file_month", "id", *_FEATURES, "if(state_code_listed, state_code, NULL) AS actual_state_code"
+        "file_month", "id", *FEATURES, "if(state_code_listed, state_code, NULL) AS actual_state_code"
     )
     for_training = f"actual_state_code IS NOT NULL AND file_month <= {last_training_file:d}"
-    overall, *tables = _fit(records.where(for_training).distinct(), dataset.lookups.state_codes)
+    overall, tables = _fit(records.where(for_training).distinct(), dataset.lookups.state_codes)
 
     guesses = with_columns(
         records.where(f"NOT ({for_training})").distinct(),
@@ -55,7 +56,7 @@ def evaluate_destination_model(dataset: Dataset, last_training_file: int = 10) -
         ).selectExpr(*guesses.columns)
 
     predictions = guesses.join(broadcast_if_small(tables[0]), "port_code", "left").selectExpr(
-        *(name for name in guesses.columns if name not in _FEATURES),
+        *(name for name in guesses.columns if name not in FEATURES),
         f"coalesce(commonest_state, {literal(overall.state_code)}) AS baseline_state_code",
     )
     return evaluate(
@@ -66,9 +67,9 @@ def evaluate_destination_model(dataset: Dataset, last_training_file: int = 10) -
     )
 
 
-def _fit(training: DataFrame, state_codes: DataFrame) -> list:
-    """The best guess without any context, as a row, followed by a stored table of best guesses per context."""
-    counts = summarise(training, [*_FEATURES, "actual_state_code AS state_code"], n="count(*)")
+def _fit(training: DataFrame, state_codes: DataFrame) -> tuple[Row, list[DataFrame]]:
+    """The best guess without any context, and for each of ``CONTEXTS`` a stored table of best guesses."""
+    counts = summarise(training, [*FEATURES, "actual_state_code AS state_code"], n="count(*)")
     # Listing every state with a count of zero leaves a guess even when there is nothing to learn from.
     counts = counts.unionByName(state_codes.selectExpr("state_code", "0L AS n"), allowMissingColumns=True)
     counts, size = materialize_and_measure(counts, total="sum(n)", states="count_if(n = 0)")
@@ -94,4 +95,5 @@ def _fit(training: DataFrame, state_codes: DataFrame) -> list:
             carried="max(carried)",
         )
         steps.append(partial(materialize, best))
-    return run_together(training.sparkSession, *steps)
+    overall, *tables = run_together(training.sparkSession, *steps)
+    return overall, tables

@@ -19,6 +19,9 @@ _RECENT_DAYS = 28
 # The part of the latest four-week growth that is expected to carry on.
 _TREND_DAMPING = 0.5
 
+# A day counts for no more than this many times a state's busy day, so that a one-off surge is not learnt.
+_SURGE_LIMIT = 1.5
+
 # Every factor is pulled towards 1 as if this many further arrivals had behaved just as expected.
 _PRIOR_ARRIVALS = 300
 
@@ -49,27 +52,30 @@ def forecast_days(days: DataFrame, first_forecast_day: date) -> Evaluation:
         return f"sum({value}) OVER (PARTITION BY day)"
 
     state, weekday = "OVER (PARTITION BY state_code)", "OVER (PARTITION BY state_code, weekday(day))"
+    known = with_columns(days, known=f"if({since(0)}, NULL, arrivals)")
+    ceiling = f"1 + {_SURGE_LIMIT} * percentile(known, 0.95) {state}"
     history = with_columns(
-        with_columns(days, known=f"if({since(0)}, NULL, arrivals)"),
+        with_columns(known, usual=f"if(known > {ceiling}, {ceiling}, known)"),
         baseline=f"avg(known) {state}",
-        recent=f"sum(if({since(_RECENT_DAYS)}, known, 0)) {state}",
-        before=f"sum(if({since(2 * _RECENT_DAYS)} AND NOT {since(_RECENT_DAYS)}, known, 0)) {state}",
-        on_weekday=f"sum(known) {weekday}",
-        weekdays=f"count(known) {weekday}",
+        level=f"avg(usual) {state}",
+        recent=f"sum(if({since(_RECENT_DAYS)}, usual, 0)) {state}",
+        before=f"sum(if({since(2 * _RECENT_DAYS)} AND NOT {since(_RECENT_DAYS)}, usual, 0)) {state}",
+        on_weekday=f"sum(usual) {weekday}",
+        weekdays=f"count(usual) {weekday}",
     )
     common = with_columns(
         history.where(since(0)),
-        weekday_factor=factor(all_states("on_weekday"), all_states("baseline * weekdays")),
-        season_factor=factor(all_states("recent"), all_states(f"baseline * {_RECENT_DAYS}")),
+        weekday_factor=factor(all_states("on_weekday"), all_states("level * weekdays")),
+        season_factor=factor(all_states("recent"), all_states(f"level * {_RECENT_DAYS}")),
         trend_factor=f"pow({factor(all_states('recent'), all_states('before'))}, {_TREND_DAMPING})",
     )
-    own_factor = factor("recent", f"baseline * {_RECENT_DAYS} * season_factor")
+    own_factor = factor("recent", f"level * {_RECENT_DAYS} * season_factor")
     forecasts = common.selectExpr(
         "state_code",
         "day",
         "arrivals AS actual",
         "baseline",
-        f"baseline * weekday_factor * season_factor * trend_factor * {own_factor} AS forecast",
+        f"level * weekday_factor * season_factor * trend_factor * {own_factor} AS forecast",
     )
     return evaluate(
         forecasts,

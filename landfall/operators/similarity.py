@@ -38,6 +38,7 @@ def most_similar(
     blocks = max(1, math.ceil(seen["vectors"] / vectors_per_block))
 
     def copies(own: str, other: str) -> GroupedData:
+        # Every column gets an alias, so that Spark can tell the two sides of the cogroup apart.
         placed = entries.selectExpr(
             f"int(pmod(xxhash64(id), {blocks})) AS {own}",
             f"explode(sequence(0, {blocks - 1})) AS {other}",

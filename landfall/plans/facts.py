@@ -56,9 +56,11 @@ def check_fact_integrity(spark: SparkSession, data: str | Source, output_dir: st
 
 
 def reconcile_fact_with_arrivals(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
-    """Store the star schema and show which states the fact loses and which it inflates. Logs the verdict."""
-    warehouse = _star_schema(spark, data, output_dir)
-    return checks.reconciliation(**{name: table.read() for name, table in warehouse.tables.items()}).rows
+    """Store the fact table and show which states it loses and which it inflates. Logs the verdict."""
+    dataset = Dataset(spark, data)
+    fact = _stored_fact(spark, dataset.source, output_dir)
+    dimensions = (dataset.usable_arrivals(), dataset.demographics_dimension(), dataset.airports_dimension())
+    return checks.reconciliation(*dimensions, fact).rows
 
 
 def arrivals_by_entry_airport(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:

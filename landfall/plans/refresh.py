@@ -19,9 +19,10 @@ from landfall.session import run_together
 from landfall.sources import Source
 from landfall.sources.schemas import declare
 from landfall.star.dataset import Dataset
-from landfall.star.fact import FACT, fact_rows, state_context
+from landfall.star.fact import FACT, STATE_CONTEXT, fact_rows, state_context
 from landfall.storage.merged_table import MergedTable
-from landfall.storage.scratch import materialize, materialize_and_measure, output_path
+from landfall.storage.scratch import materialize_and_measure, output_path
+from landfall.storage.tables import ParquetTable
 
 _VISA_COUNTS = {category.lower(): f"count_if(visa_code = {code})" for code, category in VISA_CATEGORIES.items()}
 
@@ -41,20 +42,27 @@ YEAR_END_RUNS = (date(FILE_YEAR, 12, 28), date(FILE_YEAR, 12, 29), date(FILE_YEA
 def refresh_fact_monthly(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
     """Add each new monthly file's counts to the stored fact table, late rows of earlier months included.
 
-    Files merged before are not read again. The demographics and airports must be the same from run to run;
-    after they change, start a new output folder.
+    Files merged before are not read again. The state profiles and airports are stored by the first run and kept,
+    since counts can only be added to rows that agree in them; to take in new ones, start a new output folder.
     """
     dataset = Dataset(spark, data)
     table = MergedTable(spark, output_path(spark, output_dir, "refreshed_fact"), FACT)
-    is_merged = is_one_of("file_month", map(int, table.merged_batches()))
-    new_counts = dataset.fact_counts("file_month").where(f"NOT {is_merged}")
-    (counts, new), context = run_together(
+    context = ParquetTable(spark, f"{table.path}/state_context", STATE_CONTEXT)
+    merged = [int(batch) for batch in table.merged_batches()]
+
+    def stored_context() -> DataFrame:
+        if not merged:
+            context.overwrite(state_context(dataset.demographics_dimension(), dataset.airports_dimension()))
+        return context.read()
+
+    new_counts = dataset.fact_counts("file_month").where(f"NOT {is_one_of('file_month', merged)}")
+    states, (counts, new) = run_together(
         spark,
+        stored_context,
         lambda: materialize_and_measure(new_counts, "file_month", months="collect_set(file_month)"),
-        lambda: materialize(state_context(dataset.demographics_dimension(), dataset.airports_dimension())),
     )
     for month in sorted(new["months"]):
-        additions = fact_rows(counts.where(f"file_month = {month}"), context)
+        additions = fact_rows(counts.where(f"file_month = {month}"), states)
         table.merge(partial(_add_fact_rows, additions), batch=str(month))
     return table.read()
 
@@ -73,7 +81,8 @@ def refresh_daily_dashboard(
     """Merge newly filed records into a stored table of arrivals per day and state.
 
     There is one run per date in ``filed_through``. It takes the records filed after the previous run's date, which
-    the table remembers, up to its own; the first run ever also takes those without a valid filing date.
+    the table remembers, up to its own; the first run ever also takes those without a valid filing date. A run
+    through ``date.max`` takes all that is left, and is remembered under the last filing date that it found.
     """
     arrivals = Dataset(spark, data).usable_arrivals().where("arrival_date IS NOT NULL")
     table = MergedTable(spark, output_path(spark, output_dir, "dashboard"), DASHBOARD)
@@ -93,9 +102,11 @@ def refresh_daily_dashboard(
         **_VISA_COUNTS,
         last_filed="max(filed_date)",
     )
-    changes = materialize(changes)
+    changes, found = materialize_and_measure(changes, latest=f"max(if(last_run = {max(runs)}, last_filed, NULL))")
     for run, day in runs.items():
-        table.merge(partial(_add_to_dashboard, changes.where(f"last_run = {run}")), batch=day.isoformat())
+        reached = found["latest"] if day == date.max else day
+        if reached:
+            table.merge(partial(_add_to_dashboard, changes.where(f"last_run = {run}")), batch=reached.isoformat())
     return table.read()
 
 

@@ -1,14 +1,12 @@
 """Audits of the raw arrival records: what the cleaning drops, what breaks the rules, and what repeats."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.codes import TRAVEL_MODES, VISA_CATEGORIES, is_one_of, pick
-from landfall.functions.parsing import finite
 from landfall.functions.ratios import percent
 from landfall.operators.grouping import summarise, with_columns
 from landfall.operators.joins import broadcast_if_small
+from landfall.operators.profiling import profile_columns
 from landfall.sources import Source
 from landfall.sources.schemas import RAW_ARRIVALS
 from landfall.star.arrivals import OLDEST_AGE
@@ -50,9 +48,6 @@ _MIX_FIELDS = {
     "i94visa": "string(visa_code)",
 }
 
-# The type under which each numeric type is profiled; all other types are profiled as text.
-_NUMERIC_KINDS = dict.fromkeys(("float", "double"), "double") | dict.fromkeys(("smallint", "int", "bigint"), "bigint")
-
 
 def quarantine_dropped_arrivals(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
     """Account for every raw row by file and outcome of the cleaning, and keep the dropped rows.
@@ -150,43 +145,6 @@ def profile_arrival_columns(spark: SparkSession, data: str | Source) -> DataFram
     return profile_columns(Dataset(spark, data).source.arrivals())
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row of exact statistics per column. NaN and infinities count as null.
-
-    Columns of a kind are unpivoted and their values counted, so each column is read once, and a dominant value
-    has shrunk to one row per task before the shuffle.
-    """
-    kinds = {"double": [], "bigint": [], "string": []}
-    for name, sql_type in rows.dtypes:
-        kinds[_NUMERIC_KINDS.get(sql_type, "string")].append(name)
-    return reduce(DataFrame.union, (_profile(rows, names, kind) for kind, names in kinds.items() if names))
-
-
-def _profile(rows: DataFrame, names: list[str], kind: str) -> DataFrame:
-    values = (finite(name) if kind == "double" else f"CAST({name} AS {kind})" for name in names)
-    cells = ", ".join(f"{place}, {value}" for place, value in enumerate(values))
-    counts = summarise(
-        rows.selectExpr(f"stack({len(names)}, {cells}) AS (place, value)"), ["place", "value"], n="count(*)"
-    )
-    # A null that occurs zero times gives every column its row even if the table is empty.
-    seeds = rows.sparkSession.range(0, len(names), numPartitions=1)
-    counts = counts.union(seeds.selectExpr("int(id)", f"CAST(NULL AS {kind})", "0L"))
-
-    text = kind == "string"
-    return summarise(
-        counts,
-        ["place"],
-        row_count="sum(n)",
-        null_count="sum(if(value IS NULL, n, 0))",
-        distinct_count="count(value)",
-        top_count="max(if(value IS NULL, 0, n))",
-        min_value="double(NULL)" if text else "double(min(value))",
-        max_value="double(NULL)" if text else "double(max(value))",
-        blank_count="sum(if(trim(value) = '', n, 0))" if text else "bigint(NULL)",
-        max_length="max(length(value))" if text else "int(NULL)",
-    ).selectExpr(f"{pick('place', names)} AS column_name", "* EXCEPT (place)")
-
-
 def repeated_arrivals_report(spark: SparkSession, data: str | Source) -> DataFrame:
     """Split each file's rows into exact copies, unidentified records, refilings, re-entries and first entries.
 
@@ -222,14 +180,15 @@ def monthly_mix_drift(spark: SparkSession, data: str | Source) -> DataFrame:
 
     ``distance`` is the total variation distance: the share of rows that would have to change their value.
     """
-    fields = ", ".join(f"'{field}', {value}" for field, value in _MIX_FIELDS.items())
-    values = Dataset(spark, data).all_arrivals().selectExpr(
-        "file_month", f"stack({len(_MIX_FIELDS)}, {fields}) AS (field, value)"
-    )
-    shares = summarise(values, ["field", "file_month", "value"], n="count(*)").selectExpr(
-        "*",
-        "dense_rank() OVER (PARTITION BY field ORDER BY file_month) AS file_number",
-        "n / sum(n) OVER (PARTITION BY field, file_month) AS share",
+    fields = ", ".join(f"{place}, {value}" for place, value in enumerate(_MIX_FIELDS.values()))
+    arrivals = Dataset(spark, data).all_arrivals()
+    values = arrivals.selectExpr("file_month", f"stack({len(_MIX_FIELDS)}, {fields}) AS (field, value)")
+    counts = summarise(values, values.columns, n="count(*)")
+    # Raw states can be free text, so file sizes come from a subquery and not from a window over all values.
+    files = summarise(counts, ["file_month"], size=f"sum(n) DIV {len(_MIX_FIELDS)}")
+    sizes = files.selectExpr("map_from_entries(sort_array(collect_list(struct(file_month, size))))").scalar()
+    shares = counts.withColumn("sizes", sizes).selectExpr(
+        *values.columns, "array_position(map_keys(sizes), file_month) AS file_number", "n / sizes[file_month] AS share"
     )
     # Each share takes part in two comparisons: its own file's, and the next file's as the earlier side.
     sides = shares.selectExpr(
@@ -254,5 +213,5 @@ def monthly_mix_drift(spark: SparkSession, data: str | Source) -> DataFrame:
         gone_values="count_if(share = 0)",
     )
     return drift.where("file_month IS NOT NULL").selectExpr(
-        "file_month", "field", "distance", "new_values", "gone_values"
+        "file_month", f"{pick('field', _MIX_FIELDS)} AS field", "distance", "new_values", "gone_values"
     )

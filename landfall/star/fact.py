@@ -22,6 +22,15 @@ _PROFILE_COLUMNS = {name: name for name in ("median_age", *SHARES)} | {
     f"percentage_{race}": race for race in RACE_COLUMNS
 }
 
+_DESCRIPTIONS = {
+    **dict.fromkeys(_PROFILE_COLUMNS, "double"),
+    "airport_name": "string",
+    "x_coordinate": "double",
+    "y_coordinate": "double",
+}
+
+STATE_CONTEXT = declare(state_code="string", **_DESCRIPTIONS, pairings="bigint")
+
 FACT = declare(
     year="int",
     month="int",
@@ -29,10 +38,7 @@ FACT = declare(
     state="string",
     state_code="string",
     number_immigrants="bigint",
-    **dict.fromkeys(_PROFILE_COLUMNS, "double"),
-    airport_name="string",
-    x_coordinate="double",
-    y_coordinate="double",
+    **_DESCRIPTIONS,
 )
 
 FACT_ORDER = ("year", "month", "origin_country", "state")

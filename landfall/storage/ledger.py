@@ -1,6 +1,7 @@
 """A lasting record of finished work."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +16,11 @@ class Ledger:
     folder: str
 
     def __contains__(self, item: str) -> bool:
-        return files.exists(self.spark, f"{self.folder}/{item}")
+        return files.exists(self.spark, self._marker(item))
 
     def add(self, item: str) -> None:
         if item not in self:
-            files.create_text(self.spark, f"{self.folder}/{item}")
+            files.create_text(self.spark, self._marker(item))
+
+    def _marker(self, item: str) -> str:
+        return f"{self.folder}/{quote(item, safe='')}"

@@ -112,6 +112,13 @@ def test_december_does_not_change_its_own_forecast(spark, tables_of, awkward_tab
     assert_same(surged.drop("actual"), plain)
 
 
+def test_a_one_off_surge_is_not_taken_for_a_weekly_pattern(spark, tables_of):
+    steady = [arrival(arrdate=day("2016-01-01") + number) for number in range(366)] * 10
+    surge = [arrival(arrdate=day("2016-11-20"))] * 2000
+    forecasts = forecast_state_arrivals(spark, tables_of(arrivals=steady + surge)).where("state_code = 'AA'")
+    assert [row.forecast for row in forecasts.collect()] == pytest.approx([10] * 31, rel=0.05)
+
+
 def test_destination_accuracy_keeps_up_with_the_baseline(spark, sample_tables):
     labelled = """
         SELECT DISTINCT file_month, id, port_code, state_code FROM typed_arrivals JOIN state_codes USING (state_code)"""

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from landfall.catalog import batch_jobs
+from landfall.operators.proximity import cluster_points
+from landfall.operators.ranking import with_descending_rank
 from landfall.star.dataset import Dataset
 from landfall.star.fact import FACT_ORDER
 
@@ -67,3 +69,28 @@ def test_wide_fact_rows_are_never_shuffled(spark, awkward_tables):
     plan = executed_plan(Dataset(spark, awkward_tables).fact_table().orderBy(*FACT_ORDER))
     above_the_join, join, _ = plan.partition("BroadcastHashJoin")
     assert join and "Exchange" not in above_the_join
+
+
+@pytest.fixture
+def tiny_thresholds(settings):
+    """Makes a few thousand rows count as too many to broadcast, and their partition as large enough to split."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+
+
+@pytest.mark.usefixtures("tiny_thresholds")
+def test_a_pile_of_points_is_split_over_tasks(spark):
+    ids = spark.range(30_000, numPartitions=8)
+    points = ids.selectExpr("id", "if(id < 100, id, 5D) AS longitude", "5D AS latitude")
+    assert "Join(skew=true)" in executed_plan(cluster_points(points, 0.5))
+
+
+@pytest.mark.usefixtures("tiny_thresholds")
+def test_a_dominant_value_is_split_over_tasks_when_ranked(spark):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "id DIV 29000 AS key", "least(id, 100) AS value")
+    assert "Join(skew=true)" in executed_plan(with_descending_rank(rows, "key", "value", "rank"))

@@ -123,12 +123,12 @@ def test_a_stopped_run_resumes_and_leaves_the_right_tables(spark, tmp_path, awkw
     stored = Warehouse(spark, str(tmp_path / "out"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "store_fact", stop)
-        run_star_schema(spark, source, stored.folder, run_name="monday")
+        run_star_schema(spark, source, stored.folder, run_name="2016/12/05 07:00")
     first_files = set(stored.arrivals.read().inputFiles())
 
-    report = tuples(run_star_schema(spark, source, stored.folder, run_name="monday"))
+    report = tuples(run_star_schema(spark, source, stored.folder, run_name="2016/12/05 07:00"))
     assert set(stored.arrivals.read().inputFiles()) == first_files
-    assert tuples(run_star_schema(spark, source, stored.folder, run_name="tuesday")) == report
+    assert tuples(run_star_schema(spark, source, stored.folder, run_name="2016/12/06 07:00")) == report
     assert not set(stored.arrivals.read().inputFiles()) & first_files
 
     for name, table in stored.tables.items():

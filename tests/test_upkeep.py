@@ -71,8 +71,10 @@ def test_fact_refresh_takes_files_in_any_order_and_only_once(spark, three_files,
 
 def test_fact_refresh_does_not_open_merged_files(spark, three_files, output, tmp_path):
     refresh_fact_monthly(spark, RawFiles(spark, three_files.folder, [1]), output)
+    # The damage is made up for the test: opening these files again would fail.
     for path in (tmp_path / "raw/arrivals/file_month=1").iterdir():
         path.write_text("no longer Parquet")
+    (tmp_path / "raw/airport_codes.csv").write_text("no longer airports")
     assert refresh_fact_monthly(spark, three_files, output).count() == 3
 
 
@@ -89,6 +91,13 @@ def test_dashboard_runs_carry_on_from_the_last_one(spark, tables_of, output):
     assert run(13) == (4, 4, 13, 4)
 
 
+def test_a_dashboard_run_without_an_end_leaves_room_for_later_filings(spark, tables_of, output):
+    rows = [arrival(dtadfile="20170105"), arrival(dtadfile="20170106")]
+    for known, expected in [(rows[:1], (1, 1)), (rows[:1], (1, 1)), (rows, (2, 2))]:
+        dashboard = refresh_daily_dashboard(spark, tables_of(arrivals=known), output, [date.max])
+        assert tuples(dashboard.select("arrivals", "last_run")) == [expected]
+
+
 def test_the_latest_record_wins_whatever_the_order_of_the_files(spark, tables_of, output):
     first = [arrival(admnum=5, cicid=9.0)] * 2 + [arrival(admnum=0)]
     second = [arrival(admnum=5, file_month=2, cicid=1.0), arrival(admnum=5, file_month=2, cicid=2.0, depdate=None)]
