@@ -64,7 +64,7 @@ class CurrentEntries:
             self.spark,
             lambda: materialize_and_measure(records.where(f"NOT {_IS_TIMELY}"), "file_month", **months),
             lambda: self.timely.overwrite_partitions(inserts),
-            lambda: self.set_aside.overwrite_partitions(new.where(f"NOT {IS_ENTRY}")),
+            lambda: self.set_aside.overwrite_partitions(new.where(f"NOT {IS_ENTRY}").hint("rebalance")),
         )
         for month in sorted({*inserted.get["months"], *changed["months"]}):
             self.amendments.merge(partial(_keep_latest, changes.where(f"file_month = {month}")), batch=str(month))

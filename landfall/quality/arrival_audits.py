@@ -131,7 +131,7 @@ def validate_arrival_rules(spark: SparkSession, data: str | Source, output_dir:
     offending = listed.selectExpr(
         *RAW_ARRIVALS.names, "explode(if(broken = '', NULL, array(split(broken, ' ')))) AS broken_rules"
     )
-    store(offending, output_path(spark, output_dir, "violations"))
+    store(offending.hint("rebalance"), output_path(spark, output_dir, "violations"))
 
     tallies = ", ".join(
         f"named_struct('rule', '{rule}', 'checked', count(breaks_{rule}), 'violations', count_if(breaks_{rule}))"

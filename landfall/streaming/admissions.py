@@ -85,15 +85,17 @@ class AdmissionSessions(_EntryJob):
     max_gap_days = 14
 
     def add_batch(self, records: DataFrame, batch_id: int) -> None:
-        visits = self._history_of(records, batch_id)
+        visits = self._history_of(records, batch_id).selectExpr(
+            "*", "lag(arrival_date) OVER (PARTITION BY admnum ORDER BY arrival_date) AS previous_date"
+        )
         sessions = summarise(
             with_period_start(visits, "admnum", "arrival_date", "arrival_date", self.max_gap_days),
             ["admnum", "period_start AS first_date"],
             last_date="max(arrival_date)",
-            entries="size(collect_set(arrival_date))",
-            ports="size(collect_set(port_code))",
+            entries="count_if(arrival_date IS DISTINCT FROM previous_date)",
+            ports="count(DISTINCT port_code)",
         )
-        self._log("sessions", SESSIONS).write_partition(batch_id, sessions.to(SESSIONS))
+        self._log("sessions", SESSIONS).write_partition(batch_id, sessions)
 
     def result(self) -> DataFrame:
         logged = self._log("sessions", SESSIONS).read_or_empty()

@@ -47,6 +47,7 @@ class FactCounts(StreamJob):
     """Keep the fact table's counts per month, origin and state current, without the repetition per airport."""
 
     name = "stream_fact_counts"
+    state_partitions = 8
 
     @property
     def table(self) -> MergedTable:
@@ -79,6 +80,7 @@ class QualityMonitor(StreamJob):
     """Count all rows per filing week and port, and raise an alert where the cleaning would drop too many."""
 
     name = "stream_quality_monitor"
+    state_partitions = 4
     alert_from_rows = 20
     alert_above_percent = 15
 

@@ -68,6 +68,13 @@ def test_late_rows_raise_stored_fact_counts(feed):
     ]
 
 
+def test_the_state_does_not_take_the_clusters_shuffle_width(spark, settings, feed):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    job = feed(QualityMonitor, [arrival()])
+    assert len(list(Path(job.folder).glob("checkpoints/*/state/0/[0-9]*"))) == job.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_an_alert_is_lifted_when_good_rows_follow(feed):
     monday = date(2016, 1, 4)
     job = feed(QualityMonitor, [arrival()] * 14 + [arrival(i94addr=None)] * 6)
