@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from landfall.operators.bounded import LOCAL_ROW_LIMIT
 from landfall.operators.grouping import summarise
+from landfall.operators.skew import HotKeys
 from landfall.storage.scratch import materialize, materialize_and_measure
 
 
@@ -17,26 +18,27 @@ def connected_components(edges: DataFrame, local_limit: int = LOCAL_ROW_LIMIT) -
     Works by randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
     2020). In each step every node takes the name of the neighbour with the least hash, and nodes of one name
     become one. That removes a fixed share of the nodes even from a long chain, so steps are logarithmic in
-    number and ever cheaper. Neighbours are only aggregated, never listed, and both sides of each join are
-    stored tables, which lets Spark split the partition of a node with very many edges. Once contraction has
-    left at most ``local_limit`` edges, the long tail of tiny steps is done in memory.
+    number and ever cheaper. Neighbours are only aggregated, never listed, and nodes with very many edges are
+    salted in the joins. Once contraction has left at most ``local_limit`` edges, the long tail of tiny steps is
+    done in memory.
     """
-    renamings = []
+    steps = []
     while True:
-        names = materialize(_least_neighbours(edges, step=len(renamings)))
-        renamings.append(names)
-        edges, left = materialize_and_measure(_renamed(edges, names), edges="count(*)")
+        names = materialize(_least_neighbours(edges, step=len(steps)))
+        hubs = HotKeys.find(names, ["node"], "degree")
+        steps.append((names.drop("degree"), hubs))
+        edges, left = materialize_and_measure(_renamed(edges, names, hubs), edges="count(*)")
         if left["edges"] <= local_limit:
             break
     if left["edges"]:
-        renamings.append(edges.sparkSession.createDataFrame(_components_in_memory(edges.toArrow())))
+        components = edges.sparkSession.createDataFrame(_components_in_memory(edges.toArrow()))
+    else:
+        components, _ = steps.pop()
 
-    components = renamings.pop()
-    for names in reversed(renamings):
+    for names, hubs in reversed(steps):
         later = components.selectExpr("node AS component", "component AS final")
-        components = names.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        renamed = hubs.join(names, later, ["component"], spread_by="node", how="left")
+        components = renamed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
@@ -44,12 +46,12 @@ def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
     offers = edges.selectExpr(
         "explode(array(a, b)) AS node", f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS offer"
     )
-    return summarise(offers, ["node"], component=f"min_by(offer, xxhash64({step}, offer))")
+    return summarise(offers, ["node"], component=f"min_by(offer, xxhash64({step}, offer))", degree="count(*)")
 
 
-def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+def _renamed(edges: DataFrame, names: DataFrame, hubs: HotKeys) -> DataFrame:
     for end in ("a", "b"):
-        edges = edges.join(names.selectExpr(f"node AS {end}", f"component AS new_{end}"), end)
+        edges = hubs.join(edges, names.selectExpr(f"node AS {end}", f"component AS new_{end}"), [end], spread_by="a, b")
     between = edges.where("new_a != new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 

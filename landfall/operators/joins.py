@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.storage import files
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
 def is_stored_within(rows: DataFrame, limit_bytes: int) -> bool:

@@ -8,6 +8,7 @@ from landfall.functions.codes import literal
 from landfall.functions.geo import great_circle_km
 from landfall.operators import grid
 from landfall.operators.grouping import summarise
+from landfall.operators.skew import HotKeys
 from landfall.storage.scratch import materialize, materialize_and_measure
 
 # A cell's points are compared with its candidates once there are no more of them than this.
@@ -80,13 +81,14 @@ def _candidate_cells(
     pairs = point_boxes.join(boxes_by_parent(places, "target"), "target_parent").selectExpr(
         "point_box.cell AS point_cell",
         "target_box.cell AS target_cell",
+        "point_box.size AS points",
         "target_box.size AS targets",
         f"{grid.least_distance('point_box', 'target_box')} AS at_least",
         f"{grid.greatest_distance('point_box', 'target_box')} AS at_most",
     )
     bounded = pairs.selectExpr("*", "min(at_most) OVER (PARTITION BY point_cell) AS nearest_within")
     return bounded.where(f"at_least <= nearest_within + {literal(_TIE_KM)}").selectExpr(
-        "point_cell", "target_cell", "sum(targets) OVER (PARTITION BY point_cell) AS candidates"
+        "point_cell", "target_cell", "points", "sum(targets) OVER (PARTITION BY point_cell) AS candidates"
     )
 
 
@@ -94,4 +96,5 @@ def _candidates_of_points(points: DataFrame, places: DataFrame, pairs: DataFrame
     cell = grid.cell_of(side_km)
     candidates = pairs.join(places.selectExpr(f"{cell} AS target_cell", "target"), "target_cell")
     placed = points.selectExpr("*", f"{cell} AS point_cell")
-    return placed.join(candidates.selectExpr("point_cell", "target"), "point_cell")
+    piles = HotKeys.find(pairs, ["point_cell"], "points")
+    return piles.join(placed, candidates.selectExpr("point_cell", "target"), ["point_cell"], spread_by="id")

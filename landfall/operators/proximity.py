@@ -9,6 +9,7 @@ from landfall.functions.geo import EARTH_RADIUS_KM, chord_km
 from landfall.operators import grid
 from landfall.operators.components import connected_components
 from landfall.operators.grouping import with_group_totals
+from landfall.operators.skew import HotKeys
 from landfall.storage.scratch import materialize, materialize_and_measure
 
 # Two boxes are compared point by point only if that takes no more comparisons than this.
@@ -46,7 +47,8 @@ def cluster_points(points: DataFrame, radius_km: float, direct_comparisons: int
     clusters = with_group_totals(
         materialize(members), "component", "node", cluster_id=("min", "least_id"), cluster_size=("sum", "size")
     )
-    return located.join(clusters, "node").selectExpr("id", "cluster_id", "cluster_size")
+    piles = HotKeys.find(cells, ["node"], "box.size")
+    return piles.join(located, clusters, ["node"], spread_by="id").selectExpr("id", "cluster_id", "cluster_size")
 
 
 def _cell_number(side_km: float) -> str:
@@ -79,18 +81,22 @@ def _links(located: DataFrame, cells: DataFrame, side_km: float, reach_km: float
         CASE WHEN {grid.greatest_distance("box_a", "box_b")} <= {literal(reach_km)} THEN 'linked'
              WHEN double(box_a.size) * box_b.size <= {direct_limit:d} THEN 'sparse'
              ELSE 'crowded' END AS verdict"""
-    pairs, links = _nearby_cells(cells), None
+    boxes, pairs, links = cells, _nearby_cells(cells), None
     while True:
         possible = pairs.where(f"{grid.least_distance('box_a', 'box_b')} <= {literal(reach_km)}")
         pairs, found = materialize_and_measure(
             possible.selectExpr("*", verdict), crowded="count_if(verdict = 'crowded')"
         )
-        compared = _compare_points(pairs.where("verdict = 'sparse'"), located, side_km, reach_km)
+        # Points of the fullest cells are in no sparse pair, so they need not enter the join at all.
+        piles = HotKeys.find(boxes.where(f"box.size > {direct_limit:d}"), ["box.cell"], "box.size")
+        unpiled = located.where(f"{piles.parts([grid.cell_of(side_km)])} = 1")
+        compared = _compare_points(pairs.where("verdict = 'sparse'"), unpiled, side_km, reach_km)
         new_links = materialize(pairs.where("verdict = 'linked'").selectExpr("a", "b").union(compared).distinct())
         links = new_links if links is None else links.union(new_links)
         if not found["crowded"]:
             return links
-        pairs = _refine(pairs.where("verdict = 'crowded'").join(links, ["a", "b"], "left_anti"), located, side_km)
+        undecided = pairs.where("verdict = 'crowded'").join(links, ["a", "b"], "left_anti")
+        boxes, pairs = _refine(undecided, located, side_km)
         side_km /= grid.REFINEMENT
 
 
@@ -102,7 +108,8 @@ def _compare_points(pairs: DataFrame, located: DataFrame, side_km: float, reach_
     return pairs.where(f"{grid.point_distance('point_a', 'point_b')} <= {literal(reach_km)}").selectExpr("a", "b")
 
 
-def _refine(pairs: DataFrame, located: DataFrame, side_km: float) -> DataFrame:
+def _refine(pairs: DataFrame, located: DataFrame, side_km: float) -> tuple[DataFrame, DataFrame]:
+    """The boxes of the next finer grid within the paired cells, and the pairs that they form."""
     pairs = pairs.selectExpr("a", "b", "box_a.cell AS cell_a", "box_b.cell AS cell_b")
     involved = pairs.selectExpr("explode(array(cell_a, cell_b)) AS parent")
     placed = located.selectExpr("*", f"{grid.cell_of(side_km)} AS parent")
@@ -110,4 +117,4 @@ def _refine(pairs: DataFrame, located: DataFrame, side_km: float) -> DataFrame:
     finer = materialize(finer)
     for end in ("a", "b"):
         pairs = pairs.join(finer.selectExpr(f"parent AS cell_{end}", f"box AS box_{end}"), f"cell_{end}")
-    return pairs.selectExpr("a", "box_a", "b", "box_b")
+    return finer, pairs.selectExpr("a", "box_a", "b", "box_b")

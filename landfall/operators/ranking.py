@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.grouping import summarise
+from landfall.operators.skew import HotKeys
+from landfall.storage.scratch import materialize
 
 # Values are binned on a logarithmic scale with this many bins per factor of e.
 _BINS_PER_E_FOLD = 1000
@@ -25,21 +27,22 @@ def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order_by: str, coun
     return rows.selectExpr("*", position).where(f"position <= {count:d}")
 
 
-def with_descending_rank(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def with_descending_rank(rows: DataFrame, key: str, value: str, name: str, spread_by: str) -> DataFrame:
     """Add one plus the number of rows of the same group with a greater value; null for null values.
 
     A window would sort each group in one task. Here values are counted and put into ordered bins, and a rank
-    is the number of rows in higher bins plus the rank within the bin. ``rows`` is read more than once.
+    is the number of rows in higher bins plus the rank within the bin. Rows that share a dominant value are split
+    by the column ``spread_by``. ``rows`` is read twice.
     """
     bin_of_value = f"floor(signum({value}) * log1p(abs(double({value}))) * {_BINS_PER_E_FOLD}) AS _bin"
     counts = summarise(rows.where(f"{value} IS NOT NULL"), [key, value], _rows="count(*)")
-    counts = counts.selectExpr("*", bin_of_value)
+    counts = materialize(counts.selectExpr("*", bin_of_value))
     bins = summarise(counts, [key, "_bin"], _rows="sum(_rows)").selectExpr(
         key, "_bin", f"sum(_rows) OVER (PARTITION BY {key} ORDER BY _bin DESC) - _rows AS _in_higher_bins"
     )
     higher_in_bin = f"sum(_rows) OVER (PARTITION BY {key}, _bin ORDER BY {value} DESC) - _rows"
     ranks = counts.join(bins, [key, "_bin"]).selectExpr(key, value, f"1 + _in_higher_bins + {higher_in_bin} AS {name}")
-    return rows.join(ranks, [key, value], "left")
+    return HotKeys.find(counts, [key, value], "_rows").join(rows, ranks, [key, value], spread_by, "left")
 
 
 def average_rank(value: str, partition_by: str) -> str:

@@ -102,6 +102,7 @@ def demographic_correlations(spark: SparkSession, data: str | Source) -> DataFra
 
 def city_race_profile(spark: SparkSession, data: str | Source) -> DataFrame:
     """Give every city's race shares, which may add up to more than 100, and its rank by size in its state."""
-    ranked = with_descending_rank(Dataset(spark, data).cities(), "state_code", "population", "size_rank")
+    cities = Dataset(spark, data).cities()
+    ranked = with_descending_rank(cities, "state_code", "population", "size_rank", spread_by="city")
     shares = [f"{percent(race, if_positive('population'))} AS {race}" for race in RACE_COLUMNS]
     return ranked.selectExpr("city", "state_code", "population", *shares, "int(size_rank) AS size_rank")

@@ -26,6 +26,11 @@ from tests import brute_force
 from tests.comparing import tuples
 
 
+@pytest.fixture(autouse=True)
+def salting_from_few_rows(monkeypatch):
+    monkeypatch.setattr("landfall.operators.skew.ROWS_PER_SALT", 5)
+
+
 @pytest.fixture
 def frame(spark):
     return lambda names, rows: spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names.split()))
@@ -73,7 +78,9 @@ def test_binned_ranks_equal_plain_ranks(frame):
         (key, value, None if value is None else 1 + sum(k == key and v is not None and v > value for k, v in rows))
         for key, value in rows
     ]
-    assert Counter(tuples(with_descending_rank(frame("key value", rows), "key", "value", "rank"))) == Counter(expected)
+    numbered = frame("id key value", [(number, *row) for number, row in enumerate(rows)])
+    ranked = with_descending_rank(numbered, "key", "value", "rank", spread_by="id")
+    assert Counter(tuples(ranked.drop("id"))) == Counter(expected)
 
 
 @pytest.mark.parametrize("local_limit", [0, 10_000], ids=["all on Spark", "tail in memory"])

@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide how the reports scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
 from landfall.catalog import batch_jobs
+from landfall.operators.components import connected_components
+from landfall.operators.grouping import with_group_totals
 from landfall.operators.proximity import cluster_points
 from landfall.operators.ranking import with_descending_rank
 from landfall.star.dataset import Dataset
@@ -72,25 +75,38 @@ def test_wide_fact_rows_are_never_shuffled(spark, awkward_tables):
 
 
 @pytest.fixture
-def tiny_thresholds(settings):
-    """Makes a few thousand rows count as too many to broadcast, and their partition as large enough to split."""
+def largest_share(settings, monkeypatch):
+    """The share of a result's rows that its busiest task holds, with no help from broadcasts or adaptive execution."""
+    monkeypatch.setattr("landfall.operators.skew.ROWS_PER_SALT", 100)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "8",
         }
     )
 
+    def measure(result: DataFrame) -> float:
+        rows_per_task = Counter(row[0] for row in result.selectExpr("spark_partition_id()", "*").collect())
+        return max(rows_per_task.values()) / rows_per_task.total()
 
-@pytest.mark.usefixtures("tiny_thresholds")
-def test_a_pile_of_points_is_split_over_tasks(spark):
-    ids = spark.range(30_000, numPartitions=8)
-    points = ids.selectExpr("id", "if(id < 100, id, 5D) AS longitude", "5D AS latitude")
-    assert "Join(skew=true)" in executed_plan(cluster_points(points, 0.5))
+    return measure
 
 
-@pytest.mark.usefixtures("tiny_thresholds")
-def test_a_dominant_value_is_split_over_tasks_when_ranked(spark):
-    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "id DIV 29000 AS key", "least(id, 100) AS value")
-    assert "Join(skew=true)" in executed_plan(with_descending_rank(rows, "key", "value", "rank"))
+def test_a_pile_of_points_is_split_over_tasks(spark, largest_share):
+    points = spark.range(30_000).selectExpr("id", "if(id < 100, id, 5D) AS longitude", "5D AS latitude")
+    assert largest_share(cluster_points(points, 0.5)) < 0.25
+
+
+def test_a_dominant_value_is_split_over_tasks_when_ranked(spark, largest_share):
+    rows = spark.range(30_000).selectExpr("id", "id DIV 29000 AS key", "least(id, 100) AS value")
+    assert largest_share(with_descending_rank(rows, "key", "value", "rank", spread_by="id")) < 0.25
+
+
+def test_a_dominant_group_is_split_over_tasks_when_totalled(spark, largest_share):
+    rows = spark.range(30_000).selectExpr("id", "least(id, 100) AS key")
+    assert largest_share(with_group_totals(rows, "key", "id", size=("sum", "1"))) < 0.25
+
+
+def test_a_star_is_split_over_tasks(spark, largest_share):
+    assert largest_share(connected_components(spark.range(1, 30_000).selectExpr("id AS a", "id DIV 30000 AS b"))) < 0.25
