@@ -87,34 +87,30 @@ def _links(located: DataFrame, cells: DataFrame, side_km: float, reach_km: float
         pairs, found = materialize_and_measure(
             possible.selectExpr("*", verdict), crowded="count_if(verdict = 'crowded')"
         )
-        # Points of the fullest cells are in no sparse pair, so they need not enter the join at all.
+        pairs = pairs.selectExpr("a", "b", "box_a.cell AS cell_a", "box_b.cell AS cell_b", "verdict")
+        placed = located.selectExpr("id", *grid.AXES, f"{grid.cell_of(side_km)} AS cell")
+
+        # Points of the fullest cells are in no sparse pair, so they need not enter that join at all.
         piles = HotKeys.find(boxes.where(f"box.size > {direct_limit:d}"), ["box.cell"], "box.size")
-        unpiled = located.where(f"{piles.parts([grid.cell_of(side_km)])} = 1")
-        compared = _compare_points(pairs.where("verdict = 'sparse'"), unpiled, side_km, reach_km)
-        new_links = materialize(pairs.where("verdict = 'linked'").selectExpr("a", "b").union(compared).distinct())
+        unpiled = placed.where(f"{piles.parts(['cell'])} = 1").selectExpr("cell", "struct(x, y, z) AS point")
+        point_pairs = _pair_up(pairs.where("verdict = 'sparse'"), unpiled, "point")
+        close = point_pairs.where(f"{grid.point_distance('point_a', 'point_b')} <= {literal(reach_km)}")
+        settled = pairs.where("verdict = 'linked'").selectExpr("a", "b").union(close.selectExpr("a", "b"))
+        new_links = materialize(settled.distinct())
         links = new_links if links is None else links.union(new_links)
         if not found["crowded"]:
             return links
+
         undecided = pairs.where("verdict = 'crowded'").join(links, ["a", "b"], "left_anti")
-        boxes, pairs = _refine(undecided, located, side_km)
+        involved = undecided.selectExpr("explode(array(cell_a, cell_b)) AS cell").distinct()
+        located = materialize(piles.join(placed, involved, ["cell"], spread_by="id"))
         side_km /= grid.REFINEMENT
+        boxes = materialize(grid.boxes(located, side_km, ["cell"]))
+        pairs = _pair_up(undecided, boxes, "box")
 
 
-def _compare_points(pairs: DataFrame, located: DataFrame, side_km: float, reach_km: float) -> DataFrame:
-    pairs = pairs.selectExpr("a", "b", "box_a.cell AS cell_a", "box_b.cell AS cell_b")
-    for end in ("a", "b"):
-        inside = located.selectExpr(f"{grid.cell_of(side_km)} AS cell_{end}", f"struct(x, y, z) AS point_{end}")
-        pairs = pairs.join(inside, f"cell_{end}")
-    return pairs.where(f"{grid.point_distance('point_a', 'point_b')} <= {literal(reach_km)}").selectExpr("a", "b")
-
-
-def _refine(pairs: DataFrame, located: DataFrame, side_km: float) -> tuple[DataFrame, DataFrame]:
-    """The boxes of the next finer grid within the paired cells, and the pairs that they form."""
-    pairs = pairs.selectExpr("a", "b", "box_a.cell AS cell_a", "box_b.cell AS cell_b")
-    involved = pairs.selectExpr("explode(array(cell_a, cell_b)) AS parent")
-    placed = located.selectExpr("*", f"{grid.cell_of(side_km)} AS parent")
-    finer = grid.boxes(placed, side_km / grid.REFINEMENT, ["parent"]).join(involved, "parent", "left_semi")
-    finer = materialize(finer)
+def _pair_up(pairs: DataFrame, contents: DataFrame, item: str) -> DataFrame:
+    """Replace each pair of cells by the pairs of what they hold: a few points, or at most 64 finer boxes."""
     for end in ("a", "b"):
-        pairs = pairs.join(finer.selectExpr(f"parent AS cell_{end}", f"box AS box_{end}"), f"cell_{end}")
-    return finer, pairs.selectExpr("a", "box_a", "b", "box_b")
+        pairs = pairs.join(contents.selectExpr(f"cell AS cell_{end}", f"{item} AS {item}_{end}"), f"cell_{end}")
+    return pairs.selectExpr("a", f"{item}_a", "b", f"{item}_b")
