@@ -55,7 +55,9 @@ def read_sas_files(
                 yield pa.record_batch([*columns, labels], names=[*stored_as, label_column])
 
     decoded_schema = ", ".join(f"{name} {kind}" for name, kind in (stored_as | {label_column: "int"}).items())
-    splits = spark.range(0, first_splits[-1], numPartitions=max(1, first_splits[-1]))
+    # Small files share tasks, as long as that leaves work for every core.
+    tasks = max(spark.sparkContext.defaultParallelism, sum(size for _, _, size in listed) // split_bytes)
+    splits = spark.range(0, first_splits[-1], numPartitions=tasks)
     declared = {field.name: field.dataType.simpleString() for field in schema}
     typed = [
         name if kind == stored_as[name] else f"{whole_number(name, kind)} AS {name}" for name, kind in declared.items()

@@ -36,11 +36,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """The URI and size of a file, or of each file in a folder, hidden ones aside."""
     system, location = locate(spark, path)
-    return sorted(
-        (entry.getPath().toUri().toASCIIString(), entry.getLen())
-        for entry in system.listStatus(location)
-        if entry.isFile() and not entry.getPath().getName().startswith(_HIDDEN_PREFIXES)
-    )
+    entries = (entry for entry in system.listStatus(location) if entry.isFile())
+    sizes = {entry.getPath().toUri().toASCIIString(): entry.getLen() for entry in entries}
+    return sorted((uri, size) for uri, size in sizes.items() if not uri.rpartition("/")[2].startswith(_HIDDEN_PREFIXES))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
