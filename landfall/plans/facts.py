@@ -19,8 +19,10 @@ from landfall.storage.tables import store
 
 
 def build_fact_table(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
-    """Store the dimensions and, from them, the arrivals per month, origin and state beside the state's profile
-    and large airports. Counts recur per airport and must not be summed across airports.
+    """Store the three dimensions and build the fact table from them.
+
+    It holds the arrivals per month, origin and state beside the state's profile and each of its large airports.
+    Counts recur per airport and must not be summed across airports.
     """
     return _star_schema(spark, data, output_dir).fact.read()
 

@@ -93,7 +93,8 @@ def refresh_daily_dashboard(
 
     runs = dict(enumerate(due, start=len(done) + 1))
     if done:
-        arrivals = arrivals.where(f"filed_date > {date_literal(done[-1])}")
+        # Valid dates sort as their text does, and a test on the text lets the scan skip earlier filings.
+        arrivals = arrivals.where(f"dtadfile > '{done[-1]:%Y%m%d}' AND filed_date IS NOT NULL")
     cases = " ".join(f"WHEN filed_date <= {date_literal(day)} THEN {run}" for run, day in runs.items())
     changes = summarise(
         arrivals,

@@ -70,8 +70,9 @@ def zero_totals(fact: DataFrame) -> CheckResult:
 
 
 def reconciliation(arrivals: DataFrame, demographics: DataFrame, airports: DataFrame, fact: DataFrame) -> CheckResult:
-    """What became of every month and state of the dimension: lost for want of a profile or a large airport,
-    inflated by several of them, or counted exactly once. Any lost arrival fails the check.
+    """What the fact makes of every month and state of the arrivals. Any lost arrival fails the check.
+
+    A group is lost for want of a profile or a large airport, inflated by several of them, or counted exactly once.
     """
     stored = summarise(fact, _MONTH_AND_STATE, fact_sum="sum(number_immigrants)")
     compared = (

@@ -12,7 +12,7 @@ from landfall.star.arrivals import count_arrivals
 from landfall.star.dataset import Dataset
 from landfall.star.entries import HAS_ADMISSION
 from landfall.storage.scratch import output_path
-from landfall.storage.tables import store
+from landfall.storage.tables import ParquetTable
 
 # A sketch of 2 ** 14 registers takes about 8 KB and has a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -21,8 +21,8 @@ _SKETCH_BITS = 14
 def approx_distinct_admissions(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
     """Estimate each state's distinct admission numbers per monthly file and for the year to date.
 
-    One HyperLogLog sketch per state and file is stored as ``admission_sketches`` in the output folder. Any span of
-    files can then be counted by merging sketches, without going back to the arrivals.
+    One HyperLogLog sketch per state and file is stored as ``admission_sketches`` in the output folder, beside those
+    of earlier runs. The year to date comes from merging sketches, so a monthly run needs only its own file.
     """
     sketches = summarise(
         Dataset(spark, data).usable_arrivals().where(HAS_ADMISSION),
@@ -30,9 +30,13 @@ def approx_distinct_admissions(spark: SparkSession, data: str | Source, output_d
         arrivals="count(*)",
         sketch=f"hll_sketch_agg(admnum, {_SKETCH_BITS})",
     )
+    table = ParquetTable(spark, output_path(spark, output_dir, "admission_sketches"), sketches.schema, "file_month")
+    table.overwrite_partitions(sketches)
     to_date = "hll_union_agg(sketch) OVER (PARTITION BY state_code ORDER BY file_month)"
-    return store(sketches, output_path(spark, output_dir, "admission_sketches")).selectExpr(
-        "* EXCEPT (sketch)",
+    return table.read_or_empty().selectExpr(
+        "state_code",
+        "file_month",
+        "arrivals",
         "hll_sketch_estimate(sketch) AS admissions",
         f"hll_sketch_estimate({to_date}) AS admissions_to_date",
     )

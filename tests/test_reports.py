@@ -64,6 +64,13 @@ def test_admission_estimates_are_close(spark, folder):
         assert to_date == pytest.approx(len(so_far), rel=0.05, abs=1)
 
 
+def test_the_year_to_date_grows_from_stored_sketches(spark, tables_of, tmp_path):
+    for month, numbers in [(1, [1, 2, 2]), (2, [2, 3]), (2, [2, 3])]:
+        one_file = tables_of(arrivals=[arrival(file_month=month, admnum=number) for number in numbers])
+        found = estimates.approx_distinct_admissions(spark, one_file, str(tmp_path / "output"))
+    assert tuples(found) == [("AA", 1, 3, 2, 2), ("AA", 2, 2, 2, 3)]
+
+
 def test_sample_covers_every_file_and_state(spark, folder):
     distinct = "SELECT DISTINCT file_month, id, state_code, port_code, visa_code FROM usable_arrivals"
     records = sql_rows(folder, distinct, "usable_arrivals")
