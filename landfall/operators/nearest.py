@@ -1,6 +1,6 @@
 """The exact nearest target of every point, at any distance."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,7 @@ from landfall.functions.geo import great_circle_km
 from landfall.operators import grid
 from landfall.operators.grouping import summarise
 from landfall.operators.skew import HotKeys
+from landfall.session import run_together
 from landfall.storage.scratch import materialize, materialize_and_measure
 
 # A cell's points are compared with its candidates once there are no more of them than this.
@@ -18,11 +19,8 @@ DIRECT_CANDIDATES = 64
 _TIE_DECIMALS = 6
 _TIE_KM = 2 * 10**-_TIE_DECIMALS
 
-# With few targets the search can begin on a fine grid. Either way it begins with a bounded number of cell
-# pairs, since the earth's surface meets about 50,000 cells of the fine grid and 200 of the coarse one.
-_FEW_TARGETS = 1000
-_FINE_START_KM = 128.0
-_COARSE_START_KM = 2048.0
+# The search descends from one cell around the whole earth, whose surface meets about 200 cells of the first grid.
+_FIRST_SIDE_KM = 2048.0
 _WHOLE_EARTH = grid.per_axis("floor({axis} / 16384D + 0.5D)")
 
 
@@ -34,19 +32,21 @@ def nearest_target(points: DataFrame, targets: DataFrame, direct_candidates: int
 
     Each cell of points keeps only those cells of targets that could hold the nearest target of one of its
     points. Cells left with few candidates are settled by an equi-join; the others, and their candidates, are
-    cut into finer cells. No point is compared with every target, and neither side has to be small.
+    cut into finer cells. A point thus meets only a few targets, and neither side has to be small.
     """
     columns = points.columns
     record = ", ".join(["id", *(name for name in targets.columns if name != "id")])
     places = summarise(targets, ["longitude", "latitude"], target=f"min(struct({record}))")
-    places, counted = materialize_and_measure(grid.with_cartesian(places), places="count(*)")
-    points = materialize(grid.with_cartesian(points))
+    points, (places, counted) = run_together(
+        points.sparkSession,
+        partial(materialize, grid.with_cartesian(points)),
+        partial(materialize_and_measure, grid.with_cartesian(places), places="count(*)"),
+    )
     if not counted["places"]:
         target_type = places.schema["target"].dataType.simpleString()
         return points.selectExpr(*columns, f"CAST(NULL AS {target_type}) AS target", "double(NULL) AS distance_km")
 
-    side_km = _FINE_START_KM if counted["places"] <= _FEW_TARGETS else _COARSE_START_KM
-    parent, open_pairs, settled = _WHOLE_EARTH, None, []
+    parent, side_km, open_pairs, settled = _WHOLE_EARTH, _FIRST_SIDE_KM, None, []
     while True:
         pairs = _candidate_cells(points, places, open_pairs, parent, side_km)
         done = "true" if side_km < _TIE_KM else f"candidates <= {direct_candidates:d}"
