@@ -1,40 +1,49 @@
 """Connected components of a graph of any size, depth or degree."""
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landfall.operators.bounded import LOCAL_ROW_LIMIT
 from landfall.operators.grouping import summarise
+from landfall.operators.hashing import scramble
 from landfall.operators.skew import HotKeys
-from landfall.storage.scratch import materialize, materialize_and_measure
+from landfall.session import ship_package
+from landfall.storage.scratch import materialize, materialize_and_measure, release
+
+EDGES_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame, local_limit: int = LOCAL_ROW_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node, component`` for every end of the undirected ``edges``, whose columns ``a`` and ``b`` are bigints.
 
     A component is named after one of its nodes. ``edges`` is read twice.
 
     Works by randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
-    2020). In each step every node takes the name of the neighbour with the least hash, and nodes of one name
-    become one. That removes a fixed share of the nodes even from a long chain, so steps are logarithmic in
-    number and ever cheaper. Neighbours are only aggregated, never listed, and nodes with very many edges are
-    salted in the joins. Once contraction has left at most ``local_limit`` edges, the long tail of tiny steps is
-    done in memory.
+    2020), until no edge is left. In each step every node takes the name of the node with the least hash that some
+    task can reach from it within a batch of ``edges_per_task`` edges, and nodes of one name become one. That
+    removes at least a fixed share of the nodes even from a long chain, so steps are logarithmic in number and ever
+    cheaper. Neighbours are only aggregated, never listed, and nodes with very many edges are salted in the joins.
     """
+    ship_package(edges.sparkSession)
     steps = []
+    edges = dealt = edges.select("a", "b")
     while True:
-        names = materialize(_least_neighbours(edges, step=len(steps)))
+        names = materialize(_least_reachable(dealt, len(steps), edges_per_task))
         hubs = HotKeys.find(names, ["node"], "degree")
         steps.append((names.drop("degree"), hubs))
-        edges, left = materialize_and_measure(_renamed(edges, names, hubs), edges="count(*)")
-        if left["edges"] <= local_limit:
+        contracted, left = materialize_and_measure(_renamed(edges, names, hubs), edges="count(*)")
+        release(edges)
+        edges = contracted
+        if not left["edges"]:
             break
-    if left["edges"]:
-        components = edges.sparkSession.createDataFrame(_components_in_memory(edges.toArrow()))
-    else:
-        components, _ = steps.pop()
+        dealt = edges.coalesce(math.ceil(left["edges"] / edges_per_task))
+    release(edges)
 
+    components, _ = steps.pop()
     for names, hubs in reversed(steps):
         later = components.selectExpr("node AS component", "component AS final")
         renamed = hubs.join(names, later, ["component"], spread_by="node", how="left")
@@ -42,11 +51,11 @@ def connected_components(edges: DataFrame, local_limit: int = LOCAL_ROW_LIMIT) -
     return components
 
 
-def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS offer"
+def _least_reachable(edges: DataFrame, step: int, batch_size: int) -> DataFrame:
+    offers = edges.mapInArrow(
+        partial(_offer_names, step=step, batch_size=batch_size), "node long, offer long, rank long, degree long"
     )
-    return summarise(offers, ["node"], component=f"min_by(offer, xxhash64({step}, offer))", degree="count(*)")
+    return summarise(offers, ["node"], component="min_by(offer, rank)", degree="sum(degree)")
 
 
 def _renamed(edges: DataFrame, names: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -56,12 +65,30 @@ def _renamed(edges: DataFrame, names: DataFrame, hubs: HotKeys) -> DataFrame:
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
-def _components_in_memory(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    ends = ends.reshape(2, -1)
-    roots = np.arange(len(nodes))
+def _offer_names(batches: Iterable[pa.RecordBatch], step: int, batch_size: int) -> Iterator[pa.RecordBatch]:
+    for ends in _in_batches_of(batches, batch_size):
+        hashes = scramble(scramble(ends.view(np.uint64)) + np.uint64(step)).view(np.int64)
+        ranks, first, places, degrees = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        nodes, roots = ends.ravel()[first], _least_linked(places.reshape(2, -1), len(ranks))
+        yield pa.record_batch({"node": nodes, "offer": nodes[roots], "rank": ranks[roots], "degree": degrees})
+
+
+def _in_batches_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    held = np.empty((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [batch["a"].to_numpy(), batch["b"].to_numpy()]])
+        while held.shape[1] >= size:
+            yield held[:, :size].copy()
+            held = held[:, size:]
+    if held.size:
+        yield held
+
+
+def _least_linked(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0, the least number that each is linked to, by hooking and pointer jumping."""
+    roots = np.arange(node_count)
     while np.any(roots[ends[0]] != roots[ends[1]]):
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while np.any(roots != roots[roots]):
             roots = roots[roots]
-    return pa.table({"node": nodes, "component": nodes[roots]})
+    return roots

@@ -1,12 +1,21 @@
 """Spark session set-up, and running independent jobs side by side."""
 
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 from typing import Any
+from weakref import WeakSet
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from landfall.storage import files
+from landfall.storage.scratch import scratch_folder
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,12 +24,44 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_PACKAGE = Path(__file__).parent
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
+
 
 def create_session(app_name: str = "landfall", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package. One that was submitted as an archive is there already."""
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        path = f"{scratch_folder(spark, 'code')}/landfall-modules.zip"
+        files.create_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(files.to_uri(spark, path))
+        _shipped_to.add(spark.sparkContext)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings to the jobs that run inside the block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that small ones use the cores a large one leaves idle.
 

@@ -19,6 +19,12 @@ def from_uri(uri: str) -> str:
     return unquote(uri)
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The full, percent-encoded URI of a path, which means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -57,12 +63,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Fails if the file is already there."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
     system, location = locate(spark, draft)
     stream = system.create(location)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, path)

@@ -7,6 +7,7 @@ size for the joins that follow.
 import tempfile
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from landfall.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder behind each table that this process has materialized. Nothing else is ever removed.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -43,9 +47,23 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, and return them as a scan of a scratch table."""
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _own_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            system, location = files.locate(table.sparkSession, folder)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
 
 
 def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:

@@ -12,7 +12,7 @@ import pytest
 from landfall.operators import joins
 from landfall.operators.allocation import allocate_partial_counts
 from landfall.operators.clustering import k_means
-from landfall.operators.components import connected_components
+from landfall.operators.components import EDGES_PER_TASK, connected_components
 from landfall.operators.grouping import upsert, with_group_totals
 from landfall.operators.nearest import nearest_target
 from landfall.operators.pagerank import pagerank
@@ -83,12 +83,12 @@ def test_binned_ranks_equal_plain_ranks(frame):
     assert Counter(tuples(ranked.drop("id"))) == Counter(expected)
 
 
-@pytest.mark.parametrize("local_limit", [0, 10_000], ids=["all on Spark", "tail in memory"])
-def test_components_of_chains_stars_and_rings(frame, local_limit):
+@pytest.mark.parametrize("edges_per_task", [5, EDGES_PER_TASK])
+def test_components_of_chains_stars_and_rings(frame, edges_per_task):
     chain = random.Random(0).sample(range(1000), 300)
     edges = [*pairwise(chain), *((5000, leaf) for leaf in range(2000, 2300)), (-1, -2), (-2, -3), (-3, -1), (-2, -1)]
     edges += [(2**63 - 1, -(2**63)), (7000, 7000)]
-    labels = tuples(connected_components(frame("a b", edges), local_limit))
+    labels = tuples(connected_components(frame("a b", edges), edges_per_task))
     found = [sorted(node for node, label in labels if label == name) for name in {label for _, label in labels}]
     assert sorted(found) == sorted(map(sorted, brute_force.components([], edges)))
 
