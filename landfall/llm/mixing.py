@@ -93,12 +93,13 @@ def _weighted(sources: DataFrame, weights: SourceWeights) -> DataFrame:
     if not values or min(values) < 0:
         raise ValueError("At least one weight is needed, and none may be negative")
     if isinstance(weights, Mapping):
-        place = F.coalesce(*(F.when(F.col("source").eqNullSafe(name), at) for at, name in enumerate(weights)))
+        key, by_key = F.col("source"), weights
     else:
         ordered = sources.selectExpr("*", "source IS NULL AS unnamed")
         sources = with_sum_before(ordered, "1", "place", order_by=["unnamed", "source"])
-        place = (F.col("place") % len(values)).cast("int")
-    return sources.withColumn("weight", F.coalesce(F.lit([float(value) for value in values])[place], F.lit(0.0)))
+        key, by_key = F.col("place") % len(values), dict(enumerate(values))
+    cases = (F.when(key.eqNullSafe(name), float(weight)) for name, weight in by_key.items())
+    return sources.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
