@@ -9,9 +9,12 @@ _FIRST_STEP_SIZE = 0.4
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 
 # A word's weight has to lower the summed log loss by this much per unit.
-_WORD_COST = 0.25
+_WORD_COST = 0.05
 _RIDGE = 1.0
 
+# The share of the words of positive examples that each step hides.
+_DROPOUT = 0.4
+
 
 @dataclass(frozen=True)
 class Design:
@@ -29,8 +32,7 @@ class Design:
         kept, places = chosen[self.rows], np.cumsum(chosen) - 1
         return Design(places[self.rows[kept]], self.columns[kept], self.width, self.numbers[chosen])
 
-    def of_columns(self, chosen: np.ndarray) -> "Design":
-        kept = chosen[self.columns]
+    def of_entries(self, kept: np.ndarray) -> "Design":
         return Design(self.rows[kept], self.columns[kept], self.width, self.numbers)
 
     def column_sums(self, row_values: np.ndarray) -> np.ndarray:
@@ -46,14 +48,16 @@ def fit_logistic(design: Design, labels: np.ndarray) -> np.ndarray:
     """Weights that minimise the penalised log loss, by projected Adam. The first of the numbers must be 1.
 
     Words pay an L1 penalty, so most weigh nothing, and never weigh less than nothing, so padding a text with
-    harmless words does not hide the others.
+    harmless words does not hide the others. Offensive words tend to come together, and hiding some at random makes
+    each carry its weight alone.
     """
     weights = np.zeros(design.width + design.numbers.shape[1])
     weights[design.width] = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9))
-    direction, scale = np.zeros_like(weights), np.zeros_like(weights)
+    direction, scale, chance = np.zeros_like(weights), np.zeros_like(weights), np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
-        errors = design.probabilities(weights) - labels
-        gradient = np.concatenate([design.column_sums(errors) + _WORD_COST, (design.numbers.T * errors).sum(axis=1)])
+        shown = design.of_entries(chance.random(len(design.rows)) >= _DROPOUT * labels[design.rows])
+        errors = shown.probabilities(weights) - labels
+        gradient = np.concatenate([shown.column_sums(errors) + _WORD_COST, (design.numbers.T * errors).sum(axis=1)])
         gradient[design.width + 1 :] += _RIDGE * weights[design.width + 1 :]
         direction += (1 - _MOMENTUM) * (gradient - direction)
         scale += (1 - _SCALE_MEMORY) * (gradient**2 - scale)

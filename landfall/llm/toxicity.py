@@ -25,8 +25,8 @@ THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 50_000
 MAX_FEATURES = 20_000
 
-# Beside each word, its first characters are a feature, so that inflected forms share their evidence.
-_STEM_LENGTH = 5
+# Beside each word, its stems of these lengths are features, so that inflected forms share their evidence.
+_STEM_LENGTHS = (4, 6)
 
 # A feature is offered to a link only if it raises the odds of the category this much, and significantly so.
 _MIN_ODDS_RATIO = 4
@@ -130,7 +130,7 @@ def _fit_link(design: Design, truth: np.ndarray) -> np.ndarray:
     design, truth = design.of_rows(known), truth[known]
     rate = truth.sum() / max(len(truth), 1)
     telling = _speaks_for(design.column_sums(truth), design.column_sums(1 - truth), rate)
-    return fit_logistic(design.of_columns(telling), truth)
+    return fit_logistic(design.of_entries(telling[design.columns]), truth)
 
 
 def _speaks_for[Counts: (Column, np.ndarray)](positives: Counts, negatives: Counts, rate: float) -> Counts:
@@ -196,10 +196,10 @@ def _fetch_examples(sample: DataFrame, features: np.ndarray, targets: list[str])
 
 
 def _features(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
-    """Words and runs of punctuation in lower case, and for each distinct one its hash and that of its stem."""
+    """Words and runs of punctuation in lower case, and for each distinct one its hash and those of its stems."""
     tokens = Words.of(texts).tokens().normalised(r"[^\pL\pM\pN]+", r" \0 ")
-    stems = pc.utf8_slice_codeunits(tokens.vocabulary, 0, _STEM_LENGTH)
-    return tokens, np.stack([string_hashes(tokens.vocabulary), ~string_hashes(stems)]).view(np.int64)
+    stems = [~string_hashes(pc.utf8_slice_codeunits(tokens.vocabulary, 0, length)) for length in _STEM_LENGTHS]
+    return tokens, np.stack([string_hashes(tokens.vocabulary), *stems]).view(np.int64)
 
 
 def _design(features: np.ndarray, texts: pa.Array) -> Design:
