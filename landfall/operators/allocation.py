@@ -1,69 +1,48 @@
 """Completing a two-way table of counts from records of which only one of the two keys is known."""
 
-import numpy as np
-import pyarrow as pa
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
-from landfall.operators.bounded import LOCAL_ROW_LIMIT
-from landfall.operators.grouping import with_group_totals
-from landfall.storage.scratch import materialize, materialize_and_measure
+from landfall.operators.grouping import with_columns
+from landfall.storage.scratch import materialize, materialize_and_measure, release
+
+# The estimates are stored, and their change is measured, after this many iterations.
+_ITERATIONS_PER_CHECK = 8
 
 
 def allocate_partial_counts(
-    counts: DataFrame,
-    row: str,
-    column: str,
-    tolerance: float = 1e-10,
-    max_iterations: int = 1000,
-    local_limit: int = LOCAL_ROW_LIMIT,
+    counts: DataFrame, row: str, column: str, tolerance: float = 1e-10, max_iterations: int = 1000
 ) -> DataFrame:
     """``row, column, observed, estimated`` for each cell with both keys, by expectation maximisation.
 
     ``counts`` has the two keys, null where unknown, and ``observed``. Counts with one key are shared out among
-    that key's cells in proportion to the current estimates, again and again, until no estimate changes by more
-    than ``tolerance`` of itself. Counts that have no cell to go to are ignored.
+    that key's cells in proportion to the current estimates, again and again, until an iteration changes no estimate
+    by more than ``tolerance`` of itself. Counts that have no cell to go to are ignored.
 
-    A table of at most ``local_limit`` cells is iterated in memory, a larger one by Spark jobs.
+    A window holds one line of the table: a cell per value of the other key, however many records lie behind them.
     """
-    counts = materialize(counts)
-    cells = counts.where(f"{row} IS NOT NULL AND {column} IS NOT NULL")
+    stored = counts = materialize(counts)
+    cells = counts.where(f"{row} IS NOT NULL AND {column} IS NOT NULL").selectExpr("*", "double(observed) AS estimated")
     for known, unknown in ((row, column), (column, row)):
         loose = counts.where(f"{unknown} IS NULL").selectExpr(known, "observed AS _loose")
         cells = cells.join(loose, known, "left").selectExpr("* EXCEPT (_loose)", f"coalesce(_loose, 0) AS only_{known}")
-    cells, size = materialize_and_measure(cells, cells="count(*)")
-
-    if size["cells"] <= local_limit:
-        estimates = _iterate_in_memory(cells.toArrow(), (row, column), tolerance, max_iterations)
-        estimates = counts.sparkSession.createDataFrame(estimates)
-    else:
-        estimates = _iterate_on_spark(cells, row, column, tolerance, max_iterations)
-    return estimates.selectExpr(row, column, "observed", "estimated")
 
-
-def _iterate_in_memory(cells: pa.Table, keys: tuple[str, str], tolerance: float, max_iterations: int) -> pa.Table:
-    margins = [
-        (cells[key].combine_chunks().dictionary_encode().indices.to_numpy(), cells[f"only_{key}"].to_numpy())
-        for key in keys
-    ]
-    observed = estimated = cells["observed"].to_numpy().astype(float)
-    for _ in range(max_iterations):
-        previous = estimated
-        estimated = observed + sum(loose * previous / np.bincount(line, previous)[line] for line, loose in margins)
-        if np.all(np.abs(estimated - previous) <= tolerance * estimated):
+    for iterations in batched(range(max_iterations), _ITERATIONS_PER_CHECK):
+        for iteration in iterations:
+            # Starting with the key that the last iteration ended on saves every other shuffle.
+            cells = _iterate(cells, (column, row) if iteration % 2 else (row, column))
+        cells, seen = materialize_and_measure(cells, change="coalesce(max(abs(estimated - previous) / estimated), 0)")
+        release(stored)
+        stored = cells
+        if seen["change"] <= tolerance:
             break
-    return cells.append_column("estimated", pa.array(estimated, pa.float64()))
+    return cells.selectExpr(row, column, "observed", "estimated")
 
 
-def _iterate_on_spark(cells: DataFrame, row: str, column: str, tolerance: float, max_iterations: int) -> DataFrame:
-    estimates = cells.selectExpr("*", "double(observed) AS estimated")
-    updated = f"observed + only_{row} * estimated / _row_total + only_{column} * estimated / _column_total"
-    for _ in range(max_iterations):
-        totals = materialize(with_group_totals(estimates, row, column, _row_total=("sum", "estimated")))
-        totals = with_group_totals(totals, column, row, _column_total=("sum", "estimated"))
-        estimates, change = materialize_and_measure(
-            totals.selectExpr(*cells.columns, "estimated AS _previous", f"{updated} AS estimated"),
-            largest="max(abs(estimated - _previous) / estimated)",
-        )
-        if change["largest"] <= tolerance:
-            break
-    return estimates
+def _iterate(cells: DataFrame, keys: tuple[str, str]) -> DataFrame:
+    cells = with_columns(cells, previous="estimated", estimated="double(observed)")
+    for key in keys:
+        share = f"previous / sum(previous) OVER (PARTITION BY {key})"
+        cells = with_columns(cells, estimated=f"estimated + only_{key} * {share}")
+    return cells

@@ -37,6 +37,9 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0, sta
         means, found = materialize_and_measure(means, clusters="count(*)")
         if found["clusters"] == k:
             break
+    else:
+        if rows.select(*features).distinct().limit(k).count() > found["clusters"]:
+            raise RuntimeError(f"K-means found only {found['clusters']} of {k} clusters, though more rows differ")
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in features)
     placed = assigned.join(broadcast_if_small(means), "cluster")
     return placed.selectExpr(*rows.columns, "cluster", f"sqrt({squares}) AS distance")

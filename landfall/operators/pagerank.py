@@ -2,64 +2,59 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from landfall.functions.codes import literal
-from landfall.operators.bounded import LOCAL_ROW_LIMIT, fetch_if_small
-from landfall.operators.grouping import summarise
-from landfall.storage.scratch import materialize, materialize_and_measure
+from landfall.operators.grouping import summarise, with_group_totals
+from landfall.operators.joins import broadcast_if_small
+from landfall.storage.scratch import materialize, materialize_and_measure, release
 
+# The scores are stored, and their change is measured, after this many steps.
+_STEPS_PER_CHECK = 8
 
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    local_limit: int = LOCAL_ROW_LIMIT,
-) -> DataFrame:
-    """``node, score``: the long-run share of time that a random walker spends at each node.
-
-    ``edges`` is a stored table ``source, target, weight`` between ``nodes``. With probability ``damping`` the
-    walker follows an edge, chosen by weight; otherwise, or where there is none, it jumps to any node. The errors
-    of the scores add up to at most ``tolerance``.
-
-    A graph of at most ``local_limit`` nodes and edges is iterated in memory, a larger one by Spark jobs.
-    """
-    iterations = math.ceil(math.log(tolerance / 2, damping))
-    local_nodes = fetch_if_small(nodes, local_limit)
-    local_edges = None if local_nodes is None else fetch_if_small(edges, local_limit)
-    if local_edges is None:
-        return _walk_on_spark(nodes, edges, damping, iterations)
-    return nodes.sparkSession.createDataFrame(_walk_in_memory(local_nodes, local_edges, damping, iterations))
+# A walker in the air stays there with this chance, which keeps the walk from swinging back and forth.
+_STAYING = 0.5
 
 
-def _walk_in_memory(nodes: pa.Table, edges: pa.Table, damping: float, iterations: int) -> pa.Table:
-    size = len(nodes)
-    source, target = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in ("source", "target"))
-    weight = edges["weight"].to_numpy()
-    chance = damping * weight / np.bincount(source, weight, size)[source]
-    anywhere = np.ones(size) / max(size, 1)
-    score = anywhere
-    for _ in range(iterations):
-        followed = np.bincount(target, chance * score[source], size)
-        score = followed + (1 - followed.sum()) * anywhere
-    return nodes.append_column("score", pa.array(score, pa.float64()))
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """``node, score``: the long-run share of time that a random walker spends at each node.
 
+    ``edges`` is a stored table ``source, target, weight`` between the non-null ``nodes``. With probability ``damping``
+    the walker follows an edge, chosen by weight; otherwise, or where there is none, it jumps to any node.
 
-def _walk_on_spark(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int) -> DataFrame:
+    Jumps pass through one more place, "the air", which is left out of the final shares. So a step needs no total
+    over all nodes, only a join and a sum, and several steps make one Spark job. The walk ends once such a job changes
+    the scores by at most ``tolerance`` in all.
+    """
     size = nodes.count()
-    outgoing = materialize(summarise(edges, ["source"], outgoing="sum(weight)"))
-    steps = edges.join(outgoing, "source").selectExpr(
-        "source AS node", "target", f"{literal(damping)} * weight / outgoing AS chance"
-    )
-    steps = materialize(steps)
-    scores = nodes.selectExpr("node", f"{literal(1 / size)} AS score")
-    for _ in range(iterations):
-        flows = steps.join(scores, "node").selectExpr("target AS node", "chance * score AS flow")
-        received = summarise(flows.union(nodes.selectExpr("node", "0D")), ["node"], flow="sum(flow)")
-        received, total = materialize_and_measure(received, followed="sum(flow)")
-        scores = received.selectExpr("node", f"flow + {literal((1 - total['followed']) / size)} AS score")
-    return scores
+    if not size:
+        return nodes.selectExpr("node", "0D AS score")
+    chances = materialize(_chances(nodes, edges, damping, size))
+    moves = broadcast_if_small(chances)
+    scores = chances.selectExpr("place").distinct().selectExpr("place", f"{literal(1 / (size + 1))} AS score")
+    seen = {"change": math.inf}
+    while seen["change"] > tolerance:
+        walked = scores
+        for _ in range(_STEPS_PER_CHECK):
+            walked = summarise(walked.join(moves, "place"), ["next_place AS place"], score="sum(score * chance)")
+        compared = walked.join(scores.selectExpr("place", "score AS before"), "place")
+        walked, seen = materialize_and_measure(
+            compared, change="sum(abs(score - before))", landed="sum(if(place.node IS NULL, 0, score))"
+        )
+        release(scores)
+        scores = walked
+    release(chances)
+    shares = scores.selectExpr("place.node", f"score / {literal(seen['landed'])} AS score")
+    return shares.where("node IS NOT NULL")
+
+
+def _chances(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
+    """``place, next_place, chance``. A place is a struct of its node, which for the air is null."""
+    weighed = with_group_totals(edges, "source", "target", outgoing=("sum", "weight"))
+    marked = nodes.join(edges.selectExpr("source AS node", "true AS has_edge").distinct(), "node", "left")
+    along_edges = weighed.selectExpr("source", "target", f"{literal(damping)} * weight / outgoing AS chance")
+    up = marked.selectExpr("node", "NULL", f"if(has_edge, {literal(1 - damping)}, 1D)")
+    down = nodes.selectExpr("NULL", "node", literal((1 - _STAYING) / size))
+    staying = nodes.sparkSession.sql(f"SELECT NULL, NULL, {literal(_STAYING)}")
+    ends = ["named_struct('node', source) AS place", "named_struct('node', target) AS next_place"]
+    return along_edges.union(up).union(down).union(staying).selectExpr(*ends, "chance")

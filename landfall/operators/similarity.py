@@ -1,102 +1,44 @@
 """The most similar sparse vectors of every vector, by cosine."""
 
-import math
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
+from landfall.operators.grouping import summarise
+from landfall.operators.joins import broadcast_if_small
+from landfall.operators.partitioning import spread
 from landfall.operators.ranking import top_rows_per_group
-from landfall.storage.scratch import materialize_and_measure
-
-VECTORS_PER_BLOCK = 128
-_SLICE_WIDTH = 2048
+from landfall.storage.scratch import materialize
 
 # Similarities that are equal to this many decimals tie.
 _TIE_DECIMALS = 9
 
-# The matrix functions travel with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
-def most_similar(
-    entries: DataFrame, dimension: Sequence[str], count: int, vectors_per_block: int = VECTORS_PER_BLOCK
-) -> DataFrame:
+def most_similar(entries: DataFrame, dimension: Sequence[str], count: int) -> DataFrame:
     """``id, position, other_id, similarity, shared``: each vector's ``count`` nearest others, exactly.
 
-    ``entries`` has one row per vector ``id`` (a bigint) and ``dimension``, with a positive ``weight``. Vectors
-    without a ``shared`` dimension are never paired, and ties go to the smaller ``other_id``.
+    ``entries`` has one row per vector ``id`` and ``dimension``, with a positive ``weight``. Vectors without a
+    ``shared`` dimension are never paired, and ties go to the smaller ``other_id``.
 
-    A self-join would emit every pair of vectors once per common dimension. Instead, vectors are hashed into
-    blocks, each pair of blocks is one matrix product inside a task, and only the best ``count`` per vector
-    leave it. A task holds two blocks, so its memory follows the number of dimensions, not of vectors.
+    Entries meet by dimension, and each task sums its partial dot products per pair before they are shuffled. So a
+    rare vector costs only as much as the dimensions that it has.
     """
-    entries, seen = materialize_and_measure(entries, vectors="approx_count_distinct(id)")
-    blocks = max(1, math.ceil(seen["vectors"] / vectors_per_block))
-
-    def copies(own: str, other: str) -> GroupedData:
-        # Every column gets an alias, so that Spark can tell the two sides of the cogroup apart.
-        placed = entries.selectExpr(
-            f"int(pmod(xxhash64(id), {blocks})) AS {own}",
-            f"explode(sequence(0, {blocks - 1})) AS {other}",
-            *(f"{name} AS {name}" for name in ("id", "weight", *dimension)),
-        )
-        return placed.groupBy("row_block", "column_block")
-
-    tiles = copies("row_block", "column_block").cogroup(copies("column_block", "row_block"))
-    found = tiles.applyInArrow(
-        lambda rows, columns: _best_of_tile(rows, columns, dimension, count),
-        "id bigint, other_id bigint, similarity double, shared bigint, closeness double",
-    )
-    ranked = top_rows_per_group(found, ["id"], "closeness DESC, other_id", count)
+    entries = materialize(entries.selectExpr("id", f"struct({', '.join(dimension)}) AS place", "double(weight) weight"))
+    lengths = materialize(summarise(entries, ["id"], length="sqrt(sum(weight * weight))", places="count(*)"))
+    units = entries.join(broadcast_if_small(lengths), "id").selectExpr("*", "weight / length AS part")
+
+    others = possible_neighbours(units, count).selectExpr("place", "id AS other_id", "part AS other_part")
+    met = spread(units, "place").join(others, "place").where("id != other_id")
+    pairs = summarise(met, ["id", "other_id"], similarity="least(sum(part * other_part), 1D)", shared="count(*)")
+    ranked = top_rows_per_group(pairs, ["id"], f"round(similarity, {_TIE_DECIMALS}) DESC, other_id", count)
     return ranked.selectExpr("id", "position", "other_id", "similarity", "shared")
 
 
-def _best_of_tile(rows: pa.Table, columns: pa.Table, dimension: Sequence[str], count: int) -> pa.Table:
-    places = _number_dimensions(pa.concat_tables([rows.select(dimension), columns.select(dimension)]))
-    ids, squares, slices = _as_vectors(rows, places[: len(rows)], places.max())
-    other_ids, other_squares, other_slices = _as_vectors(columns, places[len(rows) :], places.max())
-    products, shared = np.zeros((2, len(ids), len(other_ids)))
-    for left, right in zip(slices, other_slices):
-        products += left @ right.T
-        shared += np.sign(left) @ np.sign(right).T
-    similarity = np.minimum(products / np.sqrt(np.outer(squares, other_squares)), 1.0)
-    eligible = (shared > 0) & (ids[:, None] != other_ids)
-    closeness = np.where(eligible, np.floor(similarity * 10**_TIE_DECIMALS + 0.5), -1)
-    rank = np.argsort(np.argsort(-closeness, axis=1, kind="stable"), axis=1)
-    best = np.nonzero(eligible & (rank < count))
-    return pa.table(
-        {
-            "id": ids[best[0]],
-            "other_id": other_ids[best[1]],
-            "similarity": similarity[best],
-            "shared": shared[best].astype(np.int64),
-            "closeness": closeness[best],
-        }
-    )
-
+def possible_neighbours(entries: DataFrame, count: int) -> DataFrame:
+    """The entries of the vectors that can be among another's nearest ``count``.
 
-def _number_dimensions(dimensions: pa.Table) -> np.ndarray:
-    """A number from 0 up for each row, equal rows getting the same."""
-    places = np.zeros(len(dimensions), np.int64)
-    for values in dimensions.columns:
-        coded = values.combine_chunks().dictionary_encode(null_encoding="encode")
-        places = np.unique(places * len(coded.dictionary) + coded.indices.to_numpy(), return_inverse=True)[1]
-    return places
-
-
-def _as_vectors(block: pa.Table, places: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray, Iterator[np.ndarray]]:
-    """A block's sorted ids, the squared length of each vector, and its dense matrix one slice at a time."""
-    ids, line = np.unique(block["id"].to_numpy(), return_inverse=True)
-    weight = block["weight"].to_numpy().astype(float)
-
-    def dense_slice(start: int) -> np.ndarray:
-        inside = (start <= places) & (places < start + _SLICE_WIDTH)
-        matrix = np.zeros((len(ids), _SLICE_WIDTH))
-        matrix[line[inside], places[inside] - start] = weight[inside]
-        return matrix
-
-    return ids, np.bincount(line, weight**2), map(dense_slice, range(0, last + 1, _SLICE_WIDTH))
+    Vectors whose only dimension is the same one are equally similar to everything. Only the first few of them can win
+    a tie, so a crowd of stray one-entry vectors is not paired with itself.
+    """
+    first_few = top_rows_per_group(entries.where("places = 1"), ["place"], "id", count + 1).drop("position")
+    return entries.where("places > 1").unionByName(first_few)

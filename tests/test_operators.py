@@ -20,7 +20,7 @@ from landfall.operators.patterns import frequent_patterns
 from landfall.operators.proximity import cluster_points
 from landfall.operators.ranking import with_descending_rank
 from landfall.operators.sampling import stratified_sample
-from landfall.operators.similarity import most_similar
+from landfall.operators.similarity import most_similar, possible_neighbours
 from landfall.storage.scratch import materialize
 from tests import brute_force
 from tests.comparing import tuples
@@ -124,10 +124,11 @@ def test_nearest_among_many_targets(places):
         assert (found[name].target.id, found[name].distance_km) == (target, pytest.approx(distance, abs=1e-6))
 
 
-def test_similarity_does_not_depend_on_the_blocks(frame):
+def test_similarity_with_ties_and_crowds_of_one_entry_vectors(frame):
     chance = random.Random(0)
     vectors = {name: {chance.randrange(25): chance.randrange(1, 4) for _ in range(3)} for name in range(30)}
     vectors |= {100: vectors[0], 101: {place: 7 * weight for place, weight in vectors[0].items()}, 102: {99: 1}}
+    vectors |= {name: {(0, 1, 98)[name % 3]: name} for name in range(200, 240)}
     expected = {}
     for name, vector in vectors.items():
         cosines = {
@@ -140,10 +141,15 @@ def test_similarity_does_not_depend_on_the_blocks(frame):
         expected |= {(name, position, other): cosines[other] for position, other in enumerate(best, start=1)}
 
     entries = frame("id place weight", [(name, *entry) for name, vector in vectors.items() for entry in vector.items()])
-    found = tuples(most_similar(entries, ["place"], 3, vectors_per_block=2))
+    found = tuples(most_similar(entries, ["place"], 3))
     assert {row[:3]: row[3] for row in found} == pytest.approx(expected)
 
 
+def test_thousands_of_stray_vectors_add_only_a_few_partners_per_dimension(spark):
+    strays = spark.range(5000).selectExpr("id", "id % 2 AS place", "1 AS places")
+    assert possible_neighbours(strays, 5).count() == 12
+
+
 def test_patterns_exactly_at_the_threshold_count(frame):
     rows = [("a", "x", "p")] * 2 + [("a", None, "q")] * 3 + [(f"rare{number}", "x", "p") for number in range(15)]
     support = Counter(pattern for row in rows for pattern in product(*({value, None} for value in row)) if any(pattern))
@@ -165,20 +171,21 @@ def test_sample_has_exact_quotas_and_ignores_order_and_copies(spark):
     assert tuples(stratified_sample(rows, ["stratum"], ["id"], 100, seed=2)) != drawn
 
 
-@pytest.mark.parametrize("local_limit", [0, 100], ids=["on Spark", "in memory"])
-def test_pagerank_meets_its_tolerance(frame, local_limit):
-    nodes, weights = list("abcde"), {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("c", "d"): 2}
-    edges = frame("source target weight", [(*edge, weight) for edge, weight in weights.items()])
-    scores = pagerank(frame("node", nodes), edges, damping=0.2, tolerance=1e-4, local_limit=local_limit)
-    assert dict(tuples(scores)) == pytest.approx(brute_force.pagerank(nodes, weights, 0.2), abs=1e-4)
+def test_pagerank_with_dead_ends_a_trap_and_a_lone_node(frame):
+    nodes = list("abcdefg")
+    weights = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 1, ("c", "d"): 2, ("b", "f"): 1, ("f", "g"): 1, ("g", "f"): 5}
+    edges = materialize(frame("source target weight", [(*edge, weight) for edge, weight in weights.items()]))
+    scores = pagerank(frame("node", nodes), edges)
+    assert dict(tuples(scores)) == pytest.approx(brute_force.pagerank(nodes, weights, 0.85), abs=1e-11)
 
 
-@pytest.mark.parametrize("local_limit", [0, 100], ids=["on Spark", "in memory"])
-def test_allocation_takes_the_same_steps_either_way(frame, local_limit):
+@pytest.mark.parametrize("iterations", [3, 1000])
+def test_allocation_stops_at_its_limit_or_once_it_has_settled(frame, iterations):
     counts = {(1, "a"): 5, (1, "b"): 1, (2, "a"): 2, (1, None): 6, (None, "a"): 9, (3, None): 4, (None, None): 8}
     table = frame("origin state observed", [(*cell, n) for cell, n in counts.items()])
-    found = allocate_partial_counts(table, "origin", "state", max_iterations=3, local_limit=local_limit)
-    assert {row[:2]: row[3] for row in tuples(found)} == pytest.approx(brute_force.allocation(counts, 3))
+    found = allocate_partial_counts(table, "origin", "state", max_iterations=iterations)
+    expected = brute_force.allocation(counts, iterations)
+    assert {row[:2]: row[3] for row in tuples(found)} == pytest.approx(expected, rel=1e-9)
 
 
 def test_k_means_finds_the_few_rows_that_differ(frame):
