@@ -1,9 +1,10 @@
 """Spark session set-up, and running independent jobs side by side."""
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from pathlib import Path
 from threading import Lock
 from typing import Any
@@ -50,16 +51,19 @@ def ship_package(spark: SparkSession) -> None:
 
 
 @contextmanager
-def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to the jobs that run inside the block."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -68,5 +72,5 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If any fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

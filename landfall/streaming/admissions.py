@@ -1,122 +1,144 @@
 """Following admission numbers through the stream.
 
-Each table here has one partition per batch. A batch reads only the partitions of earlier batches and writes its
-own afresh, so replaying it after a stop leaves exactly the same rows.
+Their state grows with the traffic, so it lies in Spark's state store, on disk in RocksDB. A batch looks up only the
+keys of its own records, however long the history is. Every key holds a date or a short span of days beside the
+admission number, so a frequent traveller is spread over many tasks. No state expires, as no record is too late.
 """
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from landfall.operators.grouping import summarise
 from landfall.operators.intervals import with_period_start
+from landfall.operators.joins import broadcast_if_small
 from landfall.sources.schemas import declare
 from landfall.star.arrivals import typed_arrivals
-from landfall.star.entries import ENTRY_KEY, IS_ENTRY, first_records
+from landfall.star.entries import ENTRY_KEY, IS_ENTRY
 from landfall.storage.tables import ParquetTable
 from landfall.streaming.job import StreamJob
 
 FIRST_RECORDS = declare(
-    admnum="bigint", arrival_date="date", file_month="int", id="bigint", port_code="string", state_code="string"
+    admnum="bigint",
+    arrival_date="date",
+    file_month="int",
+    id="bigint",
+    port_code="string",
+    state_code="string",
+    batch="bigint",
 )
 VISITS = declare(admnum="bigint", arrival_date="date", port_code="string")
-SESSIONS = declare(admnum="bigint", first_date="date", last_date="date", entries="bigint", ports="bigint")
-STAYS = declare(admnum="bigint", arrival_date="date", departure_date="date")
 RETURNS = declare(admnum="bigint", arrival_date="date", departure_date="date", return_date="date", days_abroad="int")
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-class _EntryJob(StreamJob):
-    """A job that handles each batch of entry records, cut down to the columns of ``record``."""
-
-    record: StructType
-
-    @abstractmethod
-    def add_batch(self, records: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch."""
-
-    def writers(self, raw_arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        records = typed_arrivals(raw_arrivals).where(IS_ENTRY).selectExpr(*self.record.names)
-        return {"entries": records.writeStream.foreachBatch(self.add_batch)}
+_RECORD = "struct(file_month, id, port_code, state_code)"
 
-    def _log(self, name: str, schema: StructType) -> ParquetTable:
-        with_batch = StructType([*schema, *declare(batch="bigint")])
-        return ParquetTable(self.spark, f"{self.folder}/{name}", with_batch, "batch")
 
-    def _history_of(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Log a batch's distinct records, and return all logged so far for the admission numbers in it."""
-        seen = self._log("seen", self.record)
-        seen.write_partition(batch_id, records.distinct())
-        logged = seen.read()
-        new = logged.where(f"batch = {batch_id:d}")
-        return new.unionByName(logged.where(f"batch < {batch_id:d}").join(new, "admnum", "left_semi"))
+def _entry_records(raw_arrivals: DataFrame) -> DataFrame:
+    return typed_arrivals(raw_arrivals).where(IS_ENTRY)
 
 
-class DeduplicateEntries(_EntryJob):
+class DeduplicateEntries(StreamJob):
     """Pass on each border entry once, as it was first filed, however many months later it is filed again.
 
-    Monthly files must land whole and in order; do not limit the files per batch if a month has several.
+    An entry is appended to ``entries`` by the batch that first has it. If a monthly file is split over batches or
+    lands out of order, an earlier record can still follow. It goes to ``corrections``, which the result lays over the
+    entries, so the result does not depend on how files fall into batches.
     """
 
     name = "stream_deduplicate_entries"
-    record = FIRST_RECORDS
+    settings = _STATE_ON_DISK
 
-    def add_batch(self, records: DataFrame, batch_id: int) -> None:
-        entries = self._log("entries", FIRST_RECORDS)
-        known = entries.read_or_empty().where(f"batch < {batch_id:d}")
-        candidates = first_records(records, ["port_code", "state_code"])
-        entries.write_partition(batch_id, candidates.join(known, list(ENTRY_KEY), "left_anti"))
+    @property
+    def entries(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.folder}/records/kind=entry", FIRST_RECORDS, "batch")
+
+    @property
+    def corrections(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.folder}/records/kind=correction", FIRST_RECORDS, "batch")
+
+    def writers(self, raw_arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        # In a stream the current time is that of the batch, and stays the same when the batch is replayed.
+        records = _entry_records(raw_arrivals).selectExpr(*ENTRY_KEY, f"{_RECORD} AS record", "now() AS seen")
+        state = summarise(records, ENTRY_KEY, best="min(struct(record, seen))", first="min(seen)", last="max(seen)")
+        kind = "if(first = last, 'entry', 'correction') AS kind"
+        changes = state.where("best.seen = last").selectExpr(*ENTRY_KEY, "best.record.*", kind)
+        return {"entries": changes.writeStream.outputMode("update").foreachBatch(self.add_batch)}
+
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
+        by_kind = changes.withColumn("batch", F.lit(batch_id)).write.partitionBy("kind", "batch")
+        by_kind.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/records", mode="overwrite")
 
     def result(self) -> DataFrame:
-        return self._log("entries", FIRST_RECORDS).read_or_empty().drop("batch")
+        earliest = summarise(self.corrections.read_or_empty(), ENTRY_KEY, correction=f"min({_RECORD})")
+        overlaid = self.entries.read_or_empty().join(broadcast_if_small(earliest), list(ENTRY_KEY), "left")
+        return overlaid.selectExpr(*ENTRY_KEY, f"inline(array(coalesce(correction, {_RECORD})))")
 
 
-class AdmissionSessions(_EntryJob):
+class AdmissionSessions(StreamJob):
     """Group each admission number's entries into bursts of travel, to reveal commuters.
 
-    A late record may join two sessions, so a batch works out all sessions of the admission numbers in it anew,
-    and these supersede those of earlier batches. However many records an admission number has, a batch logs only
-    one per day and port.
+    The stream appends each distinct visit, a day and port of an admission number, to ``visits`` once. Nothing stored
+    is ever superseded, not even when a late record bridges two sessions, because sessions are formed on reading. The
+    calendar is cut into spans so short that all visits within one belong to the same session, and only the spans of an
+    admission number, some 25 a year, have to meet in one task to be chained.
     """
 
     name = "stream_admission_sessions"
-    record = VISITS
+    settings = _STATE_ON_DISK
     max_gap_days = 14
 
-    def add_batch(self, records: DataFrame, batch_id: int) -> None:
-        visits = self._history_of(records, batch_id).selectExpr(
-            "*", "lag(arrival_date) OVER (PARTITION BY admnum ORDER BY arrival_date) AS previous_date"
+    @property
+    def visits(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.folder}/visits", VISITS)
+
+    def writers(self, raw_arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        visits = _entry_records(raw_arrivals).select(VISITS.names).distinct()
+        return {"visits": visits.writeStream.format("parquet").option("path", self.visits.path)}
+
+    def result(self) -> DataFrame:
+        offset = f"pmod(unix_date(arrival_date), {self.max_gap_days + 1})"
+        spans = summarise(
+            self.visits.read_or_empty(),
+            ["admnum", f"date_sub(arrival_date, {offset}) AS span"],
+            first_date="min(arrival_date)",
+            last_date="max(arrival_date)",
+            entries=f"bit_count(bit_or(shiftleft(1L, {offset})))",
+            ports="collect_set(port_code)",
         )
-        sessions = summarise(
-            with_period_start(visits, "admnum", "arrival_date", "arrival_date", self.max_gap_days),
+        return summarise(
+            with_period_start(spans, "admnum", "first_date", "last_date", self.max_gap_days),
             ["admnum", "period_start AS first_date"],
-            last_date="max(arrival_date)",
-            entries="count_if(arrival_date IS DISTINCT FROM previous_date)",
-            ports="count(DISTINCT port_code)",
+            last_date="max(last_date)",
+            entries="sum(entries)",
+            ports="bigint(size(array_distinct(flatten(collect_list(ports)))))",
         )
-        self._log("sessions", SESSIONS).write_partition(batch_id, sessions)
-
-    def result(self) -> DataFrame:
-        logged = self._log("sessions", SESSIONS).read_or_empty()
-        dated = logged.selectExpr("*", "max(batch) OVER (PARTITION BY admnum) AS latest")
-        return dated.where("batch = latest").selectExpr(*SESSIONS.names)
 
 
-class QuickReentries(_EntryJob):
+class QuickReentries(StreamJob):
     """Report each return under the same admission number within a week of a departure, once.
 
-    A match belongs to the batch that brought the later of its two halves, whichever of them that is.
+    Distinct stays and distinct entries are joined as two streams, so a match is appended by the batch that brings
+    the later of its two halves, whichever of them that is.
     """
 
     name = "stream_quick_reentries"
-    record = STAYS
+    settings = _STATE_ON_DISK
     max_days_abroad = 7
 
-    def add_batch(self, records: DataFrame, batch_id: int) -> None:
-        history = self._history_of(records, batch_id)
-        stays = summarise(history.where("departure_date >= arrival_date"), STAYS.names, stay_batch="min(batch)")
-        entries = summarise(history, ["admnum", "arrival_date AS return_date"], entry_batch="min(batch)")
+    @property
+    def table(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.folder}/returns", RETURNS)
+
+    def writers(self, raw_arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        records = _entry_records(raw_arrivals)
+        stays = records.where("departure_date >= arrival_date").select(*ENTRY_KEY, "departure_date").distinct()
+        entries = records.selectExpr("admnum", "arrival_date AS return_date").distinct()
 
         # Joining on spans of days, two of which cover a stay's possible returns, keeps a frequent traveller's
         # stays from meeting all of their entries.
@@ -125,11 +147,10 @@ class QuickReentries(_EntryJob):
         candidates = stays.selectExpr("*", f"explode(array({first_span}, {first_span} + 1)) AS span").join(
             entries.selectExpr("*", f"floor(unix_date(return_date) / {span}) AS span"), ["admnum", "span"]
         )
-        matches = candidates.selectExpr("*", "datediff(return_date, departure_date) AS days_abroad").where(
+        matches = candidates.withColumn("days_abroad", F.datediff("return_date", "departure_date")).where(
             f"return_date > arrival_date AND days_abroad BETWEEN 0 AND {self.max_days_abroad}"
-            f" AND greatest(stay_batch, entry_batch) = {batch_id:d}"
         )
-        self._log("returns", RETURNS).write_partition(batch_id, matches)
+        return {"returns": matches.select(RETURNS.names).writeStream.format("parquet").option("path", self.table.path)}
 
     def result(self) -> DataFrame:
-        return self._log("returns", RETURNS).read_or_empty().drop("batch")
+        return self.table.read_or_empty()

@@ -47,7 +47,10 @@ class FactCounts(StreamJob):
     """Keep the fact table's counts per month, origin and state current, without the repetition per airport."""
 
     name = "stream_fact_counts"
-    state_partitions = 8
+
+    # The code lists bound this state. With the shuffle width of a large cluster, every batch would commit thousands
+    # of nearly empty stores.
+    settings = {"spark.sql.shuffle.partitions": "8"}
 
     @property
     def table(self) -> MergedTable:
@@ -80,7 +83,6 @@ class QualityMonitor(StreamJob):
     """Count all rows per filing week and port, and raise an alert where the cleaning would drop too many."""
 
     name = "stream_quality_monitor"
-    state_partitions = 4
     alert_from_rows = 20
     alert_above_percent = 15
 

@@ -1,19 +1,18 @@
 """What all streaming jobs have in common: the source, the checkpoints, and how they are run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from landfall.session import changed_settings
 from landfall.sources import Source
 from landfall.sources.schemas import RAW_ARRIVALS
 from landfall.star.dataset import Dataset
 from landfall.storage.scratch import output_path
 
-_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _settings_lock = Lock()
 
 
@@ -23,21 +22,6 @@ def read_landing_folder(spark: SparkSession, folder: str, max_files_per_batch: i
     return spark.readStream.schema(RAW_ARRIVALS).options(**limit).parquet(folder)
 
 
-@contextmanager
-def _shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Give the queries started inside their own shuffle width. A query copies the settings when it starts."""
-    if partitions is None:
-        yield
-        return
-    with _settings_lock:
-        usual = spark.conf.get(_SHUFFLE_WIDTH)
-        spark.conf.set(_SHUFFLE_WIDTH, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_WIDTH, usual)
-
-
 class StreamJob(ABC):
     """Turns a stream of raw arrivals into a stored table.
 
@@ -47,9 +31,8 @@ class StreamJob(ABC):
 
     name: str
 
-    # Jobs that keep a small state in Spark's state store set this. With the shuffle width of a large cluster they
-    # would commit thousands of nearly empty stores, and write as many files, in every batch.
-    state_partitions: int | None = None
+    # Spark settings for this job's queries alone. A query copies the session's settings when it starts.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, data: str | Source, output_dir: str | None = None):
         self.spark = spark
@@ -67,7 +50,7 @@ class StreamJob(ABC):
     def start(self, raw_arrivals: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="5 minutes"``."""
         writers = self.writers(raw_arrivals)
-        with _shuffle_width(self.spark, self.state_partitions):
+        with _settings_lock, changed_settings(self.spark, self.settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 for name, writer in writers.items()

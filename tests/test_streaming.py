@@ -20,6 +20,14 @@ def forget_last_commit(job: StreamJob) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
+def rows_read_from_files(spark) -> dict[int, int]:
+    """The input rows of each recent stage, as Spark's listener recorded them."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    context.listenerBus().waitUntilEmpty()
+    stages = context.statusStore().stageList(None, False, False, gateway.new_array(gateway.jvm.double, 0), None)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(min(stages.size(), 300)))}
+
+
 @pytest.fixture
 def feed(spark, tmp_path, tables_of):
     static = tables_of(cities=[city(), city(state_code="BB")], airports=[airport(), airport()])
@@ -68,10 +76,10 @@ def test_late_rows_raise_stored_fact_counts(feed):
     ]
 
 
-def test_the_state_does_not_take_the_clusters_shuffle_width(spark, settings, feed):
+def test_a_bounded_state_does_not_take_the_clusters_shuffle_width(spark, settings, feed):
     settings({"spark.sql.shuffle.partitions": "500"})
-    job = feed(QualityMonitor, [arrival()])
-    assert len(list(Path(job.folder).glob("checkpoints/*/state/0/[0-9]*"))) == job.state_partitions
+    job = feed(FactCounts, [arrival()])
+    assert len(list(Path(job.folder).glob("checkpoints/*/state/0/[0-9]*"))) == 8
     assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
@@ -97,6 +105,28 @@ def test_only_an_entrys_first_record_is_passed_on(feed):
     assert tuples(job.result()) == [(5, march(1), 1, 3, "P01", "first"), (5, march(2), 12, 2, "P01", "AA")]
 
 
+def test_the_first_record_wins_however_its_month_is_split(feed):
+    batches = [[entry(1, cicid=2.0, file_month=3)], [entry(1, cicid=9.0)], [entry(1, cicid=1.0)], [entry(1, cicid=5.0)]]
+    job = feed(DeduplicateEntries, *batches)
+    assert tuples(job.result()) == [(5, march(1), 1, 1, "P01", "AA")]
+    assert job.entries.read().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job_class", "result_rows"), [(DeduplicateEntries, 100), (AdmissionSessions, 5), (QuickReentries, 5 * 112)]
+)
+def test_a_batch_reads_no_more_rows_as_the_history_grows(spark, settings, tmp_path, job_class, result_rows):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    for day_of_month in range(1, 21):
+        write_monthly_files(tmp_path / "landing", [entry(day_of_month, day_of_month, admnum=n) for n in range(1, 6)])
+    job = job_class(spark, str(tmp_path), str(tmp_path / "output"))
+    before = rows_read_from_files(spark)
+    job.catch_up(read_landing_folder(spark, str(tmp_path / "landing"), max_files_per_batch=1))
+    per_stage = [rows for stage, rows in rows_read_from_files(spark).items() if rows and stage not in before]
+    assert len(per_stage) >= 20 and max(per_stage) == 5
+    assert job.result().count() == result_rows
+
+
 def test_a_late_entry_joins_two_sessions(feed):
     other = (6, march(9), march(9), 1, 0)
     job = feed(AdmissionSessions, [entry(1), entry(16), entry(9, admnum=6, i94port=None)])
