@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from landfall.models import allocation, demand, destination, forecast, segments, stay_length
-from landfall.plans import dimensions, facts, loading, refresh, star_schema
+from landfall.plans import airport_history, dimensions, facts, loading, monthly_update, refresh, replay, star_schema
 from landfall.quality import arrival_audits, place_audits
 from landfall.reports import admissions, airports, estimates, origins, ports, states, stays, travellers
 from landfall.streaming.admissions import AdmissionSessions, DeduplicateEntries, QuickReentries
@@ -15,7 +15,7 @@ from landfall.streaming.dimension import ArrivalsDimension
 from landfall.streaming.job import StreamJob
 
 _BATCH_MODULES = (
-    *(star_schema, dimensions, facts, loading, refresh),
+    *(star_schema, dimensions, facts, loading, refresh, monthly_update, replay, airport_history),
     *(arrival_audits, place_audits),
     *(travellers, origins, ports, states, stays, admissions, airports, estimates),
     *(allocation, demand, destination, forecast, segments, stay_length),

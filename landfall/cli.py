@@ -13,7 +13,8 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.catalog import batch_jobs, stream_jobs
-from landfall.plans.warehouse import Warehouse
+from landfall.plans.warehouse import STANDARD_CHECKS, Warehouse
+from landfall.quality.checks import reconciliation
 from landfall.session import create_session
 from landfall.sources import RawFiles, RawLayout, Source
 from landfall.sources.monthly_files import ALL_MONTHS
@@ -55,7 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--every", help="keep running, with a batch every so often, such as '5 minutes'")
         _add_result_options(command)
 
-    add_command("check", _check, _check).add_argument("warehouse_dir")
+    command = add_command("check", _check, _check)
+    command.add_argument("warehouse_dir")
+    command.add_argument("--reconcile", action="store_true", help="also fail if the fact lacks any arrival at all")
     command = add_command("sql", _query, _query)
     command.add_argument("warehouse_dir")
     command.add_argument("statement")
@@ -139,7 +142,8 @@ def _run_stream_job(job_class: type[StreamJob], spark: SparkSession, options: ar
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check a stored star schema. The exit status is 1 if any check fails."""
-    return int(not all(result.passed for result in Warehouse(spark, options.warehouse_dir).check()))
+    chosen = (*STANDARD_CHECKS, reconciliation) if options.reconcile else STANDARD_CHECKS
+    return int(not all(result.passed for result in Warehouse(spark, options.warehouse_dir).check(*chosen)))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

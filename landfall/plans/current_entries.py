@@ -1,19 +1,20 @@
 """The stored table of border entries, in which a record filed again replaces the earlier one."""
 
-from functools import partial, reduce
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.codes import is_one_of
-from landfall.operators.joins import broadcast_if_small
+from landfall.operators.grouping import summarise
 from landfall.session import run_together
 from landfall.sources.schemas import RAW_ARRIVALS, declare
 from landfall.star.entries import ENTRY_KEY, IS_ENTRY, latest_records
 from landfall.storage.merged_table import MergedTable
-from landfall.storage.scratch import materialize_and_measure, measured
+from landfall.storage.scratch import materialize, temporary_tables
 from landfall.storage.tables import ParquetTable
 
-CURRENT_ENTRIES = declare(
+_STORED = declare(
     admnum="bigint",
     arrival_date="date",
     file_month="int",
@@ -22,56 +23,82 @@ CURRENT_ENTRIES = declare(
     state_code="string",
     departure_date="date",
     versions="bigint",
+    is_amendment="boolean",
 )
 
 _VALUES = ("port_code", "state_code", "departure_date")
-_IS_TIMELY = "(month(arrival_date) = file_month)"
+
+# A month is compacted once its amendments would exceed this share of its main rows.
+MAX_AMENDED_SHARE = 0.1
 
 
 class CurrentEntries:
     """One row per entry, from its latest record, with the number of ``versions`` that were filed.
 
     Late records touch nearly every earlier month, so updating rows in place would rewrite the whole year for each
-    file. The table is kept in two parts instead. An entry that comes in the file of its own month is inserted into
-    ``timely``, where no other file can hold it, and is never rewritten. The few that come in another file are
-    upserted into ``amendments``. Reading lays the second part over the first.
+    file. Each month of arrival has two partitions instead: its main rows under the month's number, and under the
+    negative number its amendments, which reading lays over them. A file with few records for a month is upserted into
+    the amendments without reading the main rows. Once there are many, both parts are compacted into one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.timely = ParquetTable(spark, f"{folder}/timely", CURRENT_ENTRIES, "file_month")
-        self.amendments = MergedTable(spark, f"{folder}/amendments", CURRENT_ENTRIES)
+        self.table = MergedTable(spark, f"{folder}/entries", _STORED, "if(is_amendment, -1, 1) * month(arrival_date)")
         self.set_aside = ParquetTable(spark, f"{folder}/set_aside", RAW_ARRIVALS, "file_month")
 
     def read(self) -> DataFrame:
-        timely = self.timely.read_or_empty().where(self._is_merged()).selectExpr(*CURRENT_ENTRIES.names)
-        amendments = self.amendments.read()
-        keys = broadcast_if_small(amendments.selectExpr(*ENTRY_KEY))
-        untouched, amended = (timely.join(keys, list(ENTRY_KEY), how) for how in ("left_anti", "left_semi"))
-        return untouched.unionByName(_keep_latest(amendments, amended))
+        """Scans every stored row once, and joins only the months that have amendments."""
+        amended = self._amended_months()
+        settled = [month for month in self.table.partition_sizes() if abs(month) not in amended]
+        record = f"struct(file_month, id, {', '.join(_VALUES)})"
+        main = self.table.read(amended).selectExpr(*ENTRY_KEY, f"{record} AS main", "versions")
+        amendments = self.table.read([-month for month in amended])
+        later = amendments.selectExpr(*ENTRY_KEY, f"{record} AS later", "versions AS more")
+        overlaid = main.join(later, list(ENTRY_KEY), "full").selectExpr(
+            *ENTRY_KEY, "greatest(main, later) AS record", "coalesce(versions, 0) + coalesce(more, 0) AS versions"
+        )
+        plain = self.table.read(settled).drop("is_amendment")
+        return plain.unionByName(overlaid.selectExpr(*ENTRY_KEY, "record.*", "versions"))
 
+    @temporary_tables()
     def merge(self, arrivals: DataFrame) -> None:
         """Merge the files among the typed ``arrivals`` that are new to the table.
 
-        They are prepared together and take effect one at a time, each with its commit to ``amendments``. Rows
-        without an admission number or an arrival date go to ``set_aside``.
+        They are read together and take effect one at a time. Rows without an admission number or an arrival date go
+        to ``set_aside``.
         """
-        new = arrivals.where(f"NOT {self._is_merged()}")
-        records = new.where(IS_ENTRY).selectExpr(*ENTRY_KEY, "file_month", "id", *_VALUES, "1L AS versions").distinct()
-        months = {"months": "collect_set(file_month)"}
-        inserts, inserted = measured(_keep_latest(records.where(_IS_TIMELY)), **months)
-        (changes, changed), *_ = run_together(
+        new = arrivals.where(f"NOT {is_one_of('file_month', map(int, self.table.merged_batches()))}")
+        records, _ = run_together(
             self.spark,
-            lambda: materialize_and_measure(records.where(f"NOT {_IS_TIMELY}"), "file_month", **months),
-            lambda: self.timely.overwrite_partitions(inserts),
+            lambda: materialize(new.where(IS_ENTRY).select(*ENTRY_KEY, "id", *_VALUES, "file_month"), "file_month"),
             lambda: self.set_aside.overwrite_partitions(new.where(f"NOT {IS_ENTRY}").hint("rebalance")),
         )
-        for month in sorted({*inserted.get["months"], *changed["months"]}):
-            self.amendments.merge(partial(_keep_latest, changes.where(f"file_month = {month}")), batch=str(month))
+        sizes = defaultdict(dict)
+        for file, month, size in summarise(records, ["file_month", "month(arrival_date)"], size="count(*)").collect():
+            sizes[file][month] = size
+        for file in sorted(sizes):
+            # Spread by entry, one shuffle serves both to drop copies and to find the latest record.
+            own = records.where(f"file_month = {file}").repartition(*ENTRY_KEY).distinct()
+            self._upsert(own.selectExpr("*", "1L AS versions"), sizes[file], batch=str(file))
+
+    def compact(self) -> None:
+        """Fold all amendments into the main rows, after which reading is a plain scan."""
+        if months := self._amended_months():
+            self.table.merge(lambda rows: _latest(rows, months), partitions=[*months, *(-month for month in months)])
+
+    def _upsert(self, records: DataFrame, sizes: Mapping[int, int], batch: str) -> None:
+        stored = Counter(self.table.partition_sizes())
+        compacted = [month for month, new in sizes.items() if stored[-month] + new > MAX_AMENDED_SHARE * stored[month]]
+        self.table.merge(
+            lambda rows: _latest(records.unionByName(rows.drop("is_amendment")), compacted),
+            batch,
+            partitions=[*compacted, *(-month for month in sizes)],
+        )
 
-    def _is_merged(self) -> str:
-        return is_one_of("file_month", map(int, self.amendments.merged_batches()))
+    def _amended_months(self) -> list[int]:
+        return [-partition for partition in self.table.partition_sizes() if partition < 0]
 
 
-def _keep_latest(*parts: DataFrame) -> DataFrame:
-    return latest_records(reduce(DataFrame.unionByName, parts), _VALUES, versions="sum(versions)")
+def _latest(records: DataFrame, compacted_months: list[int]) -> DataFrame:
+    is_amendment = f"NOT {is_one_of('month(arrival_date)', compacted_months)} AS is_amendment"
+    return latest_records(records, _VALUES, versions="sum(versions)").selectExpr("*", is_amendment)

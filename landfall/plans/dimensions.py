@@ -25,19 +25,19 @@ def build_arrivals_dimension(
 ) -> DataFrame:
     """Write the arrivals that have an origin, a listed state and a listed port, decoded, as Parquet.
 
-    With ``strict``, an unlisted origin code stops the job instead of giving a null country. ``trim_labels``
-    removes the padding that most port labels have. With ``append``, the rows are added to the stored ones, so
-    that a second run on the same files doubles them.
+    Each monthly file replaces the rows that it brought before; those of other files stay. With ``append``, its rows
+    are added instead, so that a second run on the same files doubles them. With ``strict``, an unlisted origin code
+    stops the job instead of giving a null country. ``trim_labels`` removes the padding that most port labels have.
     """
     warehouse = Warehouse(spark, output_dir)
-    warehouse.store_arrivals(Dataset(spark, data).arrivals_dimension(strict, trim_labels), append)
+    warehouse.store_arrivals(Dataset(spark, data), strict, trim_labels, append)
     return warehouse.arrivals.read().drop("file_month")
 
 
 def build_demographics_dimension(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
     """Write each state's median age and population shares as CSV."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.store_demographics(Dataset(spark, data).demographics_dimension())
+    warehouse.store_demographics(Dataset(spark, data))
     return warehouse.demographics.read()
 
 
@@ -49,7 +49,7 @@ def build_airports_dimension(
     With ``strict``, a malformed number stops the job instead of becoming null.
     """
     warehouse = Warehouse(spark, output_dir)
-    warehouse.airports.overwrite(Dataset(spark, data).airports_dimension(strict))
+    warehouse.store_airports(Dataset(spark, data), strict)
     return warehouse.airports.read()
 
 

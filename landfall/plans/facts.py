@@ -1,6 +1,6 @@
-"""Jobs that build fact tables from the raw data, and look at or check them.
+"""Jobs that build fact tables, from raw data or stored dimensions, and look at or check them.
 
-To check or extend a star schema that is already stored, use ``Warehouse`` and ``landfall.quality.checks``.
+The checks only read a warehouse's four tables. Each logs its verdict and keeps its rows in the folder ``checks``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +24,28 @@ def build_fact_table(spark: SparkSession, data: str | Source, output_dir: str |
     It holds the arrivals per month, origin and state beside the state's profile and each of its large airports.
     Counts recur per airport and must not be summed across airports.
     """
-    return _star_schema(spark, data, output_dir).fact.read()
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.build_dimensions(Dataset(spark, data))
+    warehouse.build_fact()
+    return warehouse.fact.read()
+
+
+def build_fact_from_stored_dimensions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Build the fact table from a warehouse's dimensions as they are, corrections included, and check it.
+
+    The dimensions are only read, and a missing one is an error. A failed check is reported and aborts nothing.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.build_fact()
+    warehouse.check()
+    return warehouse.fact.read()
 
 
-def build_fact_before_month(
-    spark: SparkSession, data: str | Source, output_dir: str | None = None, before_month: int = 2
-) -> DataFrame:
-    """Build the fact table for the months before a given one only, by default January, for a quick first look."""
-    return _star_schema(spark, data, output_dir, before_month).fact.read()
+def build_fact_before_month(spark: SparkSession, warehouse_dir: str, before_month: int = 2) -> DataFrame:
+    """Build the fact from stored dimensions for the months before a given one, by default January, for a quick look."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.build_fact(before_month)
+    return warehouse.fact.read()
 
 
 def preview_fact_table(spark: SparkSession, data: str | Source, rows: int = 20) -> DataFrame:
@@ -41,28 +55,24 @@ def preview_fact_table(spark: SparkSession, data: str | Source, rows: int = 20)
     return top_rows(fact, shown, rows).withColumn("total_rows", fact.selectExpr("count(*)").scalar())
 
 
-def check_fact_nulls(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
-    """Store the fact table and list the patterns of nulls in its identifying columns. Logs the verdict."""
-    return checks.null_patterns(_stored_fact(spark, data, output_dir)).rows
+def check_fact_nulls(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the patterns of nulls in the identifying columns of the stored fact table."""
+    return Warehouse(spark, warehouse_dir).check(checks.null_patterns)[0].rows
 
 
-def check_fact_zero_totals(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
-    """Store the fact table and total it per state, flagging totals of zero. Logs the verdict."""
-    return checks.zero_totals(_stored_fact(spark, data, output_dir)).rows
+def check_fact_zero_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Total the stored fact table per state, flagging totals of zero."""
+    return Warehouse(spark, warehouse_dir).check(checks.zero_totals)[0].rows
 
 
-def check_fact_integrity(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
-    """Store the star schema and flag months and states where the fact has too few arrivals. Logs the verdict."""
-    warehouse = _star_schema(spark, data, output_dir)
-    return checks.integrity(warehouse.arrivals.read(), warehouse.fact.read()).rows
+def check_fact_integrity(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Flag the months and states for which the stored fact table has fewer arrivals than the stored dimension."""
+    return Warehouse(spark, warehouse_dir).check(checks.integrity)[0].rows
 
 
-def reconcile_fact_with_arrivals(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
-    """Store the fact table and show which states it loses and which it inflates. Logs the verdict."""
-    dataset = Dataset(spark, data)
-    fact = _stored_fact(spark, dataset.source, output_dir)
-    dimensions = (dataset.usable_arrivals(), dataset.demographics_dimension(), dataset.airports_dimension())
-    return checks.reconciliation(*dimensions, fact).rows
+def reconcile_fact_with_arrivals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Show which states of the stored arrivals the stored fact table loses, and which it inflates."""
+    return Warehouse(spark, warehouse_dir).check(checks.reconciliation)[0].rows
 
 
 def arrivals_by_entry_airport(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
@@ -82,19 +92,3 @@ def arrivals_by_entry_airport(spark: SparkSession, data: str | Source, output_di
     )
     fact = counts.join(airports, "city_code", "left").selectExpr(*counts.columns, *airports.columns[1:])
     return store(fact, output_path(spark, output_dir, "arrivals_by_entry_airport"))
-
-
-def _star_schema(
-    spark: SparkSession, data: str | Source, output_dir: str | None, before_month: int | None = None
-) -> Warehouse:
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.build_dimensions(Dataset(spark, data))
-    warehouse.build_fact(before_month)
-    return warehouse
-
-
-def _stored_fact(spark: SparkSession, data: str | Source, output_dir: str | None) -> DataFrame:
-    """Store the fact table alone, sparing the write of one row per arrival."""
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.store_fact(Dataset(spark, data).fact_table())
-    return warehouse.fact.read()

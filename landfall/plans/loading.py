@@ -1,7 +1,6 @@
-"""Taking in monthly files: converting and listing them, and loading or replacing them one at a time."""
+"""Taking in monthly files: listing them, and loading or replacing them one at a time."""
 
 import logging
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,30 +8,11 @@ from landfall.operators.grouping import summarise
 from landfall.plans.warehouse import Warehouse
 from landfall.sources import Source, open_source
 from landfall.sources.lookups import Lookups
-from landfall.sources.monthly_files import ALL_MONTHS, read_monthly_files
-from landfall.sources.schemas import RAW_ARRIVALS
 from landfall.star.arrivals import arrivals_dimension, typed_arrivals
-from landfall.storage.ledger import Ledger
-from landfall.storage.scratch import scratch_folder
-from landfall.storage.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
 
-def convert_sas_monthly_files(
-    spark: SparkSession, template: str, output_dir: str | None = None, months: Iterable[int] = ALL_MONTHS
-) -> DataFrame:
-    """Store monthly sas7bdat files as typed Parquet, which is far cheaper to read, and return the stored rows.
-
-    ``template`` is a path with ``{month}`` or ``{name}``. The result lies under ``arrivals`` in the output
-    folder, where a delivery folder has it. Months converted earlier and not listed now are left alone.
-    """
-    folder = output_dir or scratch_folder(spark, "converted")
-    table = ParquetTable(spark, f"{folder}/arrivals", RAW_ARRIVALS, "file_month")
-    table.overwrite_partitions(read_monthly_files(spark, template, months, "sas7bdat"))
-    return table.read_or_empty()
-
-
 def scan_monthly_files(spark: SparkSession, data: str | Source) -> DataFrame:
     """List what each monthly file delivered: its rows and ids, how many have a state or gender, and its dates."""
     return summarise(
@@ -55,21 +35,18 @@ class ArrivalsLoader:
     """
 
     def __init__(self, warehouse: Warehouse, lookups: Lookups, strict: bool = False):
+        self.warehouse = warehouse
         self.table = warehouse.arrivals
         self.lookups = lookups
         self.strict = strict
-        self._finished = Ledger(warehouse.spark, f"{self.table.path}/_loaded")
-
-    def is_finished(self, file_month: int) -> bool:
-        return f"file-{file_month:02d}" in self._finished
 
     def mark_finished(self, file_month: int) -> None:
-        self._finished.add(f"file-{file_month:02d}")
+        self.warehouse.mark_loaded(file_month)
         log.info("Loaded file %d into %s", file_month, self.table.path)
 
     def load(self, source: Source) -> list[int]:
         """Load the source's unfinished files in rising order, and return their months."""
-        pending = [month for month in source.file_months() if not self.is_finished(month)]
+        pending = sorted(set(source.file_months()) - set(self.warehouse.loaded_files()))
         for month in pending:
             self.table.write_partition(month, arrivals_dimension(source.delivery(month), self.lookups, self.strict))
             self.mark_finished(month)

@@ -1,7 +1,7 @@
 """Keeping stored tables current as new records arrive.
 
-Each job may be run again and again on the same output folder. It takes only what that folder has not seen, and
-neither a repeat nor a stop can count anything twice.
+Each job may be run again and again on the same folder. It takes only what that folder has not seen, and neither a
+repeat nor a stop can count anything twice.
 """
 
 from collections.abc import Iterable
@@ -10,66 +10,62 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.codes import VISA_CATEGORIES, is_one_of
-from landfall.functions.parsing import date_literal
-from landfall.operators.grouping import summarise
 from landfall.period import FILE_YEAR
 from landfall.plans.current_entries import CurrentEntries
+from landfall.plans.dashboard import Dashboard
+from landfall.plans.monthly_fact import MonthlyFact
+from landfall.plans.warehouse import Warehouse
 from landfall.session import run_together
 from landfall.sources import Source
-from landfall.sources.schemas import declare
 from landfall.star.dataset import Dataset
-from landfall.star.fact import FACT, STATE_CONTEXT, fact_rows, state_context
-from landfall.storage.merged_table import MergedTable
-from landfall.storage.scratch import materialize_and_measure, output_path
-from landfall.storage.tables import ParquetTable
-
-_VISA_COUNTS = {category.lower(): f"count_if(visa_code = {code})" for code, category in VISA_CATEGORIES.items()}
-
-DASHBOARD = declare(
-    arrival_date="date",
-    state_code="string",
-    arrivals="bigint",
-    **dict.fromkeys(_VISA_COUNTS, "bigint"),
-    last_filed="date",
-    last_run="int",
-)
+from landfall.storage.scratch import output_path, temporary_tables
 
 # The runs that close a year: a catch-up, one for each of the next two days, and one for all that follows.
 YEAR_END_RUNS = (date(FILE_YEAR, 12, 28), date(FILE_YEAR, 12, 29), date(FILE_YEAR, 12, 30), date.max)
 
+_SMALL_DIMENSIONS = ("airports", "demographics")
 
-def refresh_fact_monthly(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
-    """Add each new monthly file's counts to the stored fact table, late rows of earlier months included.
 
-    Files merged before are not read again. The state profiles and airports are stored by the first run and kept,
-    since counts can only be added to rows that agree in them; to take in new ones, start a new output folder.
+def refresh_fact_monthly(
+    spark: SparkSession, data: str | Source, output_dir: str | None = None, corrected_files: Iterable[int] = ()
+) -> DataFrame:
+    """Load each new monthly file into a warehouse and bring the fact up to date, late rows of earlier months included.
+
+    Files loaded before are not read again, unless they are named in ``corrected_files``; those replace what they
+    brought earlier. Airports and demographics are built only if the warehouse lacks them. After each file the fact is
+    stored as a new edition. The last one is returned, and also written where checks and views read the fact.
     """
-    dataset = Dataset(spark, data)
-    table = MergedTable(spark, output_path(spark, output_dir, "refreshed_fact"), FACT)
-    context = ParquetTable(spark, f"{table.path}/state_context", STATE_CONTEXT)
-    merged = [int(batch) for batch in table.merged_batches()]
-
-    def stored_context() -> DataFrame:
-        if not merged:
-            context.overwrite(state_context(dataset.demographics_dimension(), dataset.airports_dimension()))
-        return context.read()
-
-    new_counts = dataset.fact_counts("file_month").where(f"NOT {is_one_of('file_month', merged)}")
-    states, (counts, new) = run_together(
+    dataset, warehouse = Dataset(spark, data), Warehouse(spark, output_dir)
+    builds = warehouse.dimension_builds(dataset)
+    skipped = set(warehouse.loaded_files()) - set(corrected_files)
+    run_together(
         spark,
-        stored_context,
-        lambda: materialize_and_measure(new_counts, "file_month", months="collect_set(file_month)"),
+        partial(warehouse.store_arrivals, dataset, skipped_files=skipped),
+        *(builds[name] for name in _SMALL_DIMENSIONS if not warehouse.has(name)),
     )
-    for month in sorted(new["months"]):
-        additions = fact_rows(counts.where(f"file_month = {month}"), states)
-        table.merge(partial(_add_fact_rows, additions), batch=str(month))
-    return table.read()
+    with temporary_tables():
+        fact = MonthlyFact(warehouse)
+        for month in fact.changed_files()[:-1]:
+            fact.recount(month)
+            fact.add_edition()
+        return fact.publish()
 
 
-def _add_fact_rows(additions: DataFrame, stored: DataFrame) -> DataFrame:
-    keys = [name for name in FACT.names if name != "number_immigrants"]
-    return summarise(stored.unionByName(additions), keys, number_immigrants="sum(number_immigrants)")
+def refresh_fact_after_dimension_change(
+    spark: SparkSession, data: str | Source, warehouse_dir: str, dimension: str
+) -> DataFrame:
+    """Replace the ``dimension`` airports or demographics by the file in ``data``, and bring the fact in line with it.
+
+    The fact is made from the counts that the monthly refresh keeps for all states, so a state that gets its first
+    profile or large airport appears with all its arrivals, and none of them is read again.
+    """
+    if dimension not in _SMALL_DIMENSIONS:
+        raise ValueError(f"The dimension must be one of {_SMALL_DIMENSIONS}, not {dimension!r}")
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.require("arrivals")
+    warehouse.dimension_builds(Dataset(spark, data))[dimension]()
+    with temporary_tables():
+        return MonthlyFact(warehouse).publish()
 
 
 def refresh_daily_dashboard(
@@ -80,52 +76,25 @@ def refresh_daily_dashboard(
 ) -> DataFrame:
     """Merge newly filed records into a stored table of arrivals per day and state.
 
-    There is one run per date in ``filed_through``. It takes the records filed after the previous run's date, which
-    the table remembers, up to its own; the first run ever also takes those without a valid filing date. A run
-    through ``date.max`` takes all that is left, and is remembered under the last filing date that it found.
+    There is one run per date in ``filed_through``. It takes every record that the table does not hold yet and that
+    was filed by that date, however much earlier, or has no valid filing date. ``date.max`` takes all that is left.
     """
+    dashboard = Dashboard(spark, output_path(spark, output_dir, "dashboard"))
     arrivals = Dataset(spark, data).usable_arrivals().where("arrival_date IS NOT NULL")
-    table = MergedTable(spark, output_path(spark, output_dir, "dashboard"), DASHBOARD)
-    done = [date.fromisoformat(batch) for batch in table.merged_batches()]
-    due = sorted(day for day in set(filed_through) if not done or day > done[-1])
-    if not due:
-        return table.read()
-
-    runs = dict(enumerate(due, start=len(done) + 1))
-    if done:
-        # Valid dates sort as their text does, and a test on the text lets the scan skip earlier filings.
-        arrivals = arrivals.where(f"dtadfile > '{done[-1]:%Y%m%d}' AND filed_date IS NOT NULL")
-    cases = " ".join(f"WHEN filed_date <= {date_literal(day)} THEN {run}" for run, day in runs.items())
-    changes = summarise(
-        arrivals,
-        ["arrival_date", "state_code", f"CASE WHEN filed_date IS NULL THEN 1 {cases} END AS last_run"],
-        arrivals="count(*)",
-        **_VISA_COUNTS,
-        last_filed="max(filed_date)",
-    )
-    changes, found = materialize_and_measure(changes, latest=f"max(if(last_run = {max(runs)}, last_filed, NULL))")
-    for run, day in runs.items():
-        reached = found["latest"] if day == date.max else day
-        if reached:
-            table.merge(partial(_add_to_dashboard, changes.where(f"last_run = {run}")), batch=reached.isoformat())
-    return table.read()
-
-
-def _add_to_dashboard(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    return summarise(
-        stored.unionByName(changes),
-        ["arrival_date", "state_code"],
-        **{name: f"sum({name})" for name in ("arrivals", *_VISA_COUNTS)},
-        last_filed="max(last_filed)",
-        last_run="max(last_run)",
-    )
+    dashboard.merge(arrivals, sorted(set(filed_through)))
+    return dashboard.table.read()
 
 
-def upsert_refiled_arrivals(spark: SparkSession, data: str | Source, output_dir: str | None = None) -> DataFrame:
+def upsert_refiled_arrivals(
+    spark: SparkSession, data: str | Source, output_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Merge each new monthly file into a stored table of entries, where the latest record of an entry wins.
 
-    Rows without an admission number or an arrival date are set aside. See ``CurrentEntries`` for the layout.
+    Rows without an admission number or an arrival date are set aside. Months with many amendments are compacted as
+    they go, and with ``compact`` all are in the end. See ``CurrentEntries`` for the layout.
     """
-    table = CurrentEntries(spark, output_path(spark, output_dir, "current_entries"))
-    table.merge(Dataset(spark, data).all_arrivals())
-    return table.read()
+    entries = CurrentEntries(spark, output_path(spark, output_dir, "current_entries"))
+    entries.merge(Dataset(spark, data).all_arrivals())
+    if compact:
+        entries.compact()
+    return entries.read()

@@ -27,26 +27,27 @@ def run_star_schema(
     Returns ``item, row_count, passed``: the size of each table, and the faults that each check found. A failed
     check is reported and does not abort the run.
 
-    Every stage replaces its table, so a stopped run can always be started again. Given a ``run_name``, such as
+    Every stage replaces its rows, so a stopped run can always be started again. Given a ``run_name``, such as
     the delivery date, a restart under that name also skips the stages that had finished.
     """
     warehouse = Warehouse(spark, output_dir)
 
-    def stage(table: str, build: Callable[[], object], stale: bool = False) -> bool:
+    def stage(table: str, build: Callable[[], int], stale: bool = False) -> tuple[bool, int]:
+        """Whether the table had to be built, and its number of rows."""
         finished_runs = Ledger(spark, f"{warehouse.tables[table].path}/_runs")
         if run_name and run_name in finished_runs and not stale:
             log.info("Keeping %s, which run %s has already built", table, run_name)
-            return False
-        build()
+            return False, warehouse.tables[table].read().count()
+        row_count = build()
         if run_name:
             finished_runs.add(run_name)
-        return True
+        return True, row_count
 
     builds = warehouse.dimension_builds(Dataset(spark, data), strict)
-    rebuilt = run_together(spark, *(partial(stage, table, build) for table, build in builds.items()))
-    stage("fact", warehouse.build_fact, stale=any(rebuilt))
+    stages = run_together(spark, *(partial(stage, table, build) for table, build in builds.items()))
+    stages.append(stage("fact", warehouse.build_fact, stale=any(rebuilt for rebuilt, _ in stages)))
 
-    results, *sizes = run_together(spark, warehouse.check, *(table.read().count for table in warehouse.tables.values()))
-    lines = [f"('{table}', {size}L, boolean(NULL))" for table, size in zip(warehouse.tables, sizes)]
+    results = warehouse.check()
+    lines = [f"('{table}', {size}L, boolean(NULL))" for table, (_, size) in zip(warehouse.tables, stages)]
     lines += [f"('{result.name}', {result.faults}L, {result.passed})" for result in results]
     return spark.sql(f"VALUES {', '.join(lines)} AS report(item, row_count, passed)")

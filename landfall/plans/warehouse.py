@@ -1,11 +1,12 @@
-"""The stored star schema: where its four tables lie, and how each is built."""
+"""The stored star schema: where its four tables lie, and how each is built and checked."""
 
 import logging
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.functions.codes import is_one_of
 from landfall.operators.grouping import summarise
 from landfall.quality import checks
 from landfall.session import run_together
@@ -14,17 +15,29 @@ from landfall.star.arrivals import ARRIVALS_DIMENSION, count_arrivals
 from landfall.star.dataset import Dataset
 from landfall.star.demographics import DEMOGRAPHICS_DIMENSION
 from landfall.star.fact import COUNT_KEYS, FACT, FACT_ORDER, fact_table
-from landfall.storage.scratch import measured, scratch_folder
+from landfall.storage import files
+from landfall.storage.ledger import Ledger
+from landfall.storage.scratch import measured, scratch_folder, temporary_tables
 from landfall.storage.tables import CsvTable, ParquetTable
 
 log = logging.getLogger(__name__)
 
+# Each check, and the stored tables that it reads.
+_CHECKED_TABLES = {
+    checks.null_patterns: ("fact",),
+    checks.integrity: ("arrivals", "fact"),
+    checks.zero_totals: ("fact",),
+    checks.reconciliation: ("arrivals", "demographics", "airports", "fact"),
+}
+STANDARD_CHECKS = (checks.null_patterns, checks.integrity, checks.zero_totals)
+
 
 class Warehouse:
     """The star schema in one folder; without a folder, in scratch space that lasts as long as the application.
 
-    Every build replaces its table, so any of them can simply be run again. Arrivals are partitioned by the file
-    that delivered them, not by their own month, because a file is what gets loaded, repeated and corrected.
+    Any build can simply be run again. Arrivals are partitioned by the file that delivered them, not by their own
+    month, because a file is what gets loaded, repeated and corrected; a build replaces only the files it is given.
+    The other tables are replaced whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -36,60 +49,103 @@ class Warehouse:
         self.fact = ParquetTable(spark, f"{self.folder}/fact", FACT)
         self.dimensions = {"airports": self.airports, "demographics": self.demographics, "arrivals": self.arrivals}
         self.tables = self.dimensions | {"fact": self.fact}
+        self._loaded = Ledger(spark, f"{self.arrivals.path}/_loaded")
+
+    def has(self, name: str) -> bool:
+        """Whether a table is stored. A stopped first write leaves only hidden files, as no arrivals at all do."""
+        path = self.tables[name].path
+        return files.exists(self.spark, path) if name == "arrivals" else bool(files.list_names(self.spark, path))
+
+    def require(self, *names: str) -> None:
+        """Fail, naming them, if any of these tables is missing."""
+        if missing := [name for name in names if not self.has(name)]:
+            raise FileNotFoundError(f"{self.folder} lacks the table {' and the table '.join(missing)}")
+
+    def read(self, *names: str) -> list[DataFrame]:
+        self.require(*names)
+        return [self.tables[name].read() for name in names]
+
+    def create_views(self, *names: str) -> list[DataFrame]:
+        """Make tables, by default all that are stored, available to ``spark.sql`` under their names."""
+        names = names or tuple(filter(self.has, self.tables))
+        tables = self.read(*names)
+        for name, rows in zip(names, tables):
+            rows.createOrReplaceTempView(name)
+        return tables
 
-    def store_arrivals(self, arrivals: DataFrame, append: bool = False) -> None:
+    def loaded_files(self) -> list[int]:
+        """The monthly files whose arrivals have been stored completely."""
+        return [int(item.removeprefix("file-")) for item in self._loaded]
+
+    def mark_loaded(self, file_month: int) -> None:
+        self._loaded.add(f"file-{file_month:02d}")
+
+    def store_arrivals(
+        self,
+        dataset: Dataset,
+        strict: bool = False,
+        trim_labels: bool = False,
+        append: bool = False,
+        skipped_files: Iterable[int] = (),
+    ) -> int:
+        """Store the dataset's files in place of what the same files brought before. Returns the table's new size."""
+        skipped, earlier = set(skipped_files), set(self.arrivals.partitions())
+        arrivals = dataset.arrivals_dimension(strict, trim_labels).where(f"NOT {is_one_of('file_month', skipped)}")
+        counted, seen = measured(arrivals, row_count="count(*)", months="collect_set(file_month)")
         # The partitioned write sorts by file anyway; adding the month lets readers skip other months' rows.
-        in_order = arrivals.sortWithinPartitions("file_month", "month")
-        if append:
-            self.arrivals.append(in_order)
-        else:
-            self.arrivals.overwrite(in_order)
+        write = self.arrivals.append if append else self.arrivals.overwrite_partitions
+        write(counted.sortWithinPartitions("file_month", "month"))
+
+        written = set(seen.get["months"])
+        if not append and (untouched := earlier - written - skipped):
+            for month_without_usable_rows in untouched.intersection(dataset.source.file_months()):
+                self.arrivals.write_partition(month_without_usable_rows, arrivals.limit(0))
+        for month in written:
+            self.mark_loaded(month)
+        return self.arrivals.read().count() if earlier else seen.get["row_count"]
+
+    def store_airports(self, dataset: Dataset, strict: bool = False) -> int:
+        return _replace(self.airports, dataset.airports_dimension(strict))
 
-    def store_demographics(self, demographics: DataFrame) -> None:
-        self.demographics.overwrite(demographics.sortWithinPartitions("state", "state_code"))
+    def store_demographics(self, dataset: Dataset) -> int:
+        return _replace(self.demographics, dataset.demographics_dimension().sortWithinPartitions("state", "state_code"))
 
-    def dimension_builds(self, dataset: Dataset, strict: bool = False) -> dict[str, Callable[[], None]]:
-        """The job that writes each dimension. They are independent of each other."""
+    def dimension_builds(self, dataset: Dataset, strict: bool = False) -> dict[str, Callable[[], int]]:
+        """The job that writes each dimension and returns its size. They are independent of each other."""
         return {
-            "airports": lambda: self.airports.overwrite(dataset.airports_dimension(strict)),
-            "demographics": lambda: self.store_demographics(dataset.demographics_dimension()),
-            "arrivals": lambda: self.store_arrivals(dataset.arrivals_dimension(strict)),
+            "airports": partial(self.store_airports, dataset, strict),
+            "demographics": partial(self.store_demographics, dataset),
+            "arrivals": partial(self.store_arrivals, dataset, strict),
         }
 
     def build_dimensions(self, dataset: Dataset, strict: bool = False) -> None:
         """Write the three dimensions. ``strict`` stops on an unlisted origin or a malformed airport number."""
         run_together(self.spark, *self.dimension_builds(dataset, strict).values())
 
-    def create_views(self, *names: str) -> list[DataFrame]:
-        """Make stored tables, by default all four, available to ``spark.sql`` under their names."""
-        tables = [self.tables[name].read() for name in names or self.tables]
-        for name, rows in zip(names or self.tables, tables):
-            rows.createOrReplaceTempView(name)
-        return tables
-
     def build_fact(self, before_month: int | None = None) -> int:
         """Write the fact table from the stored dimensions, for all months or the earlier ones only."""
         arrivals, demographics, airports = self.create_views("arrivals", "demographics", "airports")
         if before_month is not None:
             arrivals = arrivals.where(f"month < {before_month:d}")
-        return self.store_fact(fact_table(count_arrivals(arrivals, *COUNT_KEYS), demographics, airports))
+        with temporary_tables():
+            return self.store_fact(fact_table(count_arrivals(arrivals, *COUNT_KEYS), demographics, airports))
 
     def store_fact(self, fact: DataFrame) -> int:
         """Write fact rows in their order, and report and return their number."""
-        ordered, written = measured(fact.orderBy(*FACT_ORDER), row_count="count(*)")
-        self.fact.overwrite(ordered)
-        log.info("Wrote %d fact rows to %s", written.get["row_count"], self.fact.path)
-        return written.get["row_count"]
-
-    def check(self) -> list[checks.CheckResult]:
-        """Run the three standard checks on the stored tables."""
-        fact = self.fact.read()
-        return run_together(
-            self.spark,
-            lambda: checks.null_patterns(fact),
-            lambda: checks.integrity(self.arrivals.read(), fact),
-            lambda: checks.zero_totals(fact),
-        )
+        row_count = _replace(self.fact, fact.orderBy(*FACT_ORDER))
+        log.info("Wrote %d fact rows to %s", row_count, self.fact.path)
+        return row_count
+
+    def check(self, *chosen: Callable[..., checks.CheckResult]) -> list[checks.CheckResult]:
+        """Run checks, by default the three standard ones, on the tables as stored, which are only read.
+
+        All that a check examined, and so every failing group, is kept under its name in the folder ``checks``.
+        """
+        runs = [
+            partial(check, *self.read(*_CHECKED_TABLES[check]), report_dir=f"{self.folder}/checks")
+            for check in chosen or STANDARD_CHECKS
+        ]
+        return run_together(self.spark, *runs)
 
     def rows_per_state(self) -> DataFrame:
         """``dimension, state_code, row_count`` of the stored dimensions."""
@@ -97,3 +153,9 @@ class Warehouse:
             table.read().selectExpr(f"'{name}' AS dimension", "state_code") for name, table in self.dimensions.items()
         )
         return summarise(reduce(DataFrame.union, labelled), ["dimension", "state_code"], row_count="count(*)")
+
+
+def _replace(table: CsvTable | ParquetTable, rows: DataFrame) -> int:
+    rows, written = measured(rows, row_count="count(*)")
+    table.overwrite(rows)
+    return written.get["row_count"]

@@ -1,6 +1,7 @@
 """Audits of the raw arrival records: what the cleaning drops, what breaks the rules, and what repeats."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from landfall.functions.codes import TRAVEL_MODES, VISA_CATEGORIES, is_one_of, pick
 from landfall.functions.ratios import percent
@@ -8,13 +9,15 @@ from landfall.operators.grouping import summarise, with_columns
 from landfall.operators.joins import broadcast_if_small
 from landfall.operators.profiling import profile_columns
 from landfall.sources import Source
-from landfall.sources.schemas import RAW_ARRIVALS
+from landfall.sources.schemas import RAW_ARRIVALS, declare
 from landfall.star.arrivals import OLDEST_AGE
 from landfall.star.dataset import Dataset
 from landfall.star.entries import ENTRY_KEY, IS_ENTRY
 from landfall.storage.scratch import output_path
 from landfall.storage.tables import store
 
+QUARANTINE = StructType([*RAW_ARRIVALS, *declare(reason="string")])
+
 # Each rule is true where it is broken, and null where a field that it needs is missing.
 RULES = {
     "arrival_month": """
@@ -64,7 +67,7 @@ def quarantine_dropped_arrivals(spark: SparkSession, data: str | Source, output_
                 WHEN NOT state_code_listed THEN 'unknown_state'
                 WHEN NOT port_code_listed THEN 'unknown_port' END AS reason""",
     )
-    dropped = assessed.where("reason IS NOT NULL").selectExpr(*RAW_ARRIVALS.names, "reason")
+    dropped = assessed.where("reason IS NOT NULL").selectExpr(*QUARANTINE.names)
     store(dropped, output_path(spark, output_dir, "quarantine"))
 
     outcome = "coalesce(reason, if(origin_country IS NULL, 'kept_unknown_origin', 'kept')) AS outcome"

@@ -1,4 +1,7 @@
-"""Checks of a fact table. Each returns all that it looked at, with a verdict, and none aborts a run."""
+"""Checks of a fact table. Each returns all that it looked at, with a verdict, and none aborts a run.
+
+Given a ``report_dir``, a check keeps those rows there under its name. The log shows only the first failing ones.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -9,7 +12,8 @@ from landfall.operators.grouping import summarise
 from landfall.operators.joins import join_null_safe
 from landfall.star.airports import large_airports_per_state
 from landfall.star.arrivals import count_arrivals
-from landfall.storage.scratch import materialize_and_measure
+from landfall.storage.scratch import measured, output_path
+from landfall.storage.tables import store
 
 log = logging.getLogger(__name__)
 
@@ -32,25 +36,29 @@ class CheckResult:
         return self.faults == 0
 
 
-def _conclude(name: str, rows: DataFrame, fails: str, unit: str, weight: str = "1") -> CheckResult:
-    rows, found = materialize_and_measure(rows, faults=f"coalesce(sum(if({fails}, {weight}, 0)), 0)")
-    result = CheckResult(name, rows, rows.where(fails), found["faults"])
+def _conclude(
+    name: str, report_dir: str | None, rows: DataFrame, fails: str, unit: str, weight: str = "1"
+) -> CheckResult:
+    path = output_path(rows.sparkSession, report_dir, name)
+    rows, found = measured(rows, faults=f"coalesce(sum(if({fails}, {weight}, 0)), 0)")
+    rows = store(rows, path)
+    result = CheckResult(name, rows, rows.where(fails), found.get["faults"])
     if result.passed:
         log.info("%s: PASS", name)
     else:
         examples = "".join(f"\n  {row.asDict()}" for row in result.failing.take(_LOGGED_EXAMPLES))
-        log.warning("%s: FAIL, %d %s, such as:%s", name, result.faults, unit, examples)
+        log.warning("%s: FAIL, %d %s, all listed in %s, such as:%s", name, result.faults, unit, path, examples)
     return result
 
 
-def null_patterns(fact: DataFrame) -> CheckResult:
+def null_patterns(fact: DataFrame, report_dir: str | None = None) -> CheckResult:
     """Which combinations of nulls occur in the identifying columns. Any null fails the check."""
     flags = {f"{name}_is_null": f"{name} IS NULL" for name in IDENTIFYING_COLUMNS}
     patterns = summarise(fact, [f"{test} AS {flag}" for flag, test in flags.items()], fact_rows="count(*)")
-    return _conclude("check_fact_nulls", patterns, " OR ".join(flags), "fact rows with nulls", weight="fact_rows")
+    return _conclude("check_fact_nulls", report_dir, patterns, " OR ".join(flags), "fact rows with nulls", "fact_rows")
 
 
-def integrity(arrivals: DataFrame, fact: DataFrame) -> CheckResult:
+def integrity(arrivals: DataFrame, fact: DataFrame, report_dir: str | None = None) -> CheckResult:
     """Months and states for which the fact holds fewer arrivals than the dimension.
 
     Only groups found on both sides are compared, and the fact's sum includes the repetition per airport, so
@@ -59,17 +67,19 @@ def integrity(arrivals: DataFrame, fact: DataFrame) -> CheckResult:
     expected = summarise(arrivals, [*_MONTH_AND_STATE, "state"], number_immigrants="count(*)")
     stored = summarise(fact, _MONTH_AND_STATE, sum_immigrants="sum(number_immigrants)")
     compared = expected.join(stored, _MONTH_AND_STATE).selectExpr("*", "number_immigrants > sum_immigrants AS lost")
-    return _conclude("check_fact_integrity", compared, "lost", "groups with lost arrivals")
+    return _conclude("check_fact_integrity", report_dir, compared, "lost", "groups with lost arrivals")
 
 
-def zero_totals(fact: DataFrame) -> CheckResult:
+def zero_totals(fact: DataFrame, report_dir: str | None = None) -> CheckResult:
     """States whose arrivals in the fact add up to zero."""
     totals = summarise(fact, ["state_code", "state"], sum_immigrants="sum(number_immigrants)")
     totals = totals.selectExpr("*", "sum_immigrants = 0 AS is_zero")
-    return _conclude("check_fact_zero_totals", totals, "is_zero", "states without arrivals")
+    return _conclude("check_fact_zero_totals", report_dir, totals, "is_zero", "states without arrivals")
 
 
-def reconciliation(arrivals: DataFrame, demographics: DataFrame, airports: DataFrame, fact: DataFrame) -> CheckResult:
+def reconciliation(
+    arrivals: DataFrame, demographics: DataFrame, airports: DataFrame, fact: DataFrame, report_dir: str | None = None
+) -> CheckResult:
     """What the fact makes of every month and state of the arrivals. Any lost arrival fails the check.
 
     A group is lost for want of a profile or a large airport, inflated by several of them, or counted exactly once.
@@ -92,6 +102,7 @@ def reconciliation(arrivals: DataFrame, demographics: DataFrame, airports: DataF
              ELSE 'exact' END AS status"""
     return _conclude(
         "reconcile_fact_with_arrivals",
+        report_dir,
         compared.selectExpr("*", status),
         "fact_sum < arrivals",
         "arrivals missing from the fact",

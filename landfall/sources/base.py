@@ -33,6 +33,10 @@ class Source(ABC):
     def file_months(self) -> list[int]:
         """The monthly files that the source holds, in rising order."""
 
+    def editions(self) -> list["Source"]:
+        """This source, followed by one for each later edition of the city and airport files that it holds."""
+        return [self]
+
     def delivery(self, file_month: int) -> DataFrame:
         """The arrival records of one monthly file."""
         return self.arrivals().where(f"file_month = {file_month:d}")

@@ -32,13 +32,18 @@ class Lookups:
 
     @classmethod
     def from_document(cls, spark: SparkSession, path: str) -> "Lookups":
-        """Load the three lists from one JSON document."""
+        """Load the three lists from one JSON document. Using a list that is missing or repeats a key fails."""
         schema = ", ".join(f"{member} map<string, string>" for member in DOCUMENT_MEMBERS)
         document = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
 
         def entries(member: str, columns: list[str]) -> DataFrame:
-            required = f"coalesce({member}, raise_error('The lookup document has no member {member}'))"
-            return document.selectExpr(f"explode({required}) AS ({', '.join(columns)})")
+            keys = f"sort_array(map_keys({member}))"
+            repeated = f"transform(array({keys}), keys -> filter(keys, (key, at) -> key = get(keys, at + 1)))[0]"
+            checked = f"""
+                CASE WHEN {member} IS NULL THEN raise_error('The lookup document has no member {member}')
+                     WHEN size({repeated}) > 0 THEN raise_error('{member} repeats the key ' || {repeated}[0])
+                     ELSE {member} END"""
+            return document.selectExpr(f"explode({checked}) AS ({', '.join(columns)})")
 
         return cls(*(entries(member, table.names) for member, table in DOCUMENT_MEMBERS.items()))
 

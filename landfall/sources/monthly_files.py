@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.sources.delimited import read_delimited
-from landfall.sources.sas import read_sas_files
 from landfall.sources.schemas import MONTHLY_FILE, RAW_ARRIVALS
 from landfall.storage import files
 from landfall.storage.tables import empty_frame
@@ -15,9 +14,6 @@ from landfall.storage.tables import empty_frame
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 ALL_MONTHS = tuple(range(1, 13))
 
-# Columns that go by another name in the statistics files.
-SAS_NAMES = {"rec_count": "count"}
-
 PARTITION_TEMPLATE = "/file_month={month}"
 
 
@@ -38,18 +34,21 @@ def find_monthly_files(spark: SparkSession, template: str, months: Iterable[int]
 
 
 def read_monthly_files(
-    spark: SparkSession, template: str, months: Iterable[int] = ALL_MONTHS, file_format: str = "parquet"
+    spark: SparkSession,
+    template: str,
+    months: Iterable[int] = ALL_MONTHS,
+    file_format: str = "parquet",
+    line_breaks_in_values: bool = False,
 ) -> DataFrame:
     """The records of all listed months, each with the ``file_month`` that its path tells.
 
-    Columns are matched by name: extra ones are ignored and missing ones are null. ``file_format`` is
-    ``sas7bdat``, ``csv``, or a Spark format that names its columns, such as ``parquet``, ``orc`` or ``json``.
+    Columns are matched by name: extra ones are ignored and missing ones are null. ``file_format`` is ``csv``, or a
+    Spark format that names its columns, such as ``parquet``, ``orc`` or ``json``. A large CSV file is split over
+    tasks unless it may have ``line_breaks_in_values``.
     """
     paths = find_monthly_files(spark, template, months)
     if not paths:
         return empty_frame(spark, RAW_ARRIVALS)
-    if file_format == "sas7bdat":
-        return read_sas_files(spark, paths, MONTHLY_FILE, "file_month", SAS_NAMES)
     if file_format != "csv" and template.endswith(PARTITION_TEMPLATE):
         # Folders named as Spark names partitions need only one scan.
         base = template.removesuffix(PARTITION_TEMPLATE)
@@ -57,7 +56,7 @@ def read_monthly_files(
 
     def read(path: str) -> DataFrame:
         if file_format == "csv":
-            return read_delimited(spark, path, MONTHLY_FILE, allow_missing=True)
+            return read_delimited(spark, path, MONTHLY_FILE, allow_missing=True, multi_line=line_breaks_in_values)
         return spark.read.load(path, file_format, MONTHLY_FILE)
 
     return reduce(

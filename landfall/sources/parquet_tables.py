@@ -1,5 +1,6 @@
 """Raw data that has already been loaded into Parquet tables."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 from landfall.sources import schemas
 from landfall.sources.base import Source
 from landfall.sources.lookups import Lookups
+from landfall.storage import files
 
 TABLES: dict[str, StructType] = {
     "i94_arrivals": schemas.RAW_ARRIVALS,
@@ -18,16 +20,25 @@ TABLES: dict[str, StructType] = {
     "country_codes": schemas.COUNTRY_CODES,
 }
 
+# The table that holds the next edition of each file which is reissued whole.
+NEXT_EDITIONS = {"city_demographics": "city_demographics_next", "airport_codes": "airport_codes_next"}
+
 
 class ParquetTables(Source):
-    """A folder with a file or subfolder ``<name>.parquet`` for each of ``TABLES``."""
+    """A folder with a file or subfolder ``<name>.parquet`` for each of ``TABLES``. ``stored_as`` renames any."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, stored_as: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = folder
+        self.stored_as = stored_as or {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{self.stored_as.get(name, name)}.parquet")
+
+    def editions(self) -> list[Source]:
+        present = files.list_names(self.spark, self.folder)
+        reissued = {name: later for name, later in NEXT_EDITIONS.items() if f"{later}.parquet" in present}
+        return [self, ParquetTables(self.spark, self.folder, reissued)] if reissued and not self.stored_as else [self]
 
     def arrivals(self) -> DataFrame:
         return self.table("i94_arrivals")

@@ -15,7 +15,11 @@ from landfall.sources.monthly_files import ALL_MONTHS, PARTITION_TEMPLATE, read_
 
 @dataclass(frozen=True)
 class RawLayout:
-    """Where each input lies within the delivery folder. Each may be one file or a folder of files."""
+    """Where each input lies within the delivery folder. Each may be one file or a folder of files.
+
+    A CSV file whose values may hold line breaks cannot be split over tasks. ``line_breaks_in_values`` allows them in
+    the city and airport files. Arrival files are the large ones, so they need ``line_breaks_in_arrivals``.
+    """
 
     arrivals: str = f"arrivals{PARTITION_TEMPLATE}"
     arrivals_format: str = "parquet"
@@ -23,6 +27,7 @@ class RawLayout:
     airports: str = "airport_codes.csv"
     lookups: str = "code_lookups.json"
     line_breaks_in_values: bool = True
+    line_breaks_in_arrivals: bool = False
 
 
 class RawFiles(Source):
@@ -64,5 +69,5 @@ class RawFiles(Source):
         return self.months
 
     def _read_months(self, months: list[int]) -> DataFrame:
-        template = f"{self.folder}/{self.layout.arrivals}"
-        return read_monthly_files(self.spark, template, months, self.layout.arrivals_format)
+        template, layout = f"{self.folder}/{self.layout.arrivals}", self.layout
+        return read_monthly_files(self.spark, template, months, layout.arrivals_format, layout.line_breaks_in_arrivals)

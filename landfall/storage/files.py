@@ -39,14 +39,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(_HIDDEN_PREFIXES))
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """The URI and size of a file, or of each file in a folder, hidden ones aside."""
-    system, location = locate(spark, path)
-    entries = (entry for entry in system.listStatus(location) if entry.isFile())
-    sizes = {entry.getPath().toUri().toASCIIString(): entry.getLen() for entry in entries}
-    return sorted((uri, size) for uri, size in sizes.items() if not uri.rpartition("/")[2].startswith(_HIDDEN_PREFIXES))
-
-
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, location = locate(spark, path)
@@ -83,5 +75,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, new = locate(spark, target)
     if system.exists(new):
         raise FileExistsError(target)
+    system.mkdirs(new.getParent())
     if not system.rename(locate(spark, source)[1], new):
         raise OSError(f"Could not move {source} to {target}")

@@ -1,7 +1,8 @@
 """A lasting record of finished work."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,9 @@ class Ledger:
     def __contains__(self, item: str) -> bool:
         return files.exists(self.spark, self._marker(item))
 
+    def __iter__(self) -> Iterator[str]:
+        return map(unquote, files.list_names(self.spark, self.folder))
+
     def add(self, item: str) -> None:
         if item not in self:
             files.create_text(self.spark, self._marker(item))

@@ -1,57 +1,104 @@
-"""Merging batches of changes into plain Parquet, safely across stops and repeats."""
+"""Merging batches of changes into plain Parquet, safely across stops, repeats and concurrent readers."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.storage import files
-from landfall.storage.tables import ParquetTable, empty_frame
+from landfall.storage.scratch import measured
+from landfall.storage.tables import empty_frame
+
+# The one partition of a table that has no others.
+_WHOLE = 0
+
+
+class _Commit(NamedTuple):
+    number: int
+    batches: list[str]
+    folders: dict[int, str]
+    row_counts: dict[int, int]
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table that one writer at a time updates by merges, each of which rewrites it.
+    """A table that one writer at a time updates by merges.
 
-    Spark cannot overwrite the files it is reading, so the table has two copies. A merge reads the live copy and
-    writes the spare one; a small commit file then makes that one live and notes the batch. A merge that stops
-    before its commit has changed nothing. Rows read from the table stay valid through the next merge, but not
-    through the one after it.
+    Every merge writes a folder of its own, and a small commit file then says where the live rows lie. So a merge
+    that stops before its commit has changed nothing, and rows that were opened earlier stay readable. Nothing is
+    deleted here; ``expired_folders`` tells a retention job what may go.
+
+    With ``partition_by``, an expression of whole numbers, a merge reads and rewrites only the partitions it names.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    partition_by: str | None = None
 
-    def read(self) -> DataFrame:
-        return self._rows_after(self._last_commit())
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The live rows of the given partitions, by default of all."""
+        return self._rows(self._last_commit(), partitions)
 
     def merged_batches(self) -> list[str]:
         """The names of the batches merged so far, oldest first."""
-        return self._batches_after(self._last_commit())
+        return self._last_commit().batches
+
+    def partition_sizes(self) -> dict[int, int]:
+        """The number of rows in each partition that has any. Runs no job."""
+        return self._last_commit().row_counts
 
-    def merge(self, combine: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
-        """Replace the stored rows by ``combine(stored rows)``. A named ``batch`` is merged only once."""
+    def merge(
+        self,
+        combine: Callable[[DataFrame], DataFrame],
+        batch: str | None = None,
+        partitions: Collection[int] = (_WHOLE,),
+    ) -> None:
+        """Replace the rows of ``partitions`` by ``combine(those rows)``. A named ``batch`` is merged only once."""
         last = self._last_commit()
-        batches = self._batches_after(last)
-        if batch in batches:
+        if batch in last.batches:
             return
-        self._copy_of(last + 1).overwrite(combine(self._rows_after(last)))
-        files.create_text(self.spark, self._commit_file(last + 1), json.dumps([*batches, batch] if batch else batches))
+        version = f"version-{last.number + 1:06d}-{uuid4().hex[:8]}"
+        rows = combine(self._rows(last, partitions)).selectExpr(*self.schema.names)
+        if self.partition_by:
+            written = self._write_partitions(rows, version, partitions)
+            row_counts = {value: size for value, size in (last.row_counts | written).items() if size}
+            folders = last.folders | {value: f"{version}/_partition={value}" for value in written}
+            folders = {value: folders[value] for value in row_counts}
+        else:
+            rows.write.parquet(f"{self.path}/{version}")
+            folders, row_counts = {_WHOLE: version}, {}
+        content = [[*last.batches, batch] if batch else last.batches, [*folders.items()], [*row_counts.items()]]
+        files.create_text(self.spark, f"{self.path}/_commits/{last.number + 1:010d}", json.dumps(content))
 
-    def _last_commit(self) -> int:
-        return max(map(int, files.list_names(self.spark, f"{self.path}/_commits")), default=0)
+    def expired_folders(self, kept_commits: int) -> list[str]:
+        """The folders that none of the last ``kept_commits`` commits refers to. Ask only while no merge runs."""
+        recent = map(self._commit, files.list_names(self.spark, f"{self.path}/_commits")[-max(kept_commits, 1) :])
+        needed = {folder.partition("/")[0] for commit in recent for folder in commit.folders.values()}
+        return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name not in needed]
 
-    def _commit_file(self, commit: int) -> str:
-        return f"{self.path}/_commits/{commit:010d}"
+    def _write_partitions(self, rows: DataFrame, version: str, partitions: Collection[int]) -> dict[int, int]:
+        sizes = f"array({', '.join(f'count_if(_partition = {value:d})' for value in partitions)})"
+        rows, seen = measured(rows.selectExpr("*", f"{self.partition_by} AS _partition"), sizes=sizes, total="count(*)")
+        rows.write.parquet(f"{self.path}/{version}", partitionBy="_partition")
+        if sum(seen.get["sizes"]) < seen.get["total"]:
+            raise ValueError(f"A merge into {self.path} gave rows outside the partitions {sorted(partitions)}")
+        return dict(zip(partitions, seen.get["sizes"], strict=True))
 
-    def _copy_of(self, commit: int) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}/copy-{commit % 2}", self.schema)
+    def _last_commit(self) -> _Commit:
+        names = files.list_names(self.spark, f"{self.path}/_commits")
+        return self._commit(names[-1]) if names else _Commit(0, [], {}, {})
 
-    def _rows_after(self, commit: int) -> DataFrame:
-        return self._copy_of(commit).read() if commit else empty_frame(self.spark, self.schema)
+    def _commit(self, name: str) -> _Commit:
+        batches, folders, row_counts = json.loads(files.read_text(self.spark, f"{self.path}/_commits/{name}"))
+        return _Commit(int(name), batches, dict(folders), dict(row_counts))
 
-    def _batches_after(self, commit: int) -> list[str]:
-        return json.loads(files.read_text(self.spark, self._commit_file(commit))) if commit else []
+    def _rows(self, commit: _Commit, partitions: Collection[int] | None) -> DataFrame:
+        wanted = [folder for value, folder in commit.folders.items() if partitions is None or value in partitions]
+        if not wanted:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in wanted))

@@ -5,6 +5,9 @@ size for the joins that follow.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -19,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The folder behind each table that this process has materialized. Nothing else is ever removed.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary tables")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -51,6 +56,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     _own_folders[stored] = folder
+    _temporary.get([]).append(stored)
     return stored
 
 
@@ -66,6 +72,18 @@ def release(*tables: DataFrame) -> None:
             system.delete(location, True)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release at the end of the block all tables that were materialized inside it."""
+    tables: list[DataFrame] = []
+    outer = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        release(*tables)
+
+
 def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the rows computes in passing, without a second scan."""
     observation = Observation()

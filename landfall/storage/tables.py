@@ -54,6 +54,17 @@ class ParquetTable:
         """The rows, or none if nothing was ever written."""
         return self.read() if files.exists(self.spark, self.path) else empty_frame(self.spark, self.schema)
 
+    def partitions(self) -> list[int]:
+        """The values that have a subfolder, in rising order."""
+        return sorted(int(name.partition("=")[2]) for name in files.list_names(self.spark, self.path))
+
+    def partition_path(self, value: int) -> str:
+        return f"{self.path}/{self.partition_by}={value:d}"
+
+    def file_names(self, value: int) -> list[str]:
+        """The files of one partition. Every write gives its files new names."""
+        return files.list_names(self.spark, self.partition_path(value))
+
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
@@ -68,7 +79,7 @@ class ParquetTable:
     def write_partition(self, value: int, rows: DataFrame) -> None:
         """Write one partition afresh, clearing first whatever an interrupted attempt left in it."""
         columns = [name for name in self.schema.names if name != self.partition_by]
-        rows.selectExpr(*columns).write.parquet(f"{self.path}/{self.partition_by}={value:d}", mode="overwrite")
+        rows.selectExpr(*columns).write.parquet(self.partition_path(value), mode="overwrite")
 
     def replace_partition(self, value: int, rows: DataFrame) -> None:
         """Swap one partition for new rows, possibly none. If they cannot be computed, the old rows stay."""

@@ -1,19 +1,21 @@
 """Comparing Spark results with plain SQL run by DuckDB."""
 
 import math
+import os
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from landfall.plain_sql import with_dependencies
-from landfall.sources.parquet_tables import TABLES
+from landfall.sources.parquet_tables import NEXT_EDITIONS, TABLES
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in [*TABLES, *NEXT_EDITIONS.values()]:
+            if os.path.exists(path := f"{folder}/{table}.parquet"):
+                connection.read_parquet(path).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 

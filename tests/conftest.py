@@ -10,9 +10,11 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "3g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -52,12 +54,14 @@ def large_sample_tables() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_rows())
+    rows, later = made_up.awkward_rows(), made_up.awkward_rows(seed=2)
+    folder = made_up.write_tables(tmp_path_factory.mktemp("awkward"), **rows)
+    return made_up.add_next_editions(folder, later["cities"], rows["airports"][:100] + later["airports"][100:180])
 
 
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
-    return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+    return made_up.add_next_editions(made_up.write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.fixture

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from landfall.sources.parquet_tables import TABLES
+from landfall.sources.parquet_tables import NEXT_EDITIONS, TABLES
 from landfall.sources.schemas import DEMOGRAPHICS_HEADERS, MONTHLY_FILE, RAW_AIRPORTS
 
 STATES = {"Alder": "AA", "Birch (State)": "BB", "Cedar": "CC", "Dogwood ": "DD", "Élm, Upper": "EE", "Fir": "FF"}
@@ -118,6 +118,12 @@ def write_tables(
     return str(folder)
 
 
+def add_next_editions(folder: str, cities: Sequence[dict] = (), airports: Sequence[dict] = ()) -> str:
+    for (table, name), rows in zip(NEXT_EDITIONS.items(), (cities, airports)):
+        pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table])), f"{folder}/{name}.parquet")
+    return folder
+
+
 def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

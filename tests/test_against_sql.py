@@ -11,12 +11,8 @@ STATEMENTS = {name: name for name in batch_jobs() if name in statement_files()}
     "build_demographics_dimension": "demographics_dimension",
     "build_arrival_details": "arrival_details",
     "build_fact_table": "fact_table",
-    "build_fact_before_month": "fact_before_february",
+    "build_airport_history": "airport_history",
     "preview_fact_table": "fact_preview",
-    "check_fact_nulls": "fact_null_patterns",
-    "check_fact_integrity": "fact_integrity",
-    "check_fact_zero_totals": "fact_state_totals",
-    "reconcile_fact_with_arrivals": "fact_reconciliation",
     "refresh_fact_monthly": "fact_table",
     "refresh_daily_dashboard": "year_end_dashboard",
     "upsert_refiled_arrivals": "current_entries",
@@ -34,6 +30,16 @@ STATEMENTS = {name: name for name in batch_jobs() if name in statement_files()}
     "approx_frequent_routes": "frequent_routes",
 }
 
+# The jobs that take a warehouse folder, in an order in which each leaves it fit for the next.
+WAREHOUSE_STATEMENTS = {
+    "build_fact_before_month": "fact_before_february",
+    "build_fact_from_stored_dimensions": "fact_table",
+    "check_fact_nulls": "fact_null_patterns",
+    "check_fact_integrity": "fact_integrity",
+    "check_fact_zero_totals": "fact_state_totals",
+    "reconcile_fact_with_arrivals": "fact_reconciliation",
+}
+
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("job", STATEMENTS)
@@ -42,8 +48,16 @@ def test_job_agrees_with_its_sql(spark, request, job, tables):
     assert_same(batch_jobs()[job](spark, folder), run_sql(folder, plain_sql(STATEMENTS[job])))
 
 
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
+def test_jobs_on_a_warehouse_agree_with_their_sql(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    batch_jobs()["build_all_dimensions"](spark, folder, str(tmp_path))
+    for job, statement in WAREHOUSE_STATEMENTS.items():
+        assert_same(batch_jobs()[job](spark, str(tmp_path)), run_sql(folder, plain_sql(statement)))
+
+
 def test_every_statement_is_in_use():
-    compared = "".join(plain_sql(name) for name in STATEMENTS.values())
+    compared = "".join(plain_sql(name) for name in (STATEMENTS | WAREHOUSE_STATEMENTS).values())
     assert [name for name, path in statement_files().items() if path.read_text() not in compared] == []
 
 

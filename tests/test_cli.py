@@ -35,6 +35,13 @@ def test_build_check_and_query(spark, tmp_path, capsys):
     assert tuples(spark.read.parquet(saved)) == [(2,)]
 
 
+def test_reconciling_fails_a_warehouse_that_the_standard_checks_pass(spark, tmp_path, tables_of):
+    data = tables_of(arrivals=[arrival(), arrival(i94addr="BB")], cities=[city()], airports=[airport()])
+    output = str(tmp_path / "output")
+    main(["build_fact_table", data, "--output-dir", output])
+    assert (main(["check", output]), main(["check", output, "--reconcile"])) == (0, 1)
+
+
 def test_a_stream_catches_up_and_ends(spark, tmp_path, capsys):
     raw, _ = write_delivery(tmp_path / "raw", [arrival()])
     assert main(["stream_arrivals_dimension", raw, f"{raw}/arrivals", str(tmp_path / "output")]) == 0

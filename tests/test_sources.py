@@ -5,7 +5,7 @@ import pytest
 from landfall.plans.dimensions import load_code_lookups
 from landfall.sources import ParquetTables, RawFiles, RawLayout, open_source
 from landfall.sources.delimited import read_delimited
-from landfall.sources.lookups import Lookups
+from landfall.sources.lookups import DOCUMENT_MEMBERS, Lookups
 from landfall.sources.monthly_files import read_monthly_files
 from landfall.sources.schemas import declare
 from tests import made_up
@@ -48,6 +48,24 @@ def test_two_state_names_may_not_share_a_code(spark, tables_of):
         load_code_lookups(spark, tables_of(states={"Alder": "AA", "Aspen": "AA"}))
 
 
+@pytest.mark.parametrize("member", DOCUMENT_MEMBERS)
+def test_a_repeated_key_is_named(spark, tmp_path, member):
+    lists = dict.fromkeys(DOCUMENT_MEMBERS, "{}") | {member: '{"7": "A", "8": "B", "7": "C"}'}
+    path = tmp_path / "codes.json"
+    path.write_text("{" + ", ".join(f'"{name}": {entries}' for name, entries in lists.items()) + "}")
+    with pytest.raises(Exception, match=f"{member} repeats the key 7"):
+        Lookups.from_document(spark, str(path)).entries().collect()
+
+
+def test_a_large_monthly_text_file_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    (tmp_path / "1.csv").write_text("cicid,i94port\n" + "".join(f"{number},P01\n" for number in range(10_000)))
+    for line_breaks, tasks in [(False, 9), (True, 1)]:
+        layout = RawLayout("{month}.csv", "csv", line_breaks_in_arrivals=line_breaks)
+        rows = RawFiles(spark, str(tmp_path), [1], layout).arrivals().selectExpr("cicid", "spark_partition_id() task")
+        assert tuples(rows.selectExpr("count(DISTINCT cicid)", "count(DISTINCT task)")) == [(10_000, tasks)]
+
+
 def test_a_lookup_document_must_have_all_three_lists(spark, tmp_path):
     path = tmp_path / "codes.json"
     path.write_text(json.dumps({"us_state_code": {}, "immigration_codes": {}}))

@@ -3,9 +3,18 @@ from types import SimpleNamespace
 import pytest
 
 from landfall.operators.grouping import summarise
+from landfall.session import run_together
 from landfall.sources.schemas import declare
+from landfall.storage import files
 from landfall.storage.merged_table import MergedTable
-from landfall.storage.scratch import SHARED_FOLDER_SETTING, materialize_and_measure, scratch_folder
+from landfall.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_and_measure,
+    release,
+    scratch_folder,
+    temporary_tables,
+)
 from landfall.storage.tables import CsvTable, ParquetTable
 from tests.comparing import tuples
 
@@ -84,9 +93,32 @@ def test_a_merge_that_stops_before_its_commit_has_changed_nothing(spark, tmp_pat
     assert content(table) == {1: 1, 2: 2, 3: 1}
 
 
+def test_partitions_are_merged_alone_and_earlier_readers_survive(spark, tmp_path, counts):
+    table = MergedTable(spark, str(tmp_path / "table"), COUNTS, "key")
+    table.merge(adding(counts(1, 2)), partitions=[1, 2])
+    opened = table.read()
+    for _ in range(3):
+        table.merge(adding(counts(2)), partitions=[2])
+    assert content(table) == {1: 1, 2: 4} and tuples(opened) == [(1, 1), (1, 2)]
+    assert [folder.split("-")[-2] for folder in table.expired_folders(kept_commits=2)] == ["000002"]
+
+    table.merge(lambda stored: stored.where("n < 0"), partitions=[1])
+    with pytest.raises(ValueError, match="outside the partitions"):
+        table.merge(adding(counts(3)), partitions=[2])
+    assert table.partition_sizes() == {2: 1}
+
+
+def test_only_scratch_tables_are_ever_released(spark):
+    lasting = materialize(spark.range(1))
+    with temporary_tables():
+        (passing,) = run_together(spark, lambda: materialize(spark.range(1)))
+    release(spark.read.parquet(*lasting.inputFiles()))
+    assert [files.exists(spark, table.inputFiles()[0]) for table in (lasting, passing)] == [True, False]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored, found = materialize_and_measure(spark.range(10), total="sum(id)")
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING)
     assert found == {"total": 45}
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 

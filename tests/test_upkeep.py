@@ -98,6 +98,17 @@ def test_a_dashboard_run_without_an_end_leaves_room_for_later_filings(spark, tab
         assert tuples(dashboard.select("arrivals", "last_run")) == [expected]
 
 
+@pytest.mark.parametrize("later_file", [1, 2], ids=["rest of the same file", "next file"])
+@pytest.mark.parametrize("options", [{}, {"filed_through": [date(2016, 6, 1)]}], ids=["default dates", "one date"])
+def test_deliveries_fed_one_by_one_count_like_one_run(spark, tables_of, output, later_file, options):
+    first = [arrival(cicid=64.0, dtadfile="20160301")] * 2 + [arrival(cicid=127.0, dtadfile=None)]
+    filings = {64.5: None, 65.0: "never", 126.0: "20160110", -1.0: "20160302"}
+    later = [arrival(cicid=number, dtadfile=text, file_month=later_file) for number, text in filings.items()]
+    for rows, expected in [(first, 3), (later, 7), (first + later, 7)]:
+        dashboard = refresh_daily_dashboard(spark, tables_of(arrivals=rows), output, **options)
+        assert tuples(dashboard.select("arrivals")) == [(expected,)]
+
+
 def test_the_latest_record_wins_whatever_the_order_of_the_files(spark, tables_of, output):
     first = [arrival(admnum=5, cicid=9.0)] * 2 + [arrival(admnum=0)]
     second = [arrival(admnum=5, file_month=2, cicid=1.0), arrival(admnum=5, file_month=2, cicid=2.0, depdate=None)]
@@ -109,22 +120,35 @@ def test_the_latest_record_wins_whatever_the_order_of_the_files(spark, tables_of
     assert tuples(set_aside.select("file_month")) == [(1,), (2,)]
 
 
-def test_a_refiling_rewrites_no_history_and_needs_its_commit(spark, tables_of, output, monkeypatch):
+def test_a_few_refilings_rewrite_no_history_and_need_their_commit(spark, tables_of, output, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    table = CurrentEntries(spark, f"{output}/current_entries")
-    upsert_refiled_arrivals(spark, tables_of(arrivals=[arrival(admnum=5), arrival(admnum=6)]), output)
-    january = set(table.timely.read().inputFiles())
-    rows = [arrival(admnum=5, file_month=2), arrival(admnum=7, file_month=2, arrdate=day("2016-02-01"))]
+    entries, originals = CurrentEntries(spark, f"{output}/current_entries"), [(number, 1) for number in range(1, 31)]
+    upsert_refiled_arrivals(spark, tables_of(arrivals=[arrival(admnum=number) for number, _ in originals]), output)
+    january = entries.read().inputFiles()
+    rows = [arrival(admnum=number, file_month=2) for number in (1, 31)]
+    rows += [arrival(admnum=32, file_month=2, arrdate=day("2016-02-01"))]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("landfall.storage.files.create_text", stop)
         upsert_refiled_arrivals(spark, tables_of(arrivals=rows), output)
-    assert tuples(table.read().select("admnum", "versions")) == [(5, 1), (6, 1)]
+    assert sorted(tuples(entries.read().select("admnum", "versions"))) == originals
+
+    amended = upsert_refiled_arrivals(spark, tables_of(arrivals=rows), output)
+    assert sorted(tuples(amended.select("admnum", "versions"))) == [(1, 2), *originals[1:], (31, 1), (32, 1)]
+    assert entries.table.read([1]).inputFiles() == january
+    assert entries.table.partition_sizes() == {1: 30, -1: 2, 2: 1}
+    assert amended._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 3
+
+    assert tuples(upsert_refiled_arrivals(spark, tables_of(), output, compact=True)) == tuples(amended)
+    assert entries.table.partition_sizes() == {1: 31, 2: 1}
+
 
-    upsert_refiled_arrivals(spark, tables_of(arrivals=rows), output)
-    assert tuples(table.read().select("admnum", "versions")) == [(5, 2), (6, 1), (7, 1)]
-    assert january < set(table.timely.read().inputFiles())
+def test_many_amendments_are_folded_in(spark, tables_of, output):
+    rows = [arrival(admnum=number) for number in range(1, 21)]
+    rows += [arrival(admnum=month, file_month=month) for month in (2, 3, 4)]
+    assert upsert_refiled_arrivals(spark, tables_of(arrivals=rows), output).where("versions = 2").count() == 3
+    assert CurrentEntries(spark, f"{output}/current_entries").table.partition_sizes() == {1: 20}
 
 
 def test_dropped_rows_are_kept_whole_with_their_first_reason(spark, tables_of, output):
