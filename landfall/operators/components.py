@@ -12,7 +12,7 @@ from landfall.operators.grouping import summarise
 from landfall.operators.hashing import scramble
 from landfall.operators.skew import HotKeys
 from landfall.session import ship_package
-from landfall.storage.scratch import materialize, materialize_and_measure, release
+from landfall.storage.scratch import materialize_and_measure, release
 
 EDGES_PER_TASK = 250_000
 
@@ -26,15 +26,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     2020), until no edge is left. In each step every node takes the name of the node with the least hash that some
     task can reach from it within a batch of ``edges_per_task`` edges, and nodes of one name become one. That
     removes at least a fixed share of the nodes even from a long chain, so steps are logarithmic in number and ever
-    cheaper. Neighbours are only aggregated, never listed, and nodes with very many edges are salted in the joins.
+    cheaper. Neighbours are only aggregated, never listed, and nodes with very many rows are salted in the joins.
     """
     ship_package(edges.sparkSession)
     steps = []
     edges = dealt = edges.select("a", "b")
     while True:
-        names = materialize(_least_reachable(dealt, len(steps), edges_per_task))
-        hubs = HotKeys.find(names, ["node"], "degree")
-        steps.append((names.drop("degree"), hubs))
+        names, seen = materialize_and_measure(
+            _least_reachable(dealt, len(steps), edges_per_task), load="coalesce(max(load), 0)"
+        )
+        hubs = HotKeys.find(names, ["node"], "load", seen["load"])
+        steps.append((names.drop("load"), hubs))
         contracted, left = materialize_and_measure(_renamed(edges, names, hubs), edges="count(*)")
         release(edges)
         edges = contracted
@@ -53,9 +55,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _least_reachable(edges: DataFrame, step: int, batch_size: int) -> DataFrame:
     offers = edges.mapInArrow(
-        partial(_offer_names, step=step, batch_size=batch_size), "node long, offer long, rank long, degree long"
+        partial(_offer_names, step=step, batch_size=batch_size), "node long, offer long, rank long, load long"
     )
-    return summarise(offers, ["node"], component="min_by(offer, rank)", degree="sum(degree)")
+    return summarise(offers, ["node"], component="min_by(offer, rank)", load="sum(load)")
 
 
 def _renamed(edges: DataFrame, names: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -70,7 +72,9 @@ def _offer_names(batches: Iterable[pa.RecordBatch], step: int, batch_size: int)
         hashes = scramble(scramble(ends.view(np.uint64)) + np.uint64(step)).view(np.int64)
         ranks, first, places, degrees = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         nodes, roots = ends.ravel()[first], _least_linked(places.reshape(2, -1), len(ranks))
-        yield pa.record_batch({"node": nodes, "offer": nodes[roots], "rank": ranks[roots], "degree": degrees})
+        # A node is the join key of its own edges, and later of all nodes that take its name.
+        loads = degrees + np.bincount(roots, minlength=len(nodes))
+        yield pa.record_batch({"node": nodes, "offer": nodes[roots], "rank": ranks[roots], "load": loads})
 
 
 def _in_batches_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:

@@ -50,9 +50,12 @@ def nearest_target(points: DataFrame, targets: DataFrame, direct_candidates: int
     while True:
         pairs = _candidate_cells(points, places, open_pairs, parent, side_km)
         done = "true" if side_km < _TIE_KM else f"candidates <= {direct_candidates:d}"
-        pairs, left = materialize_and_measure(pairs.selectExpr("*", f"{done} AS done"), open="count_if(NOT done)")
-        settled.append(_candidates_of_points(points, places, pairs.where("done"), side_km))
-        if not left["open"]:
+        pairs, seen = materialize_and_measure(
+            pairs.selectExpr("*", f"{done} AS done"), open="count_if(NOT done)", fullest="coalesce(max(points), 0)"
+        )
+        piles = HotKeys.find(pairs.where("done"), ["point_cell"], "points", seen["fullest"])
+        settled.append(_candidates_of_points(points, places, pairs.where("done"), side_km, piles))
+        if not seen["open"]:
             break
         open_pairs = pairs.where("NOT done").selectExpr("point_cell AS point_parent", "target_cell AS target_parent")
         parent, side_km = grid.cell_of(side_km), side_km / grid.REFINEMENT
@@ -92,9 +95,10 @@ def _candidate_cells(
     )
 
 
-def _candidates_of_points(points: DataFrame, places: DataFrame, pairs: DataFrame, side_km: float) -> DataFrame:
+def _candidates_of_points(
+    points: DataFrame, places: DataFrame, pairs: DataFrame, side_km: float, piles: HotKeys
+) -> DataFrame:
     cell = grid.cell_of(side_km)
     candidates = pairs.join(places.selectExpr(f"{cell} AS target_cell", "target"), "target_cell")
     placed = points.selectExpr("*", f"{cell} AS point_cell")
-    piles = HotKeys.find(pairs, ["point_cell"], "points")
     return piles.join(placed, candidates.selectExpr("point_cell", "target"), ["point_cell"], spread_by="id")

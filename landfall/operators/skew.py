@@ -4,36 +4,45 @@ Adaptive execution splits a partition only once it is large in bytes, which a pi
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from landfall.functions.codes import decode
+from landfall.functions.codes import is_one_of
 from landfall.operators.grouping import SALTS
 
 ROWS_PER_SALT = 10_000
 
-# Any key beyond this many of the heaviest holds less than that fraction of the rows.
-_MOST_KEYS = 64
+# Any key beyond this many of the heaviest holds less than that fraction of the rows, and so fits an ordinary task.
+_MOST_KEYS = 10_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash of each hot key, and the number of parts into which its rows are to be split."""
+    """For each number of parts, a power of two, the hashes of the keys whose rows are to be split into so many."""
 
-    salts: dict[int, int]
+    salts: dict[int, list[int]]
 
     @classmethod
-    def find(cls, stored: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
-        """Pick the heaviest keys from a stored table that tells the ``size`` of each."""
-        heavy = stored.where(f"{size} > {ROWS_PER_SALT}").selectExpr(f"xxhash64({', '.join(keys)})", f"{size} AS size")
-        heaviest = heavy.distinct().orderBy("size", ascending=False).take(_MOST_KEYS)
-        return cls({key: min(SALTS, math.ceil(rows / ROWS_PER_SALT)) for key, rows in heaviest})
+    def find(cls, stored: DataFrame, keys: Sequence[str], size: str, largest: float = math.inf) -> "HotKeys":
+        """Pick the heaviest keys from a stored table that tells the ``size`` of each.
+
+        If the ``largest`` size was measured while the table was written, and is not hot, no job is needed.
+        """
+        salts = defaultdict(list)
+        if largest > ROWS_PER_SALT:
+            heavy = stored.where(f"{size} > {ROWS_PER_SALT}").selectExpr(f"xxhash64({', '.join(keys)})", f"{size} size")
+            for key, rows in heavy.distinct().orderBy("size", ascending=False).take(_MOST_KEYS):
+                salts[min(SALTS, 2 ** math.ceil(math.log2(rows / ROWS_PER_SALT)))].append(key)
+        return cls(dict(salts))
 
     def parts(self, keys: Sequence[str]) -> str:
         """An expression for the number of parts of a row's key: 1 unless it is hot."""
-        return decode(f"xxhash64({', '.join(keys)})", self.salts, otherwise="1")
+        key = f"xxhash64({', '.join(keys)})"
+        cases = " ".join(f"WHEN {is_one_of(key, hashes)} THEN {parts}" for parts, hashes in self.salts.items())
+        return f"CASE {cases} ELSE 1 END" if cases else "1"
 
     def join(
         self, many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
