@@ -1,10 +1,12 @@
 """A corpus as flat files of token ids that a trainer can memory-map.
 
-A folder holds one pair of files per shard and a Parquet table ``manifest``:
+A folder holds three files per shard and a Parquet table ``manifest``:
 
 - ``<name>.tokens``: the ids of the shard's documents in a row, as little-endian unsigned integers of
   ``bytes_per_id`` bytes, with no header.
-- ``<name>.index``: Arrow IPC batches with each document's ``doc_id`` and its 64-bit ``start`` and ``end`` in that file.
+- ``<name>.offsets``: where each document starts in that file and where the last one ends, counted in ids, as
+  little-endian unsigned 64-bit integers, with no header.
+- ``<name>.docs``: the ``doc_id`` of each document, as an Arrow IPC stream.
 - ``manifest``: ``shard, name, bytes_per_id, n_docs, n_tokens, doc_base, token_base``. The bases are prefix sums
   over the shards, so the shards read as one stream in the order of ``doc_id``.
 
@@ -32,7 +34,8 @@ from landfall.llm.encoding import Encoder
 from landfall.storage import files
 
 _SHARDS = "shard int, name string, bytes_per_id int, n_docs long, n_tokens long"
-_INDEX = pa.schema({"doc_id": pa.int64(), "start": pa.uint64(), "end": pa.uint64()})
+_DOC_IDS = pa.schema({"doc_id": pa.int64()})
+_OFFSET_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -106,17 +109,25 @@ def write_token_files(
 def read_shard(folder_uri: str, name: str, bytes_per_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Batches of a shard: document ids, the offsets around each document, and the token ids from first to last offset.
 
-    The token ids are views of the memory-mapped file. A store that cannot be mapped is read range by range instead.
+    Offsets and token ids are views of the memory-mapped files. A store that cannot be mapped is read range by range.
     """
     system, folder = fs.FileSystem.from_uri(folder_uri)
     open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
-    with open_file(f"{folder}/{name}.tokens") as tokens, open_file(f"{folder}/{name}.index") as index_file:
-        index = pa.ipc.open_file(index_file)
-        for batch in map(index.get_batch, range(index.num_record_batches)):
-            offsets = np.concatenate([batch["start"].to_numpy(), batch["end"].to_numpy()[-1:]]).astype(np.int64)
-            tokens.seek(offsets[0] * bytes_per_id)
-            content = tokens.read_buffer((offsets[-1] - offsets[0]) * bytes_per_id)
-            yield batch["doc_id"], offsets, np.frombuffer(content, f"<u{bytes_per_id}")
+    with (
+        open_file(f"{folder}/{name}.tokens") as token_file,
+        open_file(f"{folder}/{name}.offsets") as offset_file,
+        open_file(f"{folder}/{name}.docs") as doc_file,
+    ):
+        done = 0
+        for docs in pa.ipc.open_stream(doc_file):
+            offsets = _read_numbers(offset_file, _OFFSET_BYTES, done, done + len(docs) + 1).view("<i8")
+            yield docs["doc_id"], offsets, _read_numbers(token_file, bytes_per_id, offsets[0], offsets[-1])
+            done += len(docs)
+
+
+def _read_numbers(file: pa.NativeFile, width: int, start: int, end: int) -> np.ndarray:
+    file.seek(start * width)
+    return np.frombuffer(file.read_buffer((end - start) * width), f"<u{width}")
 
 
 def _write_shard(
@@ -133,14 +144,17 @@ def _write_shard(
     shard, n_docs, n_tokens = TaskContext.get().partitionId(), 0, 0
     name = f"shard-{shard:06d}-{uuid4().hex[:12]}"
     with (
-        system.open_output_stream(f"{folder}/{name}.tokens") as tokens,
-        system.open_output_stream(f"{folder}/{name}.index") as index_file,
-        pa.ipc.new_file(index_file, _INDEX) as index,
+        system.open_output_stream(f"{folder}/{name}.tokens") as token_file,
+        system.open_output_stream(f"{folder}/{name}.offsets") as offset_file,
+        system.open_output_stream(f"{folder}/{name}.docs") as doc_file,
+        pa.ipc.new_stream(doc_file, _DOC_IDS) as doc_ids,
     ):
+        offset_file.write(bytes(_OFFSET_BYTES))
         for docs in chain([first], pieces):
             ids, bounds = encoder.encode(docs["text"])
-            tokens.write(np.insert(ids.astype(f"<u{bytes_per_id}"), bounds[1:], end_id))
-            offsets = n_tokens + bounds + np.arange(len(bounds))
-            index.write_batch(pa.RecordBatch.from_arrays([docs["doc_id"], offsets[:-1], offsets[1:]], schema=_INDEX))
-            n_docs, n_tokens = n_docs + len(docs), int(offsets[-1])
+            ends = n_tokens + np.cumsum(np.diff(bounds) + 1)
+            token_file.write(np.insert(ids.astype(f"<u{bytes_per_id}"), bounds[1:], end_id))
+            offset_file.write(ends.astype(f"<u{_OFFSET_BYTES}"))
+            doc_ids.write_batch(pa.record_batch([docs["doc_id"]], schema=_DOC_IDS))
+            n_docs, n_tokens = n_docs + len(docs), int(ends[-1])
     yield [[shard], [name], [bytes_per_id], [n_docs], [n_tokens]]

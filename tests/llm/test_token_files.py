@@ -72,6 +72,8 @@ def test_the_shards_are_one_flat_stream_in_the_order_of_ids(documents, tmp_path,
     shards = stored.manifest().orderBy("token_base").collect()
     flat = np.concatenate([np.memmap(folder / f"{shard.name}.tokens", dtype, "r") for shard in shards])
     assert len(shards) == 4 and flat.tolist() == sum(expected, [])
+    offsets = [shard.token_base + np.memmap(folder / f"{shard.name}.offsets", "<u8", "r")[:-1] for shard in shards]
+    assert np.concatenate(offsets).tolist() == [row[1] for row in found]
 
 
 def test_leftovers_of_a_lost_task_are_ignored_and_finished_files_are_safe(documents, tmp_path):
