@@ -16,8 +16,9 @@ from landfall.storage.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier chain, fitted on the labelled ones, finds toxic."""
-    return drop_toxic(docs, jobs.toxicity_chain(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents that a classifier chain, fitted on the folder's labelled documents, finds toxic."""
+    examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, jobs.toxicity_chain(examples, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
