@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.codes import VISA_CATEGORIES
+from landfall.functions.codes import VISA_CATEGORIES, is_one_of
 from landfall.functions.parsing import date_literal
 from landfall.operators.grouping import summarise
 from landfall.operators.joins import broadcast_if_small
 from landfall.session import run_together
 from landfall.sources.schemas import declare
+from landfall.star.dataset import Dataset
 from landfall.storage.merged_table import MergedTable
 from landfall.storage.scratch import materialize, materialize_and_measure, temporary_tables
 from landfall.storage.tables import ParquetTable
@@ -47,7 +48,7 @@ class Dashboard:
         self._taken = ParquetTable(spark, f"{folder}/taken", _TAKEN, "run")
 
     @temporary_tables()
-    def merge(self, arrivals: DataFrame, days: Sequence[date]) -> None:
+    def merge(self, dataset: Dataset, days: Sequence[date]) -> None:
         """Run once for each of the rising ``days``, taking the new records that were filed by then or bear no date.
 
         A day that brings no record counts as a run only if it is later than all before. ``date.max`` never is.
@@ -56,7 +57,7 @@ class Dashboard:
         run, reached = len(past_days), max(set(past_days) - {date.max}, default=date.min)
 
         cases = " ".join(f"WHEN filed_date <= {date_literal(day)} THEN {place}" for place, day in enumerate(days))
-        new = self._not_taken(arrivals, run).selectExpr("*", f"CASE WHEN filed_date IS NULL THEN 0 {cases} END AS due")
+        new = self._not_taken(dataset, run).selectExpr("*", f"CASE WHEN filed_date IS NULL THEN 0 {cases} END AS due")
         counts = {"arrivals": "count(*)", **_VISA_COUNTS, "last_filed": "max(filed_date)"}
         changes = summarise(new, ["due", "arrival_date", "state_code"], **counts)
         marks = summarise(new, ["due", *_ID_BLOCK], bits="bit_or(shiftleft(1L, bit))")
@@ -71,8 +72,12 @@ class Dashboard:
                 additions = changes.where(f"due = {place}").selectExpr("* EXCEPT (due)", f"{run} AS last_run")
                 self.table.merge(partial(_added, additions), batch=f"{run}:{day}")
 
-    def _not_taken(self, arrivals: DataFrame, last_run: int) -> DataFrame:
-        taken = summarise(self._taken.read_or_empty().where(f"run <= {last_run}"), _ID_BLOCK, taken="bit_or(bits)")
+    def _not_taken(self, dataset: Dataset, last_run: int) -> DataFrame:
+        """The usable, dated arrivals that no run has marked. Only the marks of the dataset's own files are read."""
+        of_these_files = is_one_of("file_month", dataset.source.file_months() if last_run else ())
+        marks = self._taken.read_or_empty().where(f"run <= {last_run} AND {of_these_files}")
+        taken = summarise(marks, _ID_BLOCK, taken="bit_or(bits)")
+        arrivals = dataset.usable_arrivals().where("arrival_date IS NOT NULL")
         numbered = arrivals.selectExpr("*", f"{_BIT} AS bit", f"cicid - {_BIT} AS first_id")
         return numbered.join(broadcast_if_small(taken), _ID_BLOCK, "left").where("bit_get(coalesce(taken, 0), bit) = 0")
 

@@ -80,8 +80,7 @@ def refresh_daily_dashboard(
     was filed by that date, however much earlier, or has no valid filing date. ``date.max`` takes all that is left.
     """
     dashboard = Dashboard(spark, output_path(spark, output_dir, "dashboard"))
-    arrivals = Dataset(spark, data).usable_arrivals().where("arrival_date IS NOT NULL")
-    dashboard.merge(arrivals, sorted(set(filed_through)))
+    dashboard.merge(Dataset(spark, data), sorted(set(filed_through)))
     return dashboard.table.read()
 
 
