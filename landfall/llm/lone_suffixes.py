@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from landfall.llm.corpus import map_texts
 from landfall.llm.words import RollingHash, Words, covered
 from landfall.operators.grouping import summarise
+from landfall.storage.scratch import materialize, release
 
 # A run of windows travels as one number: its start times this, plus its length.
 _RUN_BASE = 2**16
@@ -26,7 +27,7 @@ _PASSAGES = "doc_id long, variant int, start long, text string"
 
 
 def open_passages(docs: DataFrame, window_words: int) -> DataFrame:
-    """``doc_id, variant, start, text``: the passages of ``docs`` that hold every window which may occur twice.
+    """A stored table ``doc_id, variant, start, text`` of passages that hold every window which may occur twice.
 
     ``docs`` has ``doc_id, variant, text`` and is read twice. ``start`` counts words, and ``text`` joins them by spaces.
     """
@@ -34,8 +35,11 @@ def open_passages(docs: DataFrame, window_words: int) -> DataFrame:
     place = {name: f"min({name})" for name in ("doc_id", "variant", "run")}
     lone = summarise(anchors, ["anchor"], uses="count(*)", **place).where("uses = 1").select(*place)
     per_document = summarise(lone.repartition("doc_id", "variant"), ["doc_id", "variant"], runs="collect_list(run)")
-    marked = docs.join(per_document.hint("shuffle_hash"), ["doc_id", "variant"], "left")
-    return map_texts(marked, partial(_passages, window_words=window_words), _PASSAGES)
+    lone_runs = materialize(per_document)
+    marked = docs.join(lone_runs.hint("shuffle_hash"), ["doc_id", "variant"], "left")
+    passages = materialize(map_texts(marked, partial(_passages, window_words=window_words), _PASSAGES))
+    release(lone_runs)
+    return passages
 
 
 def _anchors(docs: pa.RecordBatch, window_words: int) -> list:

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landfall.llm.bloom import BloomFilter
 from landfall.llm.corpus import id_and_text, map_batches, map_texts
@@ -106,12 +107,9 @@ def _identified(docs: DataFrame) -> DataFrame:
 def _repeats(docs: DataFrame, min_words: int, group_suffixes: int) -> DataFrame:
     if min_words < 1 or group_suffixes < _PREFIXES_PER_GROUP:
         raise ValueError(f"min_words must be at least 1, and group_suffixes at least {_PREFIXES_PER_GROUP}")
-    spark = docs.sparkSession
-    with changed_settings(spark, _FREE_SHUFFLE_FILES):
-        passages = materialize(open_passages(docs.where("doc_id IS NOT NULL"), min_words))
-        shared = spark.sparkContext.broadcast(_partition(passages, min_words, group_suffixes))
-        blocks = map_texts(passages, lambda batch: _deal(batch, shared.value), _BLOCKS)
-        gathered = blocks.repartition("group").sortWithinPartitions("group")
+    with changed_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        passages = open_passages(docs.where("doc_id IS NOT NULL"), min_words)
+        gathered = _in_groups(passages, _partition(passages, min_words, group_suffixes))
         leaves = materialize(map_batches(gathered, partial(_search_subtrees, depth=min_words), _LEAVES))
         release(passages)
         repeats = materialize(_chained(_with_split_nodes_joined(leaves), min_words))
@@ -132,7 +130,7 @@ def _partition(passages: DataFrame, depth: int, group_suffixes: int) -> _Partiti
             most="coalesce(max(n), 0)",
         )
         if not capacity:
-            per_task = seen["suffixes"] // (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+            per_task = seen["suffixes"] // int(spark.conf.get("spark.sql.shuffle.partitions"))
             group_size = min(group_suffixes, max(per_task, _SMALLEST_GROUP))
             plan, capacity = replace(plan, groups=seen["suffixes"] // group_size + 1), group_size // _PREFIXES_PER_GROUP
         if seen["most"] <= capacity:
@@ -149,10 +147,21 @@ def _count_prefixes(passages: pa.RecordBatch, plan: _Partitioning) -> list:
     return list(np.unique(prefixes[undecided].view(np.int64), return_counts=True))
 
 
+def _in_groups(passages: DataFrame, plan: _Partitioning) -> DataFrame:
+    """The blocks of suffixes, with a task for each group.
+
+    Passages that begin alike are dealt by the same task, so that the suffixes of copies compress to almost nothing.
+    """
+    shared, order = passages.sparkSession.sparkContext.broadcast(plan), [F.substring("text", 1, 40), F.col("doc_id")]
+    alike = passages.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = map_texts(alike, lambda batch: _deal(batch, shared.value), _BLOCKS)
+    return blocks.repartitionById(plan.groups, F.expr(f"int(pmod(group, {plan.groups}))")).sortWithinPartitions("group")
+
+
 def _deal(passages: pa.RecordBatch, plan: _Partitioning) -> list:
     """One compressed block of suffixes for each group that gets any.
 
-    A window that alone is too common for a group is split by document. Its parts go to groups with negative numbers.
+    A window that alone is too common for a group is split by place. Its parts go to groups with negative numbers.
     """
     words = Words.of(passages["text"])
     starts, prefixes, too_common = plan.prefixes(words)
@@ -164,7 +173,8 @@ def _deal(passages: pa.RecordBatch, plan: _Partitioning) -> list:
 
     groups = (prefixes % np.uint64(plan.groups)).view(np.int64)
     if plan.salts > 1:
-        salts = scramble(places["doc_id"][too_common].view(np.uint64)) % np.uint64(plan.salts)
+        split = places[too_common]
+        salts = scramble(split["doc_id"].view(np.uint64) + split["start"]) % np.uint64(plan.salts)
         groups[too_common] = -1 - (groups[too_common] + salts.view(np.int64)) % plan.groups
 
     order = np.argsort(groups, kind="stable")
