@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 from landfall.llm.corpus import id_and_text, map_texts, without
 from landfall.llm.words import Words, ranges, string_hashes
 from landfall.operators.components import connected_components
-from landfall.operators.grouping import summarise, with_group_totals
+from landfall.operators.grouping import summarise
 from landfall.operators.skew import HotKeys
 from landfall.storage.scratch import materialize, materialize_and_measure, release
 
@@ -67,7 +67,9 @@ def near_duplicate_groups(
     linked = materialize(connected_components(links).withColumnRenamed("node", "bits").join(distinct, "bits"))
     release(links)
 
-    named = with_group_totals(linked, "component", "bits", least_id=("min", "first_id")).select("bits", "least_id")
+    least = materialize(summarise(linked, ["component"], least_id="min(first_id)", members="count(*)"))
+    large = HotKeys.find(least, ["component"], "members")
+    named = large.join(linked, least, ["component"], spread_by="bits").select("bits", "least_id")
     groups = distinct.join(named, "bits", "left").selectExpr("bits", "coalesce(least_id, first_id) AS component_id")
     members = HotKeys.find(distinct, ["bits"], "copies").join(printed, groups, ["bits"], spread_by="doc_id")
     return members.selectExpr("doc_id", "lower(lpad(hex(bits), 16, '0')) AS fingerprint", "component_id")
