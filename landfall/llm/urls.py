@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.codes import literal
 from landfall.operators.grouping import summarise
+from landfall.operators.partitioning import spread
 from landfall.operators.skew import HotKeys
 from landfall.storage.scratch import materialize, materialize_and_measure, release
 
@@ -94,8 +95,9 @@ def mine_rules(
     )
     least = max(min_urls, min_support * seen["urls"])
     candidates = _frequent_sets(labelled, least, tokens_per_example)
-    met = _with_matches(labelled, candidates).selectExpr("blocked", "explode(matches) AS candidate")
-    counts = summarise(met, ["candidate"], blocked="count_if(blocked)", urls="count(*)")
+    kinds = spread(summarise(labelled, ["tokens"], blocked="count_if(blocked)", urls="count(*)"), "tokens", "urls")
+    met = _with_matches(kinds, candidates).selectExpr("blocked", "urls", "explode(matches) AS candidate")
+    counts = summarise(met, ["candidate"], blocked="sum(blocked)", urls="sum(urls)")
     confident = {
         candidates[number]: MinedRule(candidates[number], blocked / seen["urls"], blocked / urls)
         for number, blocked, urls in counts.where(counts.blocked / counts.urls >= min_confidence).collect()
