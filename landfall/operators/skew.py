@@ -26,16 +26,23 @@ class HotKeys:
     salts: dict[int, list[int]]
 
     @classmethod
-    def find(cls, stored: DataFrame, keys: Sequence[str], size: str, largest: float = math.inf) -> "HotKeys":
+    def find(
+        cls,
+        stored: DataFrame,
+        keys: Sequence[str],
+        size: str,
+        largest: float = math.inf,
+        rows_per_salt: int | None = None,
+    ) -> "HotKeys":
         """Pick the heaviest keys from a stored table that tells the ``size`` of each.
 
         If the ``largest`` size was measured while the table was written, and is not hot, no job is needed.
         """
-        salts = defaultdict(list)
-        if largest > ROWS_PER_SALT:
-            heavy = stored.where(f"{size} > {ROWS_PER_SALT}").selectExpr(f"xxhash64({', '.join(keys)})", f"{size} size")
+        salts, limit = defaultdict(list), rows_per_salt or ROWS_PER_SALT
+        if largest > limit:
+            heavy = stored.where(f"{size} > {limit}").selectExpr(f"xxhash64({', '.join(keys)})", f"{size} AS size")
             for key, rows in heavy.distinct().orderBy("size", ascending=False).take(_MOST_KEYS):
-                salts[min(SALTS, 2 ** math.ceil(math.log2(rows / ROWS_PER_SALT)))].append(key)
+                salts[min(SALTS, 2 ** math.ceil(math.log2(rows / limit)))].append(key)
         return cls(dict(salts))
 
     def parts(self, keys: Sequence[str]) -> str:
