@@ -1,10 +1,13 @@
 """Keeping a warehouse's fact table current without counting all arrivals again."""
 
+import json
+from collections.abc import Collection
 from functools import cached_property
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
+from landfall.functions.codes import is_one_of
 from landfall.operators.grouping import summarise
 from landfall.plans.warehouse import Warehouse
 from landfall.session import run_together
@@ -40,33 +43,38 @@ class MonthlyFact:
         self.counts = MergedTable(warehouse.spark, f"{warehouse.folder}/fact_counts", FILE_COUNTS, "file_month")
         self.editions = MergedTable(warehouse.spark, f"{warehouse.folder}/fact_editions", FACT)
 
-    def changed_files(self) -> list[int]:
-        """The files whose stored arrivals are not those last counted. Reads no rows."""
-        counted = dict(batch.split(":")[1:] for batch in self.counts.merged_batches())
-        stored = self.warehouse.arrivals.partitions()
-        return [month for month in stored if counted.get(str(month)) != self._signature(month)]
-
-    def recount(self, file_month: int) -> None:
-        batch = f"{len(self.counts.merged_batches())}:{file_month}:{self._signature(file_month)}"
-        arrivals = self.warehouse.arrivals.read().where(f"file_month = {file_month:d}")
-        self.counts.merge(lambda _: count_arrivals(arrivals, "file_month", *COUNT_KEYS), batch, [file_month])
-
-    def rows(self) -> DataFrame:
-        """The fact as the counts now stand, in ranges of ``FACT_ORDER``."""
-        counts = self.counts.read(self.warehouse.arrivals.partitions())
-        totals = summarise(counts, COUNT_KEYS, arrivals="sum(arrivals)")
-        return fact_rows(totals.repartitionByRange(*FACT_ORDER), self._context)
-
-    def add_edition(self) -> None:
-        """Store the fact as it now stands beside its earlier editions, whose readers are not disturbed."""
-        self.editions.merge(lambda _: self.rows())
+    def recount(self) -> list[int]:
+        """Count in one scan the files whose arrivals are not those last counted. Returns those never counted before."""
+        batches, arrivals = self.counts.merged_batches(), self.warehouse.arrivals
+        counted = dict(pair for batch in batches for pair in json.loads(batch)["files"])
+        stored = {month: self._signature(month) for month in arrivals.partitions()}
+        if changed := {month: signature for month, signature in stored.items() if counted.get(month) != signature}:
+            counts = count_arrivals(arrivals.read().where(is_one_of("file_month", changed)), "file_month", *COUNT_KEYS)
+            batch = json.dumps({"number": len(batches), "files": list(changed.items())})
+            self.counts.merge(lambda _: counts, batch, changed.keys())
+        return sorted(stored.keys() - counted.keys())
+
+    def rows(self, later_files: Collection[int] = ()) -> DataFrame:
+        """The fact of all counted files but the later ones, in ranges of ``FACT_ORDER``."""
+        counts = self.counts.read(set(self.warehouse.arrivals.partitions()) - set(later_files))
+        # Ranges of the order also keep equal keys together, so one shuffle serves the sum and the order.
+        totals = summarise(counts.repartitionByRange(*FACT_ORDER), COUNT_KEYS, arrivals="sum(arrivals)")
+        return fact_rows(totals, self._context)
+
+    def add_edition(self, rows: DataFrame) -> None:
+        """Store a state of the fact beside its earlier editions, whose readers are not disturbed."""
+        self.editions.merge(lambda _: rows)
 
     def publish(self) -> DataFrame:
-        """Count what has changed, write the fact where checks and views read it, and return it as a new edition."""
-        for month in self.changed_files():
-            self.recount(month)
+        """Bring the fact up to date, with an edition after each new file, and return the last edition.
+
+        That one is also written where checks and views read the fact.
+        """
+        new_files = self.recount()
+        for taken in range(1, len(new_files)):
+            self.add_edition(self.rows(later_files=new_files[taken:]))
         rows = self.rows()
-        run_together(self.warehouse.spark, self.add_edition, lambda: self.warehouse.store_fact(rows))
+        run_together(self.warehouse.spark, lambda: self.add_edition(rows), lambda: self.warehouse.store_fact(rows))
         return self.editions.read()
 
     @cached_property

@@ -45,8 +45,7 @@ class MonthlyUpdate:
         warehouse, fact = self.warehouse, MonthlyFact(self.warehouse)
         warehouse.require("airports", "demographics")
         self.loader.replace(file_month, delivery)
-        for month in fact.changed_files():
-            fact.recount(month)
+        fact.recount()
         fact_rows, digest = run_together(
             warehouse.spark, lambda: warehouse.store_fact(fact.rows()), lambda: self._digest(file_month)
         )

@@ -15,19 +15,8 @@ IS_ENTRY = f"({HAS_ADMISSION} AND arrival_date IS NOT NULL)"
 
 def latest_records(records: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
     """One row per entry: ``file_month``, ``id`` and ``columns`` of its last filed record, and any aggregates."""
-    return _one_record_per_entry(records, "max", columns, measures)
-
-
-def first_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per entry: ``file_month``, ``id`` and ``columns`` of its first filed record."""
-    return _one_record_per_entry(records, "min", columns, {})
-
-
-def _one_record_per_entry(
-    records: DataFrame, extreme: str, columns: Sequence[str], measures: dict[str, str]
-) -> DataFrame:
     # As an aggregate rather than a window, each task keeps one record per entry before the shuffle.
-    record = f"{extreme}(struct(file_month, id, {', '.join(columns)}))"
+    record = f"max(struct(file_month, id, {', '.join(columns)}))"
     entries = summarise(records.where(IS_ENTRY), ENTRY_KEY, record=record, **measures)
     return entries.selectExpr(*ENTRY_KEY, "record.*", *measures)
 
