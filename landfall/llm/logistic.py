@@ -9,7 +9,7 @@ _FIRST_STEP_SIZE = 0.4
 _MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
 
 # A word's weight has to lower the summed log loss by this much per unit.
-_WORD_COST = 0.05
+_WORD_COST = 0.25
 _RIDGE = 1.0
 
 # The share of the words of positive examples that each step hides.
