@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.operators.joins import join_null_safe
+from landfall.operators.skew import HotKeys
 from landfall.session import ship_package
 from landfall.storage.scratch import materialize_and_measure
 
@@ -18,6 +19,7 @@ from landfall.storage.scratch import materialize_and_measure
 SLICE_BYTES = 2 * 1024 * 1024
 
 BROADCAST_ROWS = 500_000
+DOCUMENTS_PER_SALT = 128
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,6 +58,11 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], s
     return map_batches(rows, lambda batches: map(function, slices(batches)), schema)
 
 
+def common_keys(counts: DataFrame, keys: Sequence[str], size: str) -> HotKeys:
+    """The keys that so many documents share that a join on them is to be salted."""
+    return HotKeys.find(counts, keys, size, rows_per_salt=DOCUMENTS_PER_SALT)
+
+
 def ready_to_join(decisions: DataFrame) -> DataFrame:
     """Store narrow rows about documents and count them. A few are broadcast, which spares the texts a shuffle."""
     stored, size = materialize_and_measure(decisions, row_count="count(*)")

@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from landfall.llm.bloom import BloomFilter
-from landfall.llm.corpus import BROADCAST_ROWS, id_and_text, map_batches, map_texts, without
+from landfall.llm.corpus import BROADCAST_ROWS, common_keys, id_and_text, map_batches, map_texts, without
 from landfall.llm.tiling import greedy_tiles
 from landfall.llm.words import RollingHash, Words, bounds_of, covered
 from landfall.operators.grouping import summarise, with_group_totals
-from landfall.operators.skew import HotKeys
 from landfall.storage.scratch import materialize, materialize_and_measure, release
 
 MIN_MATCH = 4
@@ -65,7 +64,7 @@ def find_contamination(
     )
     best = "min(struct(-coverage, item_id, coverage, n_tiles))"
     verdicts = materialize(summarise(tiled.where(tiled.coverage >= min_coverage), ["digest"], n="count(*)", best=best))
-    common = HotKeys.find(excerpts, ["digest"], "copies")
+    common = common_keys(excerpts, ["digest"], "copies")
     release(items, excerpts)
 
     documents = scanned.select("id", "digest")

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.corpus import read_table
+from landfall.llm.corpus import common_keys, read_table
 from landfall.llm.decontamination import find_contamination
 from landfall.llm.html_text import extract_text
 from landfall.llm.language import identify_languages, train_language_model
@@ -21,7 +21,7 @@ from landfall.llm.token_files import TokenFiles, write_token_files
 from landfall.llm.toxicity import ClassifierChain, score_toxicity, train_chain
 from landfall.llm.urls import ALLOW, BLOCK, ListedRule, apply_listed_rules, judge_urls, mine_rules
 from landfall.operators.grouping import summarise
-from landfall.storage.scratch import output_path
+from landfall.storage.scratch import materialize, output_path
 
 # Dealt out over and over to the sources in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -125,8 +125,10 @@ def labelled_urls(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     verdicts = labels.selectExpr("doc_id", "toxic = 1 OR quality = 0 AS blocked")
     headlines = docs.select("doc_id", _letters(first_line).alias("headline")).join(verdicts, "doc_id")
     agreed = summarise(headlines, ["headline"], blocked="if(min(blocked) = max(blocked), min(blocked), NULL)")
-    titles = pages.select("url", _letters(F.regexp_extract("html", "(?i)<title>([^<]*)", 1)).alias("headline"))
-    return listed.unionByName(titles.join(agreed.where("headline != ''"), "headline").drop("headline"))
+    title = _letters(F.regexp_extract("html", "(?i)<title>([^<]*)", 1))
+    titles = materialize(pages.select("url", title.alias("headline"))).where("headline != ''")
+    common = common_keys(summarise(titles, ["headline"], pages="count(*)"), ["headline"], "pages")
+    return listed.unionByName(common.join(titles, agreed, ["headline"], spread_by="url").drop("headline"))
 
 
 def _letters(text: Column) -> Column:

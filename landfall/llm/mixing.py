@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import literal
-from landfall.llm.corpus import ready_to_join
+from landfall.llm.corpus import common_keys, ready_to_join
 from landfall.llm.prefix_sums import with_sum_before
 from landfall.llm.words import WORD_PATTERN
 from landfall.operators.grouping import summarise
 from landfall.operators.joins import join_null_safe
-from landfall.operators.skew import HotKeys
 from landfall.storage.scratch import materialize, release
 
 MAX_EPOCHS = 3
@@ -66,7 +65,7 @@ def plan_mix(
     # As a struct, the null source joins like any other.
     slot = "struct(source) AS slot"
     targets = _with_targets(sources, budget_share, max_epochs).selectExpr(slot, "source_size", "target")
-    large = HotKeys.find(sources.selectExpr(slot, "n"), ["slot"], "n")
+    large = common_keys(sources.selectExpr(slot, "n"), ["slot"], "n")
 
     queued = with_sum_before(sized, "size", "size_before", order_by=["key", "doc_id", "size"], within="source")
     release(sized)

@@ -13,11 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from landfall.llm.corpus import id_and_text, map_texts, without
+from landfall.llm.corpus import common_keys, id_and_text, map_texts, without
 from landfall.llm.words import Words, ranges, string_hashes
 from landfall.operators.components import connected_components
 from landfall.operators.grouping import summarise
-from landfall.operators.skew import HotKeys
 from landfall.storage.scratch import materialize, materialize_and_measure, release
 
 SHINGLE_WORDS = 3
@@ -68,10 +67,10 @@ def near_duplicate_groups(
     release(links)
 
     least = materialize(summarise(linked, ["component"], least_id="min(first_id)", members="count(*)"))
-    large = HotKeys.find(least, ["component"], "members")
+    large = common_keys(least, ["component"], "members")
     named = large.join(linked, least, ["component"], spread_by="bits").select("bits", "least_id")
     groups = distinct.join(named, "bits", "left").selectExpr("bits", "coalesce(least_id, first_id) AS component_id")
-    members = HotKeys.find(distinct, ["bits"], "copies").join(printed, groups, ["bits"], spread_by="doc_id")
+    members = common_keys(distinct, ["bits"], "copies").join(printed, groups, ["bits"], spread_by="doc_id")
     return members.selectExpr("doc_id", "lower(lpad(hex(bits), 16, '0')) AS fingerprint", "component_id")
 
 
@@ -103,7 +102,7 @@ def close_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE, bucket_li
             summarise(keyed, _BUCKET, members="count(*)").where("members > 1"),
             crowded=f"collect_set(if(members > {bucket_limit}, free_bits, NULL))",
         )
-        shared = materialize(HotKeys.find(sizes, _BUCKET, "members").join(keyed, sizes, _BUCKET, spread_by="bits"))
+        shared = materialize(common_keys(sizes, _BUCKET, "members").join(keyed, sizes, _BUCKET, spread_by="bits"))
         found.append(_verified(shared.where(f"members <= {bucket_limit}"), max_distance))
         crowded, crowded_masks = shared.where(f"members > {bucket_limit}"), list(seen["crowded"])
         stored += [sizes, shared]

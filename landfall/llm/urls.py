@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import literal
+from landfall.llm.corpus import common_keys
 from landfall.operators.grouping import summarise
 from landfall.operators.partitioning import spread
-from landfall.operators.skew import HotKeys
 from landfall.storage.scratch import materialize, materialize_and_measure, release
 
 ALLOW, BLOCK = "allow", "block"
@@ -152,7 +152,7 @@ def _frequent_sets(labelled: DataFrame, least: float, tokens_per_example: int) -
     uses = labelled.selectExpr("url", "blocked", "explode(tokens) AS token")
     counts = summarise(uses, ["token"], hits="count_if(blocked)", urls="count(*)")
     frequent = materialize(counts.where(counts.hits >= least))
-    rated = HotKeys.find(frequent, ["token"], "hits").join(uses.where("blocked"), frequent, ["token"], spread_by="url")
+    rated = common_keys(frequent, ["token"], "hits").join(uses.where("blocked"), frequent, ["token"], spread_by="url")
     best = f"slice(sort_array(collect_list(struct(-hits / urls, -hits, token))).token, 1, {tokens_per_example:d})"
     baskets, seen = materialize_and_measure(summarise(rated, ["url"], items=best).select("items"), baskets="count(*)")
     found = []

@@ -13,7 +13,7 @@ CLASHING_COLUMNS = (
 
 @pytest.fixture(autouse=True)
 def salting_from_few_rows(monkeypatch):
-    monkeypatch.setattr("landfall.operators.skew.ROWS_PER_SALT", 5)
+    monkeypatch.setattr("landfall.llm.corpus.DOCUMENTS_PER_SALT", 5)
 
 
 @pytest.fixture(scope="session")
