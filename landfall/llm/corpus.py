@@ -49,6 +49,8 @@ def map_batches(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        # Workers outlive their tasks, and an idle one would otherwise keep all that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

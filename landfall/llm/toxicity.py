@@ -5,7 +5,7 @@ chains for multi-label classification", 2011). In training those probabilities a
 link learns how far to trust its predecessors on texts that they have not seen.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,13 +107,12 @@ def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = THRES
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
-    @F.arrow_udf("boolean")
-    def is_clean(texts: pa.Array) -> pa.Array:
-        pieces = slices([pa.record_batch({"text": texts})])
-        scores = [shared.value.probabilities(piece["text"])[:, -1] for piece in pieces]
-        return pa.array(np.concatenate([[], *scores]) < threshold)
+    def keep_clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches):
+            yield piece.filter(shared.value.probabilities(piece["text"])[:, -1] < threshold)
 
-    return docs.where(is_clean(F.col("text").cast("string")))
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    return docs.mapInArrow(keep_clean, docs.schema)
 
 
 def out_of_fold_probabilities(design: Design, truth: np.ndarray, fold_of: np.ndarray) -> np.ndarray:
