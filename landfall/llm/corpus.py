@@ -18,6 +18,9 @@ from landfall.storage.scratch import materialize_and_measure
 # Arrays with an entry per word take some twenty times the bytes of the text, so tasks work on this much at a time.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# For steps that hold several entries per word, such as shingles or stems.
+SMALL_SLICE_BYTES = SLICE_BYTES // 4
+
 BROADCAST_ROWS = 500_000
 DOCUMENTS_PER_SALT = 128
 
@@ -55,9 +58,11 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Turn each slice of the rows, which have a column ``text``, into the columns of ``schema``."""
-    return map_batches(rows, lambda batches: map(function, slices(batches)), schema)
+    return map_batches(rows, lambda batches: map(function, slices(batches, slice_bytes)), schema)
 
 
 def common_keys(counts: DataFrame, keys: Sequence[str], size: str) -> HotKeys:

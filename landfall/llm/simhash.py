@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from landfall.llm.corpus import common_keys, id_and_text, map_texts, without
+from landfall.llm.corpus import SMALL_SLICE_BYTES, common_keys, id_and_text, map_texts, without
 from landfall.llm.words import Words, ranges, string_hashes
 from landfall.operators.components import connected_components
 from landfall.operators.grouping import summarise
@@ -42,6 +42,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         id_and_text(docs),
         lambda batch: [batch["doc_id"], _fingerprint(batch["text"], shingle_words)],
         "doc_id long, bits long",
+        SMALL_SLICE_BYTES,
     )
 
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.corpus import id_and_text, map_texts, slices
+from landfall.llm.corpus import SMALL_SLICE_BYTES, id_and_text, map_texts, slices
 from landfall.llm.logistic import Design, fit_logistic
 from landfall.llm.words import Tokens, Words, string_hashes
 from landfall.operators.grouping import summarise
@@ -99,7 +99,7 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = T
         return [batch["doc_id"], probabilities[:, -1] >= threshold, *probabilities.T]
 
     columns = ", ".join(f"`p_{name}` double" for name in chain.categories)
-    return map_texts(id_and_text(docs), score, f"doc_id long, toxic boolean, {columns}")
+    return map_texts(id_and_text(docs), score, f"doc_id long, toxic boolean, {columns}", SMALL_SLICE_BYTES)
 
 
 def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = THRESHOLD) -> DataFrame:
@@ -108,7 +108,7 @@ def drop_toxic(docs: DataFrame, chain: ClassifierChain, threshold: float = THRES
     shared = docs.sparkSession.sparkContext.broadcast(chain)
 
     def keep_clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
+        for piece in slices(batches, SMALL_SLICE_BYTES):
             yield piece.filter(shared.value.probabilities(piece["text"])[:, -1] < threshold)
 
     docs = docs.withColumn("text", F.col("text").cast("string"))
@@ -161,7 +161,7 @@ def _telling_features(sample: DataFrame, rates: dict[str, float], max_features:
         truths = [batch[target].fill_null(-1).to_numpy() for target in rates]
         return [features, *(design.column_sums(truth == value) for truth in truths for value in (1, 0))]
 
-    counted = map_texts(sample, count, ", ".join(f"{name} long" for name in ["feature", *tallies]))
+    counted = map_texts(sample, count, ", ".join(f"{name} long" for name in ["feature", *tallies]), SMALL_SLICE_BYTES)
     summed = summarise(counted, ["feature"], **{name: f"sum({name})" for name in tallies})
     strengths = [_strength(F.col(f"{target}_1"), F.col(f"{target}_0"), rates[target]).alias(target) for target in rates]
     telling = materialize(summed.select("feature", *strengths).dropna(how="all", subset=list(rates)))
@@ -187,7 +187,8 @@ def _fetch_examples(sample: DataFrame, features: np.ndarray, targets: list[str])
         return [batch["place"], present, design.numbers[:, 1], *(batch[target] for target in targets)]
 
     schema = ", ".join(["place long, present array<int>, length double", *(f"{target} int" for target in targets)])
-    examples = map_texts(sample.selectExpr("*", "xxhash64(text) AS place"), describe, schema).toArrow().sort_by("place")
+    placed = sample.selectExpr("*", "xxhash64(text) AS place")
+    examples = map_texts(placed, describe, schema, SMALL_SLICE_BYTES).toArrow().sort_by("place")
     present = examples["present"].combine_chunks()
     numbers = np.column_stack([np.ones(len(examples)), examples["length"].to_numpy()])
     design = Design(present.value_parent_indices().to_numpy(), present.flatten().to_numpy(), len(features), numbers)
