@@ -68,17 +68,18 @@ class CurrentEntries:
         to ``set_aside``.
         """
         new = arrivals.where(f"NOT {is_one_of('file_month', map(int, self.table.merged_batches()))}")
+        # Copies are dropped for all files at once, which leaves each merge a single shuffle.
+        distinct = new.where(IS_ENTRY).select(*ENTRY_KEY, "id", *_VALUES, "file_month").distinct()
         records, _ = run_together(
             self.spark,
-            lambda: materialize(new.where(IS_ENTRY).select(*ENTRY_KEY, "id", *_VALUES, "file_month"), "file_month"),
+            lambda: materialize(distinct, "file_month"),
             lambda: self.set_aside.overwrite_partitions(new.where(f"NOT {IS_ENTRY}").hint("rebalance")),
         )
         sizes = defaultdict(dict)
         for file, month, size in summarise(records, ["file_month", "month(arrival_date)"], size="count(*)").collect():
             sizes[file][month] = size
         for file in sorted(sizes):
-            # Spread by entry, one shuffle serves both to drop copies and to find the latest record.
-            own = records.where(f"file_month = {file}").repartition(*ENTRY_KEY).distinct()
+            own = records.where(f"file_month = {file}")
             self._upsert(own.selectExpr("*", "1L AS versions"), sizes[file], batch=str(file))
 
     def compact(self) -> None:

@@ -61,9 +61,9 @@ class MonthlyFact:
         totals = summarise(counts.repartitionByRange(*FACT_ORDER), COUNT_KEYS, arrivals="sum(arrivals)")
         return fact_rows(totals, self._context)
 
-    def add_edition(self, rows: DataFrame) -> None:
-        """Store a state of the fact beside its earlier editions, whose readers are not disturbed."""
-        self.editions.merge(lambda _: rows)
+    def add_editions(self, *states: DataFrame) -> None:
+        """Store states of the fact, oldest first, beside its earlier editions, whose readers are not disturbed."""
+        self.editions.replace_in_turn(*states)
 
     def publish(self) -> DataFrame:
         """Bring the fact up to date, with an edition after each new file, and return the last edition.
@@ -71,10 +71,11 @@ class MonthlyFact:
         That one is also written where checks and views read the fact.
         """
         new_files = self.recount()
-        for taken in range(1, len(new_files)):
-            self.add_edition(self.rows(later_files=new_files[taken:]))
+        earlier = [self.rows(later_files=new_files[taken:]) for taken in range(1, len(new_files))]
         rows = self.rows()
-        run_together(self.warehouse.spark, lambda: self.add_edition(rows), lambda: self.warehouse.store_fact(rows))
+        run_together(
+            self.warehouse.spark, lambda: self.add_editions(*earlier, rows), lambda: self.warehouse.store_fact(rows)
+        )
         return self.editions.read()
 
     @cached_property

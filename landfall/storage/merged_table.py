@@ -3,12 +3,14 @@
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from landfall.session import run_together
 from landfall.storage import files
 from landfall.storage.scratch import measured
 from landfall.storage.tables import empty_frame
@@ -62,7 +64,7 @@ class MergedTable:
         last = self._last_commit()
         if batch in last.batches:
             return
-        version = f"version-{last.number + 1:06d}-{uuid4().hex[:8]}"
+        version = _new_version(last.number + 1)
         rows = combine(self._rows(last, partitions)).selectExpr(*self.schema.names)
         if self.partition_by:
             written = self._write_partitions(rows, version, partitions)
@@ -72,8 +74,24 @@ class MergedTable:
         else:
             rows.write.parquet(f"{self.path}/{version}")
             folders, row_counts = {_WHOLE: version}, {}
-        content = [[*last.batches, batch] if batch else last.batches, [*folders.items()], [*row_counts.items()]]
-        files.create_text(self.spark, f"{self.path}/_commits/{last.number + 1:010d}", json.dumps(content))
+        self._record(_Commit(last.number + 1, [*last.batches, batch] if batch else last.batches, folders, row_counts))
+
+    def replace_in_turn(self, *states: DataFrame) -> None:
+        """Take a table without partitions through the given states, with one commit for each.
+
+        They are written side by side, and committed in order once all are complete.
+        """
+        if self.partition_by:
+            raise ValueError(f"{self.path} has partitions, which only a merge can replace")
+        last = self._last_commit()
+        versions = {number: _new_version(number) for number, _ in enumerate(states, start=last.number + 1)}
+        writes = (
+            partial(rows.selectExpr(*self.schema.names).write.parquet, f"{self.path}/{version}")
+            for rows, version in zip(states, versions.values(), strict=True)
+        )
+        run_together(self.spark, *writes)
+        for number, version in versions.items():
+            self._record(_Commit(number, last.batches, {_WHOLE: version}, {}))
 
     def expired_folders(self, kept_commits: int) -> list[str]:
         """The folders that none of the last ``kept_commits`` commits refers to. Ask only while no merge runs."""
@@ -89,6 +107,10 @@ class MergedTable:
             raise ValueError(f"A merge into {self.path} gave rows outside the partitions {sorted(partitions)}")
         return dict(zip(partitions, seen.get["sizes"], strict=True))
 
+    def _record(self, commit: _Commit) -> None:
+        content = [commit.batches, [*commit.folders.items()], [*commit.row_counts.items()]]
+        files.create_text(self.spark, f"{self.path}/_commits/{commit.number:010d}", json.dumps(content))
+
     def _last_commit(self) -> _Commit:
         names = files.list_names(self.spark, f"{self.path}/_commits")
         return self._commit(names[-1]) if names else _Commit(0, [], {}, {})
@@ -102,3 +124,8 @@ class MergedTable:
         if not wanted:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in wanted))
+
+
+def _new_version(number: int) -> str:
+    """A folder name that no earlier attempt at the same commit has used."""
+    return f"version-{number:06d}-{uuid4().hex[:8]}"

@@ -108,6 +108,18 @@ def test_partitions_are_merged_alone_and_earlier_readers_survive(spark, tmp_path
     assert table.partition_sizes() == {2: 1}
 
 
+def test_states_take_effect_in_order_and_only_if_all_were_written(spark, tmp_path, counts):
+    table = MergedTable(spark, str(tmp_path / "table"), COUNTS)
+    table.merge(adding(counts(1)), "first")
+    table.replace_in_turn(counts(2), counts(3), counts(4))
+    replaced = [spark.read.parquet(folder).first().key for folder in table.expired_folders(kept_commits=1)]
+    assert replaced == [1, 2, 3]
+
+    with pytest.raises(Exception, match="stopped"):
+        table.replace_in_turn(counts(5), failing(counts(6)))
+    assert content(table) == {4: 1} and table.merged_batches() == ["first"]
+
+
 def test_only_scratch_tables_are_ever_released(spark):
     lasting = materialize(spark.range(1))
     with temporary_tables():
