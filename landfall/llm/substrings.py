@@ -18,7 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.bloom import BloomFilter
@@ -38,6 +38,9 @@ GROUP_SUFFIXES = 100_000
 _PREFIXES_PER_GROUP = 2
 _SMALLEST_GROUP = 2_000
 
+# Groups are sized for memory, so a large corpus has far more of them than a stage can have tasks.
+_TASKS_PER_SHUFFLE_PARTITION = 8
+
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<u4")])
 _BLOCKS = "group long, places binary, paths binary"
@@ -130,7 +133,7 @@ def _partition(passages: DataFrame, depth: int, group_suffixes: int) -> _Partiti
             most="coalesce(max(n), 0)",
         )
         if not capacity:
-            per_task = seen["suffixes"] // int(spark.conf.get("spark.sql.shuffle.partitions"))
+            per_task = seen["suffixes"] // _shuffle_partitions(spark)
             group_size = min(group_suffixes, max(per_task, _SMALLEST_GROUP))
             plan, capacity = replace(plan, groups=seen["suffixes"] // group_size + 1), group_size // _PREFIXES_PER_GROUP
         if seen["most"] <= capacity:
@@ -142,20 +145,25 @@ def _partition(passages: DataFrame, depth: int, group_suffixes: int) -> _Partiti
     return replace(plan, salts=math.ceil(seen["most"] / capacity))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _count_prefixes(passages: pa.RecordBatch, plan: _Partitioning) -> list:
     _, prefixes, undecided = plan.prefixes(Words.of(passages["text"]))
     return list(np.unique(prefixes[undecided].view(np.int64), return_counts=True))
 
 
 def _in_groups(passages: DataFrame, plan: _Partitioning) -> DataFrame:
-    """The blocks of suffixes, with a task for each group.
+    """The blocks of suffixes, sorted by group, so that a task with several groups holds one at a time.
 
     Passages that begin alike are dealt by the same task, so that the suffixes of copies compress to almost nothing.
     """
     shared, order = passages.sparkSession.sparkContext.broadcast(plan), [F.substring("text", 1, 40), F.col("doc_id")]
     alike = passages.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = map_texts(alike, lambda batch: _deal(batch, shared.value), _BLOCKS)
-    return blocks.repartitionById(plan.groups, F.expr(f"int(pmod(group, {plan.groups}))")).sortWithinPartitions("group")
+    tasks = min(plan.groups, _TASKS_PER_SHUFFLE_PARTITION * _shuffle_partitions(passages.sparkSession))
+    return blocks.repartitionById(tasks, F.expr(f"int(pmod(group, {tasks}))")).sortWithinPartitions("group")
 
 
 def _deal(passages: pa.RecordBatch, plan: _Partitioning) -> list:

@@ -67,6 +67,23 @@ def test_a_passage_in_every_document_overfills_no_group(documents, monkeypatch):
     assert sum(sizes) == 6000 and max(sizes) < 300
 
 
+def test_many_groups_share_few_tasks(documents, monkeypatch, settings):
+    shapes, original = [], substrings.map_batches
+
+    def measuring(blocks, *arguments):
+        placed = blocks.selectExpr("group", "spark_partition_id() AS task")
+        shapes.append(placed.selectExpr("count(DISTINCT group)", "count(DISTINCT task)").first())
+        return original(blocks, *arguments)
+
+    monkeypatch.setattr(substrings, "map_batches", measuring)
+    settings({"spark.sql.shuffle.partitions": "1"})
+    texts = [prose(number % 30, 40) for number in range(60)]
+    found = remove_repeats(documents(texts), group_suffixes=20)
+    assert sorted(tuples(found), key=repr) == plain_removal(list(enumerate(texts)), 13)
+    ((groups, tasks),) = shapes
+    assert groups > 50 and tasks == 8
+
+
 def test_null_and_repeated_ids(documents):
     first, second, third = (prose(seed, 15) for seed in range(3))
     rows = [(None, first), (None, first), (1, first), (1, first), (1, second), (2, first), (2, first), (2, third)]
