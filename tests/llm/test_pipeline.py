@@ -56,5 +56,34 @@ def test_each_stage_drops_its_own_cases_and_the_run_agrees(spark, corpus, tmp_pa
     assert TokenFiles(spark, str(tmp_path / "out/tokens")).read().count() == docs.count()
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        ("toxicity", [None, 3, 3]),
+        ("near_duplicates", [2, 6]),
+        ("decontamination", [4, 4]),
+        ("mixing", []),
+        ("token_files", []),
+    ],
+)
+def test_odd_rows_in_each_stage(spark, corpus, documents, stage, dropped):
+    item = prose("item", 25)
+    folder = corpus([f"{prose(number, 30)} {INSULT * (number < 20)}" for number in range(120)], [item])
+    rows = [
+        (None, f"{prose('a', 30)} {INSULT}"),
+        (None, prose("b", 30)),
+        (1, None),
+        (2, ""),
+        *[(3, f"{INSULT} {prose('c', 30)}")] * 2,
+        (4, f"{prose('long', 100_000)} {item}"),
+        (4, prose("d", 30)),
+        *[(5, prose("b", 30))] * 2,
+        (6, prose("b", 30)),
+    ]
+    ids, texts = zip(*rows)
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, documents(texts, ids, source=[None] * len(rows)), folder)
+    assert Counter(row.doc_id for row in kept.select("doc_id").collect()) == Counter(ids) - Counter(dropped)
+
+
 def test_an_empty_corpus(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([], [])).count() == 0
