@@ -1,7 +1,8 @@
 """From raw documents to token files for training: filter, deduplicate, decontaminate, mix and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables described in
-``landfall.llm.jobs``. All but the last return the columns of the documents.
+``landfall.llm.jobs``. All but the last return the columns of the documents, whatever further ones they have. An empty
+table passes through every stage as an empty table, and texts of any length are taken whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +17,44 @@ from landfall.storage.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier chain, fitted on the folder's labelled documents, finds toxic."""
+    """Drop the documents that a classifier chain, fitted on the folder's labelled documents, finds toxic.
+
+    Each row is judged by its own text, whether its id is null or repeated. Null and empty texts stay.
+    """
     examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, jobs.toxicity_chain(examples, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts form one group. Rows with a null id stay, and rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay. Rows that share an id, or lack one, go together if any of them holds an item.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes once for each time that the mix takes it."""
+    """Bring the sources to their weights. A document comes once for each time that the mix takes it.
+
+    Null is a source like any other, and a null text has no words. Rows that share their id and source all come as
+    often as the most taken of them. Equal sampling keys go by id, so reruns agree.
+    """
     return apply_mix(docs, jobs.source_mix(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the token files, and return the place, length and checksum of each document as read back from them."""
+    """Write the token files, and return the place, length and checksum of each document as read back from them.
+
+    A null or empty text is the end id alone. Repeated rows are all written, and those with a null id come first.
+    """
     return jobs.token_files(docs, output_dir).checksums()
 
 
