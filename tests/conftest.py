@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # The recovery tests lose shuffle output in every job, so concurrent jobs can hit one stage many times in a row.
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
     }
     session = create_session("landfall tests", settings)

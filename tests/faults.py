@@ -15,13 +15,14 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
     """Make Spark forget all shuffle output once in every job, as it does when an executor is lost.
 
     The stages that wrote it have to run again, so a job whose result depends on the attempt gives itself away.
+    Fails if no stage was retried, since the block has then shown nothing.
     """
-    environment = spark.sparkContext._jsc.sc().env()
+    environment, status = spark.sparkContext._jsc.sc().env(), spark.sparkContext.statusTracker()
     struck, ended = set(), Event()
 
     def strike() -> None:
         while not ended.wait(_POLL_SECONDS):
-            if new_jobs := set(spark.sparkContext.statusTracker().getActiveJobsIds()) - struck:
+            if new_jobs := set(status.getActiveJobsIds()) - struck:
                 environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
                 struck.update(new_jobs)
 
@@ -32,4 +33,5 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
         finally:
             ended.set()
     striking.result()
-    assert struck
+    stage_ids = {stage for job in filter(None, map(status.getJobInfo, struck)) for stage in job.stageIds}
+    assert any(stage.currentAttemptId > 0 for stage in filter(None, map(status.getStageInfo, stage_ids)))
