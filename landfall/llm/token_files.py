@@ -15,6 +15,7 @@ task leaves at most files that nothing refers to. Tasks reach the folder through
 """
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -111,7 +112,7 @@ def read_shard(folder_uri: str, name: str, bytes_per_id: int) -> Iterator[tuple[
 
     Offsets and token ids are views of the memory-mapped files. A store that cannot be mapped is read range by range.
     """
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, folder = locate(folder_uri)
     open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
     with (
         open_file(f"{folder}/{name}.tokens") as token_file,
@@ -125,6 +126,11 @@ def read_shard(folder_uri: str, name: str, bytes_per_id: int) -> Iterator[tuple[
             done += len(docs)
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a URI as Spark writes it, which for S3 is with a scheme unknown to Arrow."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def _read_numbers(file: pa.NativeFile, width: int, start: int, end: int) -> np.ndarray:
     file.seek(start * width)
     return np.frombuffer(file.read_buffer((end - start) * width), f"<u{width}")
@@ -139,7 +145,7 @@ def _write_shard(
         return
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, folder = locate(folder_uri)
     system.create_dir(folder)
     shard, n_docs, n_tokens = TaskContext.get().partitionId(), 0, 0
     name = f"shard-{shard:06d}-{uuid4().hex[:12]}"

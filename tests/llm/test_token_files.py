@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from landfall.llm import jobs
 from landfall.llm.encoding import Encoder
-from landfall.llm.token_files import write_token_files
+from landfall.llm.token_files import locate, write_token_files
 from tests.comparing import tuples
 from tests.llm.made_up import ODD_TEXTS, prose
 from tests.made_up import read_rows
@@ -96,3 +96,11 @@ def test_checksums_of_the_sample_documents(spark, sample_tables):
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(tuples(jobs.export_token_ids(spark, sample_tables))) == expected
+
+
+@pytest.mark.parametrize("scheme", ["s3", "s3a", "s3n"])
+def test_every_name_for_s3_finds_the_same_store(scheme, monkeypatch):
+    # The bucket is made up. With its region given, nothing is asked of the network.
+    monkeypatch.setenv("AWS_EC2_METADATA_DISABLED", "true")
+    system, folder = locate(f"{scheme}://example-bucket/tokens?region=eu-west-1")
+    assert (system.type_name, folder) == ("s3", "example-bucket/tokens")
