@@ -3,7 +3,6 @@
 import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import count, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,6 +17,7 @@ MAX_TABLE_WIDTH = 1000
 MAX_SPAN = 64
 
 _COLUMN_GAP = 2
+_DASH = "- "
 _PARAGRAPHS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _LINES = BLOCKS | {"caption", "option", "textarea"}
 _INDENTED = {"blockquote", "dd"}
@@ -52,10 +52,26 @@ def render(page: Page) -> str:
     return "\n".join(layout.finish())
 
 
+class _Markers:
+    """What stands before the items of a list: a dash, or a number that follows ``start``, ``reversed``, ``value``."""
+
+    def __init__(self, holder: Element):
+        backwards = "reversed" in holder.attributes
+        self._numbered, self._step = holder.tag == "ol", -1 if backwards else 1
+        self._next = _number(holder, "start", len(holder.child_elements({"li"})) if backwards else 1)
+
+    def take(self, item: Element) -> str:
+        if not self._numbered:
+            return _DASH
+        number = _number(item, "value", self._next)
+        self._next = number + self._step
+        return f"{number}. "
+
+
 class _Inherited(NamedTuple):
     visible: bool = True
     preformatted: bool = False
-    markers: Iterator[str] | None = None
+    markers: _Markers | None = None
 
 
 class _Cell(NamedTuple):
@@ -87,10 +103,9 @@ class _Layout:
 
         margin = "  " if tag in _INDENTED else None
         if tag in LISTS:
-            numbers = (f"{number}. " for number in count(_number(element, "start")))
-            inherited = inherited._replace(markers=numbers if tag == "ol" else repeat("- "))
+            inherited = inherited._replace(markers=_Markers(element))
         elif tag == "li":
-            margin = next(inherited.markers or repeat("- "))
+            margin = inherited.markers.take(element) if inherited.markers else _DASH
         if margin:
             self._margins.append(margin)
         self._depth += 1
@@ -181,9 +196,9 @@ def _breaks_around(tag: str, display: str | None, in_list: bool) -> int:
     return int(tag in _LINES or display in _BLOCK_DISPLAYS)
 
 
-def _number(element: Element, attribute: str) -> int:
+def _number(element: Element, attribute: str, default: int = 1) -> int:
     found = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
-    return int(found[1]) if found else 1
+    return int(found[1]) if found else default
 
 
 def _flattened(nodes: list[Element | str]) -> Iterator[Element | str]:

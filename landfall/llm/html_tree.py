@@ -4,9 +4,11 @@ It follows the parsing and rendering sections of the HTML standard as far as the
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import count
+from typing import NamedTuple
 
 # Elements nested deeper than this become siblings instead, as they do in browsers.
 MAX_DEPTH = 128
@@ -56,10 +58,26 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)|'([^']*)|(\S*))["']?)?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _RAW_TEXT}
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)")
+_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)(\s*+!\s*+important)?")
 _STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _OVERLONG_NUMBER = re.compile(r"&#0*+\d{9,}+;?")
 
+# What each part of a selector adds to its specificity, and the specificity of a ``style`` attribute.
+_BY_TAG, _BY_CLASS, _BY_ID, _INLINE = 1, 10, 100, 1000
+
+
+class _Declaration(NamedTuple):
+    """Of two declarations of one property, the greater wins."""
+
+    important: bool
+    specificity: int
+    order: int
+    name: str
+    value: str
+
+
+_HIDDEN_BY_ATTRIBUTE = _Declaration(False, _BY_CLASS, -1, "display", "none")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -78,24 +96,31 @@ class Page:
         self.body = Element("body")
         self.title: str | None = None
         self._open = [self.body]
-        self._sheet: dict[str, dict[str, str]] = {}
+        self._sheet: dict[str, dict[str, _Declaration]] = {}
+        self._order = count()
         self._read(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff"))
 
     def style_of(self, element: Element) -> dict[str, str]:
         """The element's own ``display``, ``visibility`` and ``white-space``, where something sets them.
 
-        In rising precedence: its kind and attributes, style sheet rules for one tag, class or id, and its ``style``.
+        Rules for ``tag``, ``.class``, ``#id``, ``tag.class`` and ``tag#id`` compete with the ``style`` attribute as in
+        a browser: by importance, then specificity, then order. No style shows the fallback text of a video or the like.
         """
         tag, attributes = element.tag, element.attributes
-        hidden = tag in _NOT_DISPLAYED or "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
-        style = {"display": "none"} if hidden else dict(self._sheet.get(tag, ()))
-        if attributes and self._sheet:
-            for name in attributes.get("class", "").split():
-                style.update(self._sheet.get(f".{name}", ()))
-            style.update(self._sheet.get(f"#{attributes.get('id')}", ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
+        if tag in _NOT_DISPLAYED:
+            return {"display": "none"}
+        declared = self._declarations(attributes["style"], _INLINE) if "style" in attributes else []
+        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+            declared.append(_HIDDEN_BY_ATTRIBUTE)
+        for selector in _selectors(element) if self._sheet else ():
+            declared += self._sheet.get(selector, {}).values()
+        return {declaration.name: declaration.value for declaration in sorted(declared)}
+
+    def _declarations(self, text: str, specificity: int = 0) -> list[_Declaration]:
+        """The winning declaration of each property in a block."""
+        found = _DECLARATION.findall(text.lower())
+        ranked = sorted(_Declaration(bool(mark), specificity, next(self._order), *pair) for *pair, mark in found)
+        return list({declaration.name: declaration for declaration in ranked}.values())
 
     def _read(self, html: str) -> None:
         position = 0
@@ -228,11 +253,27 @@ class Page:
         depth = 0
         for rule in _STYLE_COMMENT.sub("", sheet).split("}"):
             *heads, declarations = rule.split("{")
-            if not depth and len(heads) == 1 and (style := _DECLARATION.findall(declarations.lower())):
+            if not depth and len(heads) == 1 and (style := self._declarations(declarations)):
                 for selector in heads[0].rpartition(";")[2].split(","):
-                    self._sheet.setdefault(selector.strip(), {}).update(style)
+                    self._add_rule(selector.strip(), style)
             depth = max(depth + len(heads) - 1, 0)
 
+    def _add_rule(self, selector: str, style: list[_Declaration]) -> None:
+        tag, qualifier = re.fullmatch(r"([^.#]*)(.*)", selector, re.DOTALL).groups()
+        specificity = _BY_TAG * bool(tag) + {".": _BY_CLASS, "#": _BY_ID, "": 0}[qualifier[:1]]
+        known = self._sheet.setdefault(tag.lower() + qualifier, {})
+        for declaration in style:
+            weighed = declaration._replace(specificity=specificity)
+            known[weighed.name] = max(weighed, known.get(weighed.name, weighed))
+
+
+def _selectors(element: Element) -> Iterator[str]:
+    """Every selector of at most a tag and one class or id that fits the element."""
+    yield element.tag
+    for mark, attribute in ((".", "class"), ("#", "id")):
+        for name in element.attributes.get(attribute, "").split():
+            yield from (mark + name, element.tag + mark + name)
+
 
 def _decoded(text: str) -> str:
     """Resolve character references. A number too long to be a character is not handed to ``int``."""

@@ -20,6 +20,8 @@ CASES = {
     "implied paragraph ends": ("<p><b>a<br><p>b<div>c</div>d</p>e", "a\n\nb\n\nc\nd\n\ne"),
     "implied body": ("<head><title>t</title><meta charset=x>a</body></html>b", "ab"),
     "lists": ("<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li>f</ul>", "- a\n- b\n  9. c\n     d\n  10. e\n- f"),
+    "numbered items": ("<ol><li>a<li value=7>b<li>c</ol><li value=3>d", "1. a\n7. b\n8. c\n\n- d"),
+    "countdown": ("<ol reversed><li>a<li>b</ol><ol reversed start=0><li>c<li>d", "2. a\n1. b\n\n0. c\n-1. d"),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<p>e</blockquote>", "a\n  b\nc\n\n  d\n\n  e"),
     "preformatted": ("a<pre>\n  b  <i>c</i>\n\n d</pre>e", "a\n\n  b  c\n\n d\n\ne"),
     "table": ("<table><th>name<th>n<tr><td>漢<td>10<tr><td><td>2</table>", "name  n\n漢    10\n      2"),
@@ -44,6 +46,17 @@ CASES = {
         "<i class='w x'>a</i><i id=y>b</i><b>c</b><u>d</u><i class=x style=display:inline>e</i>",
         "c\nd\ne",
     ),
+    "tag with class or id": (
+        "<style>I.x,b#y{display:none}</style><i class=x>a</i><b class=x>b</b><b id=y>c</b><i id=y>d</i>",
+        "bd",
+    ),
+    "later rule wins": ("<style>.a{display:inline}.b{display:none}</style><i class='b a'>a</i>b", "b"),
+    "more specific rule wins": ("<style>i.a{display:inline}.a,i{display:none}</style><i class=a>a</i><i>b</i>", "a"),
+    "important rule wins": (
+        "<style>.a{display:none !important}.a,#b{display:block}</style><i class=a id=b style=display:block>a</i>b",
+        "b",
+    ),
+    "styled fallback text": ("<video style=display:block>no player</video>a", "a"),
     "details": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "misnested": ("<b>a<p>b</b>c</p>d</div></span>e", "a\n\nbc\n\nde"),
     "drawing": ("<svg><title/><desc>a</desc><text>b</text></svg>c", "bc"),
