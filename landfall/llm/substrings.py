@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.bloom import BloomFilter
-from landfall.llm.corpus import id_and_text, map_batches, map_texts
+from landfall.llm.corpus import id_and_text, map_batches, map_texts, slices
 from landfall.llm.lone_suffixes import open_passages
 from landfall.llm.suffix_tree import Subtree
 from landfall.llm.words import RollingHash, Words, covered
@@ -41,8 +41,13 @@ _SMALLEST_GROUP = 2_000
 # Groups are sized for memory, so a large corpus has far more of them than a stage can have tasks.
 _TASKS_PER_SHUFFLE_PARTITION = 8
 
+# Small blocks hardly compress, so a task gathers this many bytes of suffixes before it divides them among the groups.
+_GATHERED_BYTES = 64 * 1024 * 1024
+_BATCHES_PER_GATHERING = 16
+
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<u4")])
+_SUFFIX = np.dtype([("group", "<i4"), ("head", "<u4"), ("tail", "<u4"), ("place", f"V{_PLACE.itemsize}")])
 _BLOCKS = "group long, places binary, paths binary"
 _LEAVES = "doc_id long, variant int, start long, source_id long, source_start long, split_path string"
 
@@ -161,13 +166,26 @@ def _in_groups(passages: DataFrame, plan: _Partitioning) -> DataFrame:
     """
     shared, order = passages.sparkSession.sparkContext.broadcast(plan), [F.substring("text", 1, 40), F.col("doc_id")]
     alike = passages.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = map_texts(alike, lambda batch: _deal(batch, shared.value), _BLOCKS)
+    blocks = map_batches(alike, lambda batches: _deal(batches, shared.value), _BLOCKS)
     tasks = min(plan.groups, _TASKS_PER_SHUFFLE_PARTITION * _shuffle_partitions(passages.sparkSession))
     return blocks.repartitionById(tasks, F.expr(f"int(pmod(group, {tasks}))")).sortWithinPartitions("group")
 
 
-def _deal(passages: pa.RecordBatch, plan: _Partitioning) -> list:
-    """One compressed block of suffixes for each group that gets any.
+def _deal(batches: Iterable[pa.RecordBatch], plan: _Partitioning, limit: int = _GATHERED_BYTES) -> Iterator[list]:
+    """Turn passages into blocks of suffixes, each time that ``limit`` bytes of them have gathered."""
+    text, suffixes = bytearray(), bytearray()
+    for passages in slices(batches):
+        more_text, more_suffixes = _suffixes(passages, plan, text_before=len(text))
+        text += more_text
+        suffixes += more_suffixes.tobytes()
+        if len(text) + len(suffixes) >= limit:
+            yield from _blocks(bytes(text), np.frombuffer(suffixes, _SUFFIX))
+            text, suffixes = bytearray(), bytearray()
+    yield from _blocks(bytes(text), np.frombuffer(suffixes, _SUFFIX))
+
+
+def _suffixes(passages: pa.RecordBatch, plan: _Partitioning, text_before: int) -> tuple[bytes, np.ndarray]:
+    """The passages as one text, and for each suffix its group, its place, and where its path lies in that text.
 
     A window that alone is too common for a group is split by place. Its parts go to groups with negative numbers.
     """
@@ -185,16 +203,25 @@ def _deal(passages: pa.RecordBatch, plan: _Partitioning) -> list:
         salts = scramble(split["doc_id"].view(np.uint64) + split["start"]) % np.uint64(plan.salts)
         groups[too_common] = -1 - (groups[too_common] + salts.view(np.int64)) % plan.groups
 
-    order = np.argsort(groups, kind="stable")
-    numbers, firsts = np.unique(groups[order], return_index=True)
     text, offsets = _spaced(words)
-    heads, tails, places = offsets[starts[order]], offsets[starts[order] + plan.depth], places[order]
-    compress, place_blocks, path_blocks = zstandard.ZstdCompressor(level=1).compress, [], []
-    for block in (slice(*edges) for edges in pairwise([*firsts, len(order)])):
-        paths = [text[head:tail] for head, tail in zip(heads[block].tolist(), tails[block].tolist())]
-        path_blocks.append(compress(b"".join(paths)))
-        place_blocks.append(compress(places[block].tobytes()))
-    return [numbers, place_blocks, path_blocks]
+    heads, tails = text_before + offsets[starts], text_before + offsets[starts + plan.depth]
+    return text, np.rec.fromarrays([groups, heads, tails, places.view(_SUFFIX["place"])], _SUFFIX)
+
+
+def _blocks(text: bytes, suffixes: np.ndarray) -> Iterator[list]:
+    """One compressed block of places and one of paths for each group that gets any suffix."""
+    order = np.argsort(suffixes["group"], kind="stable")
+    groups, firsts = np.unique(suffixes["group"][order], return_index=True)
+    compress = zstandard.ZstdCompressor(level=1).compress
+
+    def block(group: int, edges: tuple[int, int]) -> tuple[int, bytes, bytes]:
+        own = suffixes.take(order[slice(*edges)])
+        paths = [text[head:tail] for head, tail in zip(own["head"].tolist(), own["tail"].tolist())]
+        return group, compress(own["place"].tobytes()), compress(b"".join(paths))
+
+    rows = map(block, groups.tolist(), pairwise([*firsts.tolist(), len(order)]))
+    for some in batched(rows, len(groups) // _BATCHES_PER_GATHERING + 1):
+        yield list(zip(*some))
 
 
 def _spaced(words: Words) -> tuple[bytes, np.ndarray]:

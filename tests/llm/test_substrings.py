@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from landfall.llm import jobs, substrings
 from landfall.llm.plain_sql import REPEAT_REMOVAL_SUMMARY
@@ -53,29 +55,30 @@ def test_repeats_are_maximal_and_name_their_source(documents):
 
 
 def test_a_passage_in_every_document_overfills_no_group(documents, monkeypatch):
-    sizes, original = [], substrings.map_batches
+    sizes, original = [], substrings._in_groups
 
-    def measuring(blocks, *arguments):
-        decompress = substrings.zstandard.ZstdDecompressor().decompress
+    def measuring(*arguments):
+        blocks = original(*arguments)
         for _, places in blocks.groupBy("group").agg({"places": "collect_list"}).collect():
-            sizes.append(sum(len(decompress(block)) for block in places) // 16)
-        return original(blocks, *arguments)
+            sizes.append(sum(len(zstandard.decompress(block)) for block in places) // 16)
+        return blocks
 
-    monkeypatch.setattr(substrings, "map_batches", measuring)
+    monkeypatch.setattr(substrings, "_in_groups", measuring)
     found = remove_repeats(documents([prose("hot", 14)] * 3000), group_suffixes=200)
     assert found.where("n_removed = 14").count() == 2999
     assert sum(sizes) == 6000 and max(sizes) < 300
 
 
 def test_many_groups_share_few_tasks(documents, monkeypatch, settings):
-    shapes, original = [], substrings.map_batches
+    shapes, original = [], substrings._in_groups
 
-    def measuring(blocks, *arguments):
+    def measuring(*arguments):
+        blocks = original(*arguments)
         placed = blocks.selectExpr("group", "spark_partition_id() AS task")
         shapes.append(placed.selectExpr("count(DISTINCT group)", "count(DISTINCT task)").first())
-        return original(blocks, *arguments)
+        return blocks
 
-    monkeypatch.setattr(substrings, "map_batches", measuring)
+    monkeypatch.setattr(substrings, "_in_groups", measuring)
     settings({"spark.sql.shuffle.partitions": "1"})
     texts = [prose(number % 30, 40) for number in range(60)]
     found = remove_repeats(documents(texts), group_suffixes=20)
@@ -84,6 +87,22 @@ def test_many_groups_share_few_tasks(documents, monkeypatch, settings):
     assert groups > 50 and tasks == 8
 
 
+@pytest.mark.parametrize(("limit", "blocks_per_group"), [(10**9, 1), (100_000, 3)])
+def test_blocks_gather_the_suffixes_of_many_batches(limit, blocks_per_group):
+    texts = [[f"é{number:02d}w{place:03d}" for place in range(150)] for number in range(50)]
+    batches = [
+        pa.record_batch({"doc_id": [number], "variant": [0], "start": [0], "text": [" ".join(words)]})
+        for number, words in enumerate(texts)
+    ]
+    dealt = substrings._deal(batches, substrings._Partitioning(depth=13, groups=40), limit)
+    blocks, found = [block for columns in dealt for block in zip(*columns)], []
+    for _, places, paths in blocks:
+        spelled = np.reshape(zstandard.decompress(paths).decode().split(), (-1, 13)).tolist()
+        found += zip(np.frombuffer(zstandard.decompress(places), substrings._PLACE).tolist(), spelled, strict=True)
+    assert len(blocks) == 40 * blocks_per_group
+    assert sorted(found) == [((n, 0, at), words[at : at + 13]) for n, words in enumerate(texts) for at in range(138)]
+
+
 def test_null_and_repeated_ids(documents):
     first, second, third = (prose(seed, 15) for seed in range(3))
     rows = [(None, first), (None, first), (1, first), (1, first), (1, second), (2, first), (2, first), (2, third)]
