@@ -5,8 +5,8 @@ The rules are class association rules (Liu, Hsu and Ma, "Integrating classificat
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -14,23 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.codes import literal
-from landfall.llm.corpus import common_keys
+from landfall.llm.corpus import common_keys, ready_to_join
 from landfall.operators.grouping import summarise
 from landfall.operators.partitioning import spread
-from landfall.storage.scratch import materialize, materialize_and_measure, release
+from landfall.storage.scratch import materialize, materialize_and_measure, release, temporary_tables
 
 ALLOW, BLOCK = "allow", "block"
 
 MIN_SUPPORT = 0.002
 MIN_URLS = 5
 MIN_CONFIDENCE = 0.9
-TOKENS_PER_EXAMPLE = 8
+SHORT_URL_TOKENS = 8
 MAX_CANDIDATES = 200_000
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _PART_NAMES = ("host", "path", "query")
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# Tokens in rising order, the number of blocked URLs that have them all, and that of all such URLs.
+_CountedSet = tuple[tuple[str, ...], int, int]
+
 
 class ListedRule(NamedTuple):
     """A verdict for a host and all its subdomains, where the path starts with ``path``."""
@@ -68,45 +71,51 @@ def apply_listed_rules(pages: DataFrame, listed: Sequence[ListedRule]) -> DataFr
     return chosen.selectExpr(*parsed.columns, "chosen[0] AS rule", "chosen[1] AS verdict")
 
 
+@temporary_tables()
 def mine_rules(
     examples: DataFrame,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_urls: int = MIN_URLS,
-    tokens_per_example: int = TOKENS_PER_EXAMPLE,
+    short_url_tokens: int = SHORT_URL_TOKENS,
 ) -> list[MinedRule]:
-    """Mine rules from all rows of ``url, blocked``, and return them best first.
+    """Mine all rules from all rows of ``url, blocked``, and return them best first.
 
-    FP-growth finds the token sets that blocked URLs share: at least ``min_urls`` of them, and ``min_support`` of all
-    labelled URLs. Each set is then counted over all labelled URLs. It becomes a rule if its confidence reaches
-    ``min_confidence`` and that of none of its subsets does.
+    A token set is frequent if blocked URLs share it: at least ``min_urls`` of them, and ``min_support`` of all
+    labelled URLs. It becomes a rule if its confidence, over all labelled URLs, reaches ``min_confidence`` and that of
+    none of its subsets does. Tokens that occur in the same URLs are mined as one, and each gets its own rules.
 
-    A URL with n frequent tokens has 2 ** n frequent sets, so a blocked URL proposes sets only from the
-    ``tokens_per_example`` of its tokens that go most with blocking. That also bounds the candidates, by
-    ``2 ** tokens_per_example / min_support``; settings that allow more than ``MAX_CANDIDATES`` are refused.
+    A URL with n frequent tokens has 2 ** n frequent sets, so FP-growth lists them only for the URLs with at most
+    ``short_url_tokens``. The sets of longer URLs are grown a token at a time, for as long as they can still lead to a
+    rule. The setting divides the work and changes no rule. FP-growth gives at most
+    ``2 ** short_url_tokens / min_support`` candidates; settings that allow more than ``MAX_CANDIDATES`` are refused.
 
     Rows with a null are ignored. A URL counts once, and as blocked if any of its rows says so.
     """
-    if 2**tokens_per_example > min_support * MAX_CANDIDATES:
-        raise ValueError(f"2 ** tokens_per_example / min_support must not exceed {MAX_CANDIDATES}")
+    if 2**short_url_tokens > min_support * MAX_CANDIDATES:
+        raise ValueError(f"2 ** short_url_tokens / min_support must not exceed {MAX_CANDIDATES}")
     distinct = summarise(examples.select("url", "blocked").dropna(), ["url"], blocked="max(boolean(blocked))")
     labelled, seen = materialize_and_measure(
         distinct.select("url", "blocked", _tokens().alias("tokens")), urls="count(*)"
     )
     least = max(min_urls, min_support * seen["urls"])
-    candidates = _frequent_sets(labelled, least, tokens_per_example)
-    kinds = spread(summarise(labelled, ["tokens"], blocked="count_if(blocked)", urls="count(*)"), "tokens", "urls")
-    met = _with_matches(kinds, candidates).selectExpr("blocked", "urls", "explode(matches) AS candidate")
-    counts = summarise(met, ["candidate"], blocked="sum(blocked)", urls="sum(urls)")
-    confident = {
-        candidates[number]: MinedRule(candidates[number], blocked / seen["urls"], blocked / urls)
-        for number, blocked, urls in counts.where(counts.blocked / counts.urls >= min_confidence).collect()
-    }
-    release(labelled)
+    baskets, twins = _baskets(labelled, least)
+    baskets, sizes = materialize_and_measure(
+        baskets.selectExpr("*", f"blocked AND size(tokens) > {short_url_tokens:d} AS is_long"),
+        short_urls="count_if(blocked AND NOT is_long)",
+        long_urls="count_if(is_long)",
+    )
+    kinds = summarise(baskets, ["tokens"], blocked="count_if(blocked)", urls="count(*)", is_long="any(is_long)")
+    candidates = _frequent_sets(baskets.where("blocked AND NOT is_long"), sizes["short_urls"], least)
+    found = _confident_sets(kinds, candidates, min_confidence)
+    if sizes["long_urls"]:
+        found += _grow_sets(materialize(kinds), least, min_confidence)
+    confident = {tokens: (blocked / seen["urls"], blocked / urls) for tokens, blocked, urls in found}
     general = [
-        rule
-        for tokens, rule in confident.items()
+        MinedRule(tuple(sorted(chosen)), *shares)
+        for tokens, shares in confident.items()
         if not any(part in confident for size in range(1, len(tokens)) for part in combinations(tokens, size))
+        for chosen in product(*(twins.get(token, [token]) for token in tokens))
     ]
     return sorted(general, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
@@ -148,23 +157,77 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(*map(marked, _PART_NAMES)))
 
 
-def _frequent_sets(labelled: DataFrame, least: float, tokens_per_example: int) -> list[tuple[str, ...]]:
+def _baskets(labelled: DataFrame, least: float) -> tuple[DataFrame, dict[str, list[str]]]:
+    """``blocked, tokens`` with each URL's frequent tokens in order, and the twins that some of them stand for.
+
+    Twins occur in the same URLs, which shows in equal counts and an equal digest of those URLs.
+    """
     uses = labelled.selectExpr("url", "blocked", "explode(tokens) AS token")
-    counts = summarise(uses, ["token"], hits="count_if(blocked)", urls="count(*)")
-    frequent = materialize(counts.where(counts.hits >= least))
-    rated = common_keys(frequent, ["token"], "hits").join(uses.where("blocked"), frequent, ["token"], spread_by="url")
-    best = f"slice(sort_array(collect_list(struct(-hits / urls, -hits, token))).token, 1, {tokens_per_example:d})"
-    baskets, seen = materialize_and_measure(summarise(rated, ["url"], items=best).select("items"), baskets="count(*)")
-    found = []
-    if seen["baskets"]:
-        tasks = labelled.sparkSession.sparkContext.defaultParallelism
-        # Half a URL of slack keeps the share from being rounded up to one URL too many.
-        model = FPGrowth(minSupport=max(least - 0.5, 0) / seen["baskets"], numPartitions=tasks).fit(baskets)
-        found = model.freqItemsets.where(F.col("freq") >= least).select(F.sort_array("items")).collect()
-    release(frequent, baskets)
+    counts = summarise(uses, ["token"], hits="count_if(blocked)", urls="count(*)", digest="bit_xor(xxhash64(url))")
+    frequent = counts.where(counts.hits >= least)
+    merged = materialize(
+        summarise(frequent, ["hits", "urls", "digest"], token="min(token)", twins="collect_list(token)")
+    )
+    kept = common_keys(merged, ["token"], "urls").join(uses, merged.select("token"), ["token"], spread_by="url")
+    baskets = summarise(kept, ["url", "blocked"], tokens="sort_array(collect_list(token))").drop("url")
+    return baskets, dict(merged.where("size(twins) > 1").select("token", "twins").collect())
+
+
+def _frequent_sets(baskets: DataFrame, basket_count: int, least: float) -> list[tuple[str, ...]]:
+    if basket_count < least:
+        return []
+    tasks = baskets.sparkSession.sparkContext.defaultParallelism
+    # Half a URL of slack keeps the share from being rounded up to one URL too many.
+    share = max(least - 0.5, 0) / max(basket_count, 1)
+    model = FPGrowth(itemsCol="tokens", minSupport=share, numPartitions=tasks).fit(baskets)
+    found = model.freqItemsets.where(F.col("freq") >= least).select(F.sort_array("items")).collect()
     return sorted(tuple(tokens) for (tokens,) in found)
 
 
+def _confident_sets(
+    kinds: DataFrame, candidates: Sequence[tuple[str, ...]], min_confidence: float
+) -> list[_CountedSet]:
+    probed = _with_matches(spread(kinds, "tokens", "urls"), candidates)
+    met = probed.selectExpr("blocked", "urls", "explode(matches) AS candidate")
+    counts = summarise(met, ["candidate"], blocked="sum(blocked)", urls="sum(urls)")
+    confident = counts.where(counts.blocked / counts.urls >= min_confidence)
+    return [(candidates[number], blocked, urls) for number, blocked, urls in confident.collect()]
+
+
+def _grow_sets(kinds: DataFrame, least: float, min_confidence: float) -> Iterator[_CountedSet]:
+    """The smallest frequent and confident sets that occur in a long URL, counted size by size over all URLs.
+
+    A set stops growing only where no larger one can be a rule: it is rare, it is confident already, none of the kinds
+    of URL that have it is confident, or one of its tokens shuts out no allowed URL.
+    """
+    is_confident = F.col("blocked") / F.col("urls") >= min_confidence
+    rated = spread(kinds, "tokens", "urls").withColumn("is_confident", is_confident)
+    held = rated.selectExpr("*", "explode(tokens) AS token").withColumn("items", F.array("token"))
+    later_tokens = F.expr("explode(slice(tokens, int(array_position(tokens, token)) + 1, size(tokens)))")
+    growing = None
+    while True:
+        counts = summarise(
+            held, ["items"], blocked="sum(blocked)", urls="sum(urls)", is_wanted="any(is_long) AND any(is_confident)"
+        )
+        frequent = counts.where(counts.is_wanted & (counts.blocked >= least)).drop("is_wanted")
+        level = materialize(frequent if growing is None else _narrower_sets(frequent, growing))
+        yield from ((tuple(items), blocked, urls) for items, blocked, urls in level.where(is_confident).collect())
+        growing = ready_to_join(level.where(~is_confident).selectExpr("items", "urls - blocked AS allowed"))
+        release(level)
+        if growing.isEmpty():
+            return
+        held = held.join(growing, "items", "semi").withColumn("token", later_tokens)
+        held = held.withColumn("items", F.array_append("items", F.col("token")))
+
+
+def _narrower_sets(counts: DataFrame, growing: DataFrame) -> DataFrame:
+    """The sets that, whichever token is left out, give one of the ``growing`` sets with more allowed URLs."""
+    parts = counts.selectExpr("items AS whole", "blocked", "urls", "explode(items) AS token")
+    met = parts.withColumn("items", F.expr("array_remove(whole, token)")).join(growing, "items")
+    compared = summarise(met, ["whole", "blocked", "urls"], wider="count_if(allowed > urls - blocked)")
+    return compared.where("wider = size(whole)").selectExpr("whole AS items", "blocked", "urls")
+
+
 def _with_matches(urls: DataFrame, token_sets: Sequence[tuple[str, ...]]) -> DataFrame:
     """One row per URL and token, with the token's ``place`` and the numbers of the sets that it ``matches``.
 

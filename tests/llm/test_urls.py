@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -75,6 +76,53 @@ def test_a_long_shared_path_does_not_explode(spark):
     assert rules and all(len(rule.tokens) == 1 and rule.tokens[0].startswith("path:") for rule in rules)
 
 
+def test_a_shared_query_does_not_hide_tokens_that_are_weak_alone(spark, table):
+    query = "?utm_source=feed&utm_medium=mail&utm_campaign=spring&ref=x"
+    examples = [(f"http://win.org/bonus/{number}{query}", True) for number in range(100)]
+    examples += [(f"http://news.org/story/{number}{query}", False) for number in range(100)]
+    examples += [(f"http://{page}/{n}", False) for page in ("win.org/story", "news.org/bonus") for n in range(200)]
+    rules = mine_rules(spark.createDataFrame(examples, EXAMPLES))
+    assert MinedRule(("host:win", "path:bonus"), 100 / 600, 1.0) in rules
+    judged = judge_urls(table("page_id", url=[url for url, _ in examples]), [], rules)
+    assert {row.page_id for row in judged.where("verdict = 'block'").collect()} == set(range(100))
+
+
+def test_rules_of_long_and_short_urls_match_brute_force(spark):
+    chance, examples, hits, urls = random.Random(5), [], Counter(), Counter()
+    for number in range(300):
+        parts = chance.sample("abcdefghijkl", chance.randint(2, 11))
+        parts += ["twin"] * ("a" in parts)
+        blocked = chance.random() < (0.97 if set("abc") <= set(parts) else 0.2)
+        examples.append((f"http://x/{'/'.join(parts)}/{number}", blocked))
+        basket = sorted(["host:x", *(f"path:{part}" for part in parts)])
+        subsets = [tokens for size in range(len(basket)) for tokens in combinations(basket, size + 1)]
+        urls.update(subsets)
+        hits.update(subsets * blocked)
+    expected = []
+    for tokens in sorted(hits, key=len):
+        confidence = hits[tokens] / urls[tokens]
+        if hits[tokens] >= 5 and confidence >= 0.9 and not any(set(rule.tokens) < set(tokens) for rule in expected):
+            expected.append(MinedRule(tokens, hits[tokens] / 300, confidence))
+    assert ("path:b", "path:c", "path:twin") in {rule.tokens for rule in expected}
+    assert sorted(mine_rules(spark.createDataFrame(examples, EXAMPLES))) == sorted(expected)
+
+
+def test_a_rule_may_need_every_token_of_a_long_path(spark):
+    path = "a/b/c/d/e/f/g/h/i"
+    examples = [(f"http://x/{path}/{number}", True) for number in range(5)]
+    examples += [(f"http://x/{path.replace(part, '')}", False) for part in path.split("/")]
+    tokens = tuple(f"path:{part}" for part in path.split("/"))
+    assert mine_rules(spark.createDataFrame(examples, EXAMPLES)) == [MinedRule(tokens, 5 / 14, 1.0)]
+
+
+def test_deeply_nested_folders_do_not_explode(spark):
+    folders = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    examples = [(f"http://win/{'/'.join(folders)}/{number}", True) for number in range(6)] + [("http://win/", False)]
+    examples += [(f"http://news/{'/'.join(folders[: depth + 1])}", False) for depth in range(len(folders))]
+    rules = mine_rules(spark.createDataFrame(examples, EXAMPLES))
+    assert [rule.tokens for rule in rules] == [("host:win", f"path:{folder}") for folder in folders]
+
+
 def test_empty_tables(spark, table):
     assert mine_rules(spark.createDataFrame([], EXAMPLES)) == []
     assert judge_urls(table("page_id", url=[]), [], []).count() == 0
