@@ -4,19 +4,20 @@ The method is that of Jauhiainen, Linden and Jauhiainen, "HeLI, a word-based bac
 identification", 2016. A word here is a run of letters and combining marks, in lower case.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landfall.llm.corpus import id_and_text, map_texts
+from landfall.llm.corpus import BROADCAST_ROWS, id_and_text, map_texts
 from landfall.llm.words import RollingHash, Runs, Tokens, Words, bounds_of, ranges, string_hashes
 from landfall.operators.grouping import summarise
 from landfall.operators.hashing import scramble
-from landfall.storage.scratch import materialize, release
+from landfall.storage.scratch import materialize, materialize_and_measure, release
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -24,10 +25,12 @@ MAX_LANGUAGES = 1000
 # A feature's level is its length for an n-gram, and this for a whole word.
 _WORD_LEVEL = 0
 
-# A feature that a language lacks counts as this many times rarer than the rarest that the model keeps.
+# A feature that a language lacks counts as this many times rarer than the rarest that the model can have.
 _UNSEEN_PENALTY = 10
 
 _COUNTS = "lang string, level int, feature long, n long"
+_PARTLY_SCORED = "doc_id long, n_words long, has_letter boolean, totals array<double>, words array<string>"
+_PREDICTIONS = "doc_id long, lang_pred string, score double"
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,16 @@ class _FeatureTable:
     languages: np.ndarray
     gains: np.ndarray
 
+    def plus(self, entries: pa.Table) -> "_FeatureTable":
+        """The table with further rows of ``feature, language, gain``."""
+        own = {"feature": self.features, "language": self.languages, "gain": self.gains}
+        columns = [np.concatenate([values, entries[name].to_numpy()]) for name, values in own.items()]
+        order = np.argsort(columns[0], kind="stable")
+        return _FeatureTable(*(column[order] for column in columns))
+
+    def has(self, features: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.features, features, "right") > np.searchsorted(self.features, features)
+
     def mean_gains(self, features: np.ndarray, words: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """Per word and language, the mean gain of those of the word's features that some language knows."""
         first = np.searchsorted(self.features, features)
@@ -50,34 +63,78 @@ class _FeatureTable:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies per language; ``tables[0]`` holds those of words and ``tables[n]`` those of n-grams."""
+    """Log frequencies per language; ``tables[0]`` holds those of common words and ``tables[n]`` those of n-grams.
+
+    All other features, if there are any, are in the stored table ``rare``. Each is in one place with all its languages.
+    """
 
     languages: tuple[str, ...]
     tables: tuple[_FeatureTable, ...]
+    rare: DataFrame | None = None
 
     def identify(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The language of each text, and the confidence in it."""
+        """The language of each text, and the confidence in it. Runs on Spark if the model has rare features."""
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+        if self.rare is not None:
+            docs = pa.table({"doc_id": np.arange(len(texts)), "text": texts.cast(pa.string())})
+            found = identify_languages(self.rare.sparkSession.createDataFrame(docs), self).toArrow().sort_by("doc_id")
+            return found["lang_pred"].combine_chunks(), found["score"].to_numpy()
         words = _letter_words(texts)
-        gains = self._word_gains(words.vocabulary)
-        totals = np.column_stack([np.bincount(words.owners, gain[words.codes], len(texts)) for gain in gains.T])
+        return self._decide(_totals(words, self._word_gains(words.vocabulary)), words.counts, _has_letter(texts))
+
+    def _decide(self, totals: np.ndarray, n_words: np.ndarray, has_letter: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         # The words of a text are far from independent, so n of them count as the root of n.
-        evidence = totals / np.sqrt(np.maximum(words.counts, 1))[:, None]
+        evidence = totals / np.sqrt(np.maximum(n_words, 1))[:, None]
         confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         choices = np.where(has_letter, totals.argmax(axis=1), len(self.languages))
         return pa.array([*self.languages, UNDETERMINED]).take(choices), confidence * has_letter
 
-    def _word_gains(self, vocabulary: pa.Array) -> np.ndarray:
+    def _whole_word_gains(self, vocabulary: pa.Array) -> np.ndarray:
         shape = (len(vocabulary), len(self.languages))
-        gains = self.tables[_WORD_LEVEL].mean_gains(_signed(string_hashes(vocabulary)), np.arange(shape[0]), shape)
+        return self.tables[_WORD_LEVEL].mean_gains(_signed(string_hashes(vocabulary)), np.arange(shape[0]), shape)
+
+    def _word_gains(self, vocabulary: pa.Array) -> np.ndarray:
+        gains = self._whole_word_gains(vocabulary)
         for length in range(len(self.tables) - 1, 0, -1):
             unknown = np.flatnonzero(~gains.any(axis=1))
             features, words = _Spellings(vocabulary.take(unknown)).ngrams(length)
-            gains[unknown] = self.tables[length].mean_gains(features, words, (len(unknown), shape[1]))
+            gains[unknown] = self.tables[length].mean_gains(features, words, (len(unknown), len(self.languages)))
         return gains
 
+    def _score_common_words(self, docs: pa.RecordBatch) -> list:
+        """The columns of ``_PARTLY_SCORED``: the totals of each text's common words, and its other words."""
+        words = _letter_words(docs["text"])
+        gains = self._whole_word_gains(words.vocabulary)
+        totals = pa.ListArray.from_arrays(np.arange(len(docs) + 1) * gains.shape[1], _totals(words, gains).ravel())
+        is_left = ~gains.any(axis=1)[words.codes]
+        left = pa.ListArray.from_arrays(bounds_of(is_left)[words.bounds], words.vocabulary.take(words.codes[is_left]))
+        return [docs["doc_id"], words.counts, _has_letter(docs["text"]), totals, left]
+
+    def _missing_ngrams(self, unseen: pa.RecordBatch) -> list:
+        """``row, level, feature`` for the n-grams that the tables lack, down to where a word has a common one."""
+        unknown, missing = np.arange(len(unseen)), [np.empty((3, 0), np.int64)]
+        for length in range(len(self.tables) - 1, 0, -1):
+            features, words = _Spellings(unseen["text"].take(unknown)).ngrams(length)
+            is_common = self.tables[length].has(features)
+            missing.append(np.stack([unknown[words], np.full(len(words), length), features])[:, ~is_common])
+            unknown = np.delete(unknown, words[is_common])
+        places, levels, features = np.hstack(missing)
+        return [unseen["row"].take(places), levels, features]
+
+    def _finish(self, docs: pa.RecordBatch) -> list:
+        """Add to the ``totals`` the ``gains`` of rare words, and those of the unseen words in ``text``, and decide."""
+        ngrams = pa.Table.from_struct_array(docs["ngrams"].flatten())
+        ngrams = ngrams.group_by(ngrams.column_names, use_threads=False).aggregate([])
+        tables = tuple(table.plus(ngrams.filter(pc.field("level") == n)) for n, table in enumerate(self.tables))
+        unseen, rare = Words.of(docs["text"]).tokens(), docs["gains"].flatten()
+        totals = docs["totals"].flatten().to_numpy().reshape(len(docs), -1)
+        totals = totals + _totals(unseen, replace(self, tables=tables)._word_gains(unseen.vocabulary))
+        owners = np.repeat(np.arange(len(docs)), docs["gains"].value_lengths().fill_null(0).to_numpy())
+        np.add.at(totals, (owners, rare.field("language").to_numpy()), rare.field("gain").to_numpy())
+        has_letter = docs["has_letter"].to_numpy(zero_copy_only=False)
+        return [docs["doc_id"], *self._decide(totals, docs["n_words"].to_numpy(), has_letter)]
+
 
 def train_language_model(examples: DataFrame, longest_ngram: int = 4, max_entries: int = 4_000_000) -> LanguageModel:
     """Count the words and n-grams of all ``examples``, which have the columns ``text`` and ``lang``.
@@ -85,15 +142,16 @@ def train_language_model(examples: DataFrame, longest_ngram: int = 4, max_entrie
     Rows with a null in either, and texts without a word, teach nothing; repeated rows count again. Tasks count
     their own words before the shuffle, and n-grams are counted on the vocabulary instead of the corpus.
 
-    Each language and level gets an equal share of ``max_entries``, and keeps the features whose relative frequency
-    is at least one over that share. No more than the share can be so frequent, which bounds the model whatever the
-    corpus. Rarer words are scored by their n-grams. More than ``MAX_LANGUAGES`` languages are an error.
+    Every feature is kept. A small model is held in memory whole. Of a large one the common features are, at most
+    ``max_entries``, and the others stay in a scratch table until the application ends. More than ``MAX_LANGUAGES``
+    languages are an error.
     """
     labelled = examples.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
     counted = map_texts(labelled, _count_words, "lang string, text string, n long")
     vocabulary = materialize(summarise(counted, ["lang", "text"], n="sum(n)"))
-    features = map_texts(vocabulary, partial(_count_features, longest_ngram=longest_ngram), _COUNTS)
-    counts = materialize(summarise(features, ["lang", "level", "feature"], n="sum(n)"))
+    spelt = map_texts(vocabulary, partial(_count_ngrams, longest_ngram=longest_ngram), _COUNTS)
+    ngrams = materialize(summarise(spelt, ["lang", "level", "feature"], n="sum(n)"))
+    counts = vocabulary.withColumn("level", F.lit(_WORD_LEVEL)).unionByName(ngrams, allowMissingColumns=True)
 
     levels = range(longest_ngram + 1)
     totals = summarise(counts, ["lang", "level"], total="sum(n)").limit(MAX_LANGUAGES * len(levels) + 1).toArrow()
@@ -101,30 +159,54 @@ def train_language_model(examples: DataFrame, longest_ngram: int = 4, max_entrie
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
 
-    rarest = max(len(totals), 1) / max_entries
+    rarest = 1 / max([max_entries / max(len(totals), 1), *totals["total"].to_pylist()])
+    totals = totals.append_column("language", pc.index_in(totals["lang"], pa.array(languages, pa.string())))
     shares = counts.join(examples.sparkSession.createDataFrame(totals).hint("broadcast"), ["lang", "level"])
-    gain = f"float(ln(n / total / {rarest / _UNSEEN_PENALTY:e})) AS gain"
-    entries = shares.where(f"n / total >= {rarest:e}").selectExpr("lang", "level", "feature", gain).toArrow()
-    release(vocabulary, counts)
-    return LanguageModel(tuple(languages), tuple(_feature_table(entries, level, languages) for level in levels))
+    entries = f"collect_list(struct(language, float(ln(n / total / {rarest / _UNSEEN_PENALTY:e})) AS gain))"
+    features, size = materialize_and_measure(
+        summarise(shares, ["level", "feature", "text"], share="avg(n / total)", entries=entries),
+        entry_count="coalesce(sum(size(entries)), 0)",
+    )
+    release(vocabulary, ngrams)
+    if size["entry_count"] > min(max_entries, BROADCAST_ROWS):
+        return _divided_model(features, languages, levels, max_entries)
+    tables = tuple(_feature_table(features, level) for level in levels)
+    release(features)
+    return LanguageModel(tuple(languages), tables)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row, from its whole ``text`` alone and without a shuffle.
+    """``doc_id, lang_pred, score`` for every row, from its whole ``text`` alone.
 
     A word that any language knows scores its log frequency in each. Any other word scores the mean of its known
     n-grams, of the greatest length at which it has some. The language with the best total wins, and a tie goes to
     the first by name. ``score`` is that language's share of the evidence, from 0 to 1.
 
+    Common words are scored where the text lies. If the model has rare features, the other words are joined with them.
+
     A text that is null or has no letter gets ``und`` and 0, as does every text under a model without languages.
     Null ids and repeated rows are kept as they come.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(
-        id_and_text(docs),
-        lambda batch: [batch["doc_id"], *shared.value.identify(batch["text"])],
-        "doc_id long, lang_pred string, score double",
+    texts, shared = id_and_text(docs), docs.sparkSession.sparkContext.broadcast(replace(model, rare=None))
+    if model.rare is None:
+        return map_texts(texts, lambda batch: [batch["doc_id"], *shared.value.identify(batch["text"])], _PREDICTIONS)
+
+    scored = map_texts(texts, lambda batch: shared.value._score_common_words(batch), _PARTLY_SCORED)
+    # Ids may be null or repeated, so rows get numbers of their own, which storing them fixes.
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    looked_up = materialize(_look_up_words(scored, model.rare))
+    words = summarise(
+        looked_up,
+        ["row"],
+        gains="collect_list(struct(language, gain)) FILTER (WHERE text IS NULL)",
+        text="array_join(sort_array(collect_list(repeat(text || ' ', int(n)))), '')",
     )
+    unseen = looked_up.where("text IS NOT NULL").select("row", "text")
+    missing = map_texts(unseen, lambda batch: shared.value._missing_ngrams(batch), "row long, level int, feature long")
+    found = missing.join(model.rare, ["level", "feature"]).selectExpr("row", "level", "feature", "inline(entries)")
+    ngrams = summarise(found, ["row"], ngrams="collect_set(struct(level, feature, language, gain))")
+    gathered = scored.drop("words").join(words, "row", "left").join(ngrams, "row", "left")
+    return map_texts(gathered, lambda batch: shared.value._finish(batch), _PREDICTIONS)
 
 
 class _Spellings:
@@ -146,6 +228,15 @@ def _letter_words(texts: pa.Array) -> Tokens:
     return Words.of(texts).tokens().normalised(r"[^\pL\pM]+")
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+
+
+def _totals(words: Tokens, gains: np.ndarray) -> np.ndarray:
+    """Per text and language, the sum of the gains of the text's words."""
+    return np.column_stack([np.bincount(words.owners, gain[words.codes], len(words.counts)) for gain in gains.T])
+
+
 def _signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
@@ -158,7 +249,9 @@ def _count_words(examples: pa.RecordBatch) -> list:
     return [languages.dictionary.take(places), words.vocabulary.take(codes), counts]
 
 
-def _count_features(vocabulary: pa.RecordBatch, longest_ngram: int) -> list:
+def _count_ngrams(vocabulary: pa.RecordBatch, longest_ngram: int) -> list:
+    if not longest_ngram:
+        return [[], [], [], []]
     spellings, languages = _Spellings(vocabulary["text"]), vocabulary["lang"].dictionary_encode()
 
     def counted(level: int, features: np.ndarray, words: np.ndarray) -> pa.Table:
@@ -166,13 +259,37 @@ def _count_features(vocabulary: pa.RecordBatch, longest_ngram: int) -> list:
         summed = found.group_by(["lang", "feature"], use_threads=False).aggregate([("n", "sum")])
         return summed.append_column("level", pa.repeat(level, len(summed)))
 
-    whole = counted(_WORD_LEVEL, _signed(string_hashes(vocabulary["text"])), np.arange(len(vocabulary)))
-    counts = pa.concat_tables([whole, *(counted(n, *spellings.ngrams(n)) for n in range(1, longest_ngram + 1))])
+    counts = pa.concat_tables([counted(n, *spellings.ngrams(n)) for n in range(1, longest_ngram + 1)])
     places, *columns = (counts[name].combine_chunks() for name in ("lang", "level", "feature", "n_sum"))
     return [languages.dictionary.take(places), *columns]
 
 
-def _feature_table(entries: pa.Table, level: int, languages: list[str]) -> _FeatureTable:
-    own = entries.filter(pc.field("level") == level).sort_by("feature")
-    places = pc.index_in(own["lang"], pa.array(languages, pa.string()))
-    return _FeatureTable(own["feature"].to_numpy(), places.to_numpy(), own["gain"].to_numpy())
+def _divided_model(features: DataFrame, languages: list[str], levels: range, max_entries: int) -> LanguageModel:
+    """Fetch the common features, and leave the others stored.
+
+    Each level in turn, words last, divides the room that is left among the languages and the remaining levels. It
+    takes the features whose mean relative frequency is at least one over that share, and no more can be so frequent.
+    """
+    room, tables, is_rare = max_entries, {}, F.lit(False)
+    for level in [*levels[1:], _WORD_LEVEL]:
+        is_common = F.col("share") * room >= len(languages) * (len(levels) - len(tables))
+        tables[level] = _feature_table(features.where(is_common), level)
+        room -= len(tables[level].features)
+        is_rare |= (F.col("level") == level) & ~is_common
+    return LanguageModel(tuple(languages), tuple(tables[level] for level in levels), features.where(is_rare))
+
+
+def _feature_table(features: DataFrame, level: int) -> _FeatureTable:
+    key = "text" if level == _WORD_LEVEL else "feature"
+    entries = features.where(features.level == level).selectExpr(key, "inline(entries)").toArrow()
+    if level == _WORD_LEVEL:
+        entries = entries.append_column("feature", pa.array(_signed(string_hashes(entries["text"].combine_chunks()))))
+    return _FeatureTable(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.float32)).plus(entries)
+
+
+def _look_up_words(scored: DataFrame, rare: DataFrame) -> DataFrame:
+    """Per ``row``, the ``gain`` of its rare words in each ``language``, and each unseen ``text`` with its count."""
+    uses = scored.selectExpr("row", "explode(words) AS text")
+    met = uses.join(rare.where(rare.level == _WORD_LEVEL).select("text", "entries"), "text", "left")
+    entries = met.selectExpr("row", "if(entries IS NULL, text, NULL) AS text", "inline_outer(entries)")
+    return summarise(entries, ["row", "language", "text"], gain="sum(gain)", n="count(*)")

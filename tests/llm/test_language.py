@@ -28,14 +28,15 @@ def features(word: str, level: int) -> list[str]:
     return [padded[start : start + level] for start in range(len(padded) - level + 1)] if level else [word]
 
 
-def backoff_scores(text: str) -> dict[str, float]:
+def backoff_scores(text: str, max_entries: int = MAX_ENTRIES) -> dict[str, float]:
     words = {lang: " ".join(example for own, example in EXAMPLES if own == lang).split() for lang in SYLLABLES}
     counts = {
         (lang, level): Counter(part for word in words[lang] for part in features(word, level))
         for lang in SYLLABLES
         for level in range(4)
     }
-    unseen, totals = len(counts) / MAX_ENTRIES / 10, dict.fromkeys(SYLLABLES, 0.0)
+    rarest = min(len(counts) / max_entries, *(1 / count.total() for count in counts.values()))
+    unseen, totals = rarest / 10, dict.fromkeys(SYLLABLES, 0.0)
     for word in text.split():
         for level in (0, 3, 2, 1):
             if known := [part for part in features(word, level) if any(counts[lang, level][part] for lang in totals)]:
@@ -80,6 +81,34 @@ def test_the_model_stays_within_its_bound(documents):
     assert 0 < sum(len(table.features) for table in small.tables) <= 500
 
 
+def test_a_rare_word_counts_for_its_language_however_it_is_spelt(documents):
+    examples = documents(["kaka koko " * 300, "zizi xexe " * 300 + "kakako"], lang=["aa", "bb"])
+    small = train_language_model(examples, max_entries=60)
+    assert tuples(identify_languages(documents(["kakako"]), small).select("lang_pred")) == [("bb",)]
+    assert small.identify(pa.array(["kakako", "kokoka", None]))[0].to_pylist() == ["bb", "aa", "und"]
+
+
+@pytest.mark.parametrize("max_entries", [1, 150])
+def test_features_beyond_the_bound_score_like_a_plain_backoff(documents, max_entries):
+    langs, examples = zip(*EXAMPLES)
+    small = train_language_model(documents(examples, lang=langs), longest_ngram=3, max_entries=max_entries)
+    assert sum(len(table.features) for table in small.tables) <= max_entries
+    words = sorted(set(" ".join(examples).split()))
+    texts = [*words, *(f"q{word[1:]}q" for word in words), "ozo tiq ozo", "qqq", " ".join(words[::9] * 2)]
+    ids = [*range(len(texts) + 2), 0, None]
+    rows = identify_languages(documents([*texts, None, "12", texts[0], texts[0]], ids), small).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(ids)
+    for number, lang, score in rows:
+        if (number or 0) >= len(texts):
+            assert (lang, score) == ("und", 0)
+            continue
+        text = texts[number or 0]
+        expected = backoff_scores(text, max_entries)
+        lead = abs(expected["aa"] - expected["bb"]) / math.sqrt(len(text.split()))
+        assert expected[lang] == pytest.approx(max(expected.values()))
+        assert score == pytest.approx(1 / (1 + math.exp(-lead)), abs=1e-5)
+
+
 def test_held_out_accuracy(spark, sample_tables):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_tables, "documents")}
     found = jobs.predict_languages(spark, sample_tables).collect()
