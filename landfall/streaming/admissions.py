@@ -1,7 +1,7 @@
 """Following admission numbers through the stream.
 
 Their state grows with the traffic, so it lies in Spark's state store, on disk in RocksDB. A batch looks up only the
-keys of its own records, however long the history is. Every key holds a date or a short span of days beside the
+keys of its own records, however long the history is. Every key holds a date or a fixed span of days beside the
 admission number, so a frequent traveller is spread over many tasks. No state expires, as no record is too late.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from landfall.operators.grouping import summarise
+from landfall.operators.grouping import summarise, with_columns
 from landfall.operators.intervals import with_period_start
 from landfall.operators.joins import broadcast_if_small
 from landfall.sources.schemas import declare
@@ -28,7 +28,9 @@ FIRST_RECORDS = declare(
     batch="bigint",
 )
 VISITS = declare(admnum="bigint", arrival_date="date", port_code="string")
-RETURNS = declare(admnum="bigint", arrival_date="date", departure_date="date", return_date="date", days_abroad="int")
+RETURNS = declare(
+    admnum="bigint", arrival_date="date", departure_date="date", return_date="date", days_abroad="int", batch="bigint"
+)
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
@@ -38,6 +40,9 @@ _STATE_ON_DISK = {
 
 _RECORD = "struct(file_month, id, port_code, state_code)"
 
+# In a stream this is the time at which the batch was planned, so it tells the batch's records from earlier ones.
+_THIS_BATCH = "current_timestamp()"
+
 
 def _entry_records(raw_arrivals: DataFrame) -> DataFrame:
     return typed_arrivals(raw_arrivals).where(IS_ENTRY)
@@ -123,34 +128,61 @@ class AdmissionSessions(StreamJob):
 class QuickReentries(StreamJob):
     """Report each return under the same admission number within a week of a departure, once.
 
-    Distinct stays and distinct entries are joined as two streams, so a match is appended by the batch that brings
-    the later of its two halves, whichever of them that is.
+    The calendar is cut into spans, and the state of an admission number and span holds the records that arrive in it
+    or could be followed by a return in it. So a record is stored as stay and as entry at once, mostly under a single
+    key. A match is appended by the batch that brings the later of its two halves, whichever of them that is.
     """
 
     name = "stream_quick_reentries"
     settings = _STATE_ON_DISK
     max_days_abroad = 7
 
+    # Long enough that few stays reach into a second span. It must exceed ``max_days_abroad``.
+    span_days = 128
+
     @property
     def table(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.folder}/returns", RETURNS)
+        return ParquetTable(self.spark, f"{self.folder}/returns", RETURNS, "batch")
 
     def writers(self, raw_arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        records = _entry_records(raw_arrivals)
-        stays = records.where("departure_date >= arrival_date").select(*ENTRY_KEY, "departure_date").distinct()
-        entries = records.selectExpr("admnum", "arrival_date AS return_date").distinct()
-
-        # Joining on spans of days, two of which cover a stay's possible returns, keeps a frequent traveller's
-        # stays from meeting all of their entries.
-        span = self.max_days_abroad + 1
-        first_span = f"floor(unix_date(departure_date) / {span})"
-        candidates = stays.selectExpr("*", f"explode(array({first_span}, {first_span} + 1)) AS span").join(
-            entries.selectExpr("*", f"floor(unix_date(return_date) / {span}) AS span"), ["admnum", "span"]
+        records = _entry_records(raw_arrivals).selectExpr(
+            *ENTRY_KEY, "if(departure_date >= arrival_date, departure_date, NULL) AS departure_date"
         )
-        matches = candidates.withColumn("days_abroad", F.datediff("return_date", "departure_date")).where(
-            f"return_date > arrival_date AND days_abroad BETWEEN 0 AND {self.max_days_abroad}"
+        days = ("arrival_date", "departure_date", f"date_add(departure_date, {self.max_days_abroad})")
+        spans = ", ".join(self._span(f"coalesce({day}, arrival_date)") for day in days)
+        state = summarise(
+            records.selectExpr("*", f"explode(array_distinct(array({spans}))) AS span", f"{_THIS_BATCH} AS seen"),
+            ["admnum", "span"],
+            records="collect_set(struct(arrival_date, departure_date, seen))",
         )
-        return {"returns": matches.select(RETURNS.names).writeStream.format("parquet").option("path", self.table.path)}
+        pairs = self._pairs(state.where("size(records) > 1"))
+        return {"returns": pairs.writeStream.outputMode("update").foreachBatch(self.add_batch)}
+
+    def add_batch(self, pairs: DataFrame, batch_id: int) -> None:
+        matches = summarise(pairs, pairs.drop("reported").columns, reported="bool_or(reported)")
+        self.table.overwrite_partitions(matches.where("NOT reported").withColumn("batch", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        return self.table.read_or_empty()
+        return self.table.read_or_empty().drop("batch")
+
+    def _pairs(self, state: DataFrame) -> DataFrame:
+        """Each record's returns within a span, as ``reported`` if earlier batches brought both halves."""
+        stays = state.selectExpr(
+            "admnum",
+            "span",
+            "records",
+            "array_distinct(records.arrival_date) AS entries",
+            f"array_distinct(filter(records, record -> record.seen != {_THIS_BATCH}).arrival_date) AS earlier_entries",
+        ).selectExpr("admnum", "span", "entries", "earlier_entries", "inline(records)")
+        pairs = with_columns(
+            stays.selectExpr("*", "explode(entries) AS return_date"),
+            days_abroad="datediff(return_date, departure_date)",
+            reported=f"seen != {_THIS_BATCH} AND array_contains(earlier_entries, return_date)",
+        )
+        return pairs.where(
+            f"return_date > arrival_date AND days_abroad BETWEEN 0 AND {self.max_days_abroad} "
+            f"AND {self._span('return_date')} = span"
+        ).select(*ENTRY_KEY, "departure_date", "return_date", "days_abroad", "reported")
+
+    def _span(self, day: str) -> str:
+        return f"floor(unix_date({day}) / {self.span_days})"

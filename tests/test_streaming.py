@@ -1,7 +1,8 @@
 """Each job is restarted for every batch, and made to replay every batch as if it had stopped just before the commit."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -141,3 +142,32 @@ def test_a_return_is_reported_once_whichever_half_comes_first(feed):
         (5, march(1), march(3), march(10), 7),
         (5, march(10), march(12), march(12), 0),
     ]
+
+
+def test_a_record_costs_one_write_to_the_state_of_returns(spark, tmp_path):
+    write_monthly_files(tmp_path / "landing", [entry(10, 12, admnum=number) for number in range(1, 51)])
+    job = QuickReentries(spark, str(tmp_path), str(tmp_path / "output"))
+    (query,) = job.start(read_landing_folder(spark, str(tmp_path / "landing")), availableNow=True)
+    query.awaitTermination()
+    assert sum(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) == 50
+
+
+def test_returns_are_found_once_on_every_day_of_the_calendar(feed):
+    random, stays = Random(1), []
+    for number in range(1, 15):
+        for arrived in (date(2016, 1, 1) + timedelta(offset) for offset in random.sample(range(400), 100)):
+            nights = random.choice([None, -2, 0, 1, 5, 30, 150, 300])
+            stays.append((number, arrived, None if nights is None else arrived + timedelta(nights)))
+    rows = [
+        arrival(admnum=number, arrdate=day(arrived.isoformat()), depdate=left and day(left.isoformat()))
+        for number, arrived, left in stays + stays[::2]
+    ]
+    random.shuffle(rows)
+    expected = {
+        (number, arrived, left, back, (back - left).days)
+        for number, arrived, left in stays
+        for other, back, _ in stays
+        if number == other and left and arrived <= left and arrived < back and 0 <= (back - left).days <= 7
+    }
+    job = feed(QuickReentries, rows[0::3], rows[1::3], rows[2::3])
+    assert sorted(tuples(job.result())) == sorted(expected)
