@@ -1,6 +1,7 @@
-"""Spreading a small table over tasks before a step that multiplies its rows.
+"""Choosing the number of tasks where adaptive execution would take too few.
 
-Adaptive execution sizes a stage by its input, and would leave such a step to a single task.
+It sizes a stage by its input, and would leave a step that multiplies the rows of a small table to a single task. Nor
+does it go beyond the session's shuffle width, however many groups each task then has to hold.
 """
 
 import math
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 
 _FEWEST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 5_000_000
+_MOST_ROWS_HELD_PER_TASK = 500_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -18,5 +20,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def spread_in_order(rows: DataFrame, *keys: str, output_rows: int) -> DataFrame:
     """Split the rows into ranges, as many as suit the files of about ``output_rows`` that they will become."""
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, output_rows // _FEWEST_ROWS_PER_TASK)
-    return rows.repartitionByRange(max(1, tasks, math.ceil(output_rows / _MOST_ROWS_PER_TASK)), *keys)
+    return rows.repartitionByRange(_task_count(rows, output_rows, _MOST_ROWS_PER_TASK), *keys)
+
+
+def spread_by_size(rows: DataFrame, *keys: str, row_count: int) -> DataFrame:
+    """Hash about ``row_count`` rows over so many tasks that a task's share does not grow with the table.
+
+    Meant for nearly unique keys, which nothing reduces before the shuffle. Grouping or joining by them then needs no
+    further one.
+    """
+    return rows.repartition(_task_count(rows, row_count, _MOST_ROWS_HELD_PER_TASK), *keys)
+
+
+def _task_count(rows: DataFrame, row_count: int, most_per_task: int) -> int:
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // _FEWEST_ROWS_PER_TASK)
+    return max(1, tasks, math.ceil(row_count / most_per_task))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.grouping import summarise
+from landfall.operators.partitioning import spread_by_size
 from landfall.plans.warehouse import Warehouse
 from landfall.sources import Source, open_source
 from landfall.sources.lookups import Lookups
@@ -15,8 +16,9 @@ log = logging.getLogger(__name__)
 
 def scan_monthly_files(spark: SparkSession, data: str | Source) -> DataFrame:
     """List what each monthly file delivered: its rows and ids, how many have a state or gender, and its dates."""
+    arrivals = typed_arrivals(open_source(spark, data).arrivals())
     return summarise(
-        typed_arrivals(open_source(spark, data).arrivals()),
+        spread_by_size(arrivals, "file_month", "id", row_count=arrivals.count()),
         ["file_month"],
         row_count="count(*)",
         distinct_ids="count(DISTINCT id)",
