@@ -1,12 +1,13 @@
 """The stored table of border entries, in which a record filed again replaces the earlier one."""
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.codes import is_one_of
 from landfall.operators.grouping import summarise
+from landfall.operators.partitioning import spread_by_size
 from landfall.session import run_together
 from landfall.sources.schemas import RAW_ARRIVALS, declare
 from landfall.star.entries import ENTRY_KEY, IS_ENTRY, latest_records
@@ -54,6 +55,8 @@ class CurrentEntries:
         main = self.table.read(amended).selectExpr(*ENTRY_KEY, f"{record} AS main", "versions")
         amendments = self.table.read([-month for month in amended])
         later = amendments.selectExpr(*ENTRY_KEY, f"{record} AS later", "versions AS more")
+        row_count = self._rows_in([*amended, *(-month for month in amended)])
+        main, later = (spread_by_size(side, *ENTRY_KEY, row_count=row_count) for side in (main, later))
         overlaid = main.join(later, list(ENTRY_KEY), "full").selectExpr(
             *ENTRY_KEY, "greatest(main, later) AS record", "coalesce(versions, 0) + coalesce(more, 0) AS versions"
         )
@@ -69,7 +72,8 @@ class CurrentEntries:
         """
         new = arrivals.where(f"NOT {is_one_of('file_month', map(int, self.table.merged_batches()))}")
         # Copies are dropped for all files at once, which leaves each merge a single shuffle.
-        distinct = new.where(IS_ENTRY).select(*ENTRY_KEY, "id", *_VALUES, "file_month").distinct()
+        filed = new.where(IS_ENTRY).select(*ENTRY_KEY, "id", *_VALUES, "file_month")
+        distinct = spread_by_size(filed, *filed.columns, row_count=new.count()).distinct()
         records, _ = run_together(
             self.spark,
             lambda: materialize(distinct, "file_month"),
@@ -85,21 +89,29 @@ class CurrentEntries:
     def compact(self) -> None:
         """Fold all amendments into the main rows, after which reading is a plain scan."""
         if months := self._amended_months():
-            self.table.merge(lambda rows: _latest(rows, months), partitions=[*months, *(-month for month in months)])
+            partitions = [*months, *(-month for month in months)]
+            self.table.merge(lambda rows: _latest(rows, self._rows_in(partitions), months), partitions=partitions)
 
     def _upsert(self, records: DataFrame, sizes: Mapping[int, int], batch: str) -> None:
         stored = Counter(self.table.partition_sizes())
         compacted = [month for month, new in sizes.items() if stored[-month] + new > MAX_AMENDED_SHARE * stored[month]]
+        partitions = [*compacted, *(-month for month in sizes)]
+        row_count = sum(sizes.values()) + self._rows_in(partitions)
         self.table.merge(
-            lambda rows: _latest(records.unionByName(rows.drop("is_amendment")), compacted),
+            lambda rows: _latest(records.unionByName(rows.drop("is_amendment")), row_count, compacted),
             batch,
-            partitions=[*compacted, *(-month for month in sizes)],
+            partitions,
         )
 
+    def _rows_in(self, partitions: Iterable[int]) -> int:
+        stored = self.table.partition_sizes()
+        return sum(stored.get(partition, 0) for partition in partitions)
+
     def _amended_months(self) -> list[int]:
         return [-partition for partition in self.table.partition_sizes() if partition < 0]
 
 
-def _latest(records: DataFrame, compacted_months: list[int]) -> DataFrame:
+def _latest(records: DataFrame, row_count: int, compacted_months: list[int]) -> DataFrame:
     is_amendment = f"NOT {is_one_of('month(arrival_date)', compacted_months)} AS is_amendment"
-    return latest_records(records, _VALUES, versions="sum(versions)").selectExpr("*", is_amendment)
+    by_entry = spread_by_size(records, *ENTRY_KEY, row_count=row_count)
+    return latest_records(by_entry, _VALUES, versions="sum(versions)").selectExpr("*", is_amendment)

@@ -3,6 +3,7 @@
 import pytest
 
 from landfall.plans.loading import scan_monthly_files
+from landfall.plans.refresh import upsert_refiled_arrivals
 from tests.comparing import tuples
 from tests.made_up import arrival
 from tests.task_metrics import task_peaks
@@ -24,3 +25,16 @@ def test_the_ids_of_a_large_file_are_counted_in_many_tasks(spark, tmp_path, tabl
         assert tuples(scan_monthly_files(spark, tables).select("row_count", "distinct_ids")) == [(2001, 1500)]
 
     assert task_peaks(spark, tmp_path, scan).shuffled_rows < 1.5 * ROWS_PER_TASK
+
+
+def test_large_files_are_merged_read_and_compacted_in_many_tasks(spark, tmp_path, tables_of):
+    sizes = {1: 1500, 2: 1000, 3: 100}
+    rows = [arrival(admnum=number + 1, file_month=month) for month, size in sizes.items() for number in range(size)]
+    tables = tables_of(arrivals=rows + rows[:100])
+
+    def merge_then_compact():
+        for compact in (False, True):
+            entries = upsert_refiled_arrivals(spark, tables, str(tmp_path / "output"), compact)
+            assert tuples(entries.select("file_month", "versions")) == [(1, 1)] * 500 + [(2, 2)] * 900 + [(3, 3)] * 100
+
+    assert task_peaks(spark, tmp_path, merge_then_compact).shuffled_rows < 1.5 * ROWS_PER_TASK
