@@ -171,3 +171,16 @@ def test_returns_are_found_once_on_every_day_of_the_calendar(feed):
     }
     job = feed(QuickReentries, rows[0::3], rows[1::3], rows[2::3])
     assert sorted(tuples(job.result())) == sorted(expected)
+
+
+def test_a_small_state_reserves_no_disk_in_advance(spark, tmp_path):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf()))
+    earlier = set(local.rglob("MANIFEST-*"))
+    write_monthly_files(tmp_path / "landing", [entry(10, 12)])
+    job = QuickReentries(spark, str(tmp_path), str(tmp_path / "output"))
+    (query,) = job.start(read_landing_folder(spark, str(tmp_path / "landing")), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        assert max(path.stat().st_blocks * 512 for path in set(local.rglob("MANIFEST-*")) - earlier) < 1_000_000
+    finally:
+        query.stop()
