@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 class TaskPeaks(NamedTuple):
     memory_bytes: int
     shuffled_rows: int
+    spilled_bytes: int
 
 
 def task_peaks(spark: SparkSession, scratch: Path, job: Callable[[], Any]) -> TaskPeaks:
-    """Run the job, and return the most memory that one task held and the most rows that one got from a shuffle."""
+    """Run the job, and return the most that one task held in memory, got from a shuffle, and spilled."""
     jvm, context, folder = spark._jvm, spark.sparkContext._jsc.sc(), Path(mkdtemp(dir=scratch))
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -35,4 +36,5 @@ def task_peaks(spark: SparkSession, scratch: Path, job: Callable[[], Any]) -> Ta
     return TaskPeaks(
         max(task["Peak Execution Memory"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        max(task["Disk Bytes Spilled"] for task in tasks),
     )
