merged_stay_periods: shuffle the stays once, not three times

Symptom: Merging stays wrote and read 133 MB of shuffle for 71 MB of arrivals.
Evidence: The distinct count, the grouping by entry and the window each moved about 3.2 million rows (50, 39 and 44 MB), as most admission numbers have one stay.
Fix: Hash the records by admission number once, over tasks that scale with the rows, and drop repeats in the window's sort. A first scan finds hot numbers, which are still reduced beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 383 -> 363 s, shuffle 1.54 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.46 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 805 -> 126 MB; at 6 GB of input CPU 1467 -> 1034 s, shuffle 9.32 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.79 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 1141 -> 235 MB; with hot keys, at 1 GB of input CPU 345 -> 263 s, shuffle 1.54 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.46 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 805 -> 126 MB.

@@ -7,11 +7,10 @@ def with_period_start(ranges: DataFrame, key: str, start: str, end: str, max_gap
     """Add ``period_start``, the first day of the chain of ranges that a range belongs to.
 
     A range continues its key's chain if it starts at most ``max_gap_days`` after some earlier range ends.
-    Aggregate to one row per key and start first: a key then has no more rows than the calendar has days.
+    Aggregate a large key to one row per start first: it then has no more rows than the calendar has days.
     """
-    in_order = f"PARTITION BY {key} ORDER BY {start} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    reached = ranges.selectExpr("*", f"max({end}) OVER ({in_order} 1 PRECEDING) AS _reached")
+    in_order = f"PARTITION BY {key} ORDER BY {start}"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = ranges.selectExpr("*", f"max({end}) OVER ({earlier}) AS _reached")
     opening_day = f"if(datediff({start}, _reached) <= {max_gap_days:d}, NULL, {start})"
-    return reached.selectExpr(
-        "* EXCEPT (_reached)", f"max({opening_day}) OVER ({in_order} CURRENT ROW) AS period_start"
-    )
+    return reached.selectExpr("* EXCEPT (_reached)", f"max({opening_day}) OVER ({in_order}) AS period_start")

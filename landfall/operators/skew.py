@@ -1,4 +1,4 @@
-"""Salting the few keys of a join that hold very many rows.
+"""Finding the few keys that hold very many rows, and salting them in a join.
 
 Adaptive execution splits a partition only once it is large in bytes, which a pile of near-identical rows may never be.
 """
@@ -19,6 +19,16 @@ ROWS_PER_SALT = 10_000
 _MOST_KEYS = 10_000
 
 
+def size_and_hot_values(rows: DataFrame, key: str) -> tuple[int, list[int | str]]:
+    """The number of rows, and the values of a key without nulls that very many of them share.
+
+    Takes one scan with a sketch of fixed size, which may overlook a value that has under a thousandth of the rows.
+    So the values may steer a plan, but no result may depend on them.
+    """
+    row_count, heaviest = rows.selectExpr("count(*)", f"approx_top_k({key}, {_MOST_KEYS}, {_MOST_KEYS})").first()
+    return row_count, [value for value, size in heaviest if size > ROWS_PER_SALT]
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """For each number of parts, a power of two, the hashes of the keys whose rows are to be split into so many."""

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.functions.codes import is_one_of
 from landfall.operators.components import connected_components
 from landfall.operators.grouping import summarise, with_group_totals
 from landfall.operators.intervals import with_period_start
 from landfall.operators.pagerank import pagerank
+from landfall.operators.partitioning import spread_by_size
+from landfall.operators.skew import size_and_hot_values
 from landfall.sources import Source
 from landfall.star.dataset import Dataset
 from landfall.star.entries import ENTRY_KEY, HAS_ADMISSION, reentries
@@ -18,11 +21,25 @@ def reentry_gaps(spark: SparkSession, data: str | Source) -> DataFrame:
 
 
 def merged_stay_periods(spark: SparkSession, data: str | Source) -> DataFrame:
-    """Merge an admission number's stays that share a day into periods, so that no night is counted twice."""
+    """Merge an admission number's stays that share a day into periods, so that no night is counted twice.
+
+    Most numbers have a stay or two, which no grouping reduces, so their records are shuffled just once, by number.
+    Only numbers with very many records are first reduced to a row per entry, lest they pile up in one task.
+    """
     stays = Dataset(spark, data).all_arrivals().where(f"{HAS_ADMISSION} AND departure_date >= arrival_date")
-    entries = summarise(stays, ENTRY_KEY, last_day="max(departure_date)", stays="count(DISTINCT departure_date)")
+    row_count, hot_numbers = size_and_hot_values(stays, "admnum")
+    is_hot = is_one_of("admnum", hot_numbers)
+    entries = summarise(
+        stays.where(is_hot), ENTRY_KEY, last_day="max(departure_date)", stays="count(DISTINCT departure_date)"
+    )
+    records = stays.where(f"NOT {is_hot}").selectExpr(*ENTRY_KEY, "departure_date AS last_day", "1L AS stays")
+
+    # A task holds its rows twice: sorted, and summed into periods. The sort also serves to drop repeats.
+    by_number = spread_by_size(records.unionByName(entries), "admnum", row_count=2 * row_count)
+    in_order = "OVER (PARTITION BY admnum ORDER BY arrival_date, last_day)"
+    marked = by_number.selectExpr("*", f"row_number() {in_order} > rank() {in_order} AS is_repeat")
     return summarise(
-        with_period_start(entries, "admnum", "arrival_date", "last_day"),
+        with_period_start(marked.where("NOT is_repeat"), "admnum", "arrival_date", "last_day"),
         ["admnum", "period_start AS start_date"],
         end_date="max(last_day)",
         nights="datediff(max(last_day), period_start)",

@@ -74,6 +74,11 @@ def test_wide_fact_rows_are_never_shuffled(spark, awkward_tables):
     assert join and "Exchange" not in above_the_join
 
 
+def test_stays_are_merged_with_one_shuffle_and_one_sort(spark, large_sample_tables):
+    plan = executed_plan(batch_jobs()["merged_stay_periods"](spark, large_sample_tables).where("stays > 2"))
+    assert re.findall(r"\b(Sort|Exchange) ", plan) == ["Sort", "Exchange"]
+
+
 @pytest.fixture
 def largest_share(settings, monkeypatch):
     """The share of a result's rows that its busiest task holds, with no help from broadcasts or adaptive execution."""

@@ -92,6 +92,22 @@ def test_stays_merge_if_they_share_a_day(spark, tables_of):
     ]
 
 
+@pytest.mark.parametrize("hot_above", [0, 5, 100])
+def test_repeated_and_odd_stays_count_alike_whichever_numbers_are_hot(spark, tables_of, monkeypatch, hot_above):
+    def stay(admnum: int | None, arrived: int, left: int) -> dict:
+        return arrival(admnum=admnum, arrdate=day(f"2016-03-{arrived:02d}"), depdate=day(f"2016-03-{left:02d}"))
+
+    monkeypatch.setattr("landfall.operators.skew.ROWS_PER_SALT", hot_above)
+    rows = [stay(5, 1, 9), stay(5, 1, 3), stay(5, 4, 9), stay(5, 10, 12), stay(5, 10, 10), stay(-6, 1, 3)]
+    rows += [stay(-6, 1, 4), stay(None, 1, 3), stay(0, 1, 3), stay(5, 20, 19)]
+    rows += [stay(5, 1, 30) | {name: odd} for name in ("arrdate", "depdate") for odd in (None, math.nan, -1.0, 50001.0)]
+    assert sorted(tuples(admissions.merged_stay_periods(spark, tables_of(arrivals=rows * 2)))) == [
+        (-6, date(2016, 3, 1), date(2016, 3, 4), 3, 2),
+        (5, date(2016, 3, 1), date(2016, 3, 9), 8, 3),
+        (5, date(2016, 3, 10), date(2016, 3, 12), 2, 2),
+    ]
+
+
 def test_open_stays_stay_at_risk_until_the_reporting_day(spark, tables_of):
     rows = [arrival(arrdate=day("2017-03-01"), depdate=day(f"2017-03-{left}")) for left in ("03", "11")]
     rows += [arrival(arrdate=day("2017-03-26"), depdate=None), arrival(arrdate=day("2016-01-01"), depdate=None)]

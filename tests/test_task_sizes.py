@@ -4,6 +4,7 @@ import pytest
 
 from landfall.plans.loading import scan_monthly_files
 from landfall.plans.refresh import upsert_refiled_arrivals
+from landfall.reports.admissions import merged_stay_periods
 from tests.comparing import tuples
 from tests.made_up import arrival
 from tests.task_metrics import task_peaks
@@ -38,3 +39,15 @@ def test_large_files_are_merged_read_and_compacted_in_many_tasks(spark, tmp_path
             assert tuples(entries.select("file_month", "versions")) == [(1, 1)] * 500 + [(2, 2)] * 900 + [(3, 3)] * 100
 
     assert task_peaks(spark, tmp_path, merge_then_compact).shuffled_rows < 1.5 * ROWS_PER_TASK
+
+
+def test_stays_are_merged_in_many_tasks_even_if_one_number_has_most_of_them(spark, tmp_path, tables_of, monkeypatch):
+    monkeypatch.setattr("landfall.operators.skew.ROWS_PER_SALT", 100)
+    rows = [arrival(admnum=number, arrdate=20500.0, depdate=20503.0) for number in range(2, 1502)]
+    rows += [arrival(admnum=1, arrdate=20500.0, depdate=20500.0 + number % 50) for number in range(2000)]
+    tables = tables_of(arrivals=rows)
+
+    def merge():
+        assert tuples(merged_stay_periods(spark, tables).select("nights", "stays")) == [(3, 1)] * 1500 + [(49, 50)]
+
+    assert task_peaks(spark, tmp_path, merge).shuffled_rows < 1.5 * ROWS_PER_TASK
