run_star_schema: store the arrivals without sorting them

Symptom: A task that stored arrivals held its whole share in memory, so large inputs spilled.
Evidence: The sort of decoded rows before the partitioned write took 185 MB in one task, for 71 MB of arrivals in all.
Fix: Drop the sort and keep one file open per delivery month. The setting is made in a copy of the session, so other jobs are unaffected. Rows within a file are no longer ordered by arrival month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 479 s, shuffle 0.03 -> 0.03 GB, spill 0.21 -> 0.00 GB, read 1.03 -> 1.04 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 940 -> 101 MB; at 6 GB of input CPU 1523 -> 1389 s, shuffle 0.07 -> 0.08 GB, spill 5.13 -> 0.00 GB, read 6.20 -> 6.23 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 940 -> 101 MB; with hot keys, at 1 GB of input CPU 459 -> 531 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 12 -> 26 s, peak JVM execution memory of a task 940 -> 101 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.functions.codes import is_one_of
 from landfall.operators.grouping import summarise
 from landfall.quality import checks
-from landfall.session import run_together
+from landfall.session import run_together, with_settings
 from landfall.star.airports import AIRPORTS_DIMENSION
 from landfall.star.arrivals import ARRIVALS_DIMENSION, count_arrivals
 from landfall.star.dataset import Dataset
@@ -31,6 +31,9 @@ _CHECKED_TABLES = {
 }
 STANDARD_CHECKS = (checks.null_patterns, checks.integrity, checks.zero_totals)
 
+# A partitioned write sorts all of a task's rows unless it may keep a file open for each month that it meets.
+_FILE_OPEN_PER_MONTH = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class Warehouse:
     """The star schema in one folder; without a folder, in scratch space that lasts as long as the application.
@@ -91,10 +94,11 @@ class Warehouse:
         """Store the dataset's files in place of what the same files brought before. Returns the table's new size."""
         skipped, earlier = set(skipped_files), set(self.arrivals.partitions())
         arrivals = dataset.arrivals_dimension(strict, trim_labels).where(f"NOT {is_one_of('file_month', skipped)}")
-        counted, seen = measured(arrivals, row_count="count(*)", months="collect_set(file_month)")
-        # The partitioned write sorts by file anyway; adding the month lets readers skip other months' rows.
+        counted, seen = measured(
+            with_settings(arrivals, _FILE_OPEN_PER_MONTH), row_count="count(*)", months="collect_set(file_month)"
+        )
         write = self.arrivals.append if append else self.arrivals.overwrite_partitions
-        write(counted.sortWithinPartitions("file_month", "month"))
+        write(counted)
 
         written = set(seen.get["months"])
         if not append and (untouched := earlier - written - skipped):

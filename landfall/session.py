@@ -8,11 +8,12 @@ from contextvars import copy_context
 from pathlib import Path
 from threading import Lock
 from typing import Any
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.storage import files
 from landfall.storage.scratch import scratch_folder
@@ -66,6 +67,19 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session, for settings that must not change under other running jobs."""
+    spark, copy = rows.sparkSession, rows.sparkSession.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    view = f"landfall_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that small ones use the cores a large one leaves idle.
 

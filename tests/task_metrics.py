@@ -13,6 +13,8 @@ class TaskPeaks(NamedTuple):
     memory_bytes: int
     shuffled_rows: int
     spilled_bytes: int
+    # Unlike ``memory_bytes``, this includes the sorts that writers and aggregates fall back to.
+    claimed_bytes: int
 
 
 def task_peaks(spark: SparkSession, scratch: Path, job: Callable[[], Any]) -> TaskPeaks:
@@ -37,4 +39,5 @@ def task_peaks(spark: SparkSession, scratch: Path, job: Callable[[], Any]) -> Ta
         max(task["Peak Execution Memory"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
         max(task["Disk Bytes Spilled"] for task in tasks),
+        max(task["Peak On Heap Execution Memory"] for task in tasks),
     )

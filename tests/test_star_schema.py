@@ -11,12 +11,14 @@ from landfall.plans import dimensions
 from landfall.plans.star_schema import run_star_schema
 from landfall.plans.warehouse import Warehouse
 from landfall.quality import checks
+from landfall.session import with_settings
 from landfall.sources import RawFiles
 from landfall.star.dataset import Dataset
 from landfall.star.fact import FACT_ORDER
 from tests import made_up
 from tests.comparing import assert_same, run_sql, tuples
 from tests.made_up import airport, arrival, city
+from tests.task_metrics import task_peaks
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,43 @@ def test_arrivals_can_be_appended_and_their_labels_trimmed(spark, tables_of, tmp
     assert sorted(row.city for row in stored.collect()) == ["ASHFORD", "ASHFORD   "]
 
 
+def test_arrivals_are_stored_without_holding_them_in_a_task(spark, tmp_path, tables_of):
+    dataset = Dataset(spark, tables_of(arrivals=[arrival(file_month=number % 12 + 1) for number in range(60_000)]))
+    stored = Warehouse(spark)
+    decoding = task_peaks(spark, tmp_path, dataset.arrivals_dimension().write.format("noop").mode("append").save)
+    storing = task_peaks(spark, tmp_path, lambda: stored.store_arrivals(dataset))
+    assert storing.memory_bytes <= decoding.memory_bytes
+    assert storing.claimed_bytes <= decoding.claimed_bytes
+    assert tuples(stored.arrivals.read().groupBy("file_month").count().select("count")) == [(5000,)] * 12
+
+
+def test_repeated_arrivals_and_those_without_a_file_or_month_are_stored(spark, tables_of):
+    rows = [arrival(cicid=1.0, file_month=month) for month in (None, *range(40))] + [arrival(cicid=None, i94mon=None)]
+    stored = Warehouse(spark)
+    assert stored.store_arrivals(Dataset(spark, tables_of(arrivals=rows * 2))) == 84
+    assert sorted(stored.loaded_files()) == list(range(40))
+    found = stored.arrivals.read().groupBy("id", "month", "file_month").count()
+    assert set(tuples(found)) == {(None, None, 1, 2), *((1, 1, month, 2) for month in (None, *range(40)))}
+
+
+def test_a_failed_load_leaves_the_stored_arrivals_as_they_were(spark, tables_of):
+    stored = Warehouse(spark)
+    stored.store_arrivals(Dataset(spark, tables_of(arrivals=[arrival(cicid=1.0)])))
+    faulty = tables_of(arrivals=[arrival(cicid=2.0), arrival(file_month=2, i94res=12345.0)])
+    with pytest.raises(Exception, match="Unlisted origin code 12345"):
+        stored.store_arrivals(Dataset(spark, faulty), strict=True)
+    assert tuples(stored.arrivals.read().select("id", "file_month")) == [(1, 1)]
+
+
+def test_the_settings_of_one_job_add_to_the_sessions_without_changing_them(spark, settings):
+    width, zone = "spark.sql.shuffle.partitions", "spark.sql.session.timeZone"
+    settings({width: "3", zone: "Asia/Tokyo"})
+    rows = with_settings(spark.range(2), {width: "7"})
+    assert tuples(rows) == [(0,), (1,)]
+    assert [rows.sparkSession.conf.get(name) for name in (width, zone)] == ["7", "Asia/Tokyo"]
+    assert spark.conf.get(width) == "3"
+
+
 def test_strict_mode_stops_on_an_unlisted_origin_of_a_kept_row(spark, tables_of):
     rows = [arrival(), arrival(i94res=12345.0, i94addr=None)]
     assert dimensions.build_arrivals_dimension(spark, tables_of(arrivals=rows), strict=True).count() == 1
