run_star_schema: clone the session that stores the arrivals

Symptom: Storing arrivals failed in a session joined through getOrCreate with another checkpoint folder.
Evidence: Copying the settings one by one raised CANNOT_MODIFY_CONFIG for spark.checkpoint.dir.
Fix: Clone the session, and set only the writer's own setting in the clone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 479 s, shuffle 0.03 -> 0.03 GB, spill 0.21 -> 0.00 GB, read 1.03 -> 1.04 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 940 -> 101 MB; at 6 GB of input CPU 1523 -> 1389 s, shuffle 0.07 -> 0.08 GB, spill 5.13 -> 0.00 GB, read 6.20 -> 6.23 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 940 -> 101 MB; with hot keys, at 1 GB of input CPU 459 -> 531 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 12 -> 26 s, peak JVM execution memory of a task 940 -> 101 MB.

@@ -69,8 +69,10 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows in a copy of their session, for settings that must not change under other running jobs."""
-    spark, copy = rows.sparkSession, rows.sparkSession.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+    spark = rows.sparkSession
+    # A new session would lose what was set since the start, and not all of that may be set again.
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         copy.conf.set(name, value)
     view = f"landfall_{uuid4().hex}"
     rows.createGlobalTempView(view)

@@ -11,7 +11,7 @@ from landfall.plans import dimensions
 from landfall.plans.star_schema import run_star_schema
 from landfall.plans.warehouse import Warehouse
 from landfall.quality import checks
-from landfall.session import with_settings
+from landfall.session import create_session, with_settings
 from landfall.sources import RawFiles
 from landfall.star.dataset import Dataset
 from landfall.star.fact import FACT_ORDER
@@ -91,6 +91,14 @@ def test_the_settings_of_one_job_add_to_the_sessions_without_changing_them(spark
     assert spark.conf.get(width) == "3"
 
 
+def test_a_session_that_was_joined_with_other_settings_can_be_copied(spark):
+    rows = with_settings(create_session("another name").range(1), {})
+    assert rows.sparkSession.conf.get("spark.app.name") == "another name"
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/joined"
+    rows = with_settings(create_session("landfall tests", {"spark.checkpoint.dir": folder}).range(1), {})
+    assert rows.sparkSession.conf.get("spark.checkpoint.dir") == folder
+
+
 def test_strict_mode_stops_on_an_unlisted_origin_of_a_kept_row(spark, tables_of):
     rows = [arrival(), arrival(i94res=12345.0, i94addr=None)]
     assert dimensions.build_arrivals_dimension(spark, tables_of(arrivals=rows), strict=True).count() == 1
